@@ -1,6 +1,7 @@
 """Finding a table's time column and turning its mixed encodings into one timestamp."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +45,10 @@ def parse_timestamps(df: DataFrame, column: str, output: str, text_epochs: bool
     raw, kind = df[column], df.schema[column].dataType
     if not isinstance(kind, T.StringType):
         return df.withColumn(output, _typed_time(raw, kind))
-    epoch = digits_to_number(raw) if text_epochs else F.lit(None).cast("bigint")
-    instant = F.coalesce("_dated", times.epoch_to_timestamp(F.col("_epoch")))
-    return (
-        df.withColumn("_epoch", epoch)
-        .withColumn("_text", F.when(F.col("_epoch").isNull(), raw))
-        .withColumn("_dated", times.parse_date_text(F.col("_text")))
-        .withColumn(output, _evaluated_once(instant))
-        .drop("_epoch", "_text", "_dated")
-    )
+    steps = {"_raw": raw, **_text_steps(text_epochs)}
+    for name, step in steps.items():
+        df = df.withColumn(name, step)
+    return df.withColumn(output, F.col("_instant")).drop(*steps)
 
 
 def normalize_sessions(sessions: DataFrame, candidates: Sequence[str] = TIME_COLUMNS) -> DataFrame:
@@ -95,6 +91,18 @@ def time_format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, df) for name, df in tables.items())
 
 
+@cache
+def _text_steps(text_epochs: bool) -> dict[str, Column]:
+    """The columns that lead from the text ``_raw`` to ``_instant``, built once for all jobs."""
+    raw, epoch = F.col("_raw"), F.col("_epoch")
+    return {
+        "_epoch": digits_to_number(raw) if text_epochs else F.lit(None).cast("bigint"),
+        "_text": F.when(epoch.isNull(), raw),
+        "_dated": times.parse_date_text(F.col("_text")),
+        "_instant": _evaluated_once(F.coalesce("_dated", times.epoch_to_timestamp(epoch))),
+    }
+
+
 def _typed_time(raw: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.TimestampType):
         return raw
