@@ -9,11 +9,6 @@ def clean_label(text: Column | str, default: str | None = None) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(text)), F.lit("")), F.lit(default))
 
 
-def starts_with_digit(text: Column) -> Column:
-    """Whether the first character is an ASCII digit (``:`` is the character after ``9``)."""
-    return (text >= "0") & (text < ":")
-
-
 def digits_to_number(text: Column, number_type: str = "bigint") -> Column:
     """The value of a text of only ASCII digits; null for other text and for values too large.
 
@@ -21,10 +16,12 @@ def digits_to_number(text: Column, number_type: str = "bigint") -> Column:
     signs and padding without a regular expression. Dates and fractions are screened out first
     because they are common and a failed cast costs an exception.
     """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
     plausible = (
-        starts_with_digit(text)
-        & ~text.contains("-")
+        ~text.contains("-")
         & ~text.contains(".")
-        & starts_with_digit(F.substring(text, -1, 1))
+        & (text >= "0")
+        & (text < ":")
+        & last_byte.between(F.lit(b"0"), F.lit(b"9"))
     )
     return F.when(plausible, text.try_cast(number_type))

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import quotient
-from earshot.functions.text import starts_with_digit
 from earshot.settings import DateRange
 
 SECONDS_PER_DAY = 86_400
@@ -20,7 +19,8 @@ MILLIS_ABOVE = 10**12
 CALENDAR_START = -62_135_596_800
 CALENDAR_END = 253_402_300_800
 
-DATE_TEXT = r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?)?\z"
+# Spelled out and possessive, because Java matches that much faster than counted repeats.
+DATE_TEXT = r"\A\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,9}+)?+(?:Z|[+-]\d\d:\d\d)?+)?+\z"
 
 
 def epoch_unit(epoch: Column) -> Column:
@@ -53,15 +53,18 @@ def seconds_to_timestamp(seconds: Column) -> Column:
     return F.when((seconds >= CALENDAR_START) & (seconds < CALENDAR_END), seconds.cast("timestamp"))
 
 
-def parse_date_text(raw: Column) -> Column:
+def parse_date_text(text: Column) -> Column:
     """Read ``YYYY-MM-DD[( |T)HH:MM:SS[.fraction][Z|+HH:MM|-HH:MM]]``; anything else is null.
 
-    Outer spaces are ignored, and the defaults are midnight and UTC. Spark's cast checks the
-    values but accepts many more shapes, so the shape is checked here.
+    The defaults are midnight and UTC. Spark's cast checks the values but accepts many more
+    shapes, so the shape is checked first.
     """
-    text = F.trim(raw)
-    parsed = F.when(_is_plain_datetime(text) | text.rlike(DATE_TEXT), _cast_as_utc(text))
-    return F.when(F.unix_seconds(parsed).between(CALENDAR_START, CALENDAR_END - 1), parsed)
+    return F.when(text.rlike(DATE_TEXT), _cast_as_utc(text))
+
+
+def in_calendar(instant: Column) -> Column:
+    """``instant`` if it lies in the years 1 to 9999, and null otherwise."""
+    return F.when(F.unix_seconds(instant).between(CALENDAR_START, CALENDAR_END - 1), instant)
 
 
 def wall_clock_to_timestamp(wall_clock: Column) -> Column:
@@ -122,17 +125,6 @@ def within(instant: Column, period: DateRange) -> Column:
     return (instant >= midnight(period.first)) & (instant < midnight(F.lit(period.last) + 1))
 
 
-def _is_plain_datetime(text: Column) -> Column:
-    """Spot the commonest shape, ``YYYY-MM-DD HH:MM:SS``, at a fraction of the pattern's cost."""
-    return (
-        (F.octet_length(text) == 19)
-        & (F.instr(text, "-") == 5)
-        & (F.instr(text, ":") == 14)
-        & (F.substring(text, 17, 1) == ":")
-        & starts_with_digit(F.substring(text, 19, 1))
-    )
-
-
 def _session_is_utc() -> Column:
     """Folded to a constant during planning, so UTC sessions never pay for the zone handling."""
     return F.current_timezone().isin("UTC", "Etc/UTC", "GMT", "Z")

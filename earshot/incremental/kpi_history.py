@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from earshot.operators import kpis
 from earshot.operators.activity import sessions_in_window
+from earshot.operators.frames import side_by_side
 from earshot.operators.ordering import top_per_key
 from earshot.settings import ENGAGED_SESSIONS, DateRange
 from earshot.sources import files
+from earshot.sources.scratch import materialize
 from earshot.sources.versions import VersionedFolder
 
 
@@ -29,8 +31,7 @@ class KpiHistory:
     ) -> None:
         self.table = VersionedFolder(customers.sparkSession, root)
         self.state = VersionedFolder(customers.sparkSession, files.join(root, "state"))
-        self.customers = customers
-        self.subscriptions = subscriptions
+        self.accounts = materialize(kpis.account_counts(customers, subscriptions, period))
         self.period = period
         self.min_sessions = min_sessions
 
@@ -41,7 +42,7 @@ class KpiHistory:
         counts = self.state.read(load, users.schema).agg(
             F.count("*").alias("active_users"), F.count_if("engaged").alias("engaged_users")
         )
-        row = kpis.populations(counts, self.customers, self.subscriptions, self.period).select(
+        row = side_by_side(counts, self.accounts).select(
             F.lit(load).alias("run_number"), *counts.columns, *kpis.kpi_percentages()
         )
         self.table.write(self.table.previous(load, row).unionByName(row).hint("rebalance"), load)

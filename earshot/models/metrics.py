@@ -35,3 +35,13 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
             "accuracy": ratio_or_zero(tp + tn, tp + fp + tn + fn),
         }
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """For equal bands of ``probability``, the predicted and the observed rate of label 1."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("band_start")).agg(
+        F.count("*").alias("customers"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg("label").alias("observed_rate"),
+    )

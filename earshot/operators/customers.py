@@ -1,4 +1,4 @@
-"""The customers behind the KPIs: one row each, by funnel stage, by segment and at risk."""
+"""The customers behind the KPIs: one row each, by funnel stage, by segment, by device and at risk."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +93,24 @@ def kpis_by_segment(profiles: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def device_usage(sessions: DataFrame, engaged: DataFrame, period: DateRange) -> DataFrame:
+    """Distinct sessions and users of each kind of device in ``period``, and how many are ``engaged``."""
+    marked = engaged.select("customer_id", F.lit(True).alias("engaged"))
+    return (
+        identified(activity.sessions_in_window(sessions, period))
+        .groupBy(clean_label("device_type", "unknown").alias("device"), "customer_id")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+        .join(marked, "customer_id", "left")
+        .groupBy("device")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.count("*").alias("users"),
+            F.count_if("engaged").alias("engaged_users"),
+        )
+        .withColumn("engaged_users_pct", percentage("engaged_users", "users"))
+    )
+
+
 def dormant_paid_customers(
     sessions: DataFrame, subscriptions: DataFrame, period: DateRange
 ) -> DataFrame:

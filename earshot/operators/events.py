@@ -8,6 +8,7 @@ from earshot.functions.text import clean_label, digits_to_number
 from earshot.functions.times import within
 from earshot.operators.activity import customer_base, identified
 from earshot.operators.skew import hot_values, salted_join
+from earshot.operators.subscriptions import with_paid_flag
 from earshot.operators.timestamps import find_time_column, parse_timestamps
 from earshot.settings import DateRange
 from earshot.sources.scratch import materialize
@@ -52,14 +53,17 @@ def feature_uses(events: DataFrame, period: DateRange) -> DataFrame:
     )
 
 
-def feature_adoption(events: DataFrame, profiles: DataFrame, period: DateRange) -> DataFrame:
-    """For each player feature: its events, its users, and how many of those are engaged or pay."""
+def feature_adoption(
+    events: DataFrame, engaged: DataFrame, subscriptions: DataFrame, period: DateRange
+) -> DataFrame:
+    """For each player feature: its events, its users, and how many of those are ``engaged`` or pay."""
     uses = identified(feature_uses(events, period))
     volumes = uses.groupBy("feature").agg(F.count_distinct("event_id").alias("n_events"))
     users = materialize(uses.select("feature", "customer_id").distinct())
     reporting_users = customer_base(users).agg(F.count("*")).scalar()
     audiences = (
-        users.join(profiles, "customer_id", "left")
+        with_paid_flag(users, subscriptions, period)
+        .join(engaged.select("customer_id", F.lit(True).alias("engaged")), "customer_id", "left")
         .groupBy("feature")
         .agg(
             F.count("*").alias("users"),
@@ -91,6 +95,19 @@ def artist_reach(
     )
 
 
+def genre_reach(
+    events: DataFrame, tracks: DataFrame, artists: DataFrame, engaged: DataFrame, period: DateRange
+) -> DataFrame:
+    """The figures of :func:`artist_reach` for every genre that was played; a play counts once in each."""
+    genres = (
+        artists.select("artist_id", F.explode("genres").alias("genre"))
+        .withColumn("genre", clean_label("genre"))
+        .distinct()
+    )
+    credits = salted_join(tracks, genres, "artist_id", hot_values(tracks, "artist_id"))
+    return _reach(events, credits.select("track_id", "genre"), "genre", engaged, period)
+
+
 def _reach(
     events: DataFrame, credits: DataFrame, group: str, engaged: DataFrame, period: DateRange
 ) -> DataFrame:

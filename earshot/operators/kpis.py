@@ -17,7 +17,7 @@ from earshot.operators import activity
 from earshot.operators.activity import SESSION_COUNT
 from earshot.operators.frames import one_row_each, record, side_by_side
 from earshot.operators.ordering import with_running_totals
-from earshot.operators.subscriptions import paid_customers
+from earshot.operators.subscriptions import paid_customers, with_paid_flag
 from earshot.settings import ENGAGED_SESSIONS, DateRange
 
 ShareColumns = tuple[str, str, str]
@@ -62,12 +62,6 @@ def paid_share_among_active(
     return _share(counts, "part", "whole", PAID_SHARE)
 
 
-def with_paid_flag(users: DataFrame, subscriptions: DataFrame, period: DateRange) -> DataFrame:
-    """Add ``paid`` to a table with few rows per customer. The null customer never pays."""
-    payers = paid_customers(subscriptions, period).withColumn("paid", F.lit(True))
-    return users.join(payers, "customer_id", "left").fillna({"paid": False})
-
-
 def user_counts(min_sessions: int) -> list[Column]:
     """The aggregates ``active_users`` and ``engaged_users`` over per-user session counts."""
     return [
@@ -81,12 +75,22 @@ def registered_count(customers: DataFrame) -> DataFrame:
     return _size(activity.customer_base(customers), "all_customers")
 
 
+def account_counts(customers: DataFrame, subscriptions: DataFrame, period: DateRange) -> DataFrame:
+    """One row with ``all_customers`` and ``paid_customers``, the populations that need no sessions."""
+    payers = _size(paid_customers(subscriptions, period), "paid_customers")
+    return side_by_side(registered_count(customers), payers)
+
+
 def populations(
-    users: DataFrame, customers: DataFrame, subscriptions: DataFrame, period: DateRange
+    per_user: DataFrame,
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    period: DateRange,
+    min_sessions: int = ENGAGED_SESSIONS,
 ) -> DataFrame:
-    """Extend one row of :func:`user_counts` to all four populations, from which every KPI follows."""
-    payers = _size(paid_customers(subscriptions, period), "paid_customers")
-    return side_by_side(users, registered_count(customers), payers)
+    """One row with all four populations, from which every KPI follows."""
+    users = per_user.agg(*user_counts(min_sessions))
+    return side_by_side(users, account_counts(customers, subscriptions, period))
 
 
 def kpi_percentages(paid: str = "paid_customers") -> list[Column]:

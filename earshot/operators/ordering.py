@@ -54,8 +54,8 @@ def with_running_totals(
 
 def with_position(df: DataFrame, order: Order, name: str = "seq") -> DataFrame:
     """Number all rows from 1 in ``order``."""
-    counted = with_running_totals(df.withColumn("rows", F.lit(1)), order, ["rows"])
-    return counted.select(*df.columns, F.col("running_rows").alias(name))
+    counted = with_running_totals(df.withColumn("_one", F.lit(1)), order, ["_one"])
+    return counted.select(*df.columns, F.col("running__one").alias(name))
 
 
 def with_trailing(

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_MERGERS = 256
@@ -28,6 +28,7 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Unlike a global aggregate, a constant key gives no row when there is no sketch to merge.
         .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
@@ -48,20 +49,25 @@ def hot_values(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence,
+    how: str = "inner",
+    condition: Column | bool = True,
 ) -> DataFrame:
-    """An inner or left join on ``key`` that spreads the null and ``hot`` keys over all tasks.
+    """Join on ``key`` and ``condition``, spreading the null and ``hot`` keys of ``facts`` over all tasks.
 
-    Only the lookup rows of hot keys are copied, once per lane. The result is that of the plain
-    join whatever ``hot`` holds. A row's lane comes from its input partition, not from chance or
-    its values, so retried tasks agree and exact copies are spread too.
+    ``how`` is ``inner`` or one of the left joins. Only the lookup rows of hot keys are copied, once
+    per lane, and the result is that of the plain join whatever ``hot`` holds. A row's lane comes
+    from its input partition, not from chance or its values, so retried tasks agree and exact
+    copies are spread too.
     """
     lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(list(hot))
     lane = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % lanes).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    return (
-        facts.withColumn("_lane", lane)
-        .join(lookup.withColumn("_lane", every_lane), [key, "_lane"], how)
-        .drop("_lane")
-    )
+    copies = lookup.withColumn("_lookup_lane", every_lane).withColumnRenamed(key, "_lookup_key")
+    matches = (F.col(key) == F.col("_lookup_key")) & (F.col("_lane") == F.col("_lookup_lane"))
+    joined = facts.withColumn("_lane", lane).join(copies, matches & condition, how)
+    return joined.drop("_lane", "_lookup_lane", "_lookup_key")

@@ -18,6 +18,9 @@ from earshot.settings import DateRange
 BASELINE_WINDOWS = 12
 SPIKE_PERCENTILE = 0.95
 
+# By chance alone, none of this many expected sessions turns up about once in 500 million times.
+OUTAGE_SESSIONS = 20
+
 
 def recent_baseline(
     windows: DataFrame, n: int = BASELINE_WINDOWS, p: float = SPIKE_PERCENTILE
@@ -49,20 +52,15 @@ def spike_history(
 
 def spike_episodes(history: DataFrame, minutes: int = traffic.WINDOW_MINUTES) -> DataFrame:
     """Join the back-to-back flagged windows of a :func:`spike_history` into one incident each."""
-    flagged = with_position(history.where("spike_flag"), ["window_start"])
-    # Start and position advance together within an episode, so their difference names it.
-    episode = plus_minutes(F.col("window_start"), -minutes * F.col("seq"))
-    return (
-        flagged.groupBy(episode.alias("episode"))
-        .agg(
-            F.min("window_start").alias("episode_start"),
-            F.max("window_end").alias("episode_end"),
-            F.count("*").alias("n_windows"),
-            F.sum("sessions").alias("sessions"),
-            F.max("sessions").alias("peak_sessions"),
-            F.min_by("recent_avg", "window_start").alias("baseline_avg"),
-        )
-        .drop("episode")
+    return _summarise_runs(
+        history.where("spike_flag"),
+        minutes,
+        episode_start=F.min("window_start"),
+        episode_end=F.max("window_end"),
+        n_windows=F.count("*"),
+        sessions=F.sum("sessions"),
+        peak_sessions=F.max("sessions"),
+        baseline_avg=F.min_by("recent_avg", "window_start"),
     )
 
 
@@ -118,6 +116,30 @@ def seasonal_anomalies(
     )
 
 
+def traffic_outages(anomalies: DataFrame, min_expected: float = OUTAGE_SESSIONS) -> DataFrame:
+    """The silences in :func:`seasonal_anomalies` during which ``min_expected`` sessions were due.
+
+    The spike alert cannot see these, because an empty window gives it no row.
+    """
+    silences = _summarise_runs(
+        anomalies.where(F.col("sessions") == 0).select("window_start", "baseline_avg"),
+        traffic.WINDOW_MINUTES,
+        outage_start=F.min("window_start"),
+        outage_end=F.max(traffic.window_end()),
+        n_windows=F.count("*"),
+        expected_sessions=F.round(F.sum("baseline_avg"), 2),
+    )
+    return silences.where(F.col("expected_sessions") >= min_expected)
+
+
+def _summarise_runs(windows: DataFrame, minutes: int, **aggregates: Column) -> DataFrame:
+    """Aggregate each longest run of windows in which every one starts where the last one ends."""
+    # Start and position advance together within a run, so their difference names it.
+    run = plus_minutes(F.col("window_start"), -minutes * F.col("seq"))
+    numbered = with_position(windows, ["window_start"])
+    return numbered.groupBy(run.alias("run")).agg(*named(aggregates)).drop("run")
+
+
 def _baseline(p: float) -> dict[str, Column]:
     return {"recent_avg": F.avg("sessions"), "recent_p95": F.percentile("sessions", p)}
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.text import clean_label
-from earshot.functions.times import day_number, midnight
+from earshot.functions.times import day_number, midnight, month_start, utc_day
 from earshot.operators.activity import customer_base, identified, timed_sessions
-from earshot.operators.frames import stack
+from earshot.operators.frames import record, stack
 from earshot.operators.intervals import interval_changes, merge_intervals
 from earshot.operators.ordering import calendar_running_total
 from earshot.operators.timestamps import START, parse_timestamps
@@ -75,6 +75,12 @@ def paid_customers(subscriptions: DataFrame, period: DateRange) -> DataFrame:
     return customer_base(subscriptions_overlapping(paying_periods(subscriptions), period))
 
 
+def with_paid_flag(users: DataFrame, subscriptions: DataFrame, period: DateRange) -> DataFrame:
+    """Add ``paid`` to a table with few rows per customer. The null customer never pays."""
+    payers = paid_customers(subscriptions, period).withColumn("paid", F.lit(True))
+    return users.join(payers, "customer_id", "left").fillna({"paid": False})
+
+
 def classify_subscriptions(subscriptions: DataFrame, period: DateRange) -> DataFrame:
     """Add the flags ``in_window``, ``is_paid``, ``is_live`` and ``qualifies``; none is ever null."""
     return subscriptions.withColumns(
@@ -117,14 +123,10 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
         .groupBy("customer_id", day_number(F.col(START)).alias("day"))
         .agg(F.count("*").alias("sessions"))
     )
-    claim = F.struct(
-        (-F.unix_micros("sub_start_ts")).alias("age"),
-        clean_label("subscription_type", "unknown").alias("plan"),
-    )
     plans = (
         identified(live_subscriptions(subscriptions).where("has_period"))
         .groupBy(F.col("customer_id").alias("holder"), *_covered_days())
-        .agg(F.min(claim).alias("claim"))
+        .agg(F.min(_claim()).alias("claim"))
     )
     day = F.col("day")
     held = (F.col("customer_id") == F.col("holder")) & day.between(F.col("first"), F.coalesce("last", day))
@@ -137,6 +139,29 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
     )
 
 
+def plan_changes(subscriptions: DataFrame) -> DataFrame:
+    """``month_start, from_plan, to_plan, changes``: how often one plan follows a different one.
+
+    Of the plans that a customer starts on one day only the last counts, whatever its status. A
+    first plan follows ``none``.
+    """
+    before = F.lag("to_plan", 1, "none").over(Window.partitionBy("customer_id").orderBy("day"))
+    return (
+        identified(subscriptions.where("has_period"))
+        .groupBy("customer_id", utc_day(F.col("sub_start_ts")).alias("day"))
+        .agg(F.min(_claim())["plan"].alias("to_plan"))
+        .withColumn("from_plan", before)
+        .where(F.col("from_plan") != F.col("to_plan"))
+        .groupBy(month_start(F.col("day")).alias("month_start"), "from_plan", "to_plan")
+        .agg(F.count("*").alias("changes"))
+    )
+
+
+def _claim() -> Column:
+    """A row's plan, in a struct whose least value is the latest start and then the first name."""
+    return record(age=-F.unix_micros("sub_start_ts"), plan=clean_label("subscription_type", "unknown"))
+
+
 def _covered_days() -> list[Column]:
     return [
         day_number(F.col("sub_start_ts")).alias("first"),

@@ -93,13 +93,14 @@ def time_format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 @cache
 def _text_steps(text_epochs: bool) -> dict[str, Column]:
-    """The columns that lead from the text ``_raw`` to ``_instant``, built once for all jobs."""
+    """The columns that lead from the text ``_raw`` to ``_instant``, each computed once per row."""
     raw, epoch = F.col("_raw"), F.col("_epoch")
+    instant = F.coalesce(times.in_calendar(F.col("_dated")), times.epoch_to_timestamp(epoch))
     return {
         "_epoch": digits_to_number(raw) if text_epochs else F.lit(None).cast("bigint"),
-        "_text": F.when(epoch.isNull(), raw),
+        "_text": F.when(epoch.isNull(), F.trim(raw)),
         "_dated": times.parse_date_text(F.col("_text")),
-        "_instant": _evaluated_once(F.coalesce("_dated", times.epoch_to_timestamp(epoch))),
+        "_instant": _evaluated_once(instant),
     }
 
 

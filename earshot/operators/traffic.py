@@ -5,15 +5,15 @@ Traffic is load, so ``sessions`` counts rows: repeats and rows without ids are i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import percentage, total
 from earshot.functions.sketches import estimate_distinct
-from earshot.functions.times import floor_to_minutes, midnight, plus_minutes
+from earshot.functions.times import floor_to_minutes, midnight, plus_minutes, within
 from earshot.operators.activity import sessions_in_window, timed_sessions
-from earshot.operators.frames import days_of, one_row_each, record
-from earshot.operators.ordering import with_earlier_max, with_position
+from earshot.operators.frames import days_of, one_row_each, record, stack
+from earshot.operators.ordering import with_earlier_max, with_position, with_running_totals
 from earshot.operators.timestamps import START
 from earshot.settings import DateRange
 from earshot.sources.scratch import materialize
@@ -72,23 +72,27 @@ def closed_windows(
     )
 
 
-def traffic_grid(sessions: DataFrame, period: DateRange, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """``window_start, day, minute_of_day, sessions`` for every window of ``period``, even empty."""
+def clock_marks(spark: SparkSession, period: DateRange, minutes: int) -> DataFrame:
+    """``day, minute_of_day, window_start`` for every window of ``period``."""
     if MINUTES_PER_DAY % minutes:
         raise ValueError(f"A day does not divide into windows of {minutes} minutes")
     marks = F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - minutes), F.lit(minutes))
+    return (
+        days_of(spark, period)
+        .withColumn("minute_of_day", F.explode(marks))
+        .withColumn("window_start", plus_minutes(midnight(F.col("day")), F.col("minute_of_day")))
+    )
+
+
+def traffic_grid(sessions: DataFrame, period: DateRange, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The :func:`clock_marks` of ``period`` with their ``sessions``, which is 0 in an empty window."""
     counts = (
         sessions_in_window(sessions, period)
         .groupBy(window_start(minutes))
         .agg(F.count("*").alias("sessions"))
     )
-    return (
-        days_of(sessions.sparkSession, period)
-        .withColumn("minute_of_day", F.explode(marks))
-        .withColumn("window_start", plus_minutes(midnight(F.col("day")), F.col("minute_of_day")))
-        .join(counts, "window_start", "left")
-        .fillna({"sessions": 0})
-    )
+    marks = clock_marks(sessions.sparkSession, period, minutes)
+    return marks.join(counts, "window_start", "left").fillna({"sessions": 0})
 
 
 def session_rate(windows: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -128,6 +132,34 @@ def traffic_calendar_profile(sessions: DataFrame, dates: DataFrame, period: Date
     )
 
 
+def concurrent_sessions(cleaned: DataFrame, period: DateRange) -> DataFrame:
+    """``hour_start, peak_sessions, peak_at``: the most sessions that ran at once in each hour.
+
+    ``cleaned`` has one row per session. A session runs from the second of its start for its
+    duration, so it adds one to a running total and later takes it away; no two are compared.
+    """
+    begins = F.unix_seconds(START)
+    edges = one_row_each(
+        record(second=begins, change=1), record(second=begins + F.col("duration_seconds"), change=-1)
+    )
+    # An hour in which nothing begins or ends still needs a reading.
+    hour_marks = clock_marks(cleaned.sparkSession, period, 60).select(
+        F.unix_seconds("window_start").alias("second")
+    )
+    changes = (
+        stack([cleaned.where(F.col("duration_seconds") > 0).select(edges), hour_marks])
+        .groupBy(F.timestamp_seconds("second").alias("instant"))
+        .agg(total("change").alias("change"))
+    )
+    instant, level = F.col("instant"), F.col("running_change")
+    return (
+        with_running_totals(changes, [instant], ["change"])
+        .where(within(instant, period))
+        .groupBy(floor_to_minutes(instant, 60).alias("hour_start"))
+        .agg(F.max(level).alias("peak_sessions"), F.min_by(instant, F.struct(-level, instant)).alias("peak_at"))
+    )
+
+
 def arrival_lateness(sessions: DataFrame, delays: Sequence[int] = TRIAL_DELAYS) -> DataFrame:
     """How many rows and windows a stream would lose under each watermark delay, in minutes.
 

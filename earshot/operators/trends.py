@@ -17,6 +17,7 @@ from earshot.operators.ordering import calendar_running_total
 from earshot.operators.subscriptions import paying_periods, subscriptions_overlapping
 from earshot.operators.timestamps import START
 from earshot.settings import ENGAGED_SESSIONS, DateRange
+from earshot.sources.scratch import materialize
 
 _REPORTED = ("active_users", "engaged_users", "paid_customers")
 
@@ -38,6 +39,18 @@ def engagement_milestones(
     )
 
 
+def time_to_engagement(milestones: DataFrame) -> DataFrame:
+    """How many users became engaged after each number of days, and the share of active ones by then."""
+    wait = F.datediff("engaged_on", "active_on").alias("days_to_engage")
+    waits = materialize(milestones.groupBy(wait).agg(F.count("*").alias("users")))
+    engaged = F.when(F.col("days_to_engage").isNotNull(), F.col("users"))
+    return (
+        waits.withColumn("engaged_by_then", calendar_running_total(engaged, "days_to_engage"))
+        .withColumn("engaged_pct", percentage("engaged_by_then", waits.agg(F.sum("users")).scalar()))
+        .where(F.col("days_to_engage").isNotNull())
+    )
+
+
 def kpi_trend(
     sessions: DataFrame,
     customers: DataFrame,
@@ -205,7 +218,7 @@ def _window_changes(sessions: DataFrame, window_days: int) -> DataFrame:
 
     return (
         activity.timed_sessions(sessions)
-        .groupBy("customer_id", "session_id")
+        .groupBy("session_id", "customer_id")
         .agg(F.sort_array(F.collect_set(_start_day())).alias("days"))
         .select("*", F.posexplode("days").alias("index", "day"))
         .select(

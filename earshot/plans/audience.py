@@ -29,7 +29,7 @@ def sessions_per_user(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def engaged_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the users who reach the session cut-off."""
-    return activity.engaged_users(Run(spark, data_dir, settings).per_user, settings.min_sessions)
+    return Run(spark, data_dir, settings).engaged
 
 
 def top_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,11 +66,29 @@ def retention_cohorts(spark: SparkSession, data_dir: str, settings: Settings = D
 def feature_adoption(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the share of reporting users who use each player feature, and who those users are."""
     run = Run(spark, data_dir, settings)
-    return events.feature_adoption(run.events, run.profiles, settings.period)
+    return events.feature_adoption(run.events, run.engaged, run.subscriptions, settings.period)
 
 
 def artist_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which artists reach listeners, and engaged listeners in particular."""
     run = Run(spark, data_dir, settings)
-    engaged = activity.engaged_users(run.per_user, settings.min_sessions)
-    return events.artist_reach(run.events, run.raw["tracks"], run.raw["artists"], engaged, settings.period)
+    return events.artist_reach(run.events, run.raw["tracks"], run.raw["artists"], run.engaged, settings.period)
+
+
+def genre_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which genres reach listeners, and engaged listeners in particular."""
+    run = Run(spark, data_dir, settings)
+    return events.genre_reach(run.events, run.raw["tracks"], run.raw["artists"], run.engaged, settings.period)
+
+
+def device_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which devices people listen on, and how engaged each device's users are."""
+    run = Run(spark, data_dir, settings)
+    return customers.device_usage(run.sessions, run.engaged, settings.period)
+
+
+def time_to_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many days users take from their first session in the window to being engaged."""
+    sessions = Run(spark, data_dir, settings).sessions
+    milestones = trends.engagement_milestones(sessions, settings.period, settings.min_sessions)
+    return trends.time_to_engagement(milestones)

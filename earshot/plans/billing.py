@@ -54,6 +54,11 @@ def paid_conversion_cohorts(spark: SparkSession, data_dir: str, settings: Settin
     return cohorts.paid_conversion_cohorts(run.raw["customers"], run.subscriptions)
 
 
+def plan_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each month's moves between plans, to see which upgrades and downgrades shift paid share."""
+    return subscriptions.plan_changes(Run(spark, data_dir, settings).subscriptions)
+
+
 def sessions_by_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attribute each session to the plan its customer held that day, to compare use across plans."""
     run = Run(spark, data_dir, settings)

@@ -52,7 +52,7 @@ def clean_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     day = utc_day(F.col(START))
     folders = {"start_year": F.year(day), "start_month": F.month(day)}
     cleaned = curation.clean_sessions(run.sessions).withColumns(folders)
-    run.publish("sessions_quarantine", curation.rejected_sessions(run.sessions))
+    run.publish("sessions_quarantine", curation.rejected_sessions(run.sessions).hint("rebalance"))
     return run.publish("sessions_clean", cleaned, partition_by=list(folders)).drop(*folders)
 
 

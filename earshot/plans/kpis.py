@@ -28,8 +28,9 @@ def paid_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``kpi_summary``: all three percentages, from one pass over the sessions."""
     run = Run(spark, data_dir, settings)
-    users = run.per_user.agg(*kpis.user_counts(settings.min_sessions))
-    counts = kpis.populations(users, run.raw["customers"], run.subscriptions, settings.period)
+    counts = kpis.populations(
+        run.per_user, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
+    )
     return run.publish("kpi_summary", kpis.kpi_summary(counts, settings.min_sessions))
 
 

@@ -1,34 +1,40 @@
 """Jobs to schedule. Each takes in the files that are new since its last run with the same output."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.incremental.kpi_history import KpiHistory
 from earshot.incremental.subscription_table import SubscriptionTable
 from earshot.incremental.traffic_table import TrafficTable
 from earshot.operators import spikes, subscriptions, traffic
+from earshot.operators.skew import hot_values
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
+from earshot.sources import files
 from earshot.sources.catalog import register_table
-from earshot.sources.scratch import materialize
 from earshot.streaming import ingest
 from earshot.streaming.alerts import SpikeLog
+from earshot.streaming.distinct import DistinctTraffic
 from earshot.streaming.engaged import EngagedUsers
 from earshot.streaming.health import HealthLog
 from earshot.streaming.runner import (
-    append_and_read,
+    SKETCH_STATE,
     apply_batches,
-    state_on_disk,
+    stream_catch_up,
     stream_files,
     stream_sessions,
 )
-from earshot.streaming.traffic import distinct_counts, sliding_counts, tier_counts
+from earshot.streaming.traffic import sliding_counts, tier_counts
+
+# After a stream's first run, only files this new are searched for heavy accounts.
+RECENT = timedelta(days=2)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the closed 5-minute windows, with estimated customers, and log a heartbeat."""
-    run = Run(spark, data_dir, settings)
-    health = HealthLog(spark, run.location("traffic_health"))
-    return health.run_traffic_stream(run.stream_paths("traffic_5m"))
+    return catch_up_traffic(Run(spark, data_dir, settings))
 
 
 def traffic_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,30 +44,35 @@ def traffic_timeline(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def spike_alert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Catch the traffic stream up and publish ``sessions_alerts``: is its newest window a spike?"""
-    alert = spikes.spike_alert(stream_traffic_windows(spark, data_dir, settings))
-    return Run(spark, data_dir, settings).publish("sessions_alerts", alert)
+    run = Run(spark, data_dir, settings)
+    return run.publish("sessions_alerts", spikes.spike_alert(catch_up_traffic(run)))
 
 
 def stream_sliding_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append a trailing hour of sessions and estimated customers for every five minutes."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_trailing_hour")
-    return append_and_read(sliding_counts(stream_sessions(spark, paths.source)), paths)
+    return stream_catch_up(sliding_counts(stream_sessions(spark, paths.source)), paths, SKETCH_STATE)
 
 
 def stream_distinct_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append exact 5-minute counts with re-sent sessions removed."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_distinct")
-    with state_on_disk(spark):
-        return append_and_read(distinct_counts(stream_sessions(spark, paths.source)), paths)
+    windows = DistinctTraffic(spark, paths.output)
+    windows.catch_up(stream_sessions(spark, paths.source), paths.checkpoint)
+    return windows.read()
 
 
 def stream_traffic_by_tier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append 5-minute counts split into paid, free and anonymous listeners."""
     run = Run(spark, data_dir, settings)
     paths = run.stream_paths("traffic_by_tier")
-    spells = materialize(subscriptions.paid_spells(run.subscriptions))
-    with state_on_disk(spark):
-        return append_and_read(tier_counts(stream_sessions(spark, paths.source), spells), paths)
+    # As stored files, the spells have a true size for Spark to choose the join by.
+    spells = run.publish("paid_spells", subscriptions.paid_spells(run.subscriptions))
+    pending = run.raw["sessions"]
+    if files.exists(spark, paths.checkpoint):
+        pending = pending.where(F.col("_metadata.file_modification_time") >= datetime.now(UTC) - RECENT)
+    counts = tier_counts(stream_sessions(spark, paths.source), spells, hot_values(pending, "customer_id"))
+    return stream_catch_up(counts, paths)
 
 
 def update_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,3 +122,9 @@ def update_subscriptions(spark: SparkSession, data_dir: str, settings: Settings
     current = SubscriptionTable(spark, paths.output)
     apply_batches(stream_files(spark, paths.source), paths.checkpoint, current.apply)
     return register_table(current.table, "subscriptions_current", settings.database)
+
+
+def catch_up_traffic(run: Run) -> DataFrame:
+    """Run the 5-minute traffic stream under its health log and return all its stored windows."""
+    health = HealthLog(run.spark, run.location("traffic_health"))
+    return health.run_traffic_stream(run.stream_paths("traffic_5m"))

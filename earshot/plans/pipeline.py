@@ -1,14 +1,13 @@
 """The whole pipeline, ending in the six tables that the dashboard reads."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import activity, kpis, spikes, traffic, validation
 from earshot.operators.frames import stack
-from earshot.plans import classifier, live, quality
+from earshot.plans import classifier, live
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources.deliveries import split_by_time
@@ -35,14 +34,9 @@ def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     files that are new.
     """
     run = Run(spark, data_dir, settings)
-    for table in quality.validate_tables(spark, data_dir, settings).collect():
-        log.info("Table %s has %d rows and %d columns", *table)
-    for name, columns in validation.REQUIRED_COLUMNS.items():
-        validation.require_columns(name, run.raw[name], columns)
-
+    _validate(run)
     per_user = materialize(run.per_user)
-    windows = live.stream_traffic_windows(spark, data_dir, replace(settings, output=run.output))
-    tables = _dashboard_tables(run, per_user, windows)
+    tables = _dashboard_tables(run, per_user, live.catch_up_traffic(run))
     classifier.train_and_report(run, per_user)
     return stack(
         table.agg(
@@ -68,10 +62,19 @@ def publish_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return figures.select("table_name", "window_start", "metric", "value")
 
 
+def _validate(run: Run) -> None:
+    tables = {name: run.raw[name] for name in validation.ENTITY_TABLES}
+    for name, columns in validation.REQUIRED_COLUMNS.items():
+        validation.require_columns(name, tables[name], columns)
+    for sizes in validation.validate_tables(tables).collect():
+        log.info("Table %s has %d rows and %d columns", *sizes)
+
+
 def _dashboard_tables(run: Run, per_user: DataFrame, windows: DataFrame) -> dict[str, DataFrame]:
     settings = run.settings
-    users = per_user.agg(*kpis.user_counts(settings.min_sessions))
-    counts = kpis.populations(users, run.raw["customers"], run.subscriptions, settings.period)
+    counts = kpis.populations(
+        per_user, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
+    )
     return {
         **kpis.kpi_tables(materialize(counts), settings.min_sessions),
         "sessions_5m": windows,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.models import examples, logistic, threshold, tiers
+from earshot.models import examples, logistic, metrics, threshold, tiers
 from earshot.models.examples import FEATURES, is_training
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
@@ -45,6 +45,12 @@ def future_engagement_model(spark: SparkSession, data_dir: str, settings: Settin
     return run.publish("engagement_chances", _fit_and_score(_future_engagement(run)))
 
 
+def engagement_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check on held-out users that the engagement chances come true as often as they say."""
+    scored = _fit_and_score(_future_engagement(Run(spark, data_dir, settings)))
+    return metrics.calibration(scored.where(~is_training()))
+
+
 def lapse_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``lapse_chances``: which active users will stay away for the next two weeks."""
     run = Run(spark, data_dir, settings)

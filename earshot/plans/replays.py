@@ -19,7 +19,7 @@ from earshot.sources.scratch import scratch_folder
 from earshot.streaming.alerts import SpikeLog
 from earshot.streaming.engaged import EngagedUsers
 from earshot.streaming.health import HealthLog
-from earshot.streaming.runner import append_and_read, stream_sessions
+from earshot.streaming.runner import SKETCH_STATE, stream_catch_up, stream_sessions
 from earshot.streaming.traffic import window_counts
 
 DAILY_LOADS = 3
@@ -30,7 +30,7 @@ def stream_traffic_restart(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings)
     paths = run.replay_paths()
     for sessions in _monthly_deliveries(run, paths.source):
-        stored = append_and_read(window_counts(sessions), paths)
+        stored = stream_catch_up(window_counts(sessions), paths, SKETCH_STATE)
     return stored
 
 

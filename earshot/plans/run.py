@@ -41,6 +41,11 @@ class Run:
         """Each active customer's number of sessions in the analysis window."""
         return activity.sessions_per_user(self.sessions, self.settings.period)
 
+    @cached_property
+    def engaged(self) -> DataFrame:
+        """The users who reach the session cut-off in the analysis window."""
+        return activity.engaged_users(self.per_user, self.settings.min_sessions)
+
     @cached_property
     def profiles(self) -> DataFrame:
         """Each known customer's standing in the analysis window."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.models import forecast
-from earshot.operators import spikes, traffic
+from earshot.operators import curation, spikes, traffic
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 
@@ -57,6 +57,17 @@ def seasonal_traffic_anomalies(spark: SparkSession, data_dir: str, settings: Set
     return spikes.seasonal_anomalies(Run(spark, data_dir, settings).sessions, settings.period)
 
 
+def traffic_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the stretches of the window with no traffic at all, when recent days promised plenty."""
+    return spikes.traffic_outages(seasonal_traffic_anomalies(spark, data_dir, settings))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each hour's peak of simultaneous sessions, which is what playback has to be sized for."""
+    cleaned = curation.clean_sessions(Run(spark, data_dir, settings).sessions)
+    return traffic.concurrent_sessions(cleaned, settings.period)
+
+
 def traffic_calendar_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give typical and peak 5-minute traffic by hour on workdays, weekends and holidays."""
     run = Run(spark, data_dir, settings)

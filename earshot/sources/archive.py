@@ -1,33 +1,29 @@
 """Raw rows filed in plain ``YYYY/MM`` folders, and the inventory of such a tree."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import utc_day
 from earshot.sources import files
-from earshot.sources.scratch import scratch_folder
 
 
 def write_dated_tree(df: DataFrame, root: str, time_column: str = "arrived_at") -> None:
     """File the rows of ``df`` under ``root/YYYY/MM`` by their UTC month; ``0000/00`` without one.
 
-    Spark can only split a write into ``key=value`` folders. The rows are staged that way first,
-    so that each month is then copied from its own files: two passes in all, with no shuffle,
-    however many months there are. A month that is already in the tree is an error.
+    Spark can only split a write into ``key=value`` folders. The rows are written that way, in one
+    pass and with no shuffle, to a folder that readers skip, and each month is then renamed into
+    place. A month that is already in the tree is an error.
     """
     spark = df.sparkSession
-    staging = scratch_folder(spark)
+    staging = files.join(root, f"_staging-{uuid.uuid4().hex}")
     day = utc_day(F.col(time_column))
     month_key = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
     df.withColumn("month_key", month_key).write.partitionBy("month_key").parquet(staging)
-
-    staged_months = files.glob(spark, files.join(staging, "month_key=*"))
-    for staged in staged_months:
+    for staged in files.glob(spark, files.join(staging, "month_key=*")):
         year, month = divmod(int(staged.rpartition("=")[2]), 100)
-        rows = spark.read.schema(df.schema).parquet(staged)
-        rows.write.parquet(files.join(root, f"{year:04d}", f"{month:02d}"))
-    if not staged_months:
-        df.limit(0).write.mode("ignore").parquet(root)
+        files.move(spark, staged, files.join(root, f"{year:04d}", f"{month:02d}"))
 
 
 def file_inventory(df: DataFrame) -> DataFrame:

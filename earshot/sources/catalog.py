@@ -1,7 +1,10 @@
 """The curated layer: tables that dashboards read by name."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,17 +45,17 @@ def publish_tables(
     database: str | None = None,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
-    """Replace several tables. None is switched over until all of them have been written."""
-    folders = {
-        name: VersionedFolder(df.sparkSession, files.join(root, name), file_format)
-        for name, df in tables.items()
-    }
-    for name, df in tables.items():
-        folders[name].write(df)
-    return {
-        name: register_table(folders[name], name, database, df.schema)
-        for name, df in tables.items()
-    }
+    """Replace several tables. They are written side by side, and switched over only once all are there."""
+    spark = next(iter(tables.values())).sparkSession
+    folders = {name: VersionedFolder(spark, files.join(root, name), file_format) for name in tables}
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(folders[name].write), df)
+            for name, df in tables.items()
+        ]
+    for write in writes:
+        write.result()
+    return {name: register_table(folders[name], name, database, df.schema) for name, df in tables.items()}
 
 
 def register_table(
@@ -68,7 +71,7 @@ def register_table(
     and for partitioned tables, the catalog entry is made anew.
     """
     spark = folder.spark
-    table = ".".join(_quoted(part) for part in (database, name) if part)
+    table = _qualified(database, name)
     columns = ", ".join(
         f"{_quoted(field.name)} {field.dataType.simpleString()}"
         for field in schema or folder.read().schema
@@ -83,7 +86,7 @@ def register_table(
     if not partition_by and _stored_layout(spark, table) == layout:
         spark.sql(f"ALTER TABLE {table} SET LOCATION :location", args)
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _free_name(spark, database, name)
         spark.sql(
             f"CREATE TABLE {table} {layout} LOCATION :location "
             f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
@@ -100,5 +103,19 @@ def _stored_layout(spark: SparkSession, table: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_LAYOUT_PROPERTY)
 
 
+def _free_name(spark: SparkSession, database: str | None, name: str) -> None:
+    """Take a name out of the catalog. Dropping a managed table would delete its files, so it is renamed."""
+    table = _qualified(database, name)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        kept_as = _qualified(database, f"{name}_replaced_{uuid.uuid4().hex[:8]}")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {kept_as}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _qualified(database: str | None, name: str) -> str:
+    return ".".join(_quoted(part) for part in (database, name) if part)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,4 +1,4 @@
-"""The two file system questions that Spark's readers cannot answer. Nothing here changes a file."""
+"""The few file system calls that Spark's readers and writers do not offer. None of them deletes."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not taken yet, making its parents as needed."""
+    file_system, destination = _open(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_open(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,8 +11,6 @@ from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import apply_batches
 from earshot.streaming.traffic import window_counts
 
-_WINDOW_COLUMNS = ("window_start", "window_end", "sessions")
-
 
 class SpikeLog:
     """The verdict on every closed window, appended batch by batch.
@@ -30,7 +28,7 @@ class SpikeLog:
 
     def catch_up(self, sessions: DataFrame, checkpoint: str) -> None:
         """Count a stream of normalised sessions and judge the windows that it closes."""
-        apply_batches(window_counts(sessions).select(*_WINDOW_COLUMNS), checkpoint, self.apply)
+        apply_batches(window_counts(sessions).drop("customers"), checkpoint, self.apply)
 
     def apply(self, windows: DataFrame, load: int) -> None:
         """Judge newly closed windows, all of which are later than those judged before."""

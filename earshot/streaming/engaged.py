@@ -10,7 +10,7 @@ from earshot.operators.timestamps import START
 from earshot.settings import ENGAGED_SESSIONS, DateRange
 from earshot.sources.scratch import materialize
 from earshot.sources.versions import VersionedFolder
-from earshot.streaming.runner import apply_batches, state_on_disk
+from earshot.streaming.runner import LARGE_STATE, apply_batches
 
 
 def session_changes(sessions: DataFrame, period: DateRange) -> DataFrame:
@@ -45,8 +45,7 @@ class EngagedUsers:
 
     def catch_up(self, sessions: DataFrame, checkpoint: str) -> None:
         """Take in what is new in a stream of normalised sessions."""
-        with state_on_disk(sessions.sparkSession):
-            apply_batches(session_changes(sessions, self.period), checkpoint, self.apply, "update")
+        apply_batches(session_changes(sessions, self.period), checkpoint, self.apply, "update", LARGE_STATE)
 
     def apply(self, changes: DataFrame, load: int) -> None:
         """Upsert the customers of one batch of session changes."""

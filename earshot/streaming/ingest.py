@@ -11,7 +11,7 @@ from earshot.operators.timestamps import START, find_time_column
 from earshot.sources import files
 from earshot.sources.raw import TableError
 from earshot.sources.versions import VersionedFolder
-from earshot.streaming.runner import StreamPaths, append_and_read, stream_sessions
+from earshot.streaming.runner import StreamPaths, stream_catch_up, stream_sessions
 
 
 def extend_schema(known: StructType, found: StructType) -> StructType:
@@ -49,4 +49,4 @@ def ingest_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     sessions = stream_sessions(spark, paths.source, evolve_schema(spark, paths.source, store))
     columns = [column for column in sessions.columns if column != START]
     columns.insert(columns.index(find_time_column(sessions)) + 1, START)
-    return append_and_read(sessions.select(*columns), paths)
+    return stream_catch_up(sessions.select(*columns), paths)

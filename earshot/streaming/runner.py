@@ -1,7 +1,6 @@
 """Sources, sinks and triggers that all the streams share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,17 @@ from earshot.operators.traffic import WATERMARK_MINUTES, is_streamable
 from earshot.sources.catalog import read_curated
 from earshot.sources.raw import read_tree
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that grows with sessions, which the default provider would keep on the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# For a sketch per window. Late rows bring a task far more than the 128 windows after which Spark
+# starts sorting its input by default; this many sketches take at most 64 MB.
+SKETCH_STATE = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
 
 class StreamPaths(NamedTuple):
@@ -58,46 +66,47 @@ def stream_append(
     return writer.options(path=output, checkpointLocation=checkpoint)
 
 
-def start_catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query that processes what has arrived and then stops."""
-    return writer.trigger(availableNow=True).start()
-
+def start_catch_up(
+    spark: SparkSession, writer: DataStreamWriter, tuning: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Start a query that processes what has arrived and then stops.
 
-def stream_catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Process what has arrived and return the finished query; a failure is raised."""
-    query = start_catch_up(writer)
-    query.awaitTermination()
-    return query
+    ``tuning`` gives this query the settings that the session does not set itself. A query copies
+    the session's settings as it starts, so the session is left as it was.
+    """
+    borrowed = {key: value for key, value in (tuning or {}).items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in borrowed.items():
+            spark.conf.set(key, value)
+        return writer.trigger(availableNow=True).start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
 
 
-def append_and_read(rows: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Catch up on appending ``rows`` and return all that is stored, from this run and earlier ones."""
-    stream_catch_up(stream_append(rows, paths.output, paths.checkpoint))
-    return read_curated(rows.sparkSession, paths.output, schema=rows.schema)
+def stream_catch_up(
+    rows: DataFrame, paths: StreamPaths, tuning: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Append what is new in ``rows``, stop, and return all that this and earlier runs have stored."""
+    spark = rows.sparkSession
+    start_catch_up(spark, stream_append(rows, paths.output, paths.checkpoint), tuning).awaitTermination()
+    return read_curated(spark, paths.output, schema=rows.schema)
 
 
 def apply_batches(
-    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    tuning: Mapping[str, str] | None = None,
 ) -> None:
     """Catch up by calling ``apply(batch, load)``, with loads counted from 1.
 
     After a failure, Spark repeats the same rows under the same number.
     """
-    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-    stream_catch_up(writer.outputMode(mode).option("checkpointLocation", checkpoint))
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session names a provider itself.
-
-    It is for state that grows with sessions or customers, which the default keeps on the heap.
-    """
-    if spark.conf.get(STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_PROVIDER)
+    writer = (
+        rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+    )
+    start_catch_up(rows.sparkSession, writer, tuning).awaitTermination()

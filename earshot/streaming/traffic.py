@@ -1,15 +1,17 @@
 """Live traffic counts over a stream of normalised sessions. A window is emitted once, on closing.
 
 Only a few windows are open at a time, so a live stream is always skewed by window. Every count
-here is therefore reduced per task, or keyed by customer too, before rows meet by window alone.
+here is therefore reduced within each task before rows meet by window.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.sketches import distinct_sketch, estimate_merged
 from earshot.functions.times import utc_day
-from earshot.operators.frames import one_row_each, record
+from earshot.operators.skew import salted_join
 from earshot.operators.timestamps import START
 from earshot.operators.traffic import (
     WATERMARK_MINUTES,
@@ -55,54 +57,31 @@ def sliding_counts(
     return session_rate(spans, span_minutes).select(*_bounds(), "sessions", "sessions_per_min", "customers")
 
 
-def distinct_counts(
-    sessions: DataFrame, minutes: int = WINDOW_MINUTES, delay_minutes: int = WATERMARK_MINUTES
-) -> DataFrame:
-    """Exact distinct sessions and customers per window, so that retries cannot fake a spike.
-
-    Streams have no distinct aggregate, and a set per window would put all of its ids in one task.
-    Instead each row is a sighting of a session and of a customer, and first sightings are counted.
-    """
-    sightings = one_row_each(
-        record(of_session=True, session_id=F.col("session_id")), record(of_session=False, session_id=None)
-    )
-    return (
-        stream_watermark(sessions, delay_minutes)
-        .select(_window(minutes), "customer_id", "session_id")
-        .select("window", "customer_id", sightings)
-        .dropDuplicates()
-        .groupBy("window")
-        .agg(
-            F.count_if("of_session").alias("sessions"),
-            F.count(F.when(~F.col("of_session"), F.col("customer_id"))).alias("customers"),
-        )
-        .select(*_bounds(), "sessions", "customers")
-    )
-
-
 def tier_counts(
     sessions: DataFrame,
     paid_spells: DataFrame,
+    hot_customers: Sequence = (),
     minutes: int = WINDOW_MINUTES,
     delay_minutes: int = WATERMARK_MINUTES,
 ) -> DataFrame:
     """Rows per window and ``tier``: ``paid``, ``free`` or ``anonymous``.
 
-    Rows are counted per customer before the join, so a shared account brings one row per window
-    to it. A customer's ``paid_spells`` never overlap, so the join cannot double a count.
+    A customer's ``paid_spells`` never overlap, so joining them cannot double a row. Spark broadcasts
+    them only while they are small; beyond that, the join is shuffled with ``hot_customers`` salted.
     """
-    spells = paid_spells.select(F.col("customer_id").alias("payer"), "first_day", "last_day")
-    customer, day = F.col("customer_id"), F.col("day")
-    covered = (customer == F.col("payer")) & day.between(F.col("first_day"), F.coalesce("last_day", day))
-    tier = F.when(customer.isNull(), "anonymous").when(F.col("payer").isNull(), "free").otherwise("paid")
+    day = utc_day(F.col(START))
+    covered = day.between(F.col("first_day"), F.coalesce("last_day", day))
+    tier = (
+        F.when(F.col("customer_id").isNull(), "anonymous")
+        .when(F.col("first_day").isNull(), "free")
+        .otherwise("paid")
+    )
+    rows = stream_watermark(sessions, delay_minutes).select("customer_id", START)
     start, end = _bounds()
     return (
-        stream_watermark(sessions, delay_minutes)
-        .groupBy(_window(minutes), customer, utc_day(F.col(START)).alias("day"))
+        salted_join(rows, paid_spells, "customer_id", hot_customers, "left", covered)
+        .groupBy(_window(minutes), tier.alias("tier"))
         .agg(F.count("*").alias("sessions"))
-        .join(spells, covered, "left")
-        .groupBy("window", tier.alias("tier"))
-        .agg(F.sum("sessions").alias("sessions"))
         .select(start, "tier", end, "sessions")
     )
 
