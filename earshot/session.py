@@ -13,6 +13,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together, these let later batches and runs of a stream reuse code that is already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

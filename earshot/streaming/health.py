@@ -13,7 +13,7 @@ from earshot.operators.timestamps import START
 from earshot.operators.traffic import WINDOW_MINUTES, is_streamable, window_start
 from earshot.sources.catalog import read_curated
 from earshot.sources.versions import VersionedFolder
-from earshot.streaming.runner import SKETCH_STATE, StreamPaths, start_catch_up, stream_append, stream_sessions
+from earshot.streaming.runner import SKETCH_STATE, StreamPaths, stream_append, stream_sessions
 from earshot.streaming.traffic import window_counts
 
 HEARTBEAT_COLUMNS = {
@@ -51,8 +51,7 @@ class HealthLog:
         try:
             sessions = stream_sessions(self.spark, paths.source)
             windows = window_counts(sessions.observe("intake", *_intake_counts(watermark)))
-            writer = stream_append(windows, paths.output, paths.checkpoint)
-            query = start_catch_up(self.spark, writer, SKETCH_STATE)
+            query = stream_append(windows, paths, SKETCH_STATE)
             query.awaitTermination()
         except BaseException as failure:
             error = f"{type(failure).__name__}: {failure}".splitlines()[0]

@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.traffic import WATERMARK_MINUTES, is_streamable
+from earshot.sources import files
 from earshot.sources.catalog import read_curated
 from earshot.sources.raw import read_tree
 
+Tuning = Mapping[str, str] | None
+
 # For state that grows with sessions, which the default provider would keep on the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +27,13 @@ LARGE_STATE = {
 # starts sorting its input by default; this many sketches take at most 64 MB.
 SKETCH_STATE = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
+# For checkpoints on ordinary paths, where the default manager forks processes for every rename.
+LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamPaths(NamedTuple):
     """Where a stream reads, writes and keeps its progress. The last two belong together for good."""
@@ -59,38 +69,19 @@ def stream_watermark(sessions: DataFrame, delay_minutes: int = WATERMARK_MINUTES
 
 
 def stream_append(
-    rows: DataFrame, output: str, checkpoint: str, file_format: str = "parquet"
-) -> DataStreamWriter:
-    """A writer that appends each final row to ``output`` exactly once."""
-    writer = rows.writeStream.format(file_format).outputMode("append")
-    return writer.options(path=output, checkpointLocation=checkpoint)
-
-
-def start_catch_up(
-    spark: SparkSession, writer: DataStreamWriter, tuning: Mapping[str, str] | None = None
+    rows: DataFrame, paths: StreamPaths, tuning: Tuning = None, file_format: str = "parquet"
 ) -> StreamingQuery:
-    """Start a query that processes what has arrived and then stops.
-
-    ``tuning`` gives this query the settings that the session does not set itself. A query copies
-    the session's settings as it starts, so the session is left as it was.
-    """
-    borrowed = {key: value for key, value in (tuning or {}).items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in borrowed.items():
-            spark.conf.set(key, value)
-        return writer.trigger(availableNow=True).start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+    """Start appending each final row exactly once. The query stops when it has caught up."""
+    writer = rows.writeStream.format(file_format).outputMode("append").option("path", paths.output)
+    return _start(rows.sparkSession, writer, paths.checkpoint, tuning)
 
 
 def stream_catch_up(
-    rows: DataFrame, paths: StreamPaths, tuning: Mapping[str, str] | None = None
+    rows: DataFrame, paths: StreamPaths, tuning: Tuning = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Append what is new in ``rows``, stop, and return all that this and earlier runs have stored."""
-    spark = rows.sparkSession
-    start_catch_up(spark, stream_append(rows, paths.output, paths.checkpoint), tuning).awaitTermination()
-    return read_curated(spark, paths.output, schema=rows.schema)
+    """Append what is new in ``rows`` and return all that this and earlier runs have stored."""
+    stream_append(rows, paths, tuning, file_format).awaitTermination()
+    return read_curated(rows.sparkSession, paths.output, file_format, rows.schema)
 
 
 def apply_batches(
@@ -98,15 +89,27 @@ def apply_batches(
     checkpoint: str,
     apply: Callable[[DataFrame, int], None],
     mode: str = "append",
-    tuning: Mapping[str, str] | None = None,
+    tuning: Tuning = None,
 ) -> None:
     """Catch up by calling ``apply(batch, load)``, with loads counted from 1.
 
     After a failure, Spark repeats the same rows under the same number.
     """
-    writer = (
-        rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-    )
-    start_catch_up(rows.sparkSession, writer, tuning).awaitTermination()
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+    _start(rows.sparkSession, writer.outputMode(mode), checkpoint, tuning).awaitTermination()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tuning: Tuning) -> StreamingQuery:
+    """Start a query over what has arrived, with those of ``tuning`` that the session leaves unset.
+
+    A query copies the session's settings as it starts, so the session can be left as it was.
+    """
+    wanted = {**(LOCAL_CHECKPOINT if files.is_local(spark, checkpoint) else {}), **(tuning or {})}
+    borrowed = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in borrowed.items():
+            spark.conf.set(key, value)
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)

@@ -1,10 +1,13 @@
 """Every job that SQL can state gives the same rows as that SQL does on another engine."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from earshot import Settings
 from earshot.plans import crosscheck
 from earshot.plans.index import JOBS
-from tests.compare import assert_same, duck
+from tests.compare import as_table, assert_same, duck
 
 # Jobs with one estimated column: the statement with its true value, and the column.
 ESTIMATES = {
@@ -25,22 +28,28 @@ LIKE_A_DISTANT_CLUSTER = {
 }
 
 
-def check(spark, job, data_dir):
-    statement, estimated = CHECKS[job]
-    assert_same(JOBS[job](spark, data_dir), duck(data_dir, "FROM {{" + statement + "}}"), estimated)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start all the selected jobs. On small tables they mostly wait, so several run at a time."""
 
+    def run(job, tables, data_dir):
+        session = spark.newSession()
+        for key, value in LIKE_A_DISTANT_CLUSTER.items() if tables == "awkward" else ():
+            session.conf.set(key, value)
+        return as_table(JOBS[job](session, data_dir, Settings(database=f"{job}_{tables}")))
 
-@pytest.mark.parametrize("job", CHECKS)
-def test_on_sample_tables(spark, sample, job):
-    check(spark, job, sample)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["job"], case["tables"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", CHECKS)
-def test_on_awkward_rows(spark, configure, awkward, job):
-    configure(LIKE_A_DISTANT_CLUSTER)
-    check(spark, job, awkward)
-
-
-@pytest.mark.parametrize("job", CHECKS)
-def test_on_empty_tables(spark, empty, job):
-    check(spark, job, empty)
+def test_the_job_equals_its_sql(request, results, job, tables):
+    statement, estimated = CHECKS[job]
+    expected = duck(request.getfixturevalue(tables), "FROM {{" + statement + "}}")
+    assert_same(results[job, tables].result(), expected, estimated)
