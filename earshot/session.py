@@ -24,3 +24,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create a session. Leave ``master`` out to use the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("earshot").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

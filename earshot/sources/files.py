@@ -14,11 +14,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_local(spark: SparkSession, location: str) -> bool:
-    """Whether a location is an ordinary path of the operating system."""
-    return _open(spark, location)[0].getScheme() == "file"
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a Hadoop glob, in sorted order."""
     file_system, path = _open(spark, pattern)

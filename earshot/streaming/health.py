@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.times import plus_minutes
 from earshot.operators.frames import constants
-from earshot.operators.timestamps import START
 from earshot.operators.traffic import WINDOW_MINUTES, is_streamable, window_start
 from earshot.sources.catalog import read_curated
 from earshot.sources.versions import VersionedFolder

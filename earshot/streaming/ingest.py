@@ -43,10 +43,11 @@ def evolve_schema(spark: SparkSession, source: str, store: VersionedFolder) -> S
 def ingest_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Append all rows of the files not yet ingested, and return the whole table.
 
-    ``session_start_ts`` goes beside the raw time. Rows older than a column have null in it.
+    ``session_start_ts`` goes beside the raw time, and the store's own ``arrived_at`` stays last.
+    Rows that are older than a column have null in it.
     """
     store = VersionedFolder(spark, files.join(paths.checkpoint, "schemas"), "text")
     sessions = stream_sessions(spark, paths.source, evolve_schema(spark, paths.source, store))
     columns = [column for column in sessions.columns if column != START]
     columns.insert(columns.index(find_time_column(sessions)) + 1, START)
-    return stream_catch_up(sessions.select(*columns), paths)
+    return stream_catch_up(sessions.select(sorted(columns, key=lambda name: name == "arrived_at")), paths)

@@ -9,17 +9,19 @@ from pyspark.sql.types import StructType
 
 from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.traffic import WATERMARK_MINUTES, is_streamable
-from earshot.sources import files
+from earshot.session import on_one_machine
 from earshot.sources.catalog import read_curated
 from earshot.sources.raw import read_tree
 
 Tuning = Mapping[str, str] | None
 
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
+ROCKSDB_PROVIDER = f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+PLAIN_FILE_MANAGER = f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+
 # For state that grows with sessions, which the default provider would keep on the heap.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -27,13 +29,6 @@ LARGE_STATE = {
 # starts sorting its input by default; this many sketches take at most 64 MB.
 SKETCH_STATE = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
-# For checkpoints on ordinary paths, where the default manager forks processes for every rename.
-LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 class StreamPaths(NamedTuple):
     """Where a stream reads, writes and keeps its progress. The last two belong together for good."""
@@ -104,7 +99,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tunin
 
     A query copies the session's settings as it starts, so the session can be left as it was.
     """
-    wanted = {**(LOCAL_CHECKPOINT if files.is_local(spark, checkpoint) else {}), **(tuning or {})}
+    wanted = {**_local_tuning(spark), **(tuning or {})}
     borrowed = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in borrowed.items():
@@ -113,3 +108,13 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tunin
     finally:
         for key in borrowed:
             spark.conf.unset(key)
+
+
+def _local_tuning(spark: SparkSession) -> dict[str, str]:
+    """Spare one machine the default 200 state stores, and a forked process for every rename."""
+    if not on_one_machine(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_FILE_MANAGER,
+    }

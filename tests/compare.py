@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, as bags of rows with times as UTC wall clocks."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(crosscheck.expand(sql)))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow form, without time zones."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

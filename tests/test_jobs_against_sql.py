@@ -1,5 +1,6 @@
 """Every job that SQL can state gives the same rows as that SQL does on another engine."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from earshot import Settings
 from earshot.plans import crosscheck
 from earshot.plans.index import JOBS
-from tests.compare import as_table, assert_same, duck
+from tests.compare import as_table, assert_same, duck, physical_plan
 
 # Jobs with one estimated column: the statement with its true value, and the column.
 ESTIMATES = {
@@ -36,7 +37,8 @@ def results(request, spark):
         session = spark.newSession()
         for key, value in LIKE_A_DISTANT_CLUSTER.items() if tables == "awkward" else ():
             session.conf.set(key, value)
-        return as_table(JOBS[job](session, data_dir, Settings(database=f"{job}_{tables}")))
+        result = JOBS[job](session, data_dir, Settings(database=f"{job}_{tables}"))
+        return result, as_table(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -52,4 +54,6 @@ def results(request, spark):
 def test_the_job_equals_its_sql(request, results, job, tables):
     statement, estimated = CHECKS[job]
     expected = duck(request.getfixturevalue(tables), "FROM {{" + statement + "}}")
-    assert_same(results[job, tables].result(), expected, estimated)
+    result, computed = results[job, tables].result()
+    assert_same(computed, expected, estimated)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))

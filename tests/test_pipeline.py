@@ -26,7 +26,8 @@ def test_the_command_line_publishes_and_refreshes_six_tables(spark, exports, tmp
         window = "--start 2024-03-01 --end 2024-03-31 --min-sessions 2 --database dashboard".split()
         places = [f"--input={exports}", f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/progress"]
         cli.main(["full_run", *window, *places])
-        return {table.name: rows(spark.table(f"dashboard.{table.name}")) for table in spark.catalog.listTables("dashboard")}
+        names = [table.name for table in spark.catalog.listTables("dashboard")]
+        return {name: rows(spark.table(f"dashboard.{name}")) for name in names}
 
     first = run()
     assert set(first) == set(pipeline.FIGURES)
