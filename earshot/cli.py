@@ -17,6 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add, day = options.add_argument, date.fromisoformat
     add("--input", required=True, help="folder of the raw tables")
+    add("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="read one table from elsewhere")
     add("--output", help="root of the curated layer (default: a new scratch folder)")
     add("--checkpoint", help="root of the stream checkpoints (default: OUTPUT/checkpoints)")
     add("--database", help="catalog database of the published tables")
@@ -48,6 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             checkpoint=args.checkpoint,
             database=args.database,
             file_format=args.format,
+            table_paths=dict(args.table or ()),
         )
     except ValueError as error:
         parser.error(str(error))

@@ -104,8 +104,9 @@ def genre_reach(
         .withColumn("genre", clean_label("genre"))
         .distinct()
     )
-    credits = salted_join(tracks, genres, "artist_id", hot_values(tracks, "artist_id"))
-    return _reach(events, credits.select("track_id", "genre"), "genre", engaged, period)
+    by_artist = tracks.select("track_id", "artist_id")
+    by_genre = salted_join(by_artist, genres, "artist_id", hot_values(tracks, "artist_id")).drop("artist_id")
+    return _reach(events, by_genre, "genre", engaged, period)
 
 
 def _reach(
@@ -119,6 +120,7 @@ def _reach(
         feature_uses(events, period)
         .where((F.col("feature") == "play") & F.col("track_id").isNotNull())
         .select("event_id", "track_id", "customer_id")
+        .distinct()
     )
     fans = engaged.select("customer_id", F.col("customer_id").alias("engaged_id"))
     marked = salted_join(plays, fans, "customer_id", hot_values(plays, "customer_id"), "left")

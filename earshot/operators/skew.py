@@ -59,13 +59,14 @@ def salted_join(
     """Join on ``key`` and ``condition``, spreading the null and ``hot`` keys of ``facts`` over all tasks.
 
     ``how`` is ``inner`` or one of the left joins. Only the lookup rows of hot keys are copied, once
-    per lane, and the result is that of the plain join whatever ``hot`` holds. A row's lane comes
-    from its input partition, not from chance or its values, so retried tasks agree and exact
-    copies are spread too.
+    per lane, and the result is that of the plain join whatever ``hot`` holds. A row's lane is a hash
+    of its values and its input partition. Retried tasks therefore agree, and even exact copies
+    stay as spread out as they came.
     """
     lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(list(hot))
-    lane = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % lanes).otherwise(0)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(lanes))
+    lane = F.when(is_hot | F.col(key).isNull(), salt).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     copies = lookup.withColumn("_lookup_lane", every_lane).withColumnRenamed(key, "_lookup_key")
     matches = (F.col(key) == F.col("_lookup_key")) & (F.col("_lane") == F.col("_lookup_lane"))

@@ -52,7 +52,12 @@ def parse_timestamps(df: DataFrame, column: str, output: str, text_epochs: bool
 
 
 def normalize_sessions(sessions: DataFrame, candidates: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """Add ``session_start_ts`` to a batch or streaming table of sessions, keeping every row."""
+    """Add ``session_start_ts`` to a batch or streaming table of sessions, keeping every row.
+
+    A table that already has that timestamp is returned as it is, so ingested rows are parsed only once.
+    """
+    if (START, "timestamp") in sessions.dtypes:
+        return sessions
     return parse_timestamps(sessions, find_time_column(sessions, candidates), START)
 
 

@@ -209,7 +209,8 @@ def _window_changes(sessions: DataFrame, window_days: int) -> DataFrame:
 
     A session enters on a day with a row and leaves ``window_days`` later, unless another of its
     rows keeps it inside. ``present`` includes the null session id and ``counted`` does not.
-    ``observed`` tells days with a row from days on which sessions only leave.
+    ``observed`` tells days with a row from days on which sessions only leave. However often a
+    session is repeated, its set of days holds no more than the calendar does.
     """
     day, index = F.col("day"), F.col("index")
 

@@ -10,7 +10,7 @@ from earshot.settings import Settings
 from earshot.sources import catalog, files
 from earshot.sources.raw import RawTables
 from earshot.sources.scratch import scratch_folder
-from earshot.streaming.runner import StreamPaths
+from earshot.streaming.runner import StreamPaths, require_matching
 
 
 class Run:
@@ -18,7 +18,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, settings.table_paths)
         self.settings = settings
 
     @cached_property
@@ -76,7 +76,9 @@ class Run:
             period = self.settings.period
             name = f"{name}/{period.first}_{period.last}_{self.settings.min_sessions}"
         checkpoints = self.settings.checkpoint or self.location("checkpoints")
-        return StreamPaths(self.raw.path(table), self.location(name), files.join(checkpoints, name))
+        paths = StreamPaths(self.raw.path(table), self.location(name), files.join(checkpoints, name))
+        require_matching(self.spark, paths)
+        return paths
 
     def replay_paths(self) -> StreamPaths:
         """New, empty paths, so that a replay can never disturb a live stream."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 ENGAGED_SESSIONS = 80
@@ -66,6 +67,7 @@ class Settings:
         checkpoint: Root of the stream checkpoints, ``<output>/checkpoints`` by default.
         database: Catalog database of the published tables, the session's own by default.
         file_format: File format of the published tables.
+        table_paths: The locations, by name, of input tables that are not in the input folder.
     """
 
     period: DateRange = DateRange(date(2025, 7, 1), date(2025, 8, 31))
@@ -74,6 +76,7 @@ class Settings:
     checkpoint: str | None = None
     database: str | None = None
     file_format: str = "parquet"
+    table_paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.min_sessions < 1:

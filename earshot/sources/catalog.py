@@ -81,7 +81,7 @@ def register_table(
         layout += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
     args = {"location": folder.locations()[folder.latest()], "layout": layout}
 
-    if database:
+    if database and not spark.catalog.databaseExists(_quoted(database)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     if not partition_by and _stored_layout(spark, table) == layout:
         spark.sql(f"ALTER TABLE {table} SET LOCATION :location", args)

@@ -1,5 +1,7 @@
 """The raw Parquet exports."""
 
+from collections.abc import Mapping
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +26,25 @@ def read_tree(spark: SparkSession, root: str, schema: StructType | None = None)
 
 
 class RawTables:
-    """A folder of exports in which each table is ``<name>.parquet`` or a tree below ``<name>/``."""
+    """A folder of exports in which each table is ``<name>.parquet`` or a tree below ``<name>/``.
+
+    ``elsewhere`` gives the locations of tables that are kept outside the folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, elsewhere: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.elsewhere = elsewhere or {}
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        for candidate in (f"{name}.parquet", name):
-            location = files.join(self.root, candidate)
+        inside = files.join(self.root, name)
+        candidates = [self.elsewhere[name]] if name in self.elsewhere else [f"{inside}.parquet", inside]
+        for location in candidates:
             if files.exists(self.spark, location):
                 return location
-        raise TableError(f"Table '{name}' is missing from {self.root}")
+        raise TableError(f"Table '{name}' is missing; there is nothing at {' or '.join(candidates)}")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, with the schema stored in its files."""

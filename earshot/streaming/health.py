@@ -56,6 +56,8 @@ class HealthLog:
             error = f"{type(failure).__name__}: {failure}".splitlines()[0]
             raise
         finally:
+            if query:
+                query.stop()
             heartbeat = {"watermark": watermark} | _progress(query)
             status = "failed" if error else "succeeded" if heartbeat["rows_read"] else "idle"
             self._record(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.traffic import WATERMARK_MINUTES, is_streamable
 from earshot.session import on_one_machine
+from earshot.sources import files
 from earshot.sources.catalog import read_curated
 from earshot.sources.raw import read_tree
 
@@ -38,6 +39,15 @@ class StreamPaths(NamedTuple):
     checkpoint: str
 
 
+def require_matching(spark: SparkSession, paths: StreamPaths) -> None:
+    """Refuse an output without its checkpoint, or the reverse. Either would silently lose rows."""
+    if files.exists(spark, paths.output):
+        if not files.exists(spark, paths.checkpoint):
+            raise FileNotFoundError(f"{paths.output} was not written with the checkpoint {paths.checkpoint}")
+    elif files.glob(spark, files.join(paths.checkpoint, "commits", "[0-9]*")):
+        raise FileNotFoundError(f"The checkpoint {paths.checkpoint} belongs to an output other than {paths.output}")
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Stream the existing and new Parquet files below ``path``, once each.
 

@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from earshot import Settings
-from earshot.plans import live, replays
+from earshot.plans import audience, live, replays
 from earshot.sources.raw import TableError
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.health import HealthLog
 from earshot.streaming.ingest import extend_schema
 from earshot.streaming.runner import LARGE_STATE
-from tests.compare import assert_same, duck, ordered_rows, rows
+from tests.compare import assert_same, duck, ordered_rows, physical_plan, rows
 from tests.made_up import session, subscription, utc, write_file
 
 
@@ -114,6 +114,24 @@ def test_ingestion_takes_on_a_new_column_and_remembers_it(service):
     assert clients() == [(1, None), (2, "v2")]
 
 
+def test_jobs_read_the_ingested_table_without_parsing_again(spark, awkward, tmp_path):
+    live.update_sessions(spark, awkward, Settings(output=str(tmp_path)))
+    ingested = Settings(table_paths={"sessions": str(tmp_path / "sessions_ingested")})
+    assert "RLIKE" not in physical_plan(audience.sessions_per_user(spark, awkward, ingested))
+    for job in (audience.sessions_per_user, live.stream_traffic_windows):
+        assert_same(job(spark, awkward, ingested), job(spark, awkward))
+
+
+def test_an_output_and_a_checkpoint_that_do_not_belong_together_are_refused(service, tmp_path):
+    service.land(at("10:00:00"))
+    service.run(live.update_sessions)
+    used, fresh = service.settings.output, str(tmp_path / "fresh")
+    for output, checkpoint in [(used, fresh), (fresh, f"{used}/checkpoints")]:
+        service.settings = Settings(output=output, checkpoint=checkpoint)
+        with pytest.raises(FileNotFoundError, match="checkpoint"):
+            service.run(live.update_sessions)
+
+
 def test_a_changed_column_type_is_refused(spark):
     with pytest.raises(TableError, match="from int to string"):
         extend_schema(StructType.fromDDL("a int"), StructType.fromDDL("b int, A string"))
