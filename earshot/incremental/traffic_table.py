@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.functions.times import plus_minutes, utc_day
+from earshot.functions.times import day_number, plus_minutes
 from earshot.operators.activity import timed_sessions
 from earshot.operators.traffic import WATERMARK_MINUTES, WINDOW_MINUTES, window_end, window_start
 from earshot.sources import files
@@ -37,7 +37,7 @@ class TrafficTable:
             timed_sessions(sessions)
             .groupBy(window_start(), "customer_id")
             .agg(F.count("*").alias("sessions"), F.count_if(is_late()).alias("late_sessions"))
-            .withColumns({"day": utc_day(F.col("window_start")), "load": F.lit(load)})
+            .withColumns({"day": day_number(F.col("window_start")), "load": F.lit(load)})
         )
         # Adaptive execution splits a rebalanced day that is too large for one task.
         self.visits.write(visits.hint("rebalance", "day").sortWithinPartitions("day"), load)

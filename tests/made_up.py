@@ -75,6 +75,7 @@ EDGE_TIMES = [
     "20250801",
     "0",
     "1969-12-31 23:58:00",
+    "1582-10-10 01:00:00",
     "1500-03-04 05:06:07",
 ]
 
