@@ -1,6 +1,6 @@
 """Time expressions. Days and zone-less texts are UTC whatever the session's time zone is."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -125,6 +125,22 @@ def within(instant: Column, period: DateRange) -> Column:
     return (instant >= midnight(period.first)) & (instant < midnight(F.lit(period.last) + 1))
 
 
+def could_be_within(text: Column, period: DateRange) -> Column:
+    """A test of raw time text that is cheap, reaches the scan, and holds for all that is ``within``.
+
+    Whatever its unit, an epoch begins with the digits of its second, and a zone moves a date by less
+    than a day. Each spelling thus keeps to one range of texts. Padded texts sort before ``1``.
+    """
+    begins, ends = ((day - date(1970, 1, 1)).days * SECONDS_PER_DAY for day in (period.first, period.last))
+    ends += SECONDS_PER_DAY
+    if not 10**9 <= begins < ends < 10**10:
+        # Outside the years 2002 to 2285, epochs may differ in length and would not sort as text.
+        return F.lit(True)
+    as_epoch = (text >= str(begins)) & (text < str(ends))
+    as_date = (text >= str(period.first - timedelta(1))) & (text < str(period.last + timedelta(2)))
+    return as_date | as_epoch | (text < "1")
+
+
 def _session_is_utc() -> Column:
     """Folded to a constant during planning, so UTC sessions never pay for the zone handling."""
     return F.current_timezone().isin("UTC", "Etc/UTC", "GMT", "Z")

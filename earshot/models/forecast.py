@@ -36,7 +36,7 @@ def traffic_forecast(
     hour_share = F.median(count / F.col("day_total")).over(same_hour)
     volume = F.coalesce("weekday_volume", F.median("day_total").over(same_hour))
     return (
-        traffic_grid(sessions, horizon.trailing(horizon.days + history_days), minutes=60)
+        traffic_grid(sessions, horizon.widened(before=history_days), minutes=60)
         .withColumn("day_total", day_total)
         .withColumn("weekday_volume", F.median("day_total").over(same_weekday))
         .select(

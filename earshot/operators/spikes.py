@@ -101,7 +101,7 @@ def seasonal_anomalies(
     same_time = Window.partitionBy("minute_of_day").orderBy("day").rowsBetween(1 - baseline_days, 0)
     count, low, high = F.col("sessions"), F.col("band")[0], F.col("band")[1]
     return (
-        traffic.traffic_grid(sessions, period.trailing(period.days + baseline_days - 1))
+        traffic.traffic_grid(sessions, period.widened(before=baseline_days - 1))
         .withColumn("baseline_avg", F.avg(count).over(same_time))
         .withColumn("band", F.percentile(count, [0.05, 0.95]).over(same_time))
         .where(F.col("day") >= period.first)

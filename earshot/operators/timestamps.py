@@ -11,6 +11,7 @@ from earshot.functions import times
 from earshot.functions.text import digits_to_number
 from earshot.operators.frames import stack
 from earshot.operators.ordering import top
+from earshot.settings import DateRange
 
 START = "session_start_ts"
 
@@ -61,6 +62,13 @@ def normalize_sessions(sessions: DataFrame, candidates: Sequence[str] = TIME_COL
     return parse_timestamps(sessions, find_time_column(sessions, candidates), START)
 
 
+def normalize_window(sessions: DataFrame, period: DateRange) -> DataFrame:
+    """Normalise only the sessions that start in ``period``; most others are never even parsed."""
+    if START not in sessions.columns and (column := find_time_column(sessions), "string") in sessions.dtypes:
+        sessions = sessions.where(times.could_be_within(sessions[column], period))
+    return normalize_sessions(sessions).where(times.within(F.col(START), period))
+
+
 def normalize_epochs(df: DataFrame, column: str = "ts", output: str = "event_ts") -> DataFrame:
     """Add the ``unit`` of an integer epoch column and the instant that it stands for."""
     return parse_timestamps(df.withColumn("unit", times.epoch_unit(df[column])), column, output)

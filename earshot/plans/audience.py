@@ -9,7 +9,7 @@ from earshot.settings import DEFAULTS, Settings
 
 def sessions_in_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the session rows that the KPIs are computed from."""
-    return activity.sessions_in_window(Run(spark, data_dir, settings).sessions, settings.period)
+    return Run(spark, data_dir, settings).window_sessions
 
 
 def customer_base(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,7 +19,7 @@ def customer_base(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def active_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customers with a session in the window."""
-    return activity.active_customers(Run(spark, data_dir, settings).sessions, settings.period)
+    return activity.active_customers(Run(spark, data_dir, settings).window_sessions, settings.period)
 
 
 def sessions_per_user(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,11 +84,11 @@ def genre_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def device_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which devices people listen on, and how engaged each device's users are."""
     run = Run(spark, data_dir, settings)
-    return customers.device_usage(run.sessions, run.engaged, settings.period)
+    return customers.device_usage(run.window_sessions, run.engaged, settings.period)
 
 
 def time_to_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many days users take from their first session in the window to being engaged."""
-    sessions = Run(spark, data_dir, settings).sessions
+    sessions = Run(spark, data_dir, settings).window_sessions
     milestones = trends.engagement_milestones(sessions, settings.period, settings.min_sessions)
     return trends.time_to_engagement(milestones)

@@ -75,7 +75,7 @@ def score_later_window(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     periods = {"previous": settings.period, "later": settings.period.shifted(LATER_WINDOW_SHIFT_DAYS)}
     counts = materialize(
-        activity_summary(run.sessions, periods).select(
+        activity_summary(run.sessions_around(after=LATER_WINDOW_SHIFT_DAYS), periods).select(
             "customer_id",
             "previous_sessions",
             F.col("later_sessions").alias(SESSION_COUNT),

@@ -10,19 +10,19 @@ from earshot.settings import DEFAULTS, Settings
 def adoption_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``kpi1``: customers with a session in the window, as a share of registered ones."""
     run = Run(spark, data_dir, settings)
-    return run.publish("kpi1", kpis.adoption_rate(run.sessions, run.raw["customers"], settings.period))
+    return run.publish("kpi1", kpis.adoption_rate(run.window_sessions, run.raw["customers"], settings.period))
 
 
 def engagement_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``kpi2``: users who reach the session cut-off, as a share of active ones."""
     run = Run(spark, data_dir, settings)
-    return run.publish("kpi2", kpis.engagement_rate(run.sessions, settings.period, settings.min_sessions))
+    return run.publish("kpi2", kpis.engagement_rate(run.window_sessions, settings.period, settings.min_sessions))
 
 
 def paid_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``kpi3``: customers with a live paid plan, relative to active ones."""
     run = Run(spark, data_dir, settings)
-    return run.publish("kpi3", kpis.paid_share(run.sessions, run.subscriptions, settings.period))
+    return run.publish("kpi3", kpis.paid_share(run.window_sessions, run.subscriptions, settings.period))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,13 +37,13 @@ def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def paid_share_among_active(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the share of active customers who also pay, which cannot exceed 100."""
     run = Run(spark, data_dir, settings)
-    return kpis.paid_share_among_active(run.sessions, run.subscriptions, settings.period)
+    return kpis.paid_share_among_active(run.window_sessions, run.subscriptions, settings.period)
 
 
 def engagement_cutoff_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the engaged share, and the paid share among the engaged, respond to the cut-off."""
     run = Run(spark, data_dir, settings)
-    return kpis.engagement_cutoff_curve(run.sessions, run.subscriptions, settings.period)
+    return kpis.engagement_cutoff_curve(run.window_sessions, run.subscriptions, settings.period)
 
 
 def kpis_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +56,7 @@ def kpi_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """Give the window-to-date KPIs for each day of the window."""
     run = Run(spark, data_dir, settings)
     return trends.kpi_trend(
-        run.sessions, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
+        run.window_sessions, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
     )
 
 

@@ -19,13 +19,7 @@ from earshot.streaming.alerts import SpikeLog
 from earshot.streaming.distinct import DistinctTraffic
 from earshot.streaming.engaged import EngagedUsers
 from earshot.streaming.health import HealthLog
-from earshot.streaming.runner import (
-    SKETCH_STATE,
-    apply_batches,
-    stream_catch_up,
-    stream_files,
-    stream_sessions,
-)
+from earshot.streaming.runner import SKETCH_STATE, apply_batches, stream_catch_up, stream_files, stream_sessions
 from earshot.streaming.traffic import sliding_counts, tier_counts
 
 # After a stream's first run, only files this new are searched for heavy accounts.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.models import examples, logistic, metrics, threshold, tiers
-from earshot.models.examples import FEATURES, is_training
+from earshot.models.examples import FEATURES, LAPSE_DAYS, LOOKBACK_DAYS, is_training
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources.scratch import materialize
@@ -54,20 +54,31 @@ def engagement_calibration(spark: SparkSession, data_dir: str, settings: Setting
 def lapse_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``lapse_chances``: which active users will stay away for the next two weeks."""
     run = Run(spark, data_dir, settings)
-    customers = examples.lapse_examples(run.sessions, settings.period)
+    customers = examples.lapse_examples(run.sessions_around(LOOKBACK_DAYS, LAPSE_DAYS), settings.period)
     return run.publish("lapse_chances", _fit_and_score(customers))
 
 
+def lapse_watchlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish ``lapse_watchlist``: the lapse model applied two weeks on, where the outcome is still open."""
+    run = Run(spark, data_dir, settings)
+    sessions = run.sessions_around(LOOKBACK_DAYS, LAPSE_DAYS)
+    train = examples.lapse_examples(sessions, settings.period).where(is_training())
+    model = logistic.fit_propensity(materialize(train.select("label", *FEATURES)), FEATURES)
+    current = examples.listening_features(sessions, settings.period.shifted(LAPSE_DAYS))
+    scored = current.select("customer_id", "sessions", "idle_days", model.probability().alias("probability"))
+    return run.publish("lapse_watchlist", scored)
+
+
 def paid_conversion_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``conversion_chances``: which listeners who never paid will start to in the window."""
     run = Run(spark, data_dir, settings)
-    customers = examples.conversion_examples(run.sessions, run.subscriptions, settings.period)
+    customers = examples.conversion_examples(run.sessions_around(LOOKBACK_DAYS), run.subscriptions, settings.period)
     return run.publish("conversion_chances", _fit_and_score(customers))
 
 
 def _future_engagement(run: Run) -> DataFrame:
-    settings = run.settings
-    return examples.future_engagement_examples(run.sessions, settings.period, settings.min_sessions)
+    sessions, settings = run.sessions_around(LOOKBACK_DAYS), run.settings
+    return examples.future_engagement_examples(sessions, settings.period, settings.min_sessions)
 
 
 def _fit_and_score(customers: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def daily_kpi_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
         scratch_folder(spark), run.raw["customers"], run.subscriptions, period, settings.min_sessions
     )
     cutoffs = [period.day_after - timedelta(days) for days in range(DAILY_LOADS + 1)]
-    for load, rows in enumerate(split_by_time(run.sessions, "arrived_at", cutoffs), start=1):
+    for load, rows in enumerate(split_by_time(run.window_sessions, "arrived_at", cutoffs), start=1):
         history.apply(rows, load)
     return history.table.read()
 

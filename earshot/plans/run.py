@@ -26,6 +26,15 @@ class Run:
         """The sessions with their start times."""
         return timestamps.normalize_sessions(self.raw["sessions"])
 
+    @cached_property
+    def window_sessions(self) -> DataFrame:
+        """The sessions that start in the analysis window, which are cheaper to get than all of them."""
+        return self.sessions_around()
+
+    def sessions_around(self, before: int = 0, after: int = 0) -> DataFrame:
+        """The sessions that start in the analysis window or so many days before or after it."""
+        return timestamps.normalize_window(self.raw["sessions"], self.settings.period.widened(before, after))
+
     @cached_property
     def subscriptions(self) -> DataFrame:
         """The subscriptions with their periods."""
@@ -39,7 +48,7 @@ class Run:
     @cached_property
     def per_user(self) -> DataFrame:
         """Each active customer's number of sessions in the analysis window."""
-        return activity.sessions_per_user(self.sessions, self.settings.period)
+        return activity.sessions_per_user(self.window_sessions, self.settings.period)
 
     @cached_property
     def engaged(self) -> DataFrame:
@@ -50,7 +59,7 @@ class Run:
     def profiles(self) -> DataFrame:
         """Each known customer's standing in the analysis window."""
         return customers.customer_profile(
-            self.sessions,
+            self.window_sessions,
             self.raw["customers"],
             self.subscriptions,
             self.settings.period,

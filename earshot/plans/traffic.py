@@ -54,7 +54,8 @@ def spike_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def seasonal_traffic_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag spikes and drops against the same time on recent days, ignoring the daily rhythm."""
-    return spikes.seasonal_anomalies(Run(spark, data_dir, settings).sessions, settings.period)
+    sessions = Run(spark, data_dir, settings).sessions_around(before=spikes.BASELINE_WINDOWS)
+    return spikes.seasonal_anomalies(sessions, settings.period)
 
 
 def traffic_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,7 +72,7 @@ def concurrent_sessions(spark: SparkSession, data_dir: str, settings: Settings =
 def traffic_calendar_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give typical and peak 5-minute traffic by hour on workdays, weekends and holidays."""
     run = Run(spark, data_dir, settings)
-    return traffic.traffic_calendar_profile(run.sessions, run.raw["dates"], settings.period)
+    return traffic.traffic_calendar_profile(run.window_sessions, run.raw["dates"], settings.period)
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,5 +82,5 @@ def arrival_lateness(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def traffic_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast hourly sessions for the two weeks after the window, beside what really happened."""
-    sessions = Run(spark, data_dir, settings).sessions
+    sessions = Run(spark, data_dir, settings).sessions_around(forecast.HISTORY_DAYS, FORECAST_DAYS)
     return forecast.traffic_forecast(sessions, settings.period.following(FORECAST_DAYS))

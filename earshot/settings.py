@@ -43,6 +43,10 @@ class DateRange:
         """The same range, ``days`` later."""
         return DateRange(self.first + timedelta(days), self.last + timedelta(days))
 
+    def widened(self, before: int = 0, after: int = 0) -> DateRange:
+        """The range with more days at either end."""
+        return DateRange(self.first - timedelta(before), self.last + timedelta(after))
+
     def preceding(self, days: int) -> DateRange:
         """The ``days`` days just before the range."""
         return DateRange(self.first - timedelta(days), self.first - timedelta(1))

@@ -16,9 +16,7 @@ from earshot.sources.raw import read_tree
 
 Tuning = Mapping[str, str] | None
 
-_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
-ROCKSDB_PROVIDER = f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
-PLAIN_FILE_MANAGER = f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # For state that grows with sessions, which the default provider would keep on the heap.
 LARGE_STATE = {
@@ -109,7 +107,10 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tunin
 
     A query copies the session's settings as it starts, so the session can be left as it was.
     """
-    wanted = {**_local_tuning(spark), **(tuning or {})}
+    wanted = dict(tuning or {})
+    if on_one_machine(spark):
+        # Unlike batch shuffles, the default 200 state stores are never merged to suit the cores.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     borrowed = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in borrowed.items():
@@ -118,13 +119,3 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tunin
     finally:
         for key in borrowed:
             spark.conf.unset(key)
-
-
-def _local_tuning(spark: SparkSession) -> dict[str, str]:
-    """Spare one machine the default 200 state stores, and a forked process for every rename."""
-    if not on_one_machine(spark):
-        return {}
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_FILE_MANAGER,
-    }

@@ -13,7 +13,7 @@ from earshot.models import examples, forecast, logistic, metrics, tiers
 from earshot.operators.timestamps import START
 from earshot.plans import predictions, traffic
 from earshot.plans.run import Run
-from earshot.settings import DEFAULTS
+from earshot.settings import DEFAULTS, Settings
 from tests.compare import assert_same, duck, rows
 
 PERIOD = DEFAULTS.period
@@ -121,6 +121,21 @@ def test_propensities_hold_up_on_held_out_customers(spark, data_root, job, slack
     assert ((test.probability - test.label) ** 2).mean() < ((base_rate - test.label) ** 2).mean()
 
 
+def test_the_watchlist_foresees_the_fortnight_after_the_one_it_learned_from(spark, data_root):
+    data, earlier = str(data_root / "sf0.01"), Settings(PERIOD.shifted(-14))
+    watched = predictions.lapse_watchlist(spark, data, earlier).toArrow().to_pandas()
+    outcomes = duck(data, POPULATIONS["lapse_model"]).to_pandas()
+    assert sorted(watched.customer_id) == sorted(outcomes.customer_id)
+    both = watched.merge(outcomes)
+    assert roc_auc(both.label, both.probability) >= roc_auc(both.label, both.rival) - 0.01
+
+
+def test_the_watchlist_scores_awkward_rows_too(spark, awkward):
+    watched = predictions.lapse_watchlist(spark, awkward, Settings(PERIOD.shifted(-14)))
+    expected = duck(awkward, POPULATIONS["lapse_model"]).select(["customer_id"])
+    assert_same(watched.where("probability BETWEEN 0 AND 1").select("customer_id"), expected)
+
+
 def test_the_future_of_test_customers_does_not_reach_the_model(spark, sample):
     def probabilities(sessions):
         customers = examples.future_engagement_examples(sessions, PERIOD)

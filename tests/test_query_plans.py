@@ -32,6 +32,11 @@ def test_each_text_is_parsed_once_however_many_filters_use_it(spark, sample):
     assert (plan.count("RLIKE"), plan.count("try_cast")) == (1, 2)
 
 
+def test_the_window_reaches_the_scan_of_raw_texts(spark, sample):
+    plan = physical_plan(audience.sessions_per_user(spark, sample))
+    assert re.search(r"PushedFilters: .*start_timestamp,2025-06-30.*start_timestamp,1751328000", plan)
+
+
 def test_the_window_reaches_the_scan_of_stored_timestamps(spark, tmp_path):
     spark.range(1).select(F.timestamp_seconds("id").alias("started_at")).write.parquet(f"{tmp_path}/native")
     sessions = timestamps.normalize_sessions(spark.read.parquet(f"{tmp_path}/native"))

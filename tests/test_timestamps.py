@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import DateRange
 from earshot.functions import times
 from earshot.functions.text import digits_to_number
-from earshot.operators.timestamps import START, find_time_column, normalize_epochs, normalize_sessions
+from earshot.operators.timestamps import START, find_time_column, normalize_epochs, normalize_sessions, normalize_window
 from tests.compare import ordered_rows, rows
 
 EPOCH = datetime(1970, 1, 1)
@@ -105,6 +106,18 @@ def test_damaged_texts_are_read_like_the_rules_say(spark, configure, zone, ansi)
     assert {text: got for text, got in zip(texts, parse(spark, texts)) if got != slow_parse(text)} == {}
 
 
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [("2025-08-01", "2025-08-01"), ("2025-07-01", "2025-07-31"), ("1970-01-01", "2001-09-09")],
+)
+def test_skipping_texts_outside_a_window_loses_none_inside_it(spark, first, last):
+    furthest_zones = ["2025-07-31T06:00:00-18:00", "2025-08-02T17:59:59+18:00", "01754006400", "1754092799999"]
+    texts = sorted({*WORKED_CASES, *furthest_zones, *mutations(10_000)})
+    kept = normalize_window(spark.createDataFrame(pa.table({"ts": texts})), DateRange.of(first, last))
+    expected = [(text,) for text in texts if (time := slow_parse(text)) and first <= str(time.date()) <= last]
+    assert rows(kept.select("ts")) == expected
+
+
 @pytest.mark.parametrize(
     ("value", "kind", "expected"),
     [
