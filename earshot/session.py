@@ -8,6 +8,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled ids compress so well that the default of 1 MB leaves cores idle on small inputs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the INT96 default, this type has the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
