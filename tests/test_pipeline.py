@@ -1,5 +1,7 @@
 """The whole pipeline, run the way a scheduler would run it."""
 
+from pathlib import Path
+
 import pytest
 
 from earshot import Settings, cli
@@ -56,9 +58,10 @@ def test_any_result_can_be_saved_as_a_table(spark, exports, tmp_path):
     assert spark.table("everyone").count() == 4
 
 
-def test_the_help_lists_every_job():
+def test_the_help_and_the_readme_list_every_job():
     listed = cli.build_parser().format_help().split()
-    assert all(name in listed for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if name not in listed or f"| `{name}` |" not in readme] == []
 
 
 def test_a_backwards_window_is_a_usage_error(capsys):
