@@ -25,6 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--start", type=day, default=DEFAULTS.period.first, help="first day of the analysis window")
     add("--end", type=day, default=DEFAULTS.period.last, help="last day of the analysis window")
     add("--min-sessions", type=int, default=DEFAULTS.min_sessions, help="engagement cut-off")
+    add("--watermark-minutes", type=int, default=DEFAULTS.watermark_minutes, help="wait for late rows")
     add("--save-as", metavar="TABLE", help="also publish the job's result under this name")
     add("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
 
@@ -45,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings(
             period=DateRange(args.start, args.end),
             min_sessions=args.min_sessions,
+            watermark_minutes=args.watermark_minutes,
             output=args.output,
             checkpoint=args.checkpoint,
             database=args.database,

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from earshot.functions.times import day_number, plus_minutes
 from earshot.operators.activity import timed_sessions
-from earshot.operators.traffic import WATERMARK_MINUTES, WINDOW_MINUTES, window_end, window_start
+from earshot.operators.traffic import WINDOW_MINUTES, window_end, window_start
+from earshot.settings import WATERMARK_MINUTES
 from earshot.sources import files
 from earshot.sources.scratch import materialize
 from earshot.sources.versions import VersionedFolder
@@ -15,7 +16,7 @@ MAX_LISTED_DAYS = 1_000
 
 
 def is_late() -> Column:
-    """Whether a normalised row arrived more than the watermark delay after its window's end."""
+    """Whether a normalised row arrived more than an hour after its window's end."""
     return F.col("arrived_at") > plus_minutes(window_start(), WINDOW_MINUTES + WATERMARK_MINUTES)
 
 

@@ -14,6 +14,9 @@ from earshot.settings import DateRange
 HISTORY_DAYS = 56
 LEVEL_DAYS = 14
 
+# With this many past sessions, an hour's share on its weekday counts as much as its share on all days.
+TRUSTED_SESSIONS = 2_000
+
 
 def traffic_forecast(
     sessions: DataFrame, horizon: DateRange, history_days: int = HISTORY_DAYS
@@ -33,7 +36,10 @@ def traffic_forecast(
     day_total = F.nullifzero(F.sum(F.when(is_history, count)).over(same_day))
     is_recent = day >= horizon.preceding(LEVEL_DAYS).first
     level = F.median(F.when(is_recent, F.col("day_total") / F.col("weekday_volume"))).over(same_hour)
-    hour_share = F.median(count / F.col("day_total")).over(same_hour)
+    share = F.median(count / F.col("day_total"))
+    evidence = F.sum(F.when(is_history, count)).over(same_weekly_hour)
+    trust = evidence / (evidence + TRUSTED_SESSIONS)
+    hour_share = trust * F.zeroifnull(share.over(same_weekly_hour)) + (1 - trust) * share.over(same_hour)
     volume = F.coalesce("weekday_volume", F.median("day_total").over(same_hour))
     return (
         traffic_grid(sessions, horizon.widened(before=history_days), minutes=60)

@@ -15,11 +15,10 @@ from earshot.operators.activity import sessions_in_window, timed_sessions
 from earshot.operators.frames import days_of, one_row_each, record, stack
 from earshot.operators.ordering import with_earlier_max, with_position, with_running_totals
 from earshot.operators.timestamps import START
-from earshot.settings import DateRange
+from earshot.settings import WATERMARK_MINUTES, DateRange
 from earshot.sources.scratch import materialize
 
 WINDOW_MINUTES = 5
-WATERMARK_MINUTES = 60
 MINUTES_PER_DAY = 1_440
 TRIAL_DELAYS = (5, 15, 60, 360, 1_440, 4_320)
 

@@ -45,14 +45,15 @@ def spike_alert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def stream_sliding_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append a trailing hour of sessions and estimated customers for every five minutes."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_trailing_hour")
-    return stream_catch_up(sliding_counts(stream_sessions(spark, paths.source)), paths, SKETCH_STATE)
+    counts = sliding_counts(stream_sessions(spark, paths.source), delay_minutes=settings.watermark_minutes)
+    return stream_catch_up(counts, paths, SKETCH_STATE)
 
 
 def stream_distinct_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append exact 5-minute counts with re-sent sessions removed."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_distinct")
     windows = DistinctTraffic(spark, paths.output)
-    windows.catch_up(stream_sessions(spark, paths.source), paths.checkpoint)
+    windows.catch_up(stream_sessions(spark, paths.source), paths.checkpoint, settings.watermark_minutes)
     return windows.read()
 
 
@@ -65,21 +66,22 @@ def stream_traffic_by_tier(spark: SparkSession, data_dir: str, settings: Setting
     pending = run.raw["sessions"]
     if files.exists(spark, paths.checkpoint):
         pending = pending.where(F.col("_metadata.file_modification_time") >= datetime.now(UTC) - RECENT)
-    counts = tier_counts(stream_sessions(spark, paths.source), spells, hot_values(pending, "customer_id"))
-    return stream_catch_up(counts, paths)
+    sessions, hot = stream_sessions(spark, paths.source), hot_values(pending, "customer_id")
+    return stream_catch_up(tier_counts(sessions, spells, hot, delay_minutes=settings.watermark_minutes), paths)
 
 
 def update_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append new session files to the normalised table, taking on any column that they add."""
     paths = Run(spark, data_dir, settings).stream_paths("sessions_ingested")
-    return ingest.ingest_sessions(spark, paths)
+    # Other jobs can take this table as their input, which is always Parquet.
+    return ingest.ingest_sessions(spark, paths._replace(file_format="parquet"))
 
 
 def update_spike_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge the windows that new session files close, and return the log of all spikes so far."""
     paths = Run(spark, data_dir, settings).stream_paths("spike_log")
     spike_log = SpikeLog(spark, paths.output)
-    spike_log.catch_up(stream_sessions(spark, paths.source), paths.checkpoint)
+    spike_log.catch_up(stream_sessions(spark, paths.source), paths.checkpoint, settings.watermark_minutes)
     return spike_log.alerts()
 
 
@@ -121,4 +123,4 @@ def update_subscriptions(spark: SparkSession, data_dir: str, settings: Settings
 def catch_up_traffic(run: Run) -> DataFrame:
     """Run the 5-minute traffic stream under its health log and return all its stored windows."""
     health = HealthLog(run.spark, run.location("traffic_health"))
-    return health.run_traffic_stream(run.stream_paths("traffic_5m"))
+    return health.run_traffic_stream(run.stream_paths("traffic_5m"), run.settings.watermark_minutes)

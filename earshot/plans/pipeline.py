@@ -57,7 +57,8 @@ def publish_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     earlier, _ = split_by_time(run.sessions, "arrived_at", settings.period.month_starts()[-1:])
     for sessions in (earlier, run.sessions):
         per_user = activity.sessions_per_user(sessions, settings.period)
-        published = run.publish_all(_dashboard_tables(run, per_user, traffic.closed_windows(sessions)))
+        windows = traffic.closed_windows(sessions, delay_minutes=settings.watermark_minutes)
+        published = run.publish_all(_dashboard_tables(run, per_user, windows))
     figures = stack(_figures(name, table) for name, table in published.items())
     return figures.select("table_name", "window_start", "metric", "value")
 

@@ -7,6 +7,7 @@ from earshot.operators import skew, timestamps, validation
 from earshot.operators.frames import stack
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
+from earshot.sources import archive
 
 HEAVY_USER_SHARE = 0.002
 
@@ -17,6 +18,15 @@ def validate_tables(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return validation.validate_tables({name: raw[name] for name in validation.ENTITY_TABLES})
 
 
+def source_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the files that the entity tables are read from, to spot a missing, doubled or tiny export."""
+    raw = Run(spark, data_dir, settings).raw
+    return stack(
+        archive.file_inventory(raw[name]).select(F.lit(name).alias("table_name"), "*")
+        for name in validation.ENTITY_TABLES
+    )
+
+
 def check_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the presence, type and null count of each column that the KPIs look for."""
     raw = Run(spark, data_dir, settings).raw

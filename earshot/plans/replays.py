@@ -30,7 +30,8 @@ def stream_traffic_restart(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings)
     paths = run.replay_paths()
     for sessions in _monthly_deliveries(run, paths.source):
-        stored = stream_catch_up(window_counts(sessions), paths, SKETCH_STATE)
+        windows = window_counts(sessions, delay_minutes=settings.watermark_minutes)
+        stored = stream_catch_up(windows, paths, SKETCH_STATE)
     return stored
 
 
@@ -40,7 +41,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, settings: Settings =
     paths = run.replay_paths()
     spike_log = SpikeLog(spark, paths.output)
     for sessions in _monthly_deliveries(run, paths.source):
-        spike_log.catch_up(sessions, paths.checkpoint)
+        spike_log.catch_up(sessions, paths.checkpoint, settings.watermark_minutes)
     return spike_log.alerts()
 
 
@@ -60,7 +61,7 @@ def stream_health_log(spark: SparkSession, data_dir: str, settings: Settings = D
     paths = run.replay_paths()
     health = HealthLog(spark, scratch_folder(spark))
     for _ in _monthly_deliveries(run, paths.source):
-        health.run_traffic_stream(paths)
+        health.run_traffic_stream(paths, settings.watermark_minutes)
     return health.read()
 
 

@@ -85,14 +85,16 @@ class Run:
             period = self.settings.period
             name = f"{name}/{period.first}_{period.last}_{self.settings.min_sessions}"
         checkpoints = self.settings.checkpoint or self.location("checkpoints")
-        paths = StreamPaths(self.raw.path(table), self.location(name), files.join(checkpoints, name))
+        paths = StreamPaths(
+            self.raw.path(table), self.location(name), files.join(checkpoints, name), self.settings.file_format
+        )
         require_matching(self.spark, paths)
         return paths
 
     def replay_paths(self) -> StreamPaths:
         """New, empty paths, so that a replay can never disturb a live stream."""
         root = scratch_folder(self.spark)
-        return StreamPaths(*[files.join(root, part) for part in StreamPaths._fields])
+        return StreamPaths(*[files.join(root, part) for part in ("landing", "output", "checkpoint")])
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one catalog table and return it as read back."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 ENGAGED_SESSIONS = 80
+WATERMARK_MINUTES = 60
 
 
 @dataclass(frozen=True)
@@ -67,15 +68,17 @@ class Settings:
     Attributes:
         period: The analysis window.
         min_sessions: Distinct sessions in the window from which a user counts as engaged.
+        watermark_minutes: How long after its end a stream keeps a window open for late rows.
         output: Root of the curated layer. Without it, each run gets a new scratch folder.
         checkpoint: Root of the stream checkpoints, ``<output>/checkpoints`` by default.
         database: Catalog database of the published tables, the session's own by default.
-        file_format: File format of the published tables.
+        file_format: File format of the published tables and of the streams' file sinks.
         table_paths: The locations, by name, of input tables that are not in the input folder.
     """
 
     period: DateRange = DateRange(date(2025, 7, 1), date(2025, 8, 31))
     min_sessions: int = ENGAGED_SESSIONS
+    watermark_minutes: int = WATERMARK_MINUTES
     output: str | None = None
     checkpoint: str | None = None
     database: str | None = None
@@ -85,6 +88,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.min_sessions < 1:
             raise ValueError("min_sessions must be at least 1")
+        if self.watermark_minutes < 0:
+            raise ValueError("watermark_minutes cannot be negative")
         if self.checkpoint and not self.output:
             raise ValueError("A checkpoint records what an output holds, so it needs that output")
 

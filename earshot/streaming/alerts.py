@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.operators.frames import stack
 from earshot.operators.spikes import BASELINE_WINDOWS, SPIKE_PERCENTILE, spike_history
 from earshot.operators.traffic import latest_windows
+from earshot.settings import WATERMARK_MINUTES
 from earshot.sources.scratch import materialize
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import apply_batches
@@ -26,9 +27,10 @@ class SpikeLog:
         self.n = n
         self.p = p
 
-    def catch_up(self, sessions: DataFrame, checkpoint: str) -> None:
+    def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:
         """Count a stream of normalised sessions and judge the windows that it closes."""
-        apply_batches(window_counts(sessions).drop("customers"), checkpoint, self.apply)
+        windows = window_counts(sessions, delay_minutes=delay_minutes)
+        apply_batches(windows.drop("customers"), checkpoint, self.apply)
 
     def apply(self, windows: DataFrame, load: int) -> None:
         """Judge newly closed windows, all of which are later than those judged before."""

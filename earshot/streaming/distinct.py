@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.timestamps import START
-from earshot.operators.traffic import WATERMARK_MINUTES, WINDOW_MINUTES, traffic_windows
+from earshot.operators.traffic import WINDOW_MINUTES, traffic_windows
+from earshot.settings import WATERMARK_MINUTES
 from earshot.sources.scratch import materialize
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import LARGE_STATE, apply_batches, stream_watermark
@@ -36,9 +37,10 @@ class DistinctTraffic:
         self.parts = VersionedFolder(spark, root)
         self.minutes = minutes
 
-    def catch_up(self, sessions: DataFrame, checkpoint: str) -> None:
+    def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:
         """Take in what is new in a stream of normalised sessions."""
-        apply_batches(distinct_sessions(sessions, self.minutes), checkpoint, self.apply, tuning=LARGE_STATE)
+        released = distinct_sessions(sessions, self.minutes, delay_minutes)
+        apply_batches(released, checkpoint, self.apply, tuning=LARGE_STATE)
 
     def apply(self, released: DataFrame, load: int) -> None:
         """Count and append the windows of one batch of :func:`distinct_sessions`."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.functions.times import plus_minutes
 from earshot.operators.frames import constants
 from earshot.operators.traffic import WINDOW_MINUTES, is_streamable, window_start
+from earshot.settings import WATERMARK_MINUTES
 from earshot.sources.catalog import read_curated
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import SKETCH_STATE, StreamPaths, stream_append, stream_sessions
@@ -41,15 +42,15 @@ class HealthLog:
         self.spark = spark
         self.heartbeats = VersionedFolder(spark, root)
 
-    def run_traffic_stream(self, paths: StreamPaths) -> DataFrame:
+    def run_traffic_stream(self, paths: StreamPaths, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
         """Catch the stream up and return its stored windows. A failure is logged, then raised."""
         last_run = self.heartbeats.latest() or 0
         watermark = self._watermark_after(last_run)
         started_at, clock = datetime.now(UTC), time.monotonic()
         query, error = None, None
         try:
-            sessions = stream_sessions(self.spark, paths.source)
-            windows = window_counts(sessions.observe("intake", *_intake_counts(watermark)))
+            sessions = stream_sessions(self.spark, paths.source).observe("intake", *_intake_counts(watermark))
+            windows = window_counts(sessions, delay_minutes=delay_minutes)
             query = stream_append(windows, paths, SKETCH_STATE)
             query.awaitTermination()
         except BaseException as failure:
@@ -68,7 +69,7 @@ class HealthLog:
                 error=error,
                 **heartbeat,
             )
-        return read_curated(self.spark, paths.output, schema=windows.schema)
+        return read_curated(self.spark, paths.output, paths.file_format, windows.schema)
 
     def read(self) -> DataFrame:
         """All heartbeats, oldest first."""

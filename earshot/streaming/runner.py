@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from earshot.operators.timestamps import START, normalize_sessions
-from earshot.operators.traffic import WATERMARK_MINUTES, is_streamable
+from earshot.operators.traffic import is_streamable
 from earshot.session import on_one_machine
+from earshot.settings import WATERMARK_MINUTES
 from earshot.sources import files
 from earshot.sources.catalog import read_curated
 from earshot.sources.raw import read_tree
@@ -30,11 +31,12 @@ SKETCH_STATE = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16
 
 
 class StreamPaths(NamedTuple):
-    """Where a stream reads, writes and keeps its progress. The last two belong together for good."""
+    """Where a stream reads, writes and keeps its progress, and the file format of what it writes."""
 
     source: str
     output: str
     checkpoint: str
+    file_format: str = "parquet"
 
 
 def require_matching(spark: SparkSession, paths: StreamPaths) -> None:
@@ -71,20 +73,16 @@ def stream_watermark(sessions: DataFrame, delay_minutes: int = WATERMARK_MINUTES
     return sessions.where(is_streamable()).withWatermark(START, f"{delay_minutes} minutes")
 
 
-def stream_append(
-    rows: DataFrame, paths: StreamPaths, tuning: Tuning = None, file_format: str = "parquet"
-) -> StreamingQuery:
+def stream_append(rows: DataFrame, paths: StreamPaths, tuning: Tuning = None) -> StreamingQuery:
     """Start appending each final row exactly once. The query stops when it has caught up."""
-    writer = rows.writeStream.format(file_format).outputMode("append").option("path", paths.output)
+    writer = rows.writeStream.format(paths.file_format).outputMode("append").option("path", paths.output)
     return _start(rows.sparkSession, writer, paths.checkpoint, tuning)
 
 
-def stream_catch_up(
-    rows: DataFrame, paths: StreamPaths, tuning: Tuning = None, file_format: str = "parquet"
-) -> DataFrame:
+def stream_catch_up(rows: DataFrame, paths: StreamPaths, tuning: Tuning = None) -> DataFrame:
     """Append what is new in ``rows`` and return all that this and earlier runs have stored."""
-    stream_append(rows, paths, tuning, file_format).awaitTermination()
-    return read_curated(rows.sparkSession, paths.output, file_format, rows.schema)
+    stream_append(rows, paths, tuning).awaitTermination()
+    return read_curated(rows.sparkSession, paths.output, paths.file_format, rows.schema)
 
 
 def apply_batches(

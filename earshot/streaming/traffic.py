@@ -13,12 +13,8 @@ from earshot.functions.sketches import distinct_sketch, estimate_merged
 from earshot.functions.times import utc_day
 from earshot.operators.skew import salted_join
 from earshot.operators.timestamps import START
-from earshot.operators.traffic import (
-    WATERMARK_MINUTES,
-    WINDOW_MINUTES,
-    session_rate,
-    window_customers,
-)
+from earshot.operators.traffic import WINDOW_MINUTES, session_rate, window_customers
+from earshot.settings import WATERMARK_MINUTES
 from earshot.streaming.runner import stream_watermark
 
 

@@ -3,12 +3,14 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from earshot import Settings
+from earshot.operators.validation import ENTITY_TABLES
 from earshot.plans import ingestion, quality
 from earshot.sources import archive, scratch
 from earshot.sources.catalog import publish_table, publish_tables
@@ -64,6 +66,15 @@ def test_the_inventory_counts_the_rows_of_each_month(spark, sample, empty):
         assert_same(ingestion.file_inventory(spark, data).select("folder", "n_rows"), duck(data, expected))
 
 
+def test_every_source_file_is_listed_with_its_size_and_rows(spark, awkward):
+    expected = [
+        (name, file.name, file.stat().st_size, pq.read_metadata(file).num_rows)
+        for name in ENTITY_TABLES
+        for file in Path(awkward, name).rglob("*.parquet")
+    ]
+    assert rows(quality.source_files(spark, awkward).drop("file_path")) == sorted(expected)
+
+
 def test_a_failed_write_is_invisible_and_can_be_retried(spark, failing, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     folder.write(spark.range(1))

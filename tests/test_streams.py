@@ -1,6 +1,7 @@
 """Real streams over files that land between runs, with restarts, failures and repeated batches."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
@@ -77,6 +78,22 @@ def test_a_window_closes_exactly_one_hour_after_its_end(service):
     assert by_clock(service.run(live.spike_alert), "spike_flag") == [("10:00", False)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_distinct_traffic,
+        live.stream_sliding_traffic,
+        live.stream_traffic_by_tier,
+        live.stream_traffic_windows,
+    ],
+)
+def test_the_delay_and_the_file_format_can_be_chosen(service, job):
+    service.settings = replace(service.settings, watermark_minutes=7, file_format="orc")
+    service.land(table="subscriptions")
+    service.land(at("10:00:00"), at("10:05:00"), at("10:12:00"))
+    assert rows(service.run(job).select("window_end", "sessions")) == [(datetime(2025, 8, 1, 10, 5), 1)]
+
+
 def test_a_failure_is_logged_and_the_next_run_loses_nothing(service):
     service.land(at("10:00:00"))
     service.run(live.stream_traffic_windows)
