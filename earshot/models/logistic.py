@@ -1,5 +1,7 @@
 """Probabilities from logistic models. Every feature enters as ``ln(1 + value)``."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
+from earshot.operators.frames import constants, named
 from earshot.sources.scratch import materialize
+from earshot.sources.versions import VersionedFolder
 
 MAX_NEWTON_STEPS = 100
 NEWTON_TOLERANCE = 1e-7
@@ -32,6 +36,16 @@ class LogisticModel:
         """The chance of label 1."""
         return 1 / (1 + F.exp(-self.log_odds()))
 
+    def save(self, folder: VersionedFolder) -> None:
+        """Store the model as the folder's newest version: one row, with a column per weight."""
+        folder.write(constants(folder.spark, *named({"intercept": self.intercept, **self.weights})))
+
+    @classmethod
+    def load(cls, folder: VersionedFolder) -> LogisticModel:
+        """The model that was saved last."""
+        weights = folder.read().first().asDict()
+        return cls(weights.pop("intercept"), weights)
+
 
 def fit_propensity(train: DataFrame, features: Sequence[str]) -> LogisticModel:
     """Fit a lightly regularised model on many features with Spark ML.

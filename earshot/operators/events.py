@@ -39,7 +39,9 @@ def merge_event_exports(current: DataFrame, archived: DataFrame) -> DataFrame:
         "play_source",
         F.lit("archive").alias("origin"),
     )
-    current_ids = current.select("event_id").distinct()
+    # Ids tend to rise with time, so this bound spares most of the larger export its shuffle.
+    last_archived = archived.agg(F.max("event_id")).scalar()
+    current_ids = current.select("event_id").where(F.col("event_id") <= last_archived).distinct()
     hot = hot_values(archived, "event_id")
     return current_rows.unionByName(salted_join(archived_rows, current_ids, "event_id", hot, "left_anti"))
 

@@ -1,6 +1,6 @@
-"""Unusual traffic: judging windows against a baseline, and explaining the ones that stand out.
+"""Unusual traffic: assessing windows against a baseline, and explaining the ones that stand out.
 
-The recent baseline is the last ``n`` non-empty windows, the judged one included, however far
+The recent baseline is the last ``n`` non-empty windows, the assessed one included, however far
 back they reach. With the defaults, a window is a spike if it is strictly the largest of the 12.
 """
 
@@ -97,7 +97,7 @@ def spike_causes(sessions: DataFrame) -> DataFrame:
 def seasonal_anomalies(
     sessions: DataFrame, period: DateRange, baseline_days: int = BASELINE_WINDOWS
 ) -> DataFrame:
-    """Judge every window of ``period``, even an empty one, against its time of day on recent days."""
+    """Assess every window of ``period``, even an empty one, against its time of day on recent days."""
     same_time = Window.partitionBy("minute_of_day").orderBy("day").rowsBetween(1 - baseline_days, 0)
     count, low, high = F.col("sessions"), F.col("band")[0], F.col("band")[1]
     return (
@@ -144,5 +144,5 @@ def _baseline(p: float) -> dict[str, Column]:
     return {"recent_avg": F.avg("sessions"), "recent_p95": F.percentile("sessions", p)}
 
 
-def _flag(judged: DataFrame) -> DataFrame:
-    return judged.withColumn("spike_flag", F.col("sessions") > F.col("recent_p95"))
+def _flag(assessed: DataFrame) -> DataFrame:
+    return assessed.withColumn("spike_flag", F.col("sessions") > F.col("recent_p95"))

@@ -64,7 +64,8 @@ def normalize_sessions(sessions: DataFrame, candidates: Sequence[str] = TIME_COL
 
 def normalize_window(sessions: DataFrame, period: DateRange) -> DataFrame:
     """Normalise only the sessions that start in ``period``; most others are never even parsed."""
-    if START not in sessions.columns and (column := find_time_column(sessions), "string") in sessions.dtypes:
+    column = find_time_column(sessions, (START, *TIME_COLUMNS))
+    if column != START and (column, "string") in sessions.dtypes:
         sessions = sessions.where(times.could_be_within(sessions[column], period))
     return normalize_sessions(sessions).where(times.within(F.col(START), period))
 
@@ -118,8 +119,8 @@ def _text_steps(text_epochs: bool) -> dict[str, Column]:
 
 
 def _typed_time(raw: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.TimestampType):
-        return raw
+    if isinstance(kind, (T.TimestampType, T.NullType)):
+        return raw.cast("timestamp")
     if isinstance(kind, T.TimestampNTZType):
         return times.wall_clock_to_timestamp(raw)
     if isinstance(kind, T.DateType):

@@ -12,7 +12,6 @@ from earshot.operators.activity import SESSION_COUNT, activity_summary
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
 
 LATER_WINDOW_SHIFT_DAYS = 14
 
@@ -83,9 +82,9 @@ def score_later_window(spark: SparkSession, data_dir: str, settings: Settings =
         )
     )
     earlier = counts.where("was_active").withColumn(SESSION_COUNT, F.col("previous_sessions"))
-    _fit(run, examples.engagement_examples(earlier, settings.min_sessions)).save(_model_store(run))
+    _fit(run, examples.engagement_examples(earlier, settings.min_sessions)).save(run.model_store("threshold"))
 
-    cut = ThresholdModel.load(_model_store(run)).threshold
+    cut = ThresholdModel.load(run.model_store("threshold")).threshold
     before = threshold.predict(counts, cut, "previous_sessions")
     scored = threshold.predict(before.withColumnRenamed("prediction", "previous_prediction"), cut)
     columns = ("threshold", "previous_sessions", SESSION_COUNT, "previous_prediction", "prediction")
@@ -96,10 +95,10 @@ def train_and_report(run: Run, per_user: DataFrame) -> DataFrame:
     """Fit on materialized session counts, store the model and its test metrics, and predict."""
     users = examples.engagement_examples(per_user, run.settings.min_sessions)
     model = _fit(run, users)
-    model.save(_model_store(run))
+    model.save(run.model_store("threshold"))
     predicted = threshold.predict(users, model.threshold)
     quality = metrics.classification_metrics(metrics.confusion_matrix(predicted.where(~is_training())))
-    reports = VersionedFolder(run.spark, run.location("models", "threshold_test_metrics"))
+    reports = run.model_store("threshold_test_metrics")
     report = reports.read(reports.write(quality), quality.schema).first()
     log.info("Test quality at the threshold %s: %s", model.threshold, report.asDict())
     return predicted
@@ -107,7 +106,3 @@ def train_and_report(run: Run, per_user: DataFrame) -> DataFrame:
 
 def _fit(run: Run, users: DataFrame) -> ThresholdModel:
     return ThresholdModel.fit(users.where(is_training()), default=run.settings.min_sessions)
-
-
-def _model_store(run: Run) -> VersionedFolder:
-    return VersionedFolder(run.spark, run.location("models", "threshold"))

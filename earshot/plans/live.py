@@ -78,7 +78,7 @@ def update_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def update_spike_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the windows that new session files close, and return the log of all spikes so far."""
+    """Assess the windows that new session files close, and return the log of all spikes so far."""
     paths = Run(spark, data_dir, settings).stream_paths("spike_log")
     spike_log = SpikeLog(spark, paths.output)
     spike_log.catch_up(stream_sessions(spark, paths.source), paths.checkpoint, settings.watermark_minutes)

@@ -42,12 +42,13 @@ def engagement_tiers(spark: SparkSession, data_dir: str, settings: Settings = DE
 def future_engagement_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``engagement_chances``: who will be engaged, going by the month before the window."""
     run = Run(spark, data_dir, settings)
-    return run.publish("engagement_chances", _fit_and_score(_future_engagement(run)))
+    return run.publish("engagement_chances", _fit_and_score(run, "engagement", _future_engagement(run)))
 
 
 def engagement_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check on held-out users that the engagement chances come true as often as they say."""
-    scored = _fit_and_score(_future_engagement(Run(spark, data_dir, settings)))
+    run = Run(spark, data_dir, settings)
+    scored = _fit_and_score(run, "engagement", _future_engagement(run))
     return metrics.calibration(scored.where(~is_training()))
 
 
@@ -55,7 +56,7 @@ def lapse_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Publish ``lapse_chances``: which active users will stay away for the next two weeks."""
     run = Run(spark, data_dir, settings)
     customers = examples.lapse_examples(run.sessions_around(LOOKBACK_DAYS, LAPSE_DAYS), settings.period)
-    return run.publish("lapse_chances", _fit_and_score(customers))
+    return run.publish("lapse_chances", _fit_and_score(run, "lapse", customers))
 
 
 def lapse_watchlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +74,7 @@ def paid_conversion_model(spark: SparkSession, data_dir: str, settings: Settings
     """Publish ``conversion_chances``: which listeners who never paid will start to in the window."""
     run = Run(spark, data_dir, settings)
     customers = examples.conversion_examples(run.sessions_around(LOOKBACK_DAYS), run.subscriptions, settings.period)
-    return run.publish("conversion_chances", _fit_and_score(customers))
+    return run.publish("conversion_chances", _fit_and_score(run, "conversion", customers))
 
 
 def _future_engagement(run: Run) -> DataFrame:
@@ -81,7 +82,9 @@ def _future_engagement(run: Run) -> DataFrame:
     return examples.future_engagement_examples(sessions, settings.period, settings.min_sessions)
 
 
-def _fit_and_score(customers: DataFrame) -> DataFrame:
+def _fit_and_score(run: Run, name: str, customers: DataFrame) -> DataFrame:
+    """Fit on the training customers, store the model as ``name``, and score everyone."""
     customers = materialize(customers.select("customer_id", "split", "label", *FEATURES))
     model = logistic.fit_propensity(customers.where(is_training()), FEATURES)
+    model.save(run.model_store(name))
     return customers.withColumn("probability", model.probability()).drop(*FEATURES)

@@ -10,6 +10,7 @@ from earshot.settings import Settings
 from earshot.sources import catalog, files
 from earshot.sources.raw import RawTables
 from earshot.sources.scratch import scratch_folder
+from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import StreamPaths, require_matching
 
 
@@ -75,6 +76,10 @@ class Run:
         """A path in the curated layer."""
         return files.join(self.output, *parts)
 
+    def model_store(self, name: str) -> VersionedFolder:
+        """Where every fit of the model ``name`` is kept."""
+        return VersionedFolder(self.spark, self.location("models", name))
+
     def stream_paths(self, name: str, table: str = "sessions", windowed: bool = False) -> StreamPaths:
         """The paths of the stream ``name``, which follows the files of a raw table.
 

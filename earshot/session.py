@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the INT96 default, this type has the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark has no type for nanosecond timestamps; as integers, they are read like any other epoch.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

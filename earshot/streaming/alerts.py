@@ -28,12 +28,12 @@ class SpikeLog:
         self.p = p
 
     def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:
-        """Count a stream of normalised sessions and judge the windows that it closes."""
+        """Count a stream of normalised sessions and assess the windows that it closes."""
         windows = window_counts(sessions, delay_minutes=delay_minutes)
         apply_batches(windows.drop("customers"), checkpoint, self.apply)
 
     def apply(self, windows: DataFrame, load: int) -> None:
-        """Judge newly closed windows, all of which are later than those judged before."""
+        """Assess newly closed windows, all of which are later than those assessed before."""
         # Also on a repeated batch, the stream needs its rows to be consumed to commit its state.
         closed = materialize(windows)
         earlier = list(self.verdicts.locations(before=load))
@@ -44,8 +44,8 @@ class SpikeLog:
             # Only the first part can be empty, so the last n parts hold the whole baseline.
             logged = self.verdicts.read_many(earlier[-self.n :], closed.schema)
             series.append(latest_windows(logged, self.n - 1))
-        judged = spike_history(stack(series), self.n, self.p)
-        self.verdicts.write(judged.where("is_new").drop("is_new"), load)
+        assessed = spike_history(stack(series), self.n, self.p)
+        self.verdicts.write(assessed.where("is_new").drop("is_new"), load)
 
     def alerts(self) -> DataFrame:
         """The windows that were spikes, with their baselines."""

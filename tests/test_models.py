@@ -136,6 +136,14 @@ def test_the_watchlist_scores_awkward_rows_too(spark, awkward):
     assert_same(watched.where("probability BETWEEN 0 AND 1").select("customer_id"), expected)
 
 
+def test_the_stored_model_reproduces_the_published_chances(spark, sample, tmp_path):
+    run = Run(spark, sample, Settings(PERIOD.trailing(3), output=str(tmp_path)))
+    published = predictions.lapse_model(spark, sample, run.settings)
+    probability = logistic.LogisticModel.load(run.model_store("lapse")).probability().alias("probability")
+    features = examples.listening_features(run.sessions, run.settings.period)
+    assert_same(features.select("customer_id", probability), published.select("customer_id", "probability"))
+
+
 def test_the_future_of_test_customers_does_not_reach_the_model(spark, sample):
     def probabilities(sessions):
         customers = examples.future_engagement_examples(sessions, PERIOD)

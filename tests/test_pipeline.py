@@ -1,7 +1,10 @@
-"""The whole pipeline, run the way a scheduler would run it."""
+"""The whole pipeline, run the way a scheduler would run it, on rows made up for the tests."""
 
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from earshot import Settings, cli
@@ -46,6 +49,33 @@ def test_the_command_line_publishes_and_refreshes_six_tables(spark, exports, tmp
     assert later["sessions_alerts"][0][2:] == (2, 2, 1.5, 1.95, True)
 
 
+@pytest.mark.parametrize("time_type", [pa.timestamp("us"), pa.timestamp("ns")])
+def test_exports_with_text_ids_and_typed_times(spark, exports, time_type):
+    starts = pa.array([datetime(2025, 7, 1), datetime(2025, 8, 31, 23), datetime(2025, 9, 1)], time_type)
+    tables = {
+        "sessions": {"Session_ID": ["s1", "s2", "s3"], "customer_id": ["ann", "ann", "bo"], "Start_Time": starts},
+        "customers": {"customer_id": ["ann", "bo"]},
+        "subscriptions": {
+            "customer_id": ["bo"],
+            "subscription_type": ["Premium"],
+            "status": ["active"],
+            "amount_paid": ["n/a"],
+            "effective_start_date": [date(2025, 8, 31)],
+            "effective_end_date": [None],
+        },
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), exports / f"{name}.parquet")
+    assert rows(pipeline.full_run(spark, str(exports), Settings(min_sessions=2))) == [
+        ("kpi1", 1, 50.0),
+        ("kpi2", 1, 100.0),
+        ("kpi3", 1, 100.0),
+        ("kpi_summary", 3, 250.0),
+        ("sessions_5m", 1, 1.0),
+        ("sessions_alerts", 1, 1.0),
+    ]
+
+
 def test_nothing_is_published_when_a_needed_column_is_missing(spark, exports, tmp_path):
     write_file(exports / "subscriptions.parquet", "subscriptions", [], without=("status",))
     with pytest.raises(TableError, match=r"'subscriptions' lacks the columns \['status'\]"):
