@@ -7,7 +7,7 @@ from earshot.functions.numbers import percentage
 from earshot.functions.text import clean_label, digits_to_number
 from earshot.functions.times import within
 from earshot.operators.activity import customer_base, identified
-from earshot.operators.skew import hot_values, salted_join
+from earshot.operators.skew import hot_shares, salted_join
 from earshot.operators.subscriptions import with_paid_flag
 from earshot.operators.timestamps import find_time_column, parse_timestamps
 from earshot.settings import DateRange
@@ -42,7 +42,7 @@ def merge_event_exports(current: DataFrame, archived: DataFrame) -> DataFrame:
     # Ids tend to rise with time, so this bound spares most of the larger export its shuffle.
     last_archived = archived.agg(F.max("event_id")).scalar()
     current_ids = current.select("event_id").where(F.col("event_id") <= last_archived).distinct()
-    hot = hot_values(archived, "event_id")
+    hot = hot_shares(archived, "event_id")
     return current_rows.unionByName(salted_join(archived_rows, current_ids, "event_id", hot, "left_anti"))
 
 
@@ -107,7 +107,7 @@ def genre_reach(
         .distinct()
     )
     by_artist = tracks.select("track_id", "artist_id")
-    by_genre = salted_join(by_artist, genres, "artist_id", hot_values(tracks, "artist_id")).drop("artist_id")
+    by_genre = salted_join(by_artist, genres, "artist_id", hot_shares(tracks, "artist_id")).drop("artist_id")
     return _reach(events, by_genre, "genre", engaged, period)
 
 
@@ -125,9 +125,9 @@ def _reach(
         .distinct()
     )
     fans = engaged.select("customer_id", F.col("customer_id").alias("engaged_id"))
-    marked = salted_join(plays, fans, "customer_id", hot_values(plays, "customer_id"), "left")
+    marked = salted_join(plays, fans, "customer_id", hot_shares(plays, "customer_id"), "left")
     return (
-        salted_join(marked, credits.dropna().distinct(), "track_id", hot_values(plays, "track_id"))
+        salted_join(marked, credits.dropna().distinct(), "track_id", hot_shares(plays, "track_id"))
         .groupBy(group)
         .agg(
             F.count_distinct("event_id").alias("plays"),

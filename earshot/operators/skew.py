@@ -1,13 +1,15 @@
 """Finding the keys that dominate a table, and joining on them without a straggler."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_MERGERS = 256
 HOT_SHARE = 0.001
+LANES_PER_TASK = 8
 
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
@@ -43,32 +45,43 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
-def hot_values(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """The heavy values of ``key`` as a list, which has at most ``2 / share`` entries."""
-    return [row[key] for row in heavy_keys(df, key, share).collect()]
+def hot_shares(df: DataFrame, key: str, share: float = HOT_SHARE) -> dict[object, float]:
+    """Each heavy value of ``key`` with its share of the rows. There are at most ``2 / share``."""
+    return {value: rows / total for value, rows, total in heavy_keys(df, key, share).collect()}
 
 
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
-    hot: Sequence,
+    hot: Mapping[object, float],
     how: str = "inner",
     condition: Column | bool = True,
 ) -> DataFrame:
-    """Join on ``key`` and ``condition``, spreading the null and ``hot`` keys of ``facts`` over all tasks.
+    """Join on ``key`` and ``condition``, spreading the null and ``hot`` keys of ``facts`` over many tasks.
 
-    ``how`` is ``inner`` or one of the left joins. Only the lookup rows of hot keys are copied, once
-    per lane, and the result is that of the plain join whatever ``hot`` holds. A row's lane is a hash
-    of its values and its input partition. Retried tasks therefore agree, and even exact copies
-    stay as spread out as they came.
+    ``how`` is ``inner`` or one of the left joins, and the result is that of the plain join whatever
+    ``hot`` holds. A hot key gets lanes in proportion to its share, and its lookup rows are copied
+    into each, so the copies grow with the number of tasks and not with the data. A row's lane is a
+    hash of its values and its input partition. Retried tasks therefore agree, and even exact
+    copies stay as spread out as they came.
     """
-    lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(list(hot))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(lanes))
-    lane = F.when(is_hot | F.col(key).isNull(), salt).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    copies = lookup.withColumn("_lookup_lane", every_lane).withColumnRenamed(key, "_lookup_key")
+    all_lanes = LANES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(F.col(key).isNull(), all_lanes).otherwise(_lanes_of(F.col(key), hot, all_lanes))
+    salted = facts.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), lanes))
+    copies = (
+        lookup.where(F.col(key).isNotNull())
+        .withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumnRenamed(key, "_lookup_key")
+    )
     matches = (F.col(key) == F.col("_lookup_key")) & (F.col("_lane") == F.col("_lookup_lane"))
-    joined = facts.withColumn("_lane", lane).join(copies, matches & condition, how)
-    return joined.drop("_lane", "_lookup_lane", "_lookup_key")
+    return salted.join(copies, matches & condition, how).drop("_lane", "_lookup_lane", "_lookup_key")
+
+
+def _lanes_of(key: Column, hot: Mapping[object, float], all_lanes: int) -> Column:
+    """A key's share of the lanes, rounded up to a power of two so that a few set tests decide it."""
+    keys_by_lanes = defaultdict(list)
+    for value, share in hot.items():
+        if share * all_lanes > 1:
+            keys_by_lanes[2 ** math.ceil(math.log2(share * all_lanes))].append(value)
+    return F.coalesce(*[F.when(key.isin(keys), lanes) for lanes, keys in keys_by_lanes.items()], F.lit(1))

@@ -9,7 +9,7 @@ from earshot.incremental.kpi_history import KpiHistory
 from earshot.incremental.subscription_table import SubscriptionTable
 from earshot.incremental.traffic_table import TrafficTable
 from earshot.operators import spikes, subscriptions, traffic
-from earshot.operators.skew import hot_values
+from earshot.operators.skew import hot_shares
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources import files
@@ -66,7 +66,7 @@ def stream_traffic_by_tier(spark: SparkSession, data_dir: str, settings: Setting
     pending = run.raw["sessions"]
     if files.exists(spark, paths.checkpoint):
         pending = pending.where(F.col("_metadata.file_modification_time") >= datetime.now(UTC) - RECENT)
-    sessions, hot = stream_sessions(spark, paths.source), hot_values(pending, "customer_id")
+    sessions, hot = stream_sessions(spark, paths.source), hot_shares(pending, "customer_id")
     return stream_catch_up(tier_counts(sessions, spells, hot, delay_minutes=settings.watermark_minutes), paths)
 
 

@@ -4,7 +4,7 @@ Only a few windows are open at a time, so a live stream is always skewed by wind
 here is therefore reduced within each task before rows meet by window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ def sliding_counts(
 def tier_counts(
     sessions: DataFrame,
     paid_spells: DataFrame,
-    hot_customers: Sequence = (),
+    hot_customers: Mapping[object, float],
     minutes: int = WINDOW_MINUTES,
     delay_minutes: int = WATERMARK_MINUTES,
 ) -> DataFrame:

@@ -107,15 +107,15 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-@pytest.mark.parametrize("hot", [[], [7, 10, -1]])
+@pytest.mark.parametrize("hot", [{}, {7: 0.5, 10: 0.1, 13: 0.001, -1: 0.1}])
 def test_salting_never_changes_a_join(spark, lopsided, how, hot):
     lookup = frame(spark, key=[7, 7, 10, 13, None], name="abcde")
     assert rows(skew.salted_join(lopsided, lookup, "key", hot, how)) == rows(lopsided.join(lookup, "key", how))
 
 
 def test_salting_spreads_hot_and_null_keys(spark, lopsided):
-    hot = skew.hot_values(lopsided, "key")
+    hot = skew.hot_shares(lopsided, "key")
     joined = skew.salted_join(lopsided, frame(spark, key=[7], name="a"), "key", hot, "left")
     tasks = dict(rows(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))))
-    assert hot == [7]
+    assert hot == {7: 1_401 / 2_800}
     assert min(tasks[7], tasks[None]) >= 3
