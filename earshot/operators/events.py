@@ -7,6 +7,7 @@ from earshot.functions.numbers import percentage
 from earshot.functions.text import clean_label, digits_to_number
 from earshot.functions.times import within
 from earshot.operators.activity import customer_base, identified
+from earshot.operators.fanout import distinct_through
 from earshot.operators.skew import hot_shares, salted_join
 from earshot.operators.subscriptions import with_paid_flag
 from earshot.operators.timestamps import find_time_column, parse_timestamps
@@ -87,7 +88,7 @@ def artist_reach(
     events: DataFrame, tracks: DataFrame, artists: DataFrame, engaged: DataFrame, period: DateRange
 ) -> DataFrame:
     """Distinct plays, tracks, listeners and ``engaged`` listeners of every artist in ``period``."""
-    reach = _reach(events, tracks.select("track_id", "artist_id"), "artist_id", engaged, period)
+    reach = _reach(events, tracks.select("track_id", "artist_id"), engaged, period)
     return (
         artists.where(F.col("artist_id").isNotNull())
         .groupBy("artist_id")
@@ -108,31 +109,26 @@ def genre_reach(
     )
     by_artist = tracks.select("track_id", "artist_id")
     by_genre = salted_join(by_artist, genres, "artist_id", hot_shares(tracks, "artist_id")).drop("artist_id")
-    return _reach(events, by_genre, "genre", engaged, period)
+    return _reach(events, by_genre, engaged, period)
 
 
-def _reach(
-    events: DataFrame, credits: DataFrame, group: str, engaged: DataFrame, period: DateRange
-) -> DataFrame:
-    """Count the plays of each ``group`` that ``credits`` ties to a track.
+def _reach(events: DataFrame, credited: DataFrame, engaged: DataFrame, period: DateRange) -> DataFrame:
+    """Count the plays of whatever ``credited`` lists beside each ``track_id``.
 
-    A hit track and a shared account can each hold much of the traffic, so both joins are salted.
+    A hit track and a shared account can each hold much of the traffic, so the joins are salted.
     """
     plays = materialize(
         feature_uses(events, period)
         .where((F.col("feature") == "play") & F.col("track_id").isNotNull())
         .select("event_id", "track_id", "customer_id")
-        .distinct()
-    )
-    fans = engaged.select("customer_id", F.col("customer_id").alias("engaged_id"))
-    marked = salted_join(plays, fans, "customer_id", hot_shares(plays, "customer_id"), "left")
-    return (
-        salted_join(marked, credits.dropna().distinct(), "track_id", hot_shares(plays, "track_id"))
-        .groupBy(group)
-        .agg(
-            F.count_distinct("event_id").alias("plays"),
-            F.count_distinct("track_id").alias("tracks_played"),
-            F.count_distinct("customer_id").alias("listeners"),
-            F.count_distinct("engaged_id").alias("engaged_listeners"),
-        )
     )
+    listens = plays.select("track_id", "customer_id").distinct()
+    facts = {
+        "plays": plays.select("track_id", "event_id"),
+        "tracks_played": plays.select("track_id", "track_id"),
+        "listeners": listens,
+        "engaged_listeners": salted_join(
+            listens, engaged, "customer_id", hot_shares(plays, "customer_id"), "left_semi"
+        ),
+    }
+    return distinct_through(facts, credited, hot_shares(plays, "track_id"))

@@ -224,7 +224,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         "subscriptions": [*table("subscriptions", subscription_row, 400), {}],
         "session_events": [*table("session_events", event_row, 700), {}],
         "archived_events": [*table("archived_events", archived_row, 200), {}],
-        "tracks": [*table("tracks", track_row, 30), {}],
+        "tracks": [*table("tracks", track_row, 30), *[{"track_id": 3, "artist_id": n} for n in range(9, 50)], {}],
         "artists": [*table("artists", artist_row, 20), {}],
         "dates": [
             dict(zip(COLUMNS["dates"], (d, d.year, d.month, d.isoweekday(), d.weekday() > 4, d.day == 5)))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import ordering, skew
+from earshot.operators.fanout import distinct_through
 from earshot.operators.intervals import merge_intervals
 from tests.compare import rows
 
@@ -119,3 +120,26 @@ def test_salting_spreads_hot_and_null_keys(spark, lopsided):
     tasks = dict(rows(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))))
     assert hot == {7: 1_401 / 2_800}
     assert min(tasks[7], tasks[None]) >= 3
+
+
+@pytest.mark.parametrize("wide_groups", [0, 6, 1_000])
+def test_distinct_counts_are_exact_however_many_keys_are_wide(spark, rng, wide_groups):
+    def key():
+        return rng.choice([None, 1, 2, 3, rng.randrange(100), rng.randrange(100)])
+
+    facts = [(key(), rng.choice([None, *range(200)])) for _ in range(600)]
+    links = [(key(), rng.choice([None, *range(120)])) for _ in range(500)]
+    reached = {(g, v) for k, g in links for key_of_v, v in facts if k == key_of_v and None not in (k, g, v)}
+    counts = distinct_through(
+        {"values": frame(spark, k=[k for k, _ in facts], v=[v for _, v in facts])},
+        frame(spark, k=[k for k, _ in links], g=[g for _, g in links]),
+        hot_keys={1: 0.2},
+        wide_groups=wide_groups,
+    )
+    assert rows(counts) == sorted(Counter(g for g, _ in reached).items())
+
+
+def test_a_key_with_many_values_and_many_groups_is_not_multiplied_out(spark):
+    many = spark.range(100_000).select(F.lit(1).alias("key"), "id")
+    counts = distinct_through({"values": many}, many, hot_keys={1: 1.0})
+    assert rows(counts.groupBy("values").count()) == [(100_000, 100_000)]
