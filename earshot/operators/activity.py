@@ -74,8 +74,7 @@ def top_users(per_user: DataFrame, n: int = 20) -> DataFrame:
 
 def bucket_name(session_count: Column) -> Column:
     """The usage bucket of an active user. A count of 0 still means that they showed up."""
-    names = F.lit(["1 session", "1 session", "2 sessions", "3+ sessions"])
-    return F.get(names, F.least(session_count, F.lit(3)).cast("int"))
+    return F.when(session_count <= 1, "1 session").when(session_count == 2, "2 sessions").otherwise("3+ sessions")
 
 
 def session_buckets(per_user: DataFrame) -> DataFrame:

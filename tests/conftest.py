@@ -60,3 +60,9 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data(request):
+    """Each of the three kinds of input in turn."""
+    return request.getfixturevalue(request.param)

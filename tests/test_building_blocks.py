@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from earshot.operators import ordering, skew
 from earshot.operators.fanout import distinct_through
 from earshot.operators.intervals import merge_intervals
-from tests.compare import rows
+from earshot.plans import quality
+from tests.compare import duck, rows
 
 
 @pytest.fixture(autouse=True)
@@ -100,6 +101,16 @@ def test_heavy_keys_hold_their_bounds_when_the_sketch_overflows(spark, rng):
         assert rows_seen == total
 
 
+def test_heavy_users_are_found_within_the_stated_error(spark, data):
+    truth = dict(rows(duck(data, "FROM {{rows_per_customer}}")))
+    total = sum(truth.values())
+    found = rows(quality.approx_heavy_users(spark, data))
+    assert {user for user, _, _ in found} >= {user for user, n in truth.items() if n >= 0.002 * total}
+    for user, estimate, all_rows in found:
+        assert truth[user] >= 0.001 * total >= abs(estimate - truth[user])
+        assert all_rows == total
+
+
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows are copies with key 7, and another third have no key."""

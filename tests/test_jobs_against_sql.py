@@ -17,6 +17,7 @@ ESTIMATES = {
     "stream_sliding_traffic": ("sliding_windows", "customers"),
     "stream_traffic_restart": ("restarted_windows", "customers"),
     "stream_traffic_windows": ("closed_windows", "customers"),
+    "traffic_timeline": ("numbered_windows", "customers"),
     "window_customers": ("traffic_windows", "customers"),
 }
 CHECKS = {name: (name, "") for name in crosscheck.checked_jobs()} | ESTIMATES

@@ -18,31 +18,13 @@ from tests.compare import assert_same, duck, rows
 
 PERIOD = DEFAULTS.period
 
-# Each propensity job's customers and labels, with the single figure that it has to keep up with.
 POPULATIONS = {
-    "future_engagement_model": "SELECT customer_id, split, label, sessions AS rival FROM {{june_customers}}",
-    "lapse_model": """
-        SELECT customer_id, split,
-            (count(*) FILTER (day BETWEEN DATE '2025-09-01' AND DATE '2025-09-14') = 0)::INTEGER AS label,
-            DATE '2025-09-01' - max(day) FILTER (day < DATE '2025-09-01') AS rival
-        FROM {{split_users}} JOIN {{timed_sessions}} USING (customer_id) GROUP BY customer_id, split
-    """,
-    "paid_conversion_model": """
-        SELECT customer_id, split, coalesce(paid_on <= DATE '2025-08-31', false)::INTEGER AS label, sessions AS rival
-        FROM {{june_customers}} LEFT JOIN (
-            SELECT customer_id, min(first_day) AS paid_on FROM {{flagged_subscriptions}}
-            WHERE has_period AND is_paid GROUP BY customer_id
-        ) USING (customer_id)
-        WHERE paid_on IS NULL OR paid_on >= DATE '2025-07-01'
-    """,
+    "future_engagement_model": "FROM {{engagement_outcomes}}",
+    "lapse_model": "FROM {{lapse_outcomes}}",
+    "paid_conversion_model": "FROM {{conversion_outcomes}}",
 }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     wins = np.sign(np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy()))
     return (wins.mean() + 1) / 2
@@ -155,27 +137,21 @@ def test_the_future_of_test_customers_does_not_reach_the_model(spark, sample):
     assert probabilities(examples.split_users(sessions).where(kept).repartition(3)) == probabilities(sessions)
 
 
-def test_calibration_compares_each_band_with_what_happened(spark, sample):
+def test_calibration_compares_each_band_with_what_happened(spark):
     scored = spark.createDataFrame(pa.table({"probability": [0.0, 0.25, 0.5, 1.0], "label": [0, 1, 0, 1]}))
     assert rows(metrics.calibration(scored, bands=2)) == [(0.0, 2, 0.125, 0.5), (0.5, 2, 0.75, 0.5)]
 
-    bands = rows(predictions.engagement_calibration(spark, sample))
-    labels = [label for (label,) in rows(duck(sample, "SELECT label FROM {{june_customers}} WHERE split = 'test'"))]
+
+def test_calibration_accounts_for_every_test_customer(spark, awkward):
+    bands = rows(predictions.engagement_calibration(spark, awkward))
+    labels = [label for (label,) in rows(duck(awkward, "SELECT label FROM {{june_customers}} WHERE split = 'test'"))]
     assert sum(n for _, n, _, _ in bands) == len(labels)
     assert sum(n * observed for _, n, _, observed in bands) == pytest.approx(sum(labels))
 
 
 def test_the_forecast_stands_beside_the_actual_and_naive_counts(spark, data):
-    expected = """
-        WITH hourly AS (SELECT date_trunc('hour', ts) AS mark, count(*) AS n FROM {{timed_sessions}} GROUP BY 1)
-        SELECT TIMESTAMP '2025-09-01' + to_hours(h) AS hour_start,
-            coalesce((SELECT n FROM hourly WHERE mark = hour_start), 0) AS actual_sessions,
-            coalesce((SELECT n FROM hourly WHERE mark = TIMESTAMP '2025-08-25' + to_hours(h % 168)), 0)
-                AS naive_sessions
-        FROM range(336) hours(h)
-    """
     result = traffic.traffic_forecast(spark, data)
-    assert_same(result.drop("forecast_sessions"), duck(data, expected))
+    assert_same(result.drop("forecast_sessions"), duck(data, "FROM {{forecast_hours}}"))
     assert all(0 <= predicted < math.inf for *_, predicted in rows(result))
 
 

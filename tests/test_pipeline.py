@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from earshot import Settings, cli
-from earshot.plans import pipeline, quality
+from earshot.plans import pipeline
 from earshot.plans.index import JOBS
 from earshot.sources.raw import TableError
-from tests.compare import duck, rows
+from tests.compare import rows
 from tests.made_up import session, subscription, write_file, write_tables
 
 
@@ -98,15 +98,3 @@ def test_a_backwards_window_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["kpi_summary", "--input=raw", "--start=2025-02-01", "--end=2025-01-01"])
     assert "before it starts" in capsys.readouterr().err
-
-
-def test_heavy_users_are_found_within_the_stated_error(spark, sample, awkward, empty):
-    counts = "SELECT customer_id, count(*) FROM sessions WHERE customer_id IS NOT NULL GROUP BY 1"
-    for data in (sample, awkward, empty):
-        truth = dict(rows(duck(data, counts)))
-        total = sum(truth.values())
-        found = rows(quality.approx_heavy_users(spark, data))
-        assert {user for user, _, _ in found} >= {user for user, n in truth.items() if n >= 0.002 * total}
-        for user, estimate, all_rows in found:
-            assert truth[user] >= 0.001 * total >= abs(estimate - truth[user])
-            assert all_rows == total

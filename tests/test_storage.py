@@ -60,10 +60,9 @@ def test_the_inventory_matches_the_files_of_a_dated_tree(spark, awkward, tmp_pat
         archive.write_dated_tree(sessions, str(tmp_path))
 
 
-def test_the_inventory_counts_the_rows_of_each_month(spark, sample, empty):
-    expected = "SELECT strftime(arrived_at, '%Y/%m') AS folder, count(*) AS n_rows FROM {{read_tree}} GROUP BY 1"
-    for data in (sample, empty):
-        assert_same(ingestion.file_inventory(spark, data).select("folder", "n_rows"), duck(data, expected))
+def test_the_inventory_counts_the_rows_of_each_month(spark, data):
+    counted = ingestion.file_inventory(spark, data).select("folder", "n_rows")
+    assert_same(counted, duck(data, "FROM {{rows_per_folder}}"))
 
 
 def test_every_source_file_is_listed_with_its_size_and_rows(spark, awkward):

@@ -265,22 +265,11 @@ def test_crashing_after_every_write_changes_no_result(spark, tmp_path, monkeypat
 
 
 def test_heartbeats_count_the_rows_that_each_delivery_loses(spark, awkward):
-    expected = """
-        SELECT delivery AS run_number, count(*) AS usable, count(*) FILTER (is_late) AS rows_late
-        FROM {{delivered_sessions}} GROUP BY delivery
-    """
     heartbeats = replays.stream_health_log(spark, awkward)
     figures = heartbeats.selectExpr("run_number", "rows_read - rows_without_time AS usable", "rows_late")
-    assert_same(figures, duck(awkward, expected))
-
-
-def test_the_timeline_is_ordered_and_numbered(spark, sample, empty):
-    expected = """
-        SELECT window_start, window_end, row_number() OVER (ORDER BY window_start) AS seq,
-               sessions, customers, sessions / 5 AS sessions_per_min
-        FROM {{closed_windows}}
-    """
-    for data in (sample, empty):
-        timeline = live.traffic_timeline(spark, data)
-        assert ordered_rows(timeline) == rows(timeline)
-        assert_same(timeline, duck(data, expected), estimated="customers")
+    assert_same(figures, duck(awkward, "FROM {{rows_per_delivery}}"))
+
+
+def test_the_timeline_comes_oldest_first(spark, sample):
+    timeline = ordered_rows(live.traffic_timeline(spark, sample))
+    assert timeline == sorted(timeline)
