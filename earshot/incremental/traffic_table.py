@@ -17,7 +17,8 @@ MAX_LISTED_DAYS = 1_000
 
 def is_late() -> Column:
     """Whether a normalised row arrived more than an hour after its window's end."""
-    return F.col("arrived_at") > plus_minutes(window_start(), WINDOW_MINUTES + WATERMARK_MINUTES)
+    deadline = plus_minutes(window_start(), WINDOW_MINUTES + WATERMARK_MINUTES)
+    return F.coalesce(F.col("arrived_at") > deadline, F.lit(False))
 
 
 class TrafficTable:

@@ -1,9 +1,9 @@
 """Finding a table's time column and turning its mixed encodings into one timestamp."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,7 @@ def parse_timestamps(df: DataFrame, column: str, output: str, text_epochs: bool
     raw, kind = df[column], df.schema[column].dataType
     if not isinstance(kind, T.StringType):
         return df.withColumn(output, _typed_time(raw, kind))
-    steps = {"_raw": raw, **_text_steps(text_epochs)}
+    steps = {"_raw": raw, **_text_steps(df.sparkSession, text_epochs)}
     for name, step in steps.items():
         df = df.withColumn(name, step)
     return df.withColumn(output, F.col("_instant")).drop(*steps)
@@ -105,9 +105,12 @@ def time_format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, df) for name, df in tables.items())
 
 
-@cache
-def _text_steps(text_epochs: bool) -> dict[str, Column]:
-    """The columns that lead from the text ``_raw`` to ``_instant``, each computed once per row."""
+@lru_cache(maxsize=2)
+def _text_steps(spark: SparkSession, text_epochs: bool) -> dict[str, Column]:
+    """The columns that lead from the text ``_raw`` to ``_instant``, each computed once per row.
+
+    Building them takes hundreds of calls into the JVM, so they are kept for as long as ``spark`` is used.
+    """
     raw, epoch = F.col("_raw"), F.col("_epoch")
     instant = F.coalesce(times.in_calendar(F.col("_dated")), times.epoch_to_timestamp(epoch))
     return {

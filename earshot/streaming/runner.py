@@ -41,11 +41,11 @@ class StreamPaths(NamedTuple):
 
 def require_matching(spark: SparkSession, paths: StreamPaths) -> None:
     """Refuse an output without its checkpoint, or the reverse. Either would silently lose rows."""
-    if files.exists(spark, paths.output):
-        if not files.exists(spark, paths.checkpoint):
-            raise FileNotFoundError(f"{paths.output} was not written with the checkpoint {paths.checkpoint}")
-    elif files.glob(spark, files.join(paths.checkpoint, "commits", "[0-9]*")):
-        raise FileNotFoundError(f"The checkpoint {paths.checkpoint} belongs to an output other than {paths.output}")
+    output, checkpoint = paths.output, paths.checkpoint
+    if not files.exists(spark, checkpoint) and files.glob(spark, files.join(output, "[^_.]*")):
+        raise FileNotFoundError(f"{output} was not written with the checkpoint {checkpoint}")
+    if not files.exists(spark, output) and files.glob(spark, files.join(checkpoint, "commits", "[0-9]*")):
+        raise FileNotFoundError(f"The checkpoint {checkpoint} belongs to an output other than {output}")
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
