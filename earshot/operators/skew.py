@@ -60,22 +60,25 @@ def salted_join(
 ) -> DataFrame:
     """Join on ``key`` and ``condition``, spreading the null and ``hot`` keys of ``facts`` over many tasks.
 
-    ``how`` is ``inner`` or one of the left joins, and the result is that of the plain join whatever
-    ``hot`` holds. A hot key gets lanes in proportion to its share, and its lookup rows are copied
-    into each, so the copies grow with the number of tasks and not with the data. A row's lane is a
-    hash of its values and its input partition. Retried tasks therefore agree, and even exact
-    copies stay as spread out as they came.
+    A hot key gets lanes in proportion to its share, and its lookup rows are copied into each, so the
+    copies grow with the number of tasks and not with the data. A row's lane is a hash of its values
+    and its input partition. Retried tasks therefore agree, and even exact copies stay as spread out
+    as they came.
+
+    Inner and left joins equal the plain join whatever ``hot`` holds. A ``right`` join gives an unmatched
+    row for every lane without a match, so it only suits an aggregate that ignores those.
     """
     all_lanes = LANES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(F.col(key).isNull(), all_lanes).otherwise(_lanes_of(F.col(key), hot, all_lanes))
-    salted = facts.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), lanes))
-    copies = (
-        lookup.where(F.col(key).isNotNull())
-        .withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .withColumnRenamed(key, "_lookup_key")
-    )
+    lanes = _lanes_of(F.col(key), hot, all_lanes)
+    salt = F.hash(F.spark_partition_id(), *facts.columns)
+    salted = facts.withColumn("_lane", F.pmod(salt, F.when(F.col(key).isNull(), all_lanes).otherwise(lanes)))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copies = lookup.withColumn("_lookup_lane", every_lane).withColumnRenamed(key, "_lookup_key")
     matches = (F.col(key) == F.col("_lookup_key")) & (F.col("_lane") == F.col("_lookup_lane"))
-    return salted.join(copies, matches & condition, how).drop("_lane", "_lookup_lane", "_lookup_key")
+    joined = salted.join(copies, matches & condition, how)
+    if how == "right":
+        joined = joined.withColumn(key, F.col("_lookup_key"))
+    return joined.drop("_lane", "_lookup_lane", "_lookup_key")
 
 
 def _lanes_of(key: Column, hot: Mapping[object, float], all_lanes: int) -> Column:

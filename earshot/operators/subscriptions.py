@@ -12,6 +12,7 @@ from earshot.operators.activity import customer_base, identified, timed_sessions
 from earshot.operators.frames import record, stack
 from earshot.operators.intervals import interval_changes, merge_intervals
 from earshot.operators.ordering import calendar_running_total
+from earshot.operators.skew import hot_shares, salted_join
 from earshot.operators.timestamps import START, parse_timestamps
 from earshot.settings import DateRange
 
@@ -116,7 +117,7 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
     """``day, plan, sessions, customers``, under the live plan that each customer began last.
 
     Sessions are reduced to customer days, and plans to one per customer and span of days, before
-    they meet. The calendar then bounds the join for any one customer.
+    they meet. The calendar then bounds both sides, and a customer with very many plans is salted.
     """
     customer_days = (
         timed_sessions(sessions)
@@ -125,13 +126,13 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
     )
     plans = (
         identified(live_subscriptions(subscriptions).where("has_period"))
-        .groupBy(F.col("customer_id").alias("holder"), *_covered_days())
+        .groupBy("customer_id", *_covered_days())
         .agg(F.min(_claim()).alias("claim"))
     )
     day = F.col("day")
-    held = (F.col("customer_id") == F.col("holder")) & day.between(F.col("first"), F.coalesce("last", day))
+    held = day.between(F.col("first"), F.coalesce("last", day))
     return (
-        customer_days.join(plans, held, "left")
+        salted_join(plans, customer_days, "customer_id", hot_shares(subscriptions, "customer_id"), "right", held)
         .groupBy("customer_id", "day", "sessions")
         .agg(F.coalesce(F.min("claim")["plan"], F.lit("none")).alias("plan"))
         .groupBy(F.date_from_unix_date("day").alias("day"), "plan")

@@ -125,6 +125,12 @@ def test_salting_never_changes_a_join(spark, lopsided, how, hot):
     assert rows(skew.salted_join(lopsided, lookup, "key", hot, how)) == rows(lopsided.join(lookup, "key", how))
 
 
+def test_a_salted_right_join_keeps_every_lookup_key_and_every_match(spark, lopsided):
+    facts, lookup = lopsided.withColumn("n", F.lit(1)), frame(spark, key=[7, 10, -1, None])
+    joined = skew.salted_join(facts, lookup, "key", {7: 0.5, 10: 0.5, -1: 0.5}, "right")
+    assert rows(joined.groupBy("key").sum("n")) == [(None, None), (-1, None), (7, 1_401), (10, 1)]
+
+
 def test_salting_spreads_hot_and_null_keys(spark, lopsided):
     hot = skew.hot_shares(lopsided, "key")
     joined = skew.salted_join(lopsided, frame(spark, key=[7], name="a"), "key", hot, "left")
