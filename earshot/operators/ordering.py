@@ -53,9 +53,22 @@ def with_running_totals(
 
 
 def with_position(df: DataFrame, order: Order, name: str = "seq") -> DataFrame:
-    """Number all rows from 1 in ``order``."""
-    counted = with_running_totals(df.withColumn("_one", F.lit(1)), order, ["_one"])
-    return counted.select(*df.columns, F.col("running__one").alias(name))
+    """Number all rows from 1 in ``order``, with one shuffle: a row's index in its range plus the rows before it."""
+    ranges = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
+    )
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.min("_index").alias("first"))
+        .select("_range", (F.zeroifnull(F.sum("rows").over(earlier_ranges)) - F.col("first") + 1).alias("_offset"))
+    )
+    # There is one offset per shuffle partition, which is safe to broadcast.
+    return ranges.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_index") + F.col("_offset")).alias(name)
+    )
 
 
 def with_trailing(
