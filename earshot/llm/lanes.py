@@ -1,0 +1,37 @@
+"""Joins and group aggregates in which a key that holds most of the rows is shared by all tasks.
+
+Each row is given a lane by hashing ``spread_by``, and joined on its key and lane. What it is joined
+with is copied only into the lanes that its key really uses, so a rare key costs one row and a hot
+key one row per lane. No list of hot keys is needed.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earshot.operators.frames import named
+
+LANES_PER_TASK = 4
+
+
+def with_group_aggregates(df: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over all rows with the same ``key``, null being one key, to each of them."""
+    laned = _with_lane(df, spread_by)
+    groups = (
+        laned.groupBy(F.col(key).alias("_group"))
+        .agg(*named(aggregates), F.collect_set("_lane").alias("_lanes"))
+        .select("_group", *aggregates, F.explode("_lanes").alias("_group_lane"))
+    )
+    same_lane = F.col(key).eqNullSafe(F.col("_group")) & (F.col("_lane") == F.col("_group_lane"))
+    return laned.join(groups, same_lane).drop("_lane", "_group", "_group_lane")
+
+
+def look_up(df: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``table``, which has at most one row for each ``key``."""
+    laned = _with_lane(df, spread_by)
+    answers = laned.select(key, "_lane").distinct().join(table, key)
+    return laned.join(answers, [key, "_lane"], "left").drop("_lane")
+
+
+def _with_lane(df: DataFrame, spread_by: str) -> DataFrame:
+    lanes = LANES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
