@@ -100,33 +100,39 @@ def text_statistics(text: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sort the windows so that equal ones are neighbours, and measure the union of those that have a twin.
 
-    Most texts repeat no window. Their hashes are all different, which proves it without the sort.
+    They are first sorted as plain numbers, with a hash above the start. Only the few whose hash repeats
+    are then compared as text.
     """
-    n_windows = F.size(words) - (WINDOW_WORDS - 1)
 
-    def each_window(describe: Callable[[list[Column], Column], Column]) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), n_windows - 1),
-            lambda start: describe([F.get(words, start + offset) for offset in range(WINDOW_WORDS)], start),
-        )
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(WINDOW_WORDS)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            return window["text"].isin(F.get(windows, index - 1)["text"], F.get(windows, index + 1)["text"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return record(text=F.concat_ws(" ", *window_at(start)), start=start)
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
 
-    hashes = each_window(lambda parts, _: F.xxhash64(*parts))
-    ordered = F.sort_array(each_window(lambda parts, start: record(text=F.concat_ws(" ", *parts), start=start)))
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(let(let(ordered, repeated_starts), covered))
-    )
+    every_start = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = _twins(F.transform(every_start, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, spelled_out), lambda window: window["text"])
+    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another one. They must sort by that key first."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda value, index: key(value).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+        )
+
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _measured(docs: DataFrame, text_column: str, carried: Column) -> DataFrame:
