@@ -7,9 +7,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import licenses, quality, sharding, simhash, urls
+from earshot.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    licenses,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    training_order,
+    urls,
+)
 from earshot.llm.tables import text_of
 from earshot.sources.raw import RawTables
+from earshot.sources.scratch import scratch_folder
 
 # The crawl policy, as action, host and path.
 URL_RULES = (
@@ -34,12 +46,51 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds a benchmark item, word for word or reworded."""
+    tables = RawTables(spark, data_dir)
+    return decontamination.flag_contamination(tables["documents"], tables["benchmark"])
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint in hexadecimal and its group of near copies."""
     groups = simhash.simhash_groups(RawTables(spark, data_dir)["documents"])
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each page."""
+    extracted = extraction.extract_main_text(RawTables(spark, data_dir)["pages"], extraction.general_labeller())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets of each document, with counts and a digest of those that the fixed patterns find."""
+    docs = RawTables(spark, data_dir)["documents"]
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != secrets.TAGGED)
+    counts = [
+        (F.size("secrets") - F.size(F.array_remove("secrets.kind", kind))).cast("long").alias(f"n_{kind}")
+        for kind, *_ in secrets.PATTERNS
+    ]
+    return secrets.scan_secrets(docs, secrets.train_tagger(docs)).select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.describe_spans(by_pattern), 256).alias("base_sha256"),
+        secrets.describe_spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and give the digests of both results."""
+    return bpe.round_trip_digests(RawTables(spark, data_dir)["documents"], bpe.Tokenizer.load())
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shuffled binary token shards to a new shared folder, and list their sequences."""
+    docs = RawTables(spark, data_dir)["documents"]
+    return training_order.write_training_order(docs, scratch_folder(spark), bpe.Tokenizer.load())
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 16 shards with equal numbers of rows, listing each one's size and checksum."""
     content = text_of("text").cast("binary")
