@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filtering, deduplication, scanning, tokenising and sharding.
 
 Nothing else in the library depends on this package. Its task code travels with each job, so
-executors need NumPy, pandas, PyArrow, ``regex`` and ``xxhash``, but not the library itself.
+executors need NumPy, pandas, PyArrow, ``tokenizers`` and ``xxhash``, but not the library itself.
 """
 
 import sys

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from pathlib import Path
@@ -12,9 +12,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from earshot.llm.arrays import map_chunks, offsets_of, slices_of
 from earshot.llm.automaton import Merge, TokenAutomaton
@@ -30,7 +30,11 @@ _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True}
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# Latin letters and common punctuation never combine, and all versions of Unicode treat them alike.
+_BEYOND_LATIN = r"[^\x00-\x{24f}\x{2010}-\x{2027}]"
 _OTHER, _LETTER, _NUMBER, _SPACE, _BREAK = range(5)
+_CLASSES = np.array([_LETTER * char.isalpha() + _NUMBER * char.isnumeric() for char in map(chr, range(0x2028))], np.int8)
+_CLASSES[[ord(" "), 0x85, 0xA0, ord("\n")]] = _SPACE, _SPACE, _SPACE, _BREAK
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,12 @@ class Tokenizer:
         symbols: The id of each byte inside a word (row 0) and at its end (row 1).
         labels: The text of each id.
         special: The ids of the marker strings, which are recognised as they stand.
-        classes: For each code point, whether it is a letter, a number, white space or something else.
     """
 
     automaton: TokenAutomaton
     symbols: np.ndarray
     labels: pa.Array
     special: dict[str, int]
-    classes: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -57,9 +59,9 @@ class Tokenizer:
         definition = json.loads(file.read_text(encoding="utf-8"))
         model = definition["model"]
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix")
-        normalizers = (definition.get("normalizer") or {}).get("normalizers")
+        steps = (definition.get("normalizer") or {}).get("normalizers")
         splitters = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
-        if not word_end or normalizers != _NORMALIZERS or splitters[:1] != [_SPLITTER]:
+        if not word_end or steps != _NORMALIZERS or splitters[:1] != [_SPLITTER]:
             raise ValueError(f"{file} is not a lower-casing, byte-level BPE vocabulary with marked word ends")
 
         symbols = np.array([[vocabulary[char + suffix] for char in _byte_characters()] for suffix in ("", word_end)])
@@ -67,8 +69,7 @@ class Tokenizer:
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         label_of = {number: label for label, number in (vocabulary | special).items()}
         labels = pa.array([label_of.get(number) for number in range(max(label_of) + 1)], pa.string())
-        automaton = TokenAutomaton.compile(int(symbols.max()) + 1, merges)
-        return cls(automaton, symbols, labels, special, _character_classes())
+        return cls(TokenAutomaton.compile(int(symbols.max()) + 1, merges), symbols, labels, special)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, with nothing added. A null text has none."""
@@ -89,40 +90,31 @@ class Tokenizer:
         return _joined(self._encode_pieces(distinct.dictionary).take(distinct.indices), pieces.offsets)
 
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        """All pieces are prepared as one text, in which a line break ends each and yields no id."""
-        listed = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "\n")[0].as_py() + "\n"
-        markers = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
-        parts = re.split(f"({markers})", listed)
-        split = [pa.array([part]) if index % 2 else self._words(part) for index, part in enumerate(parts)]
-        words = pa.concat_arrays(split).dictionary_encode()
+        """All pieces become one list of words, in which a line break ends each piece and yields no id."""
+        unusual = pc.match_substring_regex(pieces, "|".join([_BEYOND_LATIN, *map(re.escape, self.special)]))
+        latin, others = pieces.filter(pc.invert(unusual)), pieces.filter(unusual).to_pylist()
+        words = pa.concat_arrays([_latin_words(latin), pa.array(self._any_words(others), pa.string())]).dictionary_encode()
 
         fixed = {"\n": [], **{marker: [number] for marker, number in self.special.items()}}
         walked = map_chunks(self._encode_words, words.dictionary, SYMBOLS_AT_ONCE)
         ids = pa.concat_arrays([pa.array(fixed.values(), walked.type), walked])
         entries = pc.coalesce(pc.index_in(words.dictionary, pa.array(fixed.keys())), np.arange(len(fixed), len(ids)))
         entry = entries.take(words.indices).to_numpy()
-        return _joined(ids.take(entry), np.concatenate([[0], np.flatnonzero(entry == 0) + 1]))
-
-    def _words(self, text: str) -> pa.StringArray:
-        """Normalise a text and cut it into the matches of the word pattern and its line breaks.
-
-        Letters are lowered one by one, so a final sigma stays σ. The pattern is applied through character
-        classes, which is many times faster than matching it.
-        """
-        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() + "  "
-        points = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
-        kind = self.classes[points]
-        opens = (np.diff(kind, prepend=-1) != 0) | (kind == _NUMBER) | (kind == _BREAK)
-        quotes = np.flatnonzero(opens & (points == ord("'")))
-        for ending in _CONTRACTIONS:
-            found = quotes[np.all([points[quotes + 1 + at] == ord(char) for at, char in enumerate(ending)], axis=0)]
-            opens[found + 1], opens[found + 1 + len(ending)] = False, True
-
-        data = lowered.encode()
-        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        offsets = np.append(first_bytes[opens], len(data)).astype(np.int32)
-        runs = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-        return runs.filter(kind[opens] != _SPACE)
+        by_piece = _joined(ids.take(entry), np.concatenate([[0], np.flatnonzero(entry == 0) + 1]))
+        return by_piece.take(pc.inverse_permutation(pc.sort_indices(unusual).cast(pa.int64())))
+
+    def _any_words(self, pieces: list[str]) -> Iterator[str]:
+        """Pre-split with the Unicode tables that the vocabulary was made for, which differ from Python's."""
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        splitter = pre_tokenizers.Split(Regex(_WORD), "removed", invert=True)
+        markers = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
+        for piece in pieces:
+            for part in re.split(f"({markers})", piece):
+                if part in self.special:
+                    yield part
+                else:
+                    yield from (word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part)))
+            yield "\n"
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)
@@ -185,13 +177,23 @@ def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def _character_classes() -> np.ndarray:
-    every_character = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(every_character), _OTHER, np.int8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+"), (_BREAK, r"\n")):
-        for run in regex.finditer(pattern, every_character):
-            classes[run.start() : run.end()] = kind
-    return classes
+def _latin_words(pieces: pa.StringArray) -> pa.StringArray:
+    """Lower-case and pre-split Latin pieces by character classes, many times faster than by matching the pattern."""
+    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces) + 1], pa.concat_arrays([pieces, pa.array(["  "])])), "\n")
+    text = listed[0].as_py().lower()
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kind = _CLASSES[points]
+    opens = (np.diff(kind, prepend=-1) != 0) | (kind == _NUMBER) | (kind == _BREAK)
+    quotes = np.flatnonzero(opens & (points == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = quotes[np.all([points[quotes + 1 + at] == ord(char) for at, char in enumerate(ending)], axis=0)]
+        opens[found + 1], opens[found + 1 + len(ending)] = False, True
+
+    data = text.encode()
+    first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+    offsets = np.append(first_bytes[opens], len(data)).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return runs.filter(kind[opens] != _SPACE)
 
 
 def _byte_characters() -> list[str]:

@@ -65,7 +65,7 @@ def fit_chain(
     tags: np.ndarray,
     offsets: np.ndarray,
     n_features: int,
-    iterations: int = 60,
+    iterations: int = 80,
     penalty: float = 0.05,
     transition_penalty: float = 200.0,
 ) -> ChainModel:
@@ -106,10 +106,11 @@ def likelihood_gradients(
 
     previous = np.roll(tags, 1)
     previous[steps[0]] = OUTSIDE
-    observed_moves = np.bincount(3 * previous + tags, minlength=9).reshape(3, 3)
     surplus = (arriving * onward - np.eye(3)[tags]).T.copy()
     by_tag = [sum(np.bincount(row, surplus[tag], len(model.weights)) for row in features) for tag in (BEGIN, INSIDE)]
-    return np.stack(by_tag, axis=1), move * (before.T @ onward) - observed_moves
+    by_move = move * (before.T @ onward) - np.bincount(3 * previous + tags, minlength=9).reshape(3, 3)
+    by_move[:, OUTSIDE] += surplus[:, steps[0] - 1].sum(axis=1)
+    return np.stack(by_tag, axis=1), by_move
 
 
 def _steps(offsets: np.ndarray) -> list[np.ndarray]:

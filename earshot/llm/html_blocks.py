@@ -16,7 +16,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base col embed hr input link meta param track".split())
+VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
 # The open elements that a start tag ends. Any block ends a paragraph.
@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]+|&#0{8,}([0-9]+)")
 
 
@@ -84,7 +85,7 @@ def leaf_blocks(page: str, vocabulary: Mapping[str, int]) -> list[Block]:
             continue
         tag = tag.lower()
         if tag in INLINE:
-            scan.in_link = not closing if tag == "a" else scan.in_link
+            scan.pass_inline(tag, bool(closing), attributes)
         elif tag == "br":
             scan.break_line()
         elif closing:
@@ -95,8 +96,7 @@ def leaf_blocks(page: str, vocabulary: Mapping[str, int]) -> list[Block]:
         else:
             scan.open(tag, attributes)
     scan.add_text(page[at:])
-    scan.end_block()
-    return scan.blocks
+    return scan.finish()
 
 
 class _Scan:
@@ -112,6 +112,8 @@ class _Scan:
         self.in_link = self.after_break = False
 
     def add_text(self, text: str) -> None:
+        if self.stack[-1].unseen:
+            return
         if "&" in text:
             # Python refuses to parse numbers with thousands of digits; eight already mean "out of range".
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1\2", text))
@@ -120,6 +122,8 @@ class _Scan:
         self.after_break = self.after_break and text.isspace()
 
     def break_line(self) -> None:
+        if self.stack[-1].unseen:
+            return
         if self.after_break:
             self.end_block()
         self.pieces.append(" ")
@@ -129,35 +133,51 @@ class _Scan:
         if not self.pieces:
             return
         text = " ".join("".join(self.pieces).split())
-        if text and not self.stack[-1].unseen:
+        if text:
             self.blocks.append(Block(text, self.stack[-1], min(self.link_chars / len(text), 1), self.shared_depth))
             self.shared_depth = self.stack[-1].depth
         self.pieces, self.link_chars = [], 0
 
+    def pass_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """Inline elements matter only if they are links or hide their text."""
+        if self.stack[-1].unseen and closing:
+            self.close(tag)
+        elif self.stack[-1].unseen or _MAY_HIDE.search(attributes) and _describe(tag, attributes)[1]:
+            self.open(tag, attributes)
+        elif tag == "a":
+            self.in_link = not closing
+
     def open(self, tag: str, attributes: str) -> None:
-        # Pictures and controls can stand within a paragraph, and nothing inside them can end it.
-        embedded = tag in UNSEEN or self.stack[-1].unseen and self.stack[-1].tag != "p"
-        self.end_block()
+        """Pictures, controls and hidden words can stand within a block without ending it."""
+        embedded = tag in UNSEEN or tag in INLINE
         while not embedded and self.stack[-1].tag in ENDS.get(tag, ("p",)):
             self._pop()
+        parent, (names, hidden) = self.stack[-1], _describe(tag, attributes)
+        unseen = parent.unseen or hidden or tag in UNSEEN
+        if not unseen:
+            self.end_block()
         if tag in VOID or embedded and attributes.endswith("/"):
             return
-        names, hidden = _describe(tag, attributes)
         marks = sum(1 << self.vocabulary[name] for name in names if name in self.vocabulary)
-        parent = self.stack[-1]
         self.elements += 1
         self.open_tags[tag] += 1
-        unseen = parent.unseen or hidden or tag in UNSEEN
         self.stack.append(Element(tag, self.elements, parent.number, parent.depth + 1, marks, parent.path | marks, unseen))
 
     def close(self, tag: str) -> None:
         if self.open_tags[tag]:
-            self.end_block()
             while self._pop() != tag:
                 pass
-            self.in_link = False
+
+    def finish(self) -> list[Block]:
+        while len(self.stack) > 1:
+            self._pop()
+        self.end_block()
+        return self.blocks
 
     def _pop(self) -> str:
+        if not self.stack[-1].unseen:
+            self.end_block()
+            self.in_link = False
         element = self.stack.pop()
         self.open_tags[element.tag] -= 1
         self.shared_depth = min(self.shared_depth, element.depth - 1)

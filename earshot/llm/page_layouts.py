@@ -62,6 +62,7 @@ class _Composer:
         self.words = random.sample(words, random.choice([3, 30, 300, 300]))
         self.tag_chance, self.name_chance = random.choice([(1, 0.1), (1, 0.8), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)])
         self.paragraph = random.choice(["p"] * 7 + ["div"])
+        self.box = random.choice(["div"] * 10 + ["section", "td"])
         self.main_blocks: list[str] = []
 
     def page(self) -> LabelledPage:
@@ -71,6 +72,8 @@ class _Composer:
         middle = self.part("main", middle + below) if self.chance(0.4) else middle + below
         bottom = self.some((0.4, self.sidebar), (0.15, self.form)) + self.some((0.9, self.footer), (0.2, self.notice))
         content = top + self.wrapped(middle) + bottom if self.chance(0.95) else middle
+        if self.box == "td":
+            content = f"<table><tr>{content}</tr></table>"
         return LabelledPage(f"<html><body>{self.wrapped(content)}</body></html>", "\n".join(self.main_blocks))
 
     def article(self) -> str:
@@ -165,10 +168,11 @@ class _Composer:
     def part(self, kind: str, content: str, has_own_tag: bool = True) -> str:
         """A part for which HTML has no tag of its own is mostly a ``div``, which even semantic pages name."""
         semantic_tag, names = PARTS[kind]
-        tag = semantic_tag if self.chance(self.tag_chance * (1 if has_own_tag else 0.3)) else "div"
+        tag = semantic_tag if self.chance(self.tag_chance * (1 if has_own_tag else 0.3)) else self.box
         is_named = self.chance(self.name_chance if has_own_tag else max(self.name_chance, 0.9 * self.tag_chance))
         attribute = f' class="{self.random.choice(names.split())}"' if is_named else ""
-        return f"<{tag}{attribute}>{self.wrapped(content, 0.12)}</{tag}>"
+        boxed = f"<{tag}{attribute}>{self.wrapped(content, 0.12)}</{tag}>"
+        return f"<table><tr>{boxed}</tr></table>" if tag == "td" and self.chance(0.3) else boxed
 
     def wrapped(self, content: str, chance: float = 0.35) -> str:
         return self.part("wrapper", content) if self.chance(chance) else content
