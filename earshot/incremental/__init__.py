@@ -1,7 +1,7 @@
 """Curated tables that are kept current load by load, without rereading earlier raw rows.
 
 Each has ``apply(rows, load)``, where ``load`` is a number that rises from load to load, such as a
-stream's batch id. Every step reads only what earlier loads stored and writes a version under that
-number. Repeating a load, also after a crash halfway through it, finishes what is missing and
-changes nothing else. The result is the newest version in the ``table`` folder.
+stream's batch id. A load regroups only the keys that it mentions and rewrites only their partitions.
+Repeating a load, also after a crash halfway through it, finishes what is missing and changes nothing
+else. The result is ``table``, an ordinary partitioned folder.
 """

@@ -9,8 +9,8 @@ from earshot.operators.frames import side_by_side
 from earshot.operators.ordering import top_per_key
 from earshot.settings import ENGAGED_SESSIONS, DateRange
 from earshot.sources import files
+from earshot.sources.partitions import KeyedTable
 from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
 
 
 class KpiHistory:
@@ -28,38 +28,39 @@ class KpiHistory:
         subscriptions: DataFrame,
         period: DateRange,
         min_sessions: int = ENGAGED_SESSIONS,
+        file_format: str = "parquet",
     ) -> None:
-        self.table = VersionedFolder(customers.sparkSession, root)
-        self.state = VersionedFolder(customers.sparkSession, files.join(root, "state"))
+        spark = customers.sparkSession
+        self.table = KeyedTable(spark, root, "run_number", file_format)
+        self.state = KeyedTable(spark, files.join(root, "_state", "customers"), "customer_id", file_format)
         self.accounts = materialize(kpis.account_counts(customers, subscriptions, period))
         self.period = period
         self.min_sessions = min_sessions
 
     def apply(self, sessions: DataFrame, load: int) -> None:
         """Take in normalised sessions and record the KPIs as run number ``load``."""
-        users = self._advance(sessions, load)
-        self.state.write(users, load)
-        counts = self.state.read(load, users.schema).agg(
+        self.state.upsert(self._arrivals(sessions), load, self._merge)
+        counts = self.state.rows().agg(
             F.count("*").alias("active_users"), F.count_if("engaged").alias("engaged_users")
         )
         row = side_by_side(counts, self.accounts).select(
             F.lit(load).alias("run_number"), *counts.columns, *kpis.kpi_percentages()
         )
-        self.table.write(self.table.previous(load, row).unionByName(row).hint("rebalance"), load)
+        self.table.upsert(row, load)
 
-    def _advance(self, sessions: DataFrame, load: int) -> DataFrame:
+    def _arrivals(self, sessions: DataFrame) -> DataFrame:
         pairs = sessions_in_window(sessions, self.period).select("customer_id", "session_id").distinct()
         # Any min_sessions distinct ids prove engagement, so further ones cannot change a KPI.
-        arrived = (
+        return (
             top_per_key(pairs, "customer_id", [F.asc_nulls_last("session_id")], self.min_sessions)
             .groupBy("customer_id")
             .agg(F.lit(False).alias("engaged"), F.collect_list("session_id").alias("session_ids"))
         )
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
         ids = F.array_distinct(F.flatten(F.collect_list("session_ids")))
         return (
-            self.state.previous(load, arrived)
-            .unionByName(arrived)
-            .groupBy("customer_id")
+            parts.groupBy("customer_id")
             .agg(F.bool_or("engaged").alias("engaged"), ids.alias("session_ids"))
             .withColumn("engaged", F.col("engaged") | (F.size("session_ids") >= self.min_sessions))
             .withColumn("session_ids", F.when(~F.col("engaged"), F.col("session_ids")))

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.curation import newest_subscriptions, rejected_subscriptions
-from earshot.sources import files
+from earshot.sources.partitions import KeyedTable
 from earshot.sources.versions import VersionedFolder
 
 
 class SubscriptionTable:
-    """Subscriptions upserted by ``subscription_id``; rows without one are logged in ``quarantine``.
+    """Subscriptions upserted by ``subscription_id``; rows without one are logged in ``<root>_quarantine``.
 
     A stored row competes with the new ones on equal terms, so an old version that arrives late
     never replaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedFolder(spark, root)
-        self.quarantine = VersionedFolder(spark, files.join(root, "quarantine"))
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+        self.table = KeyedTable(spark, root, "subscription_id", file_format)
+        self.quarantine = VersionedFolder(spark, f"{root.rstrip('/')}_quarantine", file_format)
 
     def apply(self, subscriptions: DataFrame, load: int) -> None:
         """Upsert one export of raw subscription rows."""
         self.quarantine.write(rejected_subscriptions(subscriptions), load)
-        contenders = self.table.previous(load, subscriptions).unionByName(subscriptions)
-        self.table.write(newest_subscriptions(contenders), load)
+        self.table.upsert(newest_subscriptions(subscriptions), load, newest_subscriptions)

@@ -2,17 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from earshot.functions.times import day_number, plus_minutes
+from earshot.functions.times import plus_minutes, utc_day
 from earshot.operators.activity import timed_sessions
 from earshot.operators.traffic import WINDOW_MINUTES, window_end, window_start
 from earshot.settings import WATERMARK_MINUTES
 from earshot.sources import files
-from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
-
-MAX_LISTED_DAYS = 1_000
+from earshot.sources.partitions import KeyedTable, PartitionedTable
+from earshot.sources.scratch import staged
 
 
 def is_late() -> Column:
@@ -25,13 +22,13 @@ class TrafficTable:
     """Windows upserted by ``window_start``, with how many of their rows were late.
 
     Distinct customers cannot be added up across loads, so each load also logs its ``visits``: rows
-    per window and customer. They are clustered by day, which lets a repair skip the days that it
-    does not touch.
+    per window and customer, in a folder per day. A repair opens only the days that it touches, and of
+    those regroups only the touched windows.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedFolder(spark, root)
-        self.visits = VersionedFolder(spark, files.join(root, "visits"))
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+        self.table = KeyedTable(spark, root, "window_start", file_format)
+        self.visits = PartitionedTable(spark, files.join(root, "_state", "visits"), "day", file_format)
 
     def apply(self, sessions: DataFrame, load: int) -> None:
         """Take in normalised sessions and recount the windows that they fall in."""
@@ -39,29 +36,22 @@ class TrafficTable:
             timed_sessions(sessions)
             .groupBy(window_start(), "customer_id")
             .agg(F.count("*").alias("sessions"), F.count_if(is_late()).alias("late_sessions"))
-            .withColumns({"day": day_number(F.col("window_start")), "load": F.lit(load)})
+            .withColumns({"day": utc_day(F.col("window_start")), "load": F.lit(load)})
         )
-        # Adaptive execution splits a rebalanced day that is too large for one task.
-        self.visits.write(visits.hint("rebalance", "day").sortWithinPartitions("day"), load)
-        recounted = materialize(self._recount(load, visits.schema))
-        untouched = self.table.previous(load, recounted).join(recounted, "window_start", "left_anti")
-        self.table.write(untouched.unionByName(recounted), load)
-
-    def _recount(self, load: int, schema: StructType) -> DataFrame:
-        history = self.visits.read_many(list(self.visits.locations(before=load + 1)), schema)
-        days = self.visits.read(load, schema).select("day").distinct().head(MAX_LISTED_DAYS + 1)
-        if len(days) <= MAX_LISTED_DAYS:
-            history = history.where(F.col("day").isin([row.day for row in days]))
-        count, late = F.col("sessions"), F.col("late_sessions")
-        action = F.when(late == 0, "kept").when(late == count, "inserted").otherwise("updated")
-        return (
-            history.groupBy("window_start")
-            .agg(
-                F.sum(count).alias("sessions"),
-                F.count_distinct("customer_id").alias("customers"),
-                F.sum(late).alias("late_sessions"),
-                F.max("load").alias("load"),
-            )
-            .where(F.col("load") == load)
-            .select("window_start", window_end(), count, "customers", late, action.alias("action"))
+        history = self.visits.read(self.visits.append(visits, load))
+        touched = history.where(F.col("load") == load).select("window_start").distinct()
+        self.table.upsert(_recount(history.join(staged(touched), "window_start", "left_semi")), load)
+
+
+def _recount(visits: DataFrame) -> DataFrame:
+    count, late = F.col("sessions"), F.col("late_sessions")
+    action = F.when(late == 0, "kept").when(late == count, "inserted").otherwise("updated")
+    return (
+        visits.groupBy("window_start")
+        .agg(
+            F.sum(count).alias("sessions"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum(late).alias("late_sessions"),
         )
+        .select("window_start", window_end(), count, "customers", late, action.alias("action"))
+    )

@@ -1,53 +1,58 @@
-"""An hourly traffic forecast: current level x weekday volume x share of the hour.
+"""An hourly traffic forecast: current level x volume of the kind of day x share of the hour.
 
-Each factor is a median over the last weeks, so holidays, surges and outages do not leak into it.
-Sessions are read once into hourly counts, and the spans of history and horizon fix the size of
-everything after that.
+The kinds are the seven weekdays and holidays. Volumes and shares are medians over all earlier days, so
+surges and outages do not leak into them; the level says how the newest days compare with those medians.
+Sessions are read once into hourly counts, and the calendar bounds everything after that.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.traffic import traffic_grid
+from earshot.functions.numbers import quotient, total
+from earshot.functions.times import SECONDS_PER_DAY, midnight, plus_minutes, utc_day
+from earshot.operators.frames import days_of, stack
+from earshot.operators.timestamps import START
 from earshot.settings import DateRange
 
-HISTORY_DAYS = 56
 LEVEL_DAYS = 14
+SUNDAY, HOLIDAY = 6, 7
 
-# With this many past sessions, an hour's share on its weekday counts as much as its share on all days.
+# With this many past sessions, an hour's share on its kind of day counts as much as its share on all days.
 TRUSTED_SESSIONS = 2_000
 
 
-def traffic_forecast(
-    sessions: DataFrame, horizon: DateRange, history_days: int = HISTORY_DAYS
-) -> DataFrame:
-    """Forecast every hour of ``horizon`` from the rows that start before it.
+def traffic_forecast(sessions: DataFrame, horizon: DateRange, dates: DataFrame | None = None) -> DataFrame:
+    """Forecast every hour of ``horizon`` from all the rows that start before it.
 
-    Beside ``forecast_sessions`` stand ``actual_sessions`` and, as the figure to beat,
-    ``naive_sessions``: the same hour of the last week before the horizon.
+    Beside ``forecast_sessions`` stand ``actual_sessions`` and, as the figure to beat, ``naive_sessions``:
+    the same hour of the last week before the horizon. Given the calendar ``dates``, the result also has
+    ``is_holiday``, and a holiday is expected to be like earlier ones, or like a Sunday if there were none.
     """
-    day, count = F.col("day"), F.col("sessions")
+    day, count, holiday = F.col("day"), F.col("sessions"), F.col("is_holiday")
     is_history = day < horizon.first
-    same_day, same_weekday = Window.partitionBy(day), Window.partitionBy(F.weekday(day))
-    same_hour = Window.partitionBy("minute_of_day")
-    same_weekly_hour = Window.partitionBy("minute_of_day", F.weekday(day))
+    same_kind, same_hour = Window.partitionBy("kind"), Window.partitionBy("hour")
+    same_hour_of_kind, same_weekly_hour = Window.partitionBy("hour", "kind"), Window.partitionBy("hour", F.weekday(day))
 
     # A day with no rows at all is missing data, not a quiet day.
-    day_total = F.nullifzero(F.sum(F.when(is_history, count)).over(same_day))
+    day_total = F.nullifzero(F.sum(F.when(is_history, count)).over(Window.partitionBy(day)))
+    holiday_seen = F.count(F.when(holiday, F.col("day_total"))).over(same_hour) > 0
+    kind = F.when(holiday & holiday_seen, HOLIDAY).when(holiday, SUNDAY).otherwise(F.weekday(day))
     is_recent = day >= horizon.preceding(LEVEL_DAYS).first
-    level = F.median(F.when(is_recent, F.col("day_total") / F.col("weekday_volume"))).over(same_hour)
+    level = F.median(F.when(is_recent, F.col("day_total") / F.col("usual_volume"))).over(same_hour)
     share = F.median(count / F.col("day_total"))
-    evidence = F.sum(F.when(is_history, count)).over(same_weekly_hour)
+    evidence = F.zeroifnull(F.sum(F.when(is_history, count)).over(same_hour_of_kind))
     trust = evidence / (evidence + TRUSTED_SESSIONS)
-    hour_share = trust * F.zeroifnull(share.over(same_weekly_hour)) + (1 - trust) * share.over(same_hour)
-    volume = F.coalesce("weekday_volume", F.median("day_total").over(same_hour))
+    hour_share = trust * F.zeroifnull(share.over(same_hour_of_kind)) + (1 - trust) * share.over(same_hour)
+    volume = F.coalesce("usual_volume", F.median("day_total").over(same_hour))
     return (
-        traffic_grid(sessions, horizon.widened(before=history_days), minutes=60)
+        _hourly_counts(sessions, horizon, dates)
         .withColumn("day_total", day_total)
-        .withColumn("weekday_volume", F.median("day_total").over(same_weekday))
+        .withColumn("kind", kind)
+        .withColumn("usual_volume", F.median("day_total").over(same_kind))
         .select(
             day,
-            F.col("window_start").alias("hour_start"),
+            plus_minutes(midnight(day), 60 * F.col("hour")).alias("hour_start"),
+            *([] if dates is None else [holiday]),
             count.alias("actual_sessions"),
             F.max_by(count, F.when(is_history, day)).over(same_weekly_hour).alias("naive_sessions"),
             F.zeroifnull(F.coalesce(level, F.lit(1.0)) * volume * hour_share).alias("forecast_sessions"),
@@ -55,3 +60,21 @@ def traffic_forecast(
         .where(~is_history)
         .drop("day")
     )
+
+
+def _hourly_counts(sessions: DataFrame, horizon: DateRange, dates: DataFrame | None) -> DataFrame:
+    """``day, is_holiday, hour, sessions`` for all 24 hours of each day with rows, the horizon and the week before it."""
+    hour = quotient(F.pmod(F.unix_seconds(START), F.lit(SECONDS_PER_DAY)), 3_600)
+    parts = [
+        sessions.groupBy(utc_day(F.col(START)).alias("day"), hour.alias("hour")).count(),
+        days_of(sessions.sparkSession, horizon.widened(before=7)).withColumn("is_holiday", F.lit(False)),
+        *([] if dates is None else [dates.where("is_holiday").select(F.col("calendar_date").alias("day"), "is_holiday")]),
+    ]
+    by_hour = F.array(*[total(F.when(F.col("hour") == number, F.col("count"))) for number in range(24)])
+    return (
+        stack(parts)
+        .where(F.col("day") <= horizon.last)
+        .groupBy("day")
+        .agg((F.count_if("is_holiday") > 0).alias("is_holiday"), by_hour.alias("by_hour"))
+        .select("day", "is_holiday", F.posexplode("by_hour").alias("hour", "sessions"))
+    )

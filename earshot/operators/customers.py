@@ -94,13 +94,16 @@ def kpis_by_segment(profiles: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def device_usage(sessions: DataFrame, engaged: DataFrame, period: DateRange) -> DataFrame:
-    """Distinct sessions and users of each kind of device in ``period``, and how many are ``engaged``."""
-    marked = engaged.select("customer_id", F.lit(True).alias("engaged"))
+    """Distinct sessions and users of each kind of device in ``period``, and how many are ``engaged``.
+
+    As in the KPIs, all anonymous listening counts as one user.
+    """
+    marked = engaged.select(F.col("customer_id").alias("engaged_id"), F.lit(True).alias("engaged"))
     return (
-        identified(activity.sessions_in_window(sessions, period))
+        activity.sessions_in_window(sessions, period)
         .groupBy(clean_label("device_type", "unknown").alias("device"), "customer_id")
         .agg(F.count_distinct("session_id").alias("sessions"))
-        .join(marked, "customer_id", "left")
+        .join(marked, F.col("customer_id").eqNullSafe(F.col("engaged_id")), "left")
         .groupBy("device")
         .agg(
             F.sum("sessions").alias("sessions"),

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import percentage
+from earshot.functions.numbers import percentage, total
 from earshot.functions.text import clean_label, digits_to_number
 from earshot.functions.times import within
 from earshot.operators.activity import customer_base, identified
 from earshot.operators.fanout import distinct_through
+from earshot.operators.lanes import look_up
 from earshot.operators.skew import hot_shares, salted_join
 from earshot.operators.subscriptions import with_paid_flag
-from earshot.operators.timestamps import find_time_column, parse_timestamps
+from earshot.operators.timestamps import START, parse_time_column
 from earshot.settings import DateRange
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, staged
 
 _SHARED_COLUMNS = ("event_id", "session_id", "customer_id", "track_id", "event_type", "event_ts")
 
 
 def normalize_events(events: DataFrame) -> DataFrame:
     """Add ``event_ts`` to either export, from whichever time column it has."""
-    return parse_timestamps(events, find_time_column(events), "event_ts")
+    return parse_time_column(events, "event_ts")
 
 
 def schema_differences(a: DataFrame, b: DataFrame) -> dict[str, tuple[str | None, str | None]]:
@@ -47,6 +48,33 @@ def merge_event_exports(current: DataFrame, archived: DataFrame) -> DataFrame:
     return current_rows.unionByName(salted_join(archived_rows, current_ids, "event_id", hot, "left_anti"))
 
 
+def attach_sessions(actions: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Each distinct action with the ``session_start_ts`` of its session in ``cleaned``, or null if it has none.
+
+    The null customer is one customer. Actions are joined in lanes, since one session may hold most of them.
+    """
+    session = F.struct("customer_id", "session_id").alias("session")
+    keyed = actions.distinct().select(session, F.struct("*").alias("action"))
+    return look_up(keyed, cleaned.select(session, START), "session", "action").select("action.*", START)
+
+
+def session_playback(attached: DataFrame) -> DataFrame:
+    """How much was played, skipped and heard in each session that :func:`attach_sessions` found an action for."""
+    action = clean_label("event_type")
+    heard = F.when(action.isin("play", "skip") & (F.col("played_ms") >= 0), F.col("played_ms"))
+    return (
+        attached.where(F.col(START).isNotNull())
+        .groupBy("customer_id", "session_id", START)
+        .agg(
+            F.count("*").alias("n_actions"),
+            F.count_if(action == "play").alias("plays"),
+            F.count_if(action == "skip").alias("skips"),
+            F.count_distinct(F.when(action == "play", F.col("track_id"))).alias("tracks_played"),
+            total(heard).alias("heard_ms"),
+        )
+    )
+
+
 def feature_uses(events: DataFrame, period: DateRange) -> DataFrame:
     """The normalised events in ``period`` that name an action, with its cleaned name as ``feature``."""
     return (
@@ -115,20 +143,11 @@ def genre_reach(
 def _reach(events: DataFrame, credited: DataFrame, engaged: DataFrame, period: DateRange) -> DataFrame:
     """Count the plays of whatever ``credited`` lists beside each ``track_id``.
 
-    A hit track and a shared account can each hold much of the traffic, so the joins are salted.
+    A hit track and a shared account can each hold much of the traffic, so the joins run in lanes.
     """
-    plays = materialize(
-        feature_uses(events, period)
-        .where((F.col("feature") == "play") & F.col("track_id").isNotNull())
-        .select("event_id", "track_id", "customer_id")
-    )
-    listens = plays.select("track_id", "customer_id").distinct()
-    facts = {
-        "plays": plays.select("track_id", "event_id"),
-        "tracks_played": plays.select("track_id", "track_id"),
-        "listeners": listens,
-        "engaged_listeners": salted_join(
-            listens, engaged, "customer_id", hot_shares(plays, "customer_id"), "left_semi"
-        ),
-    }
-    return distinct_through(facts, credited, hot_shares(plays, "track_id"))
+    played = feature_uses(events, period).where((F.col("feature") == "play") & F.col("track_id").isNotNull())
+    distinct = played.select("customer_id", F.struct("event_id", "track_id").alias("play")).distinct()
+    marked = engaged.select("customer_id", F.col("customer_id").alias("engaged_id"))
+    plays = staged(look_up(distinct, marked, "customer_id", "play").select("play.*", "customer_id", "engaged_id"))
+    counted = {"plays": "event_id", "tracks_played": "track_id", "listeners": "customer_id", "engaged_listeners": "engaged_id"}
+    return distinct_through({name: plays.select("track_id", column) for name, column in counted.items()}, credited)

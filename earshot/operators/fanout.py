@@ -1,12 +1,13 @@
 """Exact distinct counts across a many-to-many link, such as an artist's listeners through tracks.
 
 A plain join would pair every value of a key with every group of that key. That is harmless for a
-hit track with two artists, but not for a placeholder track that thousands of artists share. The
-values of such a *wide* key are counted first, and only the counts are joined.
+hit track with two artists, but not for a placeholder track that thousands of artists share. So each
+value is *anchored* at the key with the most groups among those that it touches. Values are counted by
+anchor, and only the counts are joined; a value with a single key, such as a play, is never copied.
 
-To count no value twice, values are sorted into classes by which wide keys they touch. A group that
-has one of a class's wide keys gets the whole class. Any other group gets those of its members that
-it reaches through ordinary keys, which is never more. The larger of the two is therefore exact.
+A group that has an anchor gets all its values. Any other group gets those of them that it reaches
+through their remaining keys, which is never more. The larger of the two is therefore exact. That
+second join is split on both sides: a key's groups into tiles, and its values into lanes.
 """
 
 from collections.abc import Mapping
@@ -15,57 +16,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
-from earshot.operators.frames import stack
-from earshot.operators.skew import hot_shares, salted_join
-from earshot.sources.scratch import materialize
+from earshot.operators.frames import record, stack
+from earshot.operators.lanes import look_up, with_group_aggregates
+from earshot.sources.scratch import staged
 
-WIDE_GROUPS = 32
-MAX_WIDE_KEYS = 64
+GROUPS_PER_TILE = 256
 
 
-def distinct_through(
-    facts: Mapping[str, DataFrame],
-    links: DataFrame,
-    hot_keys: Mapping[object, float],
-    wide_groups: int = WIDE_GROUPS,
-) -> DataFrame:
+def distinct_through(facts: Mapping[str, DataFrame], links: DataFrame) -> DataFrame:
     """For each group that is reached, the distinct non-null values of each of ``facts``, by its name.
 
-    Each of ``facts`` has two columns, a key and a value; ``links`` has a key and a group. The widest
-    keys above ``wide_groups`` groups are counted by class, and all the others go through the join.
+    Each of ``facts`` has two columns, a key and a value; ``links`` has a key and a group. All facts go
+    through one plan, which is the same whatever the data looks like.
     """
-    group = links.columns[1]
-    links = materialize(links.toDF("key", group).dropna().distinct())
-    widths = links.groupBy("key").count().where(F.col("count") > wide_groups)
-    wide = [row.key for row in widths.orderBy(F.desc("count"), "key").head(MAX_WIDE_KEYS)]
-
-    def by_class(name: str) -> DataFrame:
-        pairs = facts[name].toDF("key", "value").dropna().distinct()
-        if not wide:
-            return _count(salted_join(pairs, links, "key", hot_keys).withColumn("class", F.lit(0)), group, name)
-        pairs, is_wide = materialize(_with_class(materialize(pairs), wide)), F.col("key").isin(wide)
-        members = _count(salted_join(pairs.where(~is_wide), links, "key", hot_keys), group, name)
-        classes, wide_links = _count(pairs.where(is_wide), "key", name), links.where(is_wide)
-        return stack([members, salted_join(wide_links, classes, "key", hot_shares(wide_links, "key"))])
-
+    group, key = links.columns[1], F.col("key")
+    links = staged(with_group_aggregates(links.toDF("key", group).dropna().distinct(), "key", group, width=F.count("*")))
+    pairs = stack(
+        df.toDF("key", "value").dropna().select(key, record(fact=number, id=F.col("value").cast("string")).alias("value"))
+        for number, df in enumerate(facts.values())
+    )
+    linked = look_up(pairs.distinct(), links.select(key, "width").distinct(), "key", "value").dropna(subset="width")
+    anchored = staged(with_group_aggregates(linked, "value", "key", anchor=F.max_by(key, F.struct("width", key))))
+
+    counts = [F.count_if(F.col("value.fact") == number).alias(name) for number, name in enumerate(facts)]
+    at_anchor = anchored.where(key == F.col("anchor")).groupBy(key, "anchor").agg(*counts)
+    whole = look_up(links.select(key, group), at_anchor, "key", group).dropna(subset="anchor")
+
+    tiles = F.ceil(F.col("width") / GROUPS_PER_TILE)
+    tiled_links = links.select(record(key=key, tile=F.pmod(F.xxhash64(group), tiles)).alias("cell"), group)
+    probes = (
+        anchored.where(key != F.col("anchor"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .select(F.struct(key, "tile").alias("cell"), "anchor", "value")
+    )
+    reached = look_up(probes, tiled_links, "cell", "value").select(group, "anchor", "value").distinct()
     return (
-        stack(map(by_class, facts))
-        .groupBy(group, "class")
+        stack([whole, reached.groupBy(group, "anchor").agg(*counts)])
+        .groupBy(group, "anchor")
         .agg(*[F.max(name).alias(name) for name in facts])
         .groupBy(group)
         .agg(*[total(name).alias(name) for name in facts])
     )
-
-
-def _with_class(pairs: DataFrame, wide: list) -> DataFrame:
-    """Add ``class``: the wide keys that the row's value touches, or null if there are none."""
-    classes = (
-        pairs.where(F.col("key").isin(wide))
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_set("key")).alias("class"))
-    )
-    return salted_join(pairs, classes, "value", hot_shares(pairs, "value"), "left")
-
-
-def _count(pairs: DataFrame, by: str, name: str) -> DataFrame:
-    return pairs.groupBy(by, "class").agg(F.count_distinct("value").alias(name))

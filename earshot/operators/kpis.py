@@ -12,7 +12,7 @@ paid share ``paid_customers`` ``active_users``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import percentage
+from earshot.functions.numbers import percentage, total
 from earshot.operators import activity
 from earshot.operators.activity import SESSION_COUNT
 from earshot.operators.frames import one_row_each, record, side_by_side
@@ -93,6 +93,29 @@ def populations(
     return side_by_side(users, account_counts(customers, subscriptions, period))
 
 
+def window_kpis(
+    sessions: DataFrame,
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    period: DateRange,
+    min_sessions: int = ENGAGED_SESSIONS,
+) -> DataFrame:
+    """One row with a window's days, its session rows, its active, engaged and paying customers and the KPIs."""
+    users = (
+        activity.sessions_in_window(sessions, period)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("rows"), F.count_distinct("session_id").alias(SESSION_COUNT))
+        .agg(total("rows").alias("session_rows"), *user_counts(min_sessions))
+    )
+    return side_by_side(users, account_counts(customers, subscriptions, period)).select(
+        F.lit(period.first).alias("first_day"),
+        F.lit(period.last).alias("last_day"),
+        *users.columns,
+        "paid_customers",
+        *kpi_percentages(),
+    )
+
+
 def kpi_percentages(paid: str = "paid_customers") -> list[Column]:
     """The three percentages, for any table that has the four populations as columns."""
     return [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.text import clean_label
-from earshot.functions.times import day_number, midnight, month_start, utc_day
+from earshot.functions.times import CALENDAR_END, SECONDS_PER_DAY, day_number, midnight, month_start
 from earshot.operators.activity import customer_base, identified, timed_sessions
 from earshot.operators.frames import record, stack
 from earshot.operators.intervals import interval_changes, merge_intervals
@@ -124,17 +124,8 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
         .groupBy("customer_id", day_number(F.col(START)).alias("day"))
         .agg(F.count("*").alias("sessions"))
     )
-    plans = (
-        identified(live_subscriptions(subscriptions).where("has_period"))
-        .groupBy("customer_id", *_covered_days())
-        .agg(F.min(_claim()).alias("claim"))
-    )
-    day = F.col("day")
-    held = day.between(F.col("first"), F.coalesce("last", day))
     return (
-        salted_join(plans, customer_days, "customer_id", hot_shares(subscriptions, "customer_id"), "right", held)
-        .groupBy("customer_id", "day", "sessions")
-        .agg(F.coalesce(F.min("claim")["plan"], F.lit("none")).alias("plan"))
+        _with_plan_held(customer_days, live_subscriptions(subscriptions))
         .groupBy(F.date_from_unix_date("day").alias("day"), "plan")
         .agg(F.sum("sessions").alias("sessions"), F.count("customer_id").alias("customers"))
     )
@@ -143,21 +134,43 @@ def sessions_by_plan(sessions: DataFrame, subscriptions: DataFrame) -> DataFrame
 def plan_changes(subscriptions: DataFrame) -> DataFrame:
     """``month_start, from_plan, to_plan, changes``: how often one plan follows a different one.
 
-    Of the plans that a customer starts on one day only the last counts, whatever its status. A
-    first plan follows ``none``.
+    On each day, a customer holds the plan begun last among those that cover it, whatever its status, and
+    ``none`` without one. A plan that runs out is thus a move on the day after its end, and a return is another.
     """
+    turning_points = (
+        identified(subscriptions.where("has_period"))
+        .select("customer_id", *_covered_days())
+        .select("customer_id", F.explode(F.array("first", F.col("last") + 1)).alias("day"))
+        .where(F.col("day") < CALENDAR_END // SECONDS_PER_DAY)
+        .distinct()
+    )
     before = F.lag("to_plan", 1, "none").over(Window.partitionBy("customer_id").orderBy("day"))
     return (
-        identified(subscriptions.where("has_period"))
-        .groupBy("customer_id", utc_day(F.col("sub_start_ts")).alias("day"))
-        .agg(F.min(_claim())["plan"].alias("to_plan"))
+        _with_plan_held(turning_points, subscriptions)
+        .withColumnRenamed("plan", "to_plan")
         .withColumn("from_plan", before)
         .where(F.col("from_plan") != F.col("to_plan"))
-        .groupBy(month_start(F.col("day")).alias("month_start"), "from_plan", "to_plan")
+        .groupBy(month_start(F.date_from_unix_date("day")).alias("month_start"), "from_plan", "to_plan")
         .agg(F.count("*").alias("changes"))
     )
 
 
+def _with_plan_held(customer_days: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add ``plan`` to a table with one row per ``customer_id`` and ``day`` number."""
+    plans = (
+        identified(subscriptions.where("has_period"))
+        .groupBy("customer_id", *_covered_days())
+        .agg(F.min(_claim()).alias("claim"))
+    )
+    day = F.col("day")
+    held = day.between(F.col("first"), F.coalesce("last", day))
+    return (
+        salted_join(plans, customer_days, "customer_id", hot_shares(subscriptions, "customer_id"), "right", held)
+        .groupBy(*customer_days.columns)
+        .agg(F.coalesce(F.min("claim")["plan"], F.lit("none")).alias("plan"))
+    )
+
+
 def _claim() -> Column:
     """A row's plan, in a struct whose least value is the latest start and then the first name."""
     return record(age=-F.unix_micros("sub_start_ts"), plan=clean_label("subscription_type", "unknown"))

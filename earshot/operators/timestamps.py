@@ -1,5 +1,6 @@
 """Finding a table's time column and turning its mixed encodings into one timestamp."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
@@ -12,30 +13,40 @@ from earshot.functions.text import digits_to_number
 from earshot.operators.frames import stack
 from earshot.operators.ordering import top
 from earshot.settings import DateRange
+from earshot.sources.time_columns import OWN_TIME_COLUMN, START, TIME_COLUMNS, candidates_in
 
-START = "session_start_ts"
-
-# The names that exports give their time column, most preferred first.
-TIME_COLUMNS = (
-    "session_start",
-    "start_time",
-    "started_at",
-    "session_ts",
-    "ts",
-    "timestamp",
-    "start_timestamp",
-)
+START_DATE = "start_date"
 
 
 def find_time_column(df: DataFrame, candidates: Sequence[str] = TIME_COLUMNS) -> str:
     """The first of ``candidates`` that ``df`` has, ignoring case, as ``df`` spells it."""
-    for candidate in candidates:
-        for column in df.columns:
-            if column.lower() == candidate.lower():
-                return column
+    if found := candidates_in(df.columns, candidates):
+        return found[0]
     raise ValueError(f"Expected a time column among {list(candidates)}, but found {df.columns}")
 
 
+def raw_time(df: DataFrame) -> Column:
+    """A table's time column. Where its files differ, that is each row's own, as text, under the first one's name."""
+    name = find_time_column(df)
+    if OWN_TIME_COLUMN not in df.columns:
+        return F.col(name)
+    return F.coalesce(*[_if_own(column).cast("string") for column in candidates_in(df.columns)]).alias(name)
+
+
+def parse_time_column(df: DataFrame, output: str, candidates: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+    """Add ``output`` from the first of ``candidates``, or from the one that a row's ``time_column`` names."""
+    first = find_time_column(df, candidates)
+    if OWN_TIME_COLUMN not in df.columns:
+        return parse_timestamps(df, first, output)
+    by_type = defaultdict(list)
+    for column in candidates_in(df.columns, candidates):
+        by_type[df.schema[column].dataType].append(_if_own(column))
+    parsed = [f"_time{number}" for number in range(len(by_type))]
+    for name, values in zip(parsed, by_type.values()):
+        df = parse_timestamps(df.withColumn(name, F.coalesce(*values)), name, name)
+    return df.withColumn(output, F.coalesce(*parsed)).drop(*parsed)
+
+
 def parse_timestamps(df: DataFrame, column: str, output: str, text_epochs: bool = True) -> DataFrame:
     """Add ``output``, the instant that ``column`` stands for, or null where it gives no time.
 
@@ -59,14 +70,25 @@ def normalize_sessions(sessions: DataFrame, candidates: Sequence[str] = TIME_COL
     """
     if (START, "timestamp") in sessions.dtypes:
         return sessions
-    return parse_timestamps(sessions, find_time_column(sessions, candidates), START)
+    return parse_time_column(sessions, START, candidates)
+
+
+def with_start_date(sessions: DataFrame) -> DataFrame:
+    """Add ``start_date``, the column by which normalised sessions are stored."""
+    return sessions.withColumn(START_DATE, times.utc_day(F.col(START)))
 
 
 def normalize_window(sessions: DataFrame, period: DateRange) -> DataFrame:
-    """Normalise only the sessions that start in ``period``; most others are never even parsed."""
-    column = find_time_column(sessions, (START, *TIME_COLUMNS))
-    if column != START and (column, "string") in sessions.dtypes:
-        sessions = sessions.where(times.could_be_within(sessions[column], period))
+    """Normalise only the sessions that start in ``period``; most others are never even parsed.
+
+    Of sessions that are stored by start date, only the folders of those days are read.
+    """
+    kinds = dict(sessions.dtypes)
+    if kinds.get(START) == "timestamp":
+        if kinds.get(START_DATE) == "date":
+            sessions = sessions.where(F.col(START_DATE).between(period.first, period.last))
+    elif OWN_TIME_COLUMN not in kinds and kinds[find_time_column(sessions)] == "string":
+        sessions = sessions.where(times.could_be_within(raw_time(sessions), period))
     return normalize_sessions(sessions).where(times.within(F.col(START), period))
 
 
@@ -77,15 +99,14 @@ def normalize_epochs(df: DataFrame, column: str = "ts", output: str = "event_ts"
 
 def timestamp_preview(sessions: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` lowest raw times, nulls first, beside their converted values."""
-    column = find_time_column(sessions)
-    return parse_timestamps(top(sessions.select(column), [column], n), column, START)
+    lowest = top(sessions.withColumn("_lowest", raw_time(sessions)), ["_lowest"], n)
+    return parse_time_column(lowest, START).select("seq", raw_time(sessions), START)
 
 
 def time_format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each table's rows by the encoding of its time column, with the span that each gives."""
 
-    def profile(name: str, df: DataFrame) -> DataFrame:
-        column = find_time_column(df)
+    def profile(name: str, df: DataFrame, column: str) -> DataFrame:
         time_format = (
             F.when(F.col(column).isNull(), "missing")
             .when(F.col("instant").isNull(), "unreadable")
@@ -102,7 +123,17 @@ def time_format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
 
-    return stack(profile(name, df) for name, df in tables.items())
+    return stack(profile(name, *part) for name, df in tables.items() for part in _by_time_column(df))
+
+
+def _by_time_column(df: DataFrame) -> list[tuple[DataFrame, str]]:
+    if OWN_TIME_COLUMN not in df.columns:
+        return [(df, find_time_column(df))]
+    return [(df.where(F.col(OWN_TIME_COLUMN) == column.lower()), column) for column in candidates_in(df.columns)]
+
+
+def _if_own(column: str) -> Column:
+    return F.when(F.col(OWN_TIME_COLUMN) == column.lower(), F.col(column))
 
 
 @lru_cache(maxsize=2)

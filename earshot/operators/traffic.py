@@ -111,11 +111,16 @@ def traffic_timeline(windows: DataFrame, minutes: int = WINDOW_MINUTES) -> DataF
     return session_rate(columns, minutes).orderBy("window_start")
 
 
+def day_kind() -> Column:
+    """Whether a row of the calendar is a ``holiday``, a ``weekend`` day or a ``workday``."""
+    kind = F.when(F.col("is_holiday"), "holiday").when(F.col("is_weekend"), "weekend")
+    return kind.otherwise("workday").alias("day_kind")
+
+
 def traffic_calendar_profile(sessions: DataFrame, dates: DataFrame, period: DateRange) -> DataFrame:
     """Typical and peak window counts by hour on workdays, weekends and holidays."""
-    day_kind = F.when(F.col("is_holiday"), "holiday").when(F.col("is_weekend"), "weekend")
     kinds = dates.where(F.col("calendar_date").between(period.first, period.last)).select(
-        F.col("calendar_date").alias("day"), day_kind.otherwise("workday").alias("day_kind")
+        F.col("calendar_date").alias("day"), day_kind()
     )
     return (
         traffic_grid(sessions, period)
@@ -131,22 +136,28 @@ def traffic_calendar_profile(sessions: DataFrame, dates: DataFrame, period: Date
     )
 
 
-def concurrent_sessions(cleaned: DataFrame, period: DateRange) -> DataFrame:
+def concurrent_sessions(sessions: DataFrame, period: DateRange) -> DataFrame:
     """``hour_start, peak_sessions, peak_at``: the most sessions that ran at once in each hour.
 
-    ``cleaned`` has one row per session. A session runs from the second of its start for its
-    duration, so it adds one to a running total and later takes it away; no two are compared.
+    A session runs from the second of its start for its duration, so it adds one to a running total and
+    later takes it away; no two are compared. Reports with the same customer, session and second are one
+    span, null ids included, while a session that is resumed later is another.
     """
-    begins = F.unix_seconds(START)
-    edges = one_row_each(
-        record(second=begins, change=1), record(second=begins + F.col("duration_seconds"), change=-1)
+    begins, seconds = F.col("begins"), F.col("duration_seconds")
+    opening, closing = (F.unix_seconds(midnight(day)) for day in (period.first, period.day_after))
+    spans = (
+        sessions.withColumn("begins", F.unix_seconds(START))
+        .where((seconds > 0) & (begins < closing) & (begins + seconds > opening))
+        .groupBy("customer_id", "session_id", begins)
+        .agg(F.max(seconds).alias("duration_seconds"))
     )
+    edges = one_row_each(record(second=begins, change=1), record(second=begins + seconds, change=-1))
     # An hour in which nothing begins or ends still needs a reading.
-    hour_marks = clock_marks(cleaned.sparkSession, period, 60).select(
+    hour_marks = clock_marks(sessions.sparkSession, period, 60).select(
         F.unix_seconds("window_start").alias("second")
     )
     changes = (
-        stack([cleaned.where(F.col("duration_seconds") > 0).select(edges), hour_marks])
+        stack([spans.select(edges), hour_marks])
         .groupBy(F.timestamp_seconds("second").alias("instant"))
         .agg(total("change").alias("change"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.operators.frames import named, one_row_each, record, stack
-from earshot.sources.raw import TableError
+from earshot.sources.raw import SPARK_ERRORS, TableError
+from earshot.sources.scratch import materialize
 
 ENTITY_TABLES = ("customers", "artists", "dates", "sessions", "subscriptions", "tracks")
 
@@ -46,15 +47,29 @@ LINKS = (
 
 
 def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, n_rows, n_columns`` for each table. Counting opens every file of each."""
-    return stack(
-        df.agg(
+    """``table_name, n_rows, n_columns`` for each table, or an error that names one that cannot be read.
+
+    Counting rows opens only footers, so the values of every column are counted too. That happens right
+    away, before anyone could select those counts away.
+    """
+    sizes = {
+        name: df.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.lit(len(df.columns)).alias("n_columns"),
+            F.array(*[F.count(f"`{column.replace('`', '``')}`") for column in df.columns]).alias("n_values"),
         )
         for name, df in tables.items()
-    )
+    }
+    try:
+        return materialize(stack(sizes.values())).drop("n_values")
+    except SPARK_ERRORS:
+        for name, size in sizes.items():
+            try:
+                size.collect()
+            except SPARK_ERRORS as error:
+                raise TableError(f"Table '{name}' cannot be read") from error
+        raise
 
 
 def require_columns(name: str, df: DataFrame, required: Sequence[str]) -> None:

@@ -11,7 +11,7 @@ from earshot.operators.timestamps import START
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources import archive, raw
-from earshot.sources.scratch import scratch_folder
+from earshot.sources.scratch import scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def normalize_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the sessions' mix of epochs and date texts into one timestamp, keeping every row."""
     sessions = Run(spark, data_dir, settings).sessions
-    return sessions.select("session_id", "customer_id", timestamps.find_time_column(sessions), START)
+    return sessions.select("session_id", "customer_id", timestamps.raw_time(sessions), START)
 
 
 def normalize_epochs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,8 +59,20 @@ def clean_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def merge_event_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the current and archived event exports as one table, without doubling their overlap."""
     run = Run(spark, data_dir, settings)
-    current, archived = run.raw["session_events"], run.raw["archived_events"]
+    current, archived = run.raw.timed("session_events"), run.raw.timed("archived_events")
     for column, types in events.schema_differences(current, archived).items():
         now, then = (kind or "absent" for kind in types)
         log.warning("Column %s is %s in the current export and %s in the archive", column, now, then)
     return run.publish("player_events", events.merge_event_exports(current, archived))
+
+
+def session_playback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish what was played, skipped and heard in each session, and quarantine the actions without one."""
+    run = Run(spark, data_dir, settings)
+    actions = events.merge_event_exports(run.raw.timed("session_events"), run.raw.timed("archived_events"))
+    attached = staged(events.attach_sessions(actions, curation.clean_sessions(run.sessions)))
+    tables = {
+        "session_playback": events.session_playback(attached),
+        "playback_quarantine": attached.where(F.col(START).isNull()).drop(START),
+    }
+    return run.publish_all(tables)["session_playback"]

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import customers, kpis, rollups, trends
+from earshot.operators import customers, kpis, rollups, timestamps, trends
+from earshot.operators.frames import stack
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 
+LATER_WINDOW_DAYS = 14
+
 
 def adoption_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``kpi1``: customers with a session in the window, as a share of registered ones."""
@@ -34,6 +37,20 @@ def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return run.publish("kpi_summary", kpis.kpi_summary(counts, settings.min_sessions))
 
 
+def partitioned_kpi_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the sessions by start date, and publish the KPIs of the window and one two weeks on from their days alone."""
+    run = Run(spark, data_dir, settings)
+    dated = timestamps.with_start_date(run.sessions).hint("rebalance", timestamps.START_DATE)
+    stored = run.publish("sessions_by_day", dated, partition_by=[timestamps.START_DATE])
+    figures = [
+        kpis.window_kpis(
+            timestamps.normalize_window(stored, period), run.raw["customers"], run.subscriptions, period, settings.min_sessions
+        )
+        for period in (settings.period, settings.period.shifted(LATER_WINDOW_DAYS))
+    ]
+    return run.publish("window_kpis", stack(figures))
+
+
 def paid_share_among_active(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the share of active customers who also pay, which cannot exceed 100."""
     run = Run(spark, data_dir, settings)

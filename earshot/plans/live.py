@@ -1,30 +1,31 @@
 """Jobs to schedule. Each takes in the files that are new since its last run with the same output."""
 
-from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.incremental.kpi_history import KpiHistory
 from earshot.incremental.subscription_table import SubscriptionTable
 from earshot.incremental.traffic_table import TrafficTable
 from earshot.operators import spikes, subscriptions, traffic
-from earshot.operators.skew import hot_shares
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
-from earshot.sources import files
-from earshot.sources.catalog import register_table
 from earshot.streaming import ingest
 from earshot.streaming.alerts import SpikeLog
 from earshot.streaming.distinct import DistinctTraffic
-from earshot.streaming.engaged import EngagedUsers
+from earshot.streaming.engaged import WORKING_COLUMNS, EngagedUsers
 from earshot.streaming.health import HealthLog
-from earshot.streaming.runner import SKETCH_STATE, apply_batches, stream_catch_up, stream_files, stream_sessions
+from earshot.streaming.monitor import TrafficMonitor
+from earshot.streaming.runner import (
+    LARGE_STATE,
+    SKETCH_STATE,
+    apply_batches,
+    stream_catch_up,
+    stream_files,
+    stream_sessions,
+)
 from earshot.streaming.traffic import sliding_counts, tier_counts
 
-# After a stream's first run, only files this new are searched for heavy accounts.
-RECENT = timedelta(days=2)
-
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the closed 5-minute windows, with estimated customers, and log a heartbeat."""
@@ -45,15 +46,15 @@ def spike_alert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def stream_sliding_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append a trailing hour of sessions and estimated customers for every five minutes."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_trailing_hour")
-    counts = sliding_counts(stream_sessions(spark, paths.source), delay_minutes=settings.watermark_minutes)
+    counts = sliding_counts(stream_sessions(spark, paths), delay_minutes=settings.watermark_minutes)
     return stream_catch_up(counts, paths, SKETCH_STATE)
 
 
 def stream_distinct_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append exact 5-minute counts with re-sent sessions removed."""
     paths = Run(spark, data_dir, settings).stream_paths("traffic_distinct")
-    windows = DistinctTraffic(spark, paths.output)
-    windows.catch_up(stream_sessions(spark, paths.source), paths.checkpoint, settings.watermark_minutes)
+    windows = DistinctTraffic(spark, paths.output, paths.file_format)
+    windows.catch_up(stream_sessions(spark, paths), paths.checkpoint, settings.watermark_minutes)
     return windows.read()
 
 
@@ -63,15 +64,12 @@ def stream_traffic_by_tier(spark: SparkSession, data_dir: str, settings: Setting
     paths = run.stream_paths("traffic_by_tier")
     # As stored files, the spells have a true size for Spark to choose the join by.
     spells = run.publish("paid_spells", subscriptions.paid_spells(run.subscriptions))
-    pending = run.raw["sessions"]
-    if files.exists(spark, paths.checkpoint):
-        pending = pending.where(F.col("_metadata.file_modification_time") >= datetime.now(UTC) - RECENT)
-    sessions, hot = stream_sessions(spark, paths.source), hot_shares(pending, "customer_id")
-    return stream_catch_up(tier_counts(sessions, spells, hot, delay_minutes=settings.watermark_minutes), paths)
+    counts = tier_counts(stream_sessions(spark, paths), spells, delay_minutes=settings.watermark_minutes)
+    return stream_catch_up(counts, paths, LARGE_STATE)
 
 
 def update_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append new session files to the normalised table, taking on any column that they add."""
+    """Append new session files to the normalised table by start date, taking on any column that they add."""
     paths = Run(spark, data_dir, settings).stream_paths("sessions_ingested")
     # Other jobs can take this table as their input, which is always Parquet.
     return ingest.ingest_sessions(spark, paths._replace(file_format="parquet"))
@@ -80,17 +78,18 @@ def update_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def update_spike_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assess the windows that new session files close, and return the log of all spikes so far."""
     paths = Run(spark, data_dir, settings).stream_paths("spike_log")
-    spike_log = SpikeLog(spark, paths.output)
-    spike_log.catch_up(stream_sessions(spark, paths.source), paths.checkpoint, settings.watermark_minutes)
+    spike_log = SpikeLog(spark, paths.output, paths.file_format)
+    spike_log.catch_up(stream_sessions(spark, paths), paths.checkpoint, settings.watermark_minutes)
     return spike_log.alerts()
 
 
 def update_engaged_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring ``user_engagement`` up to date: each customer's count and when they became engaged."""
-    paths = Run(spark, data_dir, settings).stream_paths("user_engagement", windowed=True)
-    users = EngagedUsers(spark, paths.output, settings.period, settings.min_sessions)
-    users.catch_up(stream_sessions(spark, paths.source), paths.checkpoint)
-    return register_table(users.table, "user_engagement", settings.database, users.read().schema)
+    run = Run(spark, data_dir, settings)
+    paths = run.stream_paths("user_engagement", windowed=True)
+    users = EngagedUsers(spark, paths.output, settings.period, settings.min_sessions, paths.file_format)
+    users.catch_up(stream_sessions(spark, paths), paths.checkpoint)
+    return run.register("user_engagement", users.table, WORKING_COLUMNS)
 
 
 def update_kpi_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,29 +97,36 @@ def update_kpi_history(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     paths = run.stream_paths("kpi_history", windowed=True)
     history = KpiHistory(
-        paths.output, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
+        paths.output, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions, paths.file_format
     )
-    apply_batches(stream_sessions(spark, paths.source), paths.checkpoint, history.apply)
-    return register_table(history.table, "kpi_history", settings.database)
+    apply_batches(stream_sessions(spark, paths), paths.checkpoint, history.apply)
+    return run.register("kpi_history", history.table)
 
 
 def update_exact_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring ``traffic_exact`` up to date, correcting old windows however late their rows come."""
-    paths = Run(spark, data_dir, settings).stream_paths("traffic_exact")
-    windows = TrafficTable(spark, paths.output)
-    apply_batches(stream_sessions(spark, paths.source), paths.checkpoint, windows.apply)
-    return register_table(windows.table, "traffic_exact", settings.database)
+    run = Run(spark, data_dir, settings)
+    paths = run.stream_paths("traffic_exact")
+    windows = TrafficTable(spark, paths.output, paths.file_format)
+    apply_batches(stream_sessions(spark, paths), paths.checkpoint, windows.apply)
+    return run.register("traffic_exact", windows.table)
 
 
 def update_subscriptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert new subscription exports into ``subscriptions_current``."""
-    paths = Run(spark, data_dir, settings).stream_paths("subscriptions_current", "subscriptions")
-    current = SubscriptionTable(spark, paths.output)
-    apply_batches(stream_files(spark, paths.source), paths.checkpoint, current.apply)
-    return register_table(current.table, "subscriptions_current", settings.database)
+    run = Run(spark, data_dir, settings)
+    paths = run.stream_paths("subscriptions_current", "subscriptions")
+    current = SubscriptionTable(spark, paths.output, paths.file_format)
+    apply_batches(stream_files(spark, paths), paths.checkpoint, current.apply)
+    return run.register("subscriptions_current", current.table)
+
+
+def traffic_monitor(run: Run) -> TrafficMonitor:
+    """The traffic stream as a service, which keeps ``traffic_live`` and ``sessions_alerts`` current while it runs."""
+    return TrafficMonitor(run.spark, run.stream_paths("traffic_live"), partial(run.publish, "sessions_alerts"))
 
 
 def catch_up_traffic(run: Run) -> DataFrame:
     """Run the 5-minute traffic stream under its health log and return all its stored windows."""
-    health = HealthLog(run.spark, run.location("traffic_health"))
+    health = HealthLog(run.spark, run.location("traffic_health"), run.settings.file_format)
     return health.run_traffic_stream(run.stream_paths("traffic_5m"), run.settings.watermark_minutes)

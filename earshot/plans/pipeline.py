@@ -1,17 +1,20 @@
 """The whole pipeline, ending in the six tables that the dashboard reads."""
 
 import logging
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators import activity, kpis, spikes, traffic, validation
+from earshot.operators import activity, kpis, spikes, star, traffic, validation
 from earshot.operators.frames import stack
+from earshot.operators.timestamps import START
 from earshot.plans import classifier, live
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
+from earshot.sources import catalog, files
 from earshot.sources.deliveries import split_by_time
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, staged
 
 # The figures of each dashboard table that a read-back reports; the last is its headline.
 FIGURES = {
@@ -23,6 +26,8 @@ FIGURES = {
     "sessions_alerts": ("sessions", "spike_flag", "recent_avg", "recent_p95"),
 }
 
+FOLDER_FORMATS = ("parquet", "orc")
+
 log = logging.getLogger(__name__)
 
 
@@ -38,14 +43,7 @@ def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     per_user = materialize(run.per_user)
     tables = _dashboard_tables(run, per_user, live.catch_up_traffic(run))
     classifier.train_and_report(run, per_user)
-    return stack(
-        table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.sum(FIGURES[name][-1]).cast("double").alias("headline"),
-        )
-        for name, table in run.publish_all(tables).items()
-    )
+    return _headlines(run.publish_all(tables))
 
 
 def publish_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,15 +52,60 @@ def publish_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     Returns every figure of the six tables, as read back after the refresh.
     """
     run = Run(spark, data_dir, settings)
-    earlier, _ = split_by_time(run.sessions, "arrived_at", settings.period.month_starts()[-1:])
-    for sessions in (earlier, run.sessions):
-        per_user = activity.sessions_per_user(sessions, settings.period)
-        windows = traffic.closed_windows(sessions, delay_minutes=settings.watermark_minutes)
-        published = run.publish_all(_dashboard_tables(run, per_user, windows))
+    for tables in _publications(run):
+        published = run.publish_all(tables)
     figures = stack(_figures(name, table) for name, table in published.items())
     return figures.select("table_name", "window_start", "metric", "value")
 
 
+def publish_dashboard_folders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish and then refresh the six tables as plain Parquet and ORC folders, at ``<output>/<format>/<table>``.
+
+    Returns each table's row count and headline figure after both publications, as read by format and path alone.
+    """
+    run = Run(spark, data_dir, settings)
+    readings = []
+    for number, tables in enumerate(_publications(run), start=1):
+        for file_format in FOLDER_FORMATS:
+            root = run.location(file_format)
+            catalog.replace_folders(tables, root, file_format)
+            stored = {name: catalog.read_curated(spark, files.join(root, name), file_format) for name in tables}
+            labels = {"publication": F.lit(number), "format": F.lit(file_format), "path": F.col("table_name")}
+            readings.append(materialize(_headlines(stored)).withColumns(labels))
+    return stack(readings).select("publication", "format", "table_name", "path", "n_rows", "headline")
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish ``fact_daily_activity``, ``dim_customer`` and ``dim_date``, and return them joined."""
+    run = Run(spark, data_dir, settings)
+    versions, calendar = staged(star.customer_dimension(run.raw["customers"])), star.date_dimension(run.raw["dates"])
+    fact = staged(star.daily_activity(run.sessions, run.subscriptions, versions, calendar))
+    tables = {star.FACT: fact, star.CUSTOMERS: versions, star.CALENDAR: calendar}
+    star.require_exact_links(tables)
+    return star.flattened(run.publish_all(tables))
+
+
+def _publications(run: Run) -> Iterator[dict[str, DataFrame]]:
+    """The dashboard as it stood before the window's last month, and as it stands. Times are parsed once for both."""
+    settings = run.settings
+    parsed = staged(run.sessions.select("session_id", "customer_id", START, "arrived_at"))
+    earlier, _ = split_by_time(parsed, "arrived_at", settings.period.month_starts()[-1:])
+    for sessions in (earlier, parsed):
+        windows = traffic.closed_windows(sessions, delay_minutes=settings.watermark_minutes)
+        yield _dashboard_tables(run, activity.sessions_per_user(sessions, settings.period), windows)
+
+
+def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.sum(FIGURES[name][-1]).cast("double").alias("headline"),
+        )
+        for name, table in tables.items()
+    )
+
+
 def _validate(run: Run) -> None:
     tables = {name: run.raw[name] for name in validation.ENTITY_TABLES}
     for name, columns in validation.REQUIRED_COLUMNS.items():

@@ -49,12 +49,12 @@ def time_format_profile(spark: SparkSession, data_dir: str, settings: Settings =
     """Profile the time encodings of the activity tables, to see what normalising keeps and loses."""
     raw = Run(spark, data_dir, settings).raw
     names = ("sessions", "session_events", "archived_events")
-    return timestamps.time_format_profile({name: raw[name] for name in names})
+    return timestamps.time_format_profile({name: raw.timed(name) for name in names})
 
 
 def timestamp_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the ten lowest raw session times beside their converted values."""
-    return timestamps.timestamp_preview(Run(spark, data_dir, settings).raw["sessions"])
+    return timestamps.timestamp_preview(Run(spark, data_dir, settings).raw.timed("sessions"))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

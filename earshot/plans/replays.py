@@ -1,36 +1,44 @@
 """Jobs that feed history through an incremental job in the order in which it arrived.
 
 A replay shows what the job would have stored, late rows and restarts included, before it is
-scheduled or after its rules change. Streams and state live in a new scratch folder each time.
+scheduled or after its rules change. Each run writes to a new folder below ``<output>/replays``, and
+an upserted table is registered as ``<name>_replay``.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot.functions.numbers import total
 from earshot.incremental.kpi_history import KpiHistory
 from earshot.incremental.subscription_table import SubscriptionTable
 from earshot.incremental.traffic_table import TrafficTable, is_late
+from earshot.operators.frames import side_by_side, stack
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
+from earshot.sources import catalog, files
 from earshot.sources.deliveries import land_in_turn, split_by_time
-from earshot.sources.scratch import scratch_folder
+from earshot.sources.scratch import materialize
+from earshot.sources.time_columns import OWN_TIME_COLUMN
 from earshot.streaming.alerts import SpikeLog
-from earshot.streaming.engaged import EngagedUsers
+from earshot.streaming.engaged import WORKING_COLUMNS, EngagedUsers
 from earshot.streaming.health import HealthLog
+from earshot.streaming.monitor import TrafficMonitor
 from earshot.streaming.runner import SKETCH_STATE, stream_catch_up, stream_sessions
 from earshot.streaming.traffic import window_counts
 
 DAILY_LOADS = 3
+REPLAY_POLL_SECONDS = 0.1
 
 
 def stream_traffic_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Restart the 5-minute traffic stream after each monthly delivery, dropping too-late rows."""
     run = Run(spark, data_dir, settings)
-    paths = run.replay_paths()
-    for sessions in _monthly_deliveries(run, paths.source):
-        windows = window_counts(sessions, delay_minutes=settings.watermark_minutes)
+    paths = run.replay_paths("traffic_5m")
+    for _ in land_in_turn(_monthly_deliveries(run), paths.source):
+        windows = window_counts(stream_sessions(spark, paths), delay_minutes=settings.watermark_minutes)
         stored = stream_catch_up(windows, paths, SKETCH_STATE)
     return stored
 
@@ -38,67 +46,90 @@ def stream_traffic_restart(spark: SparkSession, data_dir: str, settings: Setting
 def stream_spike_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log the spikes of each monthly delivery, with the baseline carried across the restarts."""
     run = Run(spark, data_dir, settings)
-    paths = run.replay_paths()
-    spike_log = SpikeLog(spark, paths.output)
-    for sessions in _monthly_deliveries(run, paths.source):
-        spike_log.catch_up(sessions, paths.checkpoint, settings.watermark_minutes)
+    paths = run.replay_paths("spike_log")
+    spike_log = SpikeLog(spark, paths.output, paths.file_format)
+    for _ in land_in_turn(_monthly_deliveries(run), paths.source):
+        spike_log.catch_up(stream_sessions(spark, paths), paths.checkpoint, settings.watermark_minutes)
     return spike_log.alerts()
 
 
 def stream_engaged_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each customer's session count, and when they became engaged, over monthly deliveries."""
     run = Run(spark, data_dir, settings)
-    paths = run.replay_paths()
-    users = EngagedUsers(spark, paths.output, settings.period, settings.min_sessions)
-    for sessions in _monthly_deliveries(run, paths.source):
-        users.catch_up(sessions, paths.checkpoint)
-    return users.read()
+    paths = run.replay_paths("user_engagement")
+    users = EngagedUsers(spark, paths.output, settings.period, settings.min_sessions, paths.file_format)
+    for _ in land_in_turn(_monthly_deliveries(run), paths.source):
+        users.catch_up(stream_sessions(spark, paths), paths.checkpoint)
+    return run.register("user_engagement_replay", users.table, WORKING_COLUMNS)
 
 
 def stream_health_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the traffic stream's heartbeat for each monthly delivery: rows read, dropped and more."""
     run = Run(spark, data_dir, settings)
-    paths = run.replay_paths()
-    health = HealthLog(spark, scratch_folder(spark))
-    for _ in _monthly_deliveries(run, paths.source):
+    paths = run.replay_paths("traffic_5m")
+    health = HealthLog(spark, run.replay_paths("traffic_health").output, paths.file_format)
+    for _ in land_in_turn(_monthly_deliveries(run), paths.source):
         health.run_traffic_stream(paths, settings.watermark_minutes)
     return health.read()
 
 
+def live_traffic_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep one traffic stream running over the monthly deliveries, and read its outputs after each."""
+    run = Run(spark, data_dir, settings)
+    paths, deliveries = run.replay_paths("traffic_live"), _monthly_deliveries(run)
+    monitor = TrafficMonitor(
+        spark,
+        paths._replace(output=files.join(paths.output, "windows")),
+        lambda alert: catalog.replace_folders({"alert": alert}, paths.output, paths.file_format),
+    )
+    # The stream starts before any rows land, and learns its columns from a file without rows.
+    deliveries[0].limit(0).write.parquet(files.join(paths.source, "columns"))
+    readings = []
+    with monitor.running(settings.watermark_minutes, REPLAY_POLL_SECONDS) as query:
+        for number in land_in_turn(deliveries, paths.source):
+            query.processAllAvailable()
+            totals = monitor.windows().agg(
+                F.lit(number).alias("delivery"), F.count("*").alias("n_windows"), total("sessions").alias("total_sessions")
+            )
+            alert = catalog.read_curated(spark, files.join(paths.output, "alert"), paths.file_format)
+            readings.append(materialize(side_by_side(totals, alert.drop("window_end", "customers"))))
+    return stack(readings)
+
+
 def daily_kpi_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh the KPIs after a backfill, each of the window's last three days, and all later rows."""
     run = Run(spark, data_dir, settings)
     period = settings.period
+    paths = run.replay_paths("kpi_history")
     history = KpiHistory(
-        scratch_folder(spark), run.raw["customers"], run.subscriptions, period, settings.min_sessions
+        paths.output, run.raw["customers"], run.subscriptions, period, settings.min_sessions, paths.file_format
     )
     cutoffs = [period.day_after - timedelta(days) for days in range(DAILY_LOADS + 1)]
     for load, rows in enumerate(split_by_time(run.window_sessions, "arrived_at", cutoffs), start=1):
         history.apply(rows, load)
-    return history.table.read()
+    return run.register("kpi_history_replay", history.table)
 
 
 def traffic_late_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the windows of the rows that came on time, then merge the late rows into them."""
-    sessions = Run(spark, data_dir, settings).sessions
-    windows = TrafficTable(spark, scratch_folder(spark))
-    windows.apply(sessions.where(~is_late()), 1)
-    windows.apply(sessions.where(is_late()), 2)
-    return windows.table.read()
+    run = Run(spark, data_dir, settings)
+    windows = TrafficTable(spark, run.replay_paths("traffic_exact").output, settings.file_format)
+    windows.apply(run.sessions.where(~is_late()), 1)
+    windows.apply(run.sessions.where(is_late()), 2)
+    return run.register("traffic_exact_replay", windows.table)
 
 
 def subscriptions_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the subscriptions as they stood before the window, then upsert all later versions."""
-    versions = Run(spark, data_dir, settings).raw["subscriptions"]
-    current = SubscriptionTable(spark, scratch_folder(spark))
-    for load, rows in enumerate(split_by_time(versions, "updated_at", [settings.period.first]), start=1):
+    run = Run(spark, data_dir, settings)
+    current = SubscriptionTable(spark, run.replay_paths("subscriptions_current").output, settings.file_format)
+    for load, rows in enumerate(split_by_time(run.raw["subscriptions"], "updated_at", [settings.period.first]), start=1):
         current.apply(rows, load)
-    return current.table.read()
+    return run.register("subscriptions_current_replay", current.table)
 
 
-def _monthly_deliveries(run: Run, landing: str) -> Iterator[DataFrame]:
-    """Land the sessions, cut at each month of the window, and yield their stream after each part."""
-    sessions = run.raw["sessions"]
-    deliveries = split_by_time(sessions, "arrived_at", run.settings.period.month_starts())
-    for _ in land_in_turn(deliveries, landing):
-        yield stream_sessions(run.spark, landing, sessions.schema)
+def _monthly_deliveries(run: Run) -> list[DataFrame]:
+    """The sessions, cut at each month of the window. Rows of files with different time columns are parsed first."""
+    raw = run.raw.timed("sessions")
+    sessions = run.sessions if OWN_TIME_COLUMN in raw.columns else raw
+    return split_by_time(sessions, "arrived_at", run.settings.period.month_starts())

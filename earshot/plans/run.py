@@ -1,5 +1,6 @@
 """What every job starts from: the raw tables, the settings and a place to write."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import activity, customers, events, subscriptions, timestamps
 from earshot.settings import Settings
 from earshot.sources import catalog, files
+from earshot.sources.partitions import KeyedTable
 from earshot.sources.raw import RawTables
 from earshot.sources.scratch import scratch_folder
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import StreamPaths, require_matching
 
+# The tables that the dashboard queries all the time. The calendar bounds their size.
+DASHBOARD_TABLES = {"kpi1", "kpi2", "kpi3", "kpi_summary", "sessions_5m", "sessions_alerts"}
+
 
 class Run:
     """One run of a job. Tables are opened when first used, and nothing is computed here."""
@@ -25,7 +30,7 @@ class Run:
     @cached_property
     def sessions(self) -> DataFrame:
         """The sessions with their start times."""
-        return timestamps.normalize_sessions(self.raw["sessions"])
+        return timestamps.normalize_sessions(self.raw.timed("sessions"))
 
     @cached_property
     def window_sessions(self) -> DataFrame:
@@ -34,7 +39,7 @@ class Run:
 
     def sessions_around(self, before: int = 0, after: int = 0) -> DataFrame:
         """The sessions that start in the analysis window or so many days before or after it."""
-        return timestamps.normalize_window(self.raw["sessions"], self.settings.period.widened(before, after))
+        return timestamps.normalize_window(self.raw.timed("sessions"), self.settings.period.widened(before, after))
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -44,7 +49,7 @@ class Run:
     @cached_property
     def events(self) -> DataFrame:
         """The player events with their times."""
-        return events.normalize_events(self.raw["session_events"])
+        return events.normalize_events(self.raw.timed("session_events"))
 
     @cached_property
     def per_user(self) -> DataFrame:
@@ -96,17 +101,23 @@ class Run:
         require_matching(self.spark, paths)
         return paths
 
-    def replay_paths(self) -> StreamPaths:
-        """New, empty paths, so that a replay can never disturb a live stream."""
-        root = scratch_folder(self.spark)
-        return StreamPaths(*[files.join(root, part) for part in ("landing", "output", "checkpoint")])
+    def replay_paths(self, name: str) -> StreamPaths:
+        """New, empty paths, so that a replay can never disturb a live stream. Its output is in the curated layer."""
+        scratch, output = scratch_folder(self.spark), self.location("replays", name, uuid.uuid4().hex[:12])
+        landing, checkpoint = files.join(scratch, "landing"), files.join(scratch, "checkpoint")
+        return StreamPaths(landing, output, checkpoint, self.settings.file_format)
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace one catalog table and return it as read back."""
-        database, file_format = self.settings.database, self.settings.file_format
-        return catalog.publish_table(df, name, self.output, database, file_format, partition_by)
+        """Replace one table, in the catalog and at ``<output>/<name>``, and return it as read back."""
+        return self.publish_all({name: df}, partition_by)[name]
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several catalog tables and return them as read back."""
+    def publish_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """Replace several tables, none before all are written, and return them as read back."""
         database, file_format = self.settings.database, self.settings.file_format
-        return catalog.publish_tables(tables, self.output, database, file_format)
+        if DASHBOARD_TABLES.issuperset(tables):
+            return catalog.publish_tables(tables, self.output, database, file_format)
+        return catalog.replace_tables(tables, self.output, database, file_format, partition_by)
+
+    def register(self, name: str, table: KeyedTable, hidden: Sequence[str] = ()) -> DataFrame:
+        """Enter an upserted table in the catalog and return it as read back."""
+        return catalog.register_keyed_table(table, name, self.settings.database, hidden)

@@ -1,7 +1,8 @@
 -- An hour peaks as it opens or as a session begins, so the running sessions are counted at those moments.
 WITH spans AS (
-    SELECT began, began + to_seconds(duration_seconds) AS ended
-    FROM (SELECT *, date_trunc('second', session_start_ts) AS began FROM {{clean_sessions}})
+    SELECT date_trunc('second', ts) AS began, began + to_seconds(max(duration_seconds)) AS ended
+    FROM {{timed_sessions}}
+    GROUP BY customer_id, session_id, began
 ), moments AS (
     SELECT unnest(range(TIMESTAMP '2025-07-01', TIMESTAMP '2025-09-01', INTERVAL 1 HOUR)) AS moment
     UNION SELECT began FROM spans WHERE began::DATE BETWEEN DATE '2025-07-01' AND DATE '2025-08-31'

@@ -3,8 +3,8 @@ FROM (
     SELECT
         coalesce(nullif(lower(trim(device_type, ' ')), ''), 'unknown') AS device,
         count(DISTINCT [s.customer_id, session_id]) FILTER (session_id IS NOT NULL) AS sessions,
-        count(DISTINCT s.customer_id) AS users, count(DISTINCT e.customer_id) AS engaged_users
-    FROM {{window_sessions}} s LEFT JOIN {{engaged_users}} e ON e.customer_id = s.customer_id
-    WHERE s.customer_id IS NOT NULL
+        count(DISTINCT [s.customer_id]) AS users,
+        count(DISTINCT [s.customer_id]) FILTER (sessions_in_window IS NOT NULL) AS engaged_users
+    FROM {{window_sessions}} s LEFT JOIN {{engaged_users}} e ON e.customer_id IS NOT DISTINCT FROM s.customer_id
     GROUP BY device
 )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.models import forecast
-from earshot.operators import curation, spikes, traffic
+from earshot.operators import spikes, traffic
 from earshot.plans.run import Run
 from earshot.settings import DEFAULTS, Settings
 
 FORECAST_DAYS = 14
+BACKTEST_LEAD_DAYS = 20
 
 
 def traffic_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,8 +66,7 @@ def traffic_outages(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def concurrent_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each hour's peak of simultaneous sessions, which is what playback has to be sized for."""
-    cleaned = curation.clean_sessions(Run(spark, data_dir, settings).sessions)
-    return traffic.concurrent_sessions(cleaned, settings.period)
+    return traffic.concurrent_sessions(Run(spark, data_dir, settings).sessions, settings.period)
 
 
 def traffic_calendar_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,5 +82,11 @@ def arrival_lateness(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def traffic_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast hourly sessions for the two weeks after the window, beside what really happened."""
-    sessions = Run(spark, data_dir, settings).sessions_around(forecast.HISTORY_DAYS, FORECAST_DAYS)
-    return forecast.traffic_forecast(sessions, settings.period.following(FORECAST_DAYS))
+    return forecast.traffic_forecast(Run(spark, data_dir, settings).sessions, settings.period.following(FORECAST_DAYS))
+
+
+def holiday_traffic_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast two weeks from 20 days before the window's end, using the calendar to foresee holidays."""
+    run = Run(spark, data_dir, settings)
+    horizon = settings.period.following(FORECAST_DAYS).shifted(-BACKTEST_LEAD_DAYS)
+    return forecast.traffic_forecast(run.sessions, horizon, run.raw["dates"])

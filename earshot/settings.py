@@ -72,7 +72,7 @@ class Settings:
         output: Root of the curated layer. Without it, each run gets a new scratch folder.
         checkpoint: Root of the stream checkpoints, ``<output>/checkpoints`` by default.
         database: Catalog database of the published tables, the session's own by default.
-        file_format: File format of the published tables and of the streams' file sinks.
+        file_format: Format of every stored table but the ingested sessions, which are input and so Parquet.
         table_paths: The locations, by name, of input tables that are not in the input folder.
     """
 

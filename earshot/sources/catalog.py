@@ -1,14 +1,16 @@
-"""The curated layer: tables that dashboards read by name."""
+"""The curated layer: tables that dashboards read by name, or without a catalog at ``<root>/<name>``."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.sources import files
+from earshot.sources.partitions import KeyedTable
 from earshot.sources.versions import VersionedFolder
 
 _LAYOUT_PROPERTY = "earshot.layout"
@@ -21,22 +23,44 @@ def read_curated(
     return spark.read.load(path, file_format, schema)
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
+def replace_folders(
+    tables: Mapping[str, DataFrame], root: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Make ``<root>/<name>`` hold exactly the rows of each table, in any format that Spark can write to a path.
+
+    The tables are written side by side, once, and renamed into place only when all are there, so a failed
+    write or an unknown format changes nothing. Their predecessors are kept below ``<root>/_replaced``.
+    """
+    staging = _new_staging(root)
+
+    def write(name: str) -> None:
+        tables[name].write.format(file_format).partitionBy(*partition_by).save(files.join(staging, name))
+
+    _for_each(tables, write)
+    for name, df in tables.items():
+        _swap_in(df.sparkSession, staging, root, name)
+
+
+def replace_tables(
+    tables: Mapping[str, DataFrame],
     root: str,
     database: str | None = None,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` and return it as read back by name.
+) -> dict[str, DataFrame]:
+    """Do :func:`replace_folders`, register each folder under its name, and return the tables as read back."""
+    replace_folders(tables, root, file_format, partition_by)
+    return {
+        name: register_table(df.sparkSession, name, files.join(root, name), df.schema, database, file_format, partition_by)
+        for name, df in tables.items()
+    }
 
-    The rows go to a new version below ``root`` and the catalog is switched over afterwards, so a
-    failed run leaves the table as it was.
-    """
-    folder = VersionedFolder(df.sparkSession, files.join(root, name), file_format)
-    folder.write(df, partition_by=partition_by)
-    return register_table(folder, name, database, df.schema, partition_by)
+
+def publish_table(
+    df: DataFrame, name: str, root: str, database: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Do :func:`publish_tables` for one table."""
+    return publish_tables({name: df}, root, database, file_format)[name]
 
 
 def publish_tables(
@@ -45,41 +69,55 @@ def publish_tables(
     database: str | None = None,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
-    """Replace several tables. They are written side by side, and switched over only once all are there."""
-    spark = next(iter(tables.values())).sparkSession
-    folders = {name: VersionedFolder(spark, files.join(root, name), file_format) for name in tables}
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(folders[name].write), df)
-            for name, df in tables.items()
-        ]
-    for write in writes:
-        write.result()
-    return {name: register_table(folders[name], name, database, df.schema) for name, df in tables.items()}
+    """Replace small tables that are queried all the time, and return them as read back by name.
+
+    Unlike :func:`replace_tables`, this disturbs no running query: each table gets a new version below
+    ``<root>/_versions``, and the catalog is switched over once all are there. ``<root>/<name>`` gets a copy.
+    """
+    staging = _new_staging(root)
+
+    def write(name: str) -> str:
+        folder = VersionedFolder(tables[name].sparkSession, files.join(root, "_versions", name), file_format)
+        version = folder.write(tables[name])
+        location = folder.locations()[version]
+        files.copy(folder.spark, location, files.join(staging, name))
+        return location
+
+    published = {}
+    for (name, df), location in zip(tables.items(), _for_each(tables, write)):
+        _swap_in(df.sparkSession, staging, root, name)
+        published[name] = register_table(df.sparkSession, name, location, df.schema, database, file_format)
+    return published
+
+
+def register_keyed_table(
+    table: KeyedTable, name: str, database: str | None = None, hidden: Sequence[str] = ()
+) -> DataFrame:
+    """Register an upserted table without its ``hidden`` columns, and return its rows as read back by name."""
+    schema, buckets = table.read().drop(*hidden).schema, [table.partition_by]
+    return register_table(table.spark, name, table.root, schema, database, table.file_format, buckets).drop(*buckets)
 
 
 def register_table(
-    folder: VersionedFolder,
+    spark: SparkSession,
     name: str,
+    location: str,
+    schema: StructType,
     database: str | None = None,
-    schema: StructType | None = None,
+    file_format: str = "parquet",
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Point the external table ``name`` at the newest version in ``folder``.
+    """Point the external table ``name`` at a folder.
 
     While the columns and format stay the same, that is one atomic change of location. Otherwise,
     and for partitioned tables, the catalog entry is made anew.
     """
-    spark = folder.spark
     table = _qualified(database, name)
-    columns = ", ".join(
-        f"{_quoted(field.name)} {field.dataType.simpleString()}"
-        for field in schema or folder.read().schema
-    )
-    layout = f"({columns}) USING {_quoted(folder.file_format)}"
+    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    layout = f"({columns}) USING {_quoted(file_format)}"
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
-    args = {"location": folder.locations()[folder.latest()], "layout": layout}
+    args = {"location": files.qualified(spark, location), "layout": layout}
 
     if database and not spark.catalog.databaseExists(_quoted(database)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
@@ -97,6 +135,25 @@ def register_table(
     return spark.table(table)
 
 
+def _for_each(tables: Mapping[str, DataFrame], action: Callable[[str], object]) -> list:
+    """Run an action for all the names at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    if len(tables) == 1:
+        return list(map(action, tables))
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in tables]
+    return [result.result() for result in running]
+
+
+def _new_staging(root: str) -> str:
+    return files.join(root, "_staging", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+
+
+def _swap_in(spark: SparkSession, staging: str, root: str, name: str) -> None:
+    kept_as = files.join(root, "_replaced", name, files.name(staging))
+    files.swap_in(spark, files.join(staging, name), files.join(root, name), kept_as)
+
+
 def _stored_layout(spark: SparkSession, table: str) -> str | None:
     if not spark.catalog.tableExists(table):
         return None

@@ -21,7 +21,9 @@ def split_by_time(df: DataFrame, column: str, cutoffs: Sequence[date]) -> list[D
 
 
 def land_in_turn(deliveries: Iterable[DataFrame], landing: str) -> Iterator[int]:
-    """Write each delivery to its own folder below ``landing``, yielding its number once it is there."""
+    """Let each delivery appear whole in its own folder below ``landing``, yielding its number once it is there."""
     for number, delivery in enumerate(deliveries, start=1):
-        delivery.write.parquet(files.join(landing, f"delivery-{number:04d}"))
+        hidden, visible = (files.join(landing, f"{prefix}delivery-{number:04d}") for prefix in ("_", ""))
+        delivery.write.parquet(hidden)
+        files.move(delivery.sparkSession, hidden, visible)
         yield number

@@ -1,5 +1,9 @@
 """The few file system calls that Spark's readers and writers do not offer. None of them deletes."""
 
+import re
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +12,39 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def name(location: str) -> str:
+    """The last segment of a path."""
+    return location.rstrip("/").rpartition("/")[2]
+
+
+def literal(location: str) -> str:
+    """A path escaped so that Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def from_uri(uri: str) -> str:
+    """The path for a percent-encoded URI, the form in which Spark reports a row's file."""
+    return unquote(uri)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _open(spark, location)
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and all its folders."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file, rather than a folder, is there."""
+    file_system, path = _open(spark, location)
+    return file_system.isFile(path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a Hadoop glob, in sorted order."""
     file_system, path = _open(spark, pattern)
@@ -21,7 +52,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is not taken yet, making its parents as needed."""
+    """Rename a file or folder to a path that is not taken yet, making its parents as needed."""
     file_system, destination = _open(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
@@ -30,6 +61,48 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def swap_in(spark: SparkSession, source: str, target: str, kept_as: str) -> None:
+    """Rename a folder to ``target``. What was there before stays available at ``kept_as``."""
+    if exists(spark, target):
+        move(spark, target, kept_as)
+    move(spark, source, target)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new path."""
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    if not file_util.copy(*_open(spark, source), *_open(spark, target), False, False, spark._jsc.hadoopConfiguration()):
+        raise OSError(f"Could not copy {source} to {target}")
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, path = _open(spark, location)
+    file_system.createNewFile(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    attempt = join(location.rpartition("/")[0], f"_{uuid.uuid4().hex}")
+    file_system, path = _open(spark, attempt)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, attempt, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _open(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,28 +1,101 @@
-"""The raw Parquet exports."""
+"""The raw Parquet exports, whose files need not all have the same columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from earshot.sources import files
+from earshot.sources import files, time_columns
+
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+AS_TREE = {"recursiveFileLookup": "true"}
+
+# Within each of these, the Parquet reader can read any type as a later one.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
 
 class TableError(RuntimeError):
     """A raw table is missing, cannot be read, or lacks a column that the jobs need."""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one Parquet file or folder; ``key=value`` subfolders become columns."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet file, or all files below a folder, with every column that any of them has.
+
+    If the folder holds only ``key=value`` subfolders, those become columns, and filters on them skip folders.
+    """
+    options = layout_options(spark, path)
+    return spark.read.load(path, "parquet", schema or merged_schema(spark, [path], options), **options)
 
 
 def read_tree(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read every Parquet file at any depth below ``root``; folder names add no columns."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    return (reader.schema(schema) if schema else reader).parquet(root)
+    return spark.read.load(root, "parquet", schema or merged_schema(spark, [root], AS_TREE), **AS_TREE)
+
+
+def read_timed_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table with ``time_column``: the name of the first time candidate that each row's own file has.
+
+    A file without any candidate is an error that lists its columns.
+    """
+    schema = schema or read_table(spark, path).schema
+    require_time_column(path, schema)
+    marked = read_table(spark, path, time_columns.marking_absence(schema))
+    _require_time_in_every_file(marked)
+    return time_columns.with_own_time_column(marked)
+
+
+def layout_options(spark: SparkSession, root: str) -> dict[str, str]:
+    """The reader options under which every file below ``root`` is found."""
+    if files.is_file(spark, root):
+        return AS_TREE
+    entries = [files.name(entry) for entry in files.glob(spark, files.join(root, "[^_.]*"))]
+    is_partitioned = entries and all("=" in entry and not entry.endswith(".parquet") for entry in entries)
+    return {"basePath": root} if is_partitioned else AS_TREE
+
+
+def merged_schema(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], skip_unreadable: bool = False
+) -> StructType:
+    """The columns of all files at ``paths``, whose footers the executors read in parallel.
+
+    Where Spark cannot merge them, the files are halved until the cause is found: a type that can be
+    widened, one that cannot, or a broken file.
+    """
+    try:
+        return spark.read.load(list(paths), "parquet", mergeSchema=True, **options).schema
+    except SPARK_ERRORS as error:
+        if len(paths) == 1 and not files.is_file(spark, paths[0]):
+            listing = spark.read.load(paths[0], "binaryFile", **AS_TREE).select("path")
+            paths = sorted(files.literal(row.path) for row in listing.collect()) or paths
+        if len(paths) > 1:
+            halves = (paths[: len(paths) // 2], paths[len(paths) // 2 :])
+            return extend_schema(*(merged_schema(spark, half, options, skip_unreadable) for half in halves))
+        if skip_unreadable:
+            return StructType()
+        raise TableError(f"{paths[0]} holds no readable Parquet") from error
+
+
+def extend_schema(known: StructType, found: StructType) -> StructType:
+    """``known`` followed by the columns that are new in ``found``. Numbers widen; other changes of type are errors."""
+    fields = {field.name.lower(): field for field in known}
+    for field in found:
+        first = fields.setdefault(field.name.lower(), field)
+        was, now = first.dataType.simpleString(), field.dataType.simpleString()
+        family = next((types for types in _WIDENINGS if was in types), (was,))
+        if now not in family:
+            raise TableError(f"Column '{field.name}' has changed its type from {was} to {now}")
+        if family.index(now) > family.index(was):
+            fields[field.name.lower()] = StructField(first.name, field.dataType)
+    return StructType(list(fields.values()))
+
+
+def require_time_column(location: str, schema: StructType) -> None:
+    """Fail, listing the columns that there are, unless one of them is a time candidate."""
+    if not time_columns.candidates_in(schema.names):
+        expected = list(time_columns.TIME_COLUMNS)
+        raise TableError(f"Expected a time column among {expected} in {location}, but found {schema.names}")
 
 
 class RawTables:
@@ -36,6 +109,7 @@ class RawTables:
         self.root = root
         self.elsewhere = elsewhere or {}
         self._opened: dict[str, DataFrame] = {}
+        self._timed: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -51,7 +125,28 @@ class RawTables:
         if name not in self._opened:
             location = self.path(name)
             try:
-                self._opened[name] = read_tree(self.spark, location)
-            except (PySparkException, Py4JJavaError) as error:
-                raise TableError(f"Table '{name}' at {location} cannot be read") from error
+                self._opened[name] = read_table(self.spark, location)
+            except (TableError, *SPARK_ERRORS) as error:
+                raise TableError(f"Table '{name}' cannot be read: {error}") from error
         return self._opened[name]
+
+    def timed(self, name: str) -> DataFrame:
+        """A table of sessions or events in which every file is known to have a time column.
+
+        If files could differ in which one that is, ``time_column`` says so for each row, and the
+        operators that read times follow it. Otherwise the table is unchanged, so filters reach its scan.
+        """
+        if name not in self._timed:
+            table, location = self[name], self.path(name)
+            if time_columns.START not in table.columns and not files.is_file(self.spark, location):
+                resolved = read_timed_table(self.spark, location, table.schema)
+                table = resolved if len(time_columns.candidates_in(table.columns)) > 1 else table
+            self._timed[name] = table
+        return self._timed[name]
+
+
+def _require_time_in_every_file(marked: DataFrame) -> None:
+    """Column statistics rule the mark of absence out, so files that are in order are not read past their footer."""
+    for (file,) in marked.where(time_columns.has_none(marked)).select("_metadata.file_path").head(1):
+        location = files.from_uri(file)
+        require_time_column(location, marked.sparkSession.read.parquet(files.literal(location)).schema)

@@ -1,5 +1,6 @@
 """Numbered, write-once outputs: what makes replacing and retrying safe on plain files."""
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -15,9 +16,9 @@ _FINISHED = re.compile(r"(.*/v(\d+)-[0-9a-f]+)/_SUCCESS")
 class VersionedFolder:
     """A folder with one subfolder for each write.
 
-    Every attempt writes to a new subfolder, and a version exists once Spark has put its
-    ``_SUCCESS`` marker there. A write that dies halfway is therefore invisible, readers of an
-    older version are undisturbed, and nothing is ever renamed or deleted. Whether a version is a
+    Every attempt writes to a new subfolder, and a version exists once it has a ``_SUCCESS`` marker,
+    which is added here for formats that leave none. A write that dies halfway is therefore invisible,
+    readers of an older version are undisturbed, and nothing is ever deleted. Whether a version is a
     whole snapshot or one part of a log is up to the caller.
     """
 
@@ -51,12 +52,9 @@ class VersionedFolder:
             return version
         if version < newest:
             raise ValueError(f"Cannot write version {version} after {newest} in {self.root}")
-        (
-            df.write.format(self.file_format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*partition_by)
-            .save(files.join(self.root, f"v{version:08d}-{uuid.uuid4().hex[:12]}"))
-        )
+        location = files.join(self.root, f"v{version:08d}-{uuid.uuid4().hex[:12]}")
+        df.write.format(self.file_format).partitionBy(*partition_by).save(location)
+        files.touch(self.spark, files.join(location, "_SUCCESS"))
         return version
 
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
@@ -73,7 +71,23 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.root} has the versions {list(finished)}, not {wanted}")
         return self.spark.read.load([finished[v] for v in wanted], self.file_format, schema)
 
-    def previous(self, version: int, like: DataFrame) -> DataFrame:
-        """The snapshot that ``version`` builds on, shaped like ``like``; empty for the first."""
-        earlier = self.latest(before=version)
-        return like.limit(0) if earlier is None else self.read(earlier, like.schema)
+
+class SchemaStore:
+    """A schema that is remembered between runs, with one numbered file for each change."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+
+    def read(self) -> StructType:
+        """The newest schema, which has no columns before the first is stored."""
+        stored = self._files()
+        return StructType.fromJson(json.loads(files.read_text(self.spark, stored[-1]))) if stored else StructType()
+
+    def write(self, schema: StructType) -> None:
+        """Store ``schema`` if its names or types differ from the newest."""
+        if schema.simpleString() != self.read().simpleString():
+            files.write_text(self.spark, files.join(self.root, f"{len(self._files()):08d}.json"), schema.json())
+
+    def _files(self) -> list[str]:
+        return files.glob(self.spark, files.join(self.root, "[0-9]*.json"))

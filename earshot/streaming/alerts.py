@@ -21,9 +21,14 @@ class SpikeLog:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, n: int = BASELINE_WINDOWS, p: float = SPIKE_PERCENTILE
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        n: int = BASELINE_WINDOWS,
+        p: float = SPIKE_PERCENTILE,
     ) -> None:
-        self.verdicts = VersionedFolder(spark, root)
+        self.verdicts = VersionedFolder(spark, root, file_format)
         self.n = n
         self.p = p
 

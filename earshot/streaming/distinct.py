@@ -33,8 +33,10 @@ class DistinctTraffic:
     All sessions of a window are released in the same batch, so counting them needs no more state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, minutes: int = WINDOW_MINUTES) -> None:
-        self.parts = VersionedFolder(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", minutes: int = WINDOW_MINUTES
+    ) -> None:
+        self.parts = VersionedFolder(spark, root, file_format)
         self.minutes = minutes
 
     def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:

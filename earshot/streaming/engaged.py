@@ -8,10 +8,13 @@ from earshot.operators.frames import stack
 from earshot.operators.ordering import top_per_key
 from earshot.operators.timestamps import START
 from earshot.settings import ENGAGED_SESSIONS, DateRange
+from earshot.sources.partitions import KeyedTable
 from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import LARGE_STATE, apply_batches
 
+# Stored beside each customer for later loads, but no part of the published table.
+WORKING_COLUMNS = ("earliest",)
+
 
 def session_changes(sessions: DataFrame, period: DateRange) -> DataFrame:
     """In update mode, the sessions that a batch mentions: their earliest start, and ``is_new``.
@@ -37,9 +40,14 @@ class EngagedUsers:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, period: DateRange, min_sessions: int = ENGAGED_SESSIONS
+        self,
+        spark: SparkSession,
+        root: str,
+        period: DateRange,
+        min_sessions: int = ENGAGED_SESSIONS,
+        file_format: str = "parquet",
     ) -> None:
-        self.table = VersionedFolder(spark, root)
+        self.table = KeyedTable(spark, root, "customer_id", file_format)
         self.period = period
         self.min_sessions = min_sessions
 
@@ -58,11 +66,15 @@ class EngagedUsers:
             .groupBy("customer_id")
             .agg(F.collect_list(F.struct(START, "session_id")).alias("earliest"))
         )
-        arrived = stack([added, earliest])
-        merged = (
-            self.table.previous(load, arrived)
-            .unionByName(arrived)
-            .groupBy("customer_id")
+        self.table.upsert(stack([added, earliest]), load, self._merge)
+
+    def read(self) -> DataFrame:
+        """``customer_id, sessions_in_window, engaged, engaged_at`` as of the last batch."""
+        return self.table.rows().drop(*WORKING_COLUMNS)
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        return (
+            parts.groupBy("customer_id")
             .agg(
                 F.sum(SESSION_COUNT).alias(SESSION_COUNT),
                 F.sort_array(F.flatten(F.collect_list("earliest"))).alias("earliest"),
@@ -71,11 +83,6 @@ class EngagedUsers:
             .withColumn("engaged", is_engaged(self.min_sessions))
             .withColumn("engaged_at", F.get("earliest", self.min_sessions - 1)[START])
         )
-        self.table.write(merged, load)
-
-    def read(self) -> DataFrame:
-        """``customer_id, sessions_in_window, engaged, engaged_at`` as of the last batch."""
-        return self.table.read().drop("earliest")
 
 
 def _once_each(in_time_order: Column) -> Column:

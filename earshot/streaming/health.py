@@ -1,7 +1,7 @@
 """A heartbeat for every run of the traffic stream, for whoever is on call."""
 
 import time
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from earshot.functions.times import plus_minutes
 from earshot.operators.frames import constants
 from earshot.operators.traffic import WINDOW_MINUTES, is_streamable, window_start
 from earshot.settings import WATERMARK_MINUTES
+from earshot.sources import files
 from earshot.sources.catalog import read_curated
-from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import SKETCH_STATE, StreamPaths, stream_append, stream_sessions
 from earshot.streaming.traffic import window_counts
 
@@ -35,21 +35,21 @@ class HealthLog:
 
     Spark's own count of late rows is taken after partial aggregation and so counts groups. The
     rows are counted here on their way in, against the watermark of the last heartbeat. That
-    needs every run of the stream to go through the same log.
+    needs every run of the stream to go through the same log, which is one table with a folder per day.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
         self.spark = spark
-        self.heartbeats = VersionedFolder(spark, root)
+        self.root = root
+        self.file_format = file_format
 
     def run_traffic_stream(self, paths: StreamPaths, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
         """Catch the stream up and return its stored windows. A failure is logged, then raised."""
-        last_run = self.heartbeats.latest() or 0
-        watermark = self._watermark_after(last_run)
+        last_run, watermark = self._last_run()
         started_at, clock = datetime.now(UTC), time.monotonic()
         query, error = None, None
         try:
-            sessions = stream_sessions(self.spark, paths.source).observe("intake", *_intake_counts(watermark))
+            sessions = stream_sessions(self.spark, paths).observe("intake", *_intake_counts(watermark))
             windows = window_counts(sessions, delay_minutes=delay_minutes)
             query = stream_append(windows, paths, SKETCH_STATE)
             query.awaitTermination()
@@ -62,6 +62,7 @@ class HealthLog:
             heartbeat = {"watermark": watermark} | _progress(query)
             status = "failed" if error else "succeeded" if heartbeat["rows_read"] else "idle"
             self._record(
+                started_at.date(),
                 run_number=last_run + 1,
                 started_at=started_at,
                 duration_seconds=time.monotonic() - clock,
@@ -73,17 +74,23 @@ class HealthLog:
 
     def read(self) -> DataFrame:
         """All heartbeats, oldest first."""
-        return self.heartbeats.read_many().orderBy("run_number")
+        return self._heartbeats(self.root).orderBy("run_number")
 
-    def _watermark_after(self, run: int) -> datetime | None:
-        if not run:
-            return None
-        micros = self.heartbeats.read(run).select(F.unix_micros("watermark")).first()[0]
-        return None if micros is None else datetime.fromtimestamp(micros / 1e6, UTC)
+    def _heartbeats(self, folder: str) -> DataFrame:
+        schema = ", ".join(map(" ".join, HEARTBEAT_COLUMNS.items()))
+        return self.spark.read.load(folder, self.file_format, schema).select(*HEARTBEAT_COLUMNS)
 
-    def _record(self, **heartbeat: object) -> None:
+    def _last_run(self) -> tuple[int, datetime | None]:
+        """The number and watermark of the newest heartbeat, for which only its own day is read."""
+        for day in reversed(files.glob(self.spark, files.join(self.root, "day=*"))):
+            newest_first = self._heartbeats(day).orderBy(F.desc("run_number"))
+            for number, micros in newest_first.select("run_number", F.unix_micros("watermark")).head(1):
+                return number, None if micros is None else datetime.fromtimestamp(micros / 1e6, UTC)
+        return 0, None
+
+    def _record(self, day: date, **heartbeat: object) -> None:
         row = [F.lit(heartbeat[name]).cast(kind).alias(name) for name, kind in HEARTBEAT_COLUMNS.items()]
-        self.heartbeats.write(constants(self.spark, *row))
+        constants(self.spark, *row).write.save(files.join(self.root, f"day={day}"), self.file_format, "append")
 
 
 def _intake_counts(watermark: datetime | None) -> list[Column]:

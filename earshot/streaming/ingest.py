@@ -1,53 +1,45 @@
-"""Raw session files into one normalised table, exactly once, while their schema grows."""
-
-import json
+"""Raw session files into one normalised table by start date, exactly once, while their columns change."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from earshot.operators.frames import constants
-from earshot.operators.timestamps import START, find_time_column
-from earshot.sources import files
-from earshot.sources.raw import TableError
-from earshot.sources.versions import VersionedFolder
-from earshot.streaming.runner import StreamPaths, stream_catch_up, stream_sessions
-
 
-def extend_schema(known: StructType, found: StructType) -> StructType:
-    """``known`` followed by the columns that are new in ``found``. A changed type is an error."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in known}
-    added = [field for field in found if field.name.lower() not in types]
-    for field in found:
-        was, now = types.get(field.name.lower()), field.dataType.simpleString()
-        if was not in (None, now):
-            raise TableError(f"Column '{field.name}' has changed its type from {was} to {now}")
-    return StructType([*known, *added])
+from earshot.operators.timestamps import START, START_DATE, normalize_sessions, with_start_date
+from earshot.sources import files, raw, time_columns
+from earshot.sources.partitions import PartitionedTable
+from earshot.streaming.runner import ANY_AGE, StreamPaths, apply_batches, schema_store
 
+FILES_PER_LOAD = 10_000
 
-def evolve_schema(spark: SparkSession, source: str, store: VersionedFolder) -> StructType:
-    """The stored schema, extended by any column that the files in ``source`` have gained.
-
-    A column stays in the schema after the files that had it are gone. Footers are read in parallel.
-    """
-    known = StructType()
-    if store.latest() is not None:
-        known = StructType.fromJson(json.loads(store.read().first().value))
-    found = spark.read.parquet(source, recursiveFileLookup=True, mergeSchema=True).schema
-    schema = extend_schema(known, found)
-    if schema != known:
-        store.write(constants(spark, F.lit(schema.json())))
-    return schema
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Append all rows of the files not yet ingested, and return the whole table.
 
-    ``session_start_ts`` goes beside the raw time, and the store's own ``arrived_at`` stays last.
-    Rows that are older than a column have null in it.
+    The stream hands over only the names of new files, ``FILES_PER_LOAD`` at a time. Each load learns its
+    columns from exactly those files, so none can slip past, and no footer is opened twice.
+    ``session_start_ts`` goes beside the first raw time, and the store's own ``arrived_at`` stays last.
+    Rows whose file lacks a column have null in it.
     """
-    store = VersionedFolder(spark, files.join(paths.checkpoint, "schemas"), "text")
-    sessions = stream_sessions(spark, paths.source, evolve_schema(spark, paths.source, store))
-    columns = [column for column in sessions.columns if column != START]
-    columns.insert(columns.index(find_time_column(sessions)) + 1, START)
-    return stream_catch_up(sessions.select(sorted(columns, key=lambda name: name == "arrived_at")), paths)
+    table = PartitionedTable(spark, paths.output, START_DATE, paths.file_format)
+    schemas, options = schema_store(spark, paths), raw.layout_options(spark, paths.source)
+
+    def ingest(listing: DataFrame, load: int) -> None:
+        new_files = sorted(files.literal(row.path) for row in listing.collect())
+        schema = raw.extend_schema(schemas.read(), raw.merged_schema(spark, new_files, options))
+        raw.require_time_column(paths.source, schema)
+        schemas.write(schema)
+        marked = spark.read.load(new_files, "parquet", time_columns.marking_absence(schema), **options)
+        sessions = normalize_sessions(time_columns.with_own_time_column(marked))
+        table.append(with_start_date(sessions.select(_arranged(schema.names))), load)
+
+    arrivals = spark.readStream.load(
+        paths.source, "binaryFile", _FILE_LISTING, maxFilesPerTrigger=FILES_PER_LOAD, **raw.AS_TREE, **ANY_AGE
+    )
+    apply_batches(arrivals.select("path"), paths.checkpoint, ingest)
+    return table.read().drop(START_DATE)
+
+
+def _arranged(raw_columns: list[str]) -> list[str]:
+    columns = [column for column in raw_columns if column != START]
+    columns.insert(min(map(columns.index, time_columns.candidates_in(columns))) + 1, START)
+    return sorted(columns, key=lambda name: name == "arrived_at")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,12 +12,15 @@ from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.traffic import is_streamable
 from earshot.session import on_one_machine
 from earshot.settings import WATERMARK_MINUTES
-from earshot.sources import files
+from earshot.sources import files, raw, time_columns
 from earshot.sources.catalog import read_curated
-from earshot.sources.raw import read_tree
+from earshot.sources.versions import SchemaStore
 
 Tuning = Mapping[str, str] | None
 
+# By default, a file that is moved in with an old modification time is silently skipped.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # For state that grows with sessions, which the default provider would keep on the heap.
@@ -48,24 +52,45 @@ def require_matching(spark: SparkSession, paths: StreamPaths) -> None:
         raise FileNotFoundError(f"The checkpoint {checkpoint} belongs to an output other than {output}")
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Stream the existing and new Parquet files below ``path``, once each.
+def schema_store(spark: SparkSession, paths: StreamPaths) -> SchemaStore:
+    """Where a stream remembers the columns of its source."""
+    return SchemaStore(spark, files.join(paths.checkpoint, "schemas"))
+
+
+def evolve_schema(spark: SparkSession, paths: StreamPaths) -> StructType:
+    """A stream's stored schema, extended by the columns of the files that it has yet to read.
 
-    Everything that has arrived goes into one batch, so rows that land together never make each
-    other late. The schema defaults to that of the files already there.
+    A column stays in the schema after the files that had it are gone. A broken file is left to the stream,
+    which fails on it and takes it up again in the next run.
     """
-    return (
-        spark.readStream.schema(schema or read_tree(spark, path).schema)
-        .option("recursiveFileLookup", True)
-        # By default, a file that is moved in with an old modification time is silently skipped.
-        .option("maxFileAge", "36500d")
-        .parquet(path)
-    )
+    store, options = schema_store(spark, paths), raw.layout_options(spark, paths.source)
+    schema = store.read()
+    if unread := _unread_files(spark, paths) if schema else [paths.source]:
+        schema = raw.extend_schema(schema, raw.merged_schema(spark, unread, options, skip_unreadable=bool(schema)))
+        store.write(schema)
+    return schema
 
 
-def stream_sessions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Stream session files with ``session_start_ts``, read exactly as the batch jobs read it."""
-    return normalize_sessions(stream_files(spark, path, schema))
+def stream_files(spark: SparkSession, paths: StreamPaths, schema: StructType | None = None) -> DataFrame:
+    """Stream the existing and new Parquet files of the source, once each, by default with its stored schema.
+
+    Everything that has arrived goes into one batch, so rows that land together never make each other late.
+    """
+    options = raw.layout_options(spark, paths.source) | ANY_AGE
+    return spark.readStream.load(paths.source, "parquet", schema or evolve_schema(spark, paths), **options)
+
+
+def stream_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Stream session files with ``session_start_ts``, from each file's own time column as in the batch jobs.
+
+    A file without a known time column stops the stream, rather than losing its rows.
+    """
+    schema = evolve_schema(spark, paths)
+    if START in schema.names:
+        return stream_files(spark, paths, schema)
+    raw.require_time_column(paths.source, schema)
+    marked = stream_files(spark, paths, time_columns.marking_absence(schema))
+    return normalize_sessions(time_columns.with_own_time_column(marked))
 
 
 def stream_watermark(sessions: DataFrame, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
@@ -96,15 +121,43 @@ def apply_batches(
 
     After a failure, Spark repeats the same rows under the same number.
     """
+    start_batches(rows, checkpoint, apply, mode, tuning).awaitTermination()
+
+
+def start_batches(
+    rows: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    tuning: Tuning = None,
+    poll_seconds: float | None = None,
+) -> StreamingQuery:
+    """Start :func:`apply_batches` without waiting. With ``poll_seconds``, it looks for new files until stopped."""
     writer = rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-    _start(rows.sparkSession, writer.outputMode(mode), checkpoint, tuning).awaitTermination()
+    return _start(rows.sparkSession, writer.outputMode(mode), checkpoint, tuning, poll_seconds)
+
+
+def _unread_files(spark: SparkSession, paths: StreamPaths) -> list[str]:
+    """The source's files that the checkpoint lists in no committed batch. Only their names are read."""
+    commits = files.glob(spark, files.join(paths.checkpoint, "commits", "[0-9]*"))
+    log = files.join(paths.checkpoint, "sources", "0")
+    if not commits or not files.exists(spark, log):
+        return [paths.source]
+    committed = F.col("batchId") <= max(int(files.name(commit)) for commit in commits)
+    logged = spark.read.json(log, "path string, batchId long").where(committed).select(F.col("path").alias("logged"))
+    present = spark.read.load(paths.source, "binaryFile", **raw.AS_TREE).select("path", "_metadata.file_path")
+    here, there = (F.regexp_replace(uri, ":/+", ":/") for uri in ("file_path", "logged"))
+    return sorted(files.literal(row.path) for row in present.join(logged, here == there, "anti").collect())
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tuning: Tuning) -> StreamingQuery:
-    """Start a query over what has arrived, with those of ``tuning`` that the session leaves unset.
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tuning: Tuning, poll_seconds: float | None = None
+) -> StreamingQuery:
+    """Start a query with those of ``tuning`` that the session leaves unset.
 
     A query copies the session's settings as it starts, so the session can be left as it was.
     """
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     wanted = dict(tuning or {})
     if on_one_machine(spark):
         # Unlike batch shuffles, the default 200 state stores are never merged to suit the cores.
@@ -113,7 +166,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, tunin
     try:
         for key, value in borrowed.items():
             spark.conf.set(key, value)
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for key in borrowed:
             spark.conf.unset(key)

@@ -4,14 +4,11 @@ Only a few windows are open at a time, so a live stream is always skewed by wind
 here is therefore reduced within each task before rows meet by window.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.sketches import distinct_sketch, estimate_merged
 from earshot.functions.times import utc_day
-from earshot.operators.skew import salted_join
 from earshot.operators.timestamps import START
 from earshot.operators.traffic import WINDOW_MINUTES, session_rate, window_customers
 from earshot.settings import WATERMARK_MINUTES
@@ -56,28 +53,31 @@ def sliding_counts(
 def tier_counts(
     sessions: DataFrame,
     paid_spells: DataFrame,
-    hot_customers: Mapping[object, float],
     minutes: int = WINDOW_MINUTES,
     delay_minutes: int = WATERMARK_MINUTES,
 ) -> DataFrame:
     """Rows per window and ``tier``: ``paid``, ``free`` or ``anonymous``.
 
-    A customer's ``paid_spells`` never overlap, so joining them cannot double a row. Spark broadcasts
-    them only while they are small; beyond that, the join is shuffled with ``hot_customers`` salted.
+    Rows are first counted per window and customer, so even a shared account brings only one row per window
+    to the join. A customer's ``paid_spells`` never overlap, so joining them cannot double a row. The tier is
+    decided when the window closes.
     """
-    day = utc_day(F.col(START))
+    day = utc_day(F.col("window.start"))
     covered = day.between(F.col("first_day"), F.coalesce("last_day", day))
     tier = (
         F.when(F.col("customer_id").isNull(), "anonymous")
         .when(F.col("first_day").isNull(), "free")
         .otherwise("paid")
     )
-    rows = stream_watermark(sessions, delay_minutes).select("customer_id", START)
+    spells = paid_spells.withColumnRenamed("customer_id", "payer")
     start, end = _bounds()
     return (
-        salted_join(rows, paid_spells, "customer_id", hot_customers, "left", covered)
-        .groupBy(_window(minutes), tier.alias("tier"))
-        .agg(F.count("*").alias("sessions"))
+        stream_watermark(sessions, delay_minutes)
+        .groupBy(_window(minutes), "customer_id")
+        .count()
+        .join(spells, (F.col("customer_id") == F.col("payer")) & covered, "left")
+        .groupBy("window", tier.alias("tier"))
+        .agg(F.sum("count").alias("sessions"))
         .select(start, "tier", end, "sessions")
     )
 
