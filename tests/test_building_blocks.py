@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import ordering, skew
+from earshot.operators import fanout, ordering, skew
 from earshot.operators.fanout import distinct_through
 from earshot.operators.intervals import merge_intervals
+from earshot.operators.lanes import look_up, with_group_aggregates
 from earshot.plans import quality
 from tests.compare import duck, rows
 
@@ -139,24 +140,35 @@ def test_salting_spreads_hot_and_null_keys(spark, lopsided):
     assert min(tasks[7], tasks[None]) >= 3
 
 
-@pytest.mark.parametrize("wide_groups", [0, 6, 1_000])
-def test_distinct_counts_are_exact_however_many_keys_are_wide(spark, rng, wide_groups):
+@pytest.mark.parametrize(("n_links", "groups_per_tile"), [(500, 1), (500, 256), (30_000, 6)])
+def test_distinct_counts_are_exact_however_many_keys_are_wide(spark, rng, monkeypatch, n_links, groups_per_tile):
+    monkeypatch.setattr(fanout, "GROUPS_PER_TILE", groups_per_tile)
+
     def key():
         return rng.choice([None, 1, 2, 3, rng.randrange(100), rng.randrange(100)])
 
     facts = [(key(), rng.choice([None, *range(200)])) for _ in range(600)]
-    links = [(key(), rng.choice([None, *range(120)])) for _ in range(500)]
+    links = [(key(), rng.choice([None, *range(120)])) for _ in range(n_links)]
     reached = {(g, v) for k, g in links for key_of_v, v in facts if k == key_of_v and None not in (k, g, v)}
     counts = distinct_through(
         {"values": frame(spark, k=[k for k, _ in facts], v=[v for _, v in facts])},
         frame(spark, k=[k for k, _ in links], g=[g for _, g in links]),
-        hot_keys={1: 0.2},
-        wide_groups=wide_groups,
     )
     assert rows(counts) == sorted(Counter(g for g, _ in reached).items())
 
 
-def test_a_key_with_many_values_and_many_groups_is_not_multiplied_out(spark):
-    many = spark.range(100_000).select(F.lit(1).alias("key"), "id")
-    counts = distinct_through({"values": many}, many, hot_keys={1: 1.0})
-    assert rows(counts.groupBy("values").count()) == [(100_000, 100_000)]
+@pytest.mark.parametrize(("keys", "width"), [(1, 100_000), (70, 3_000)])
+def test_keys_with_many_values_and_many_groups_are_not_multiplied_out(spark, keys, width):
+    many = spark.range(keys * width).select((F.col("id") % keys).alias("key"), "id")
+    counts = distinct_through({"values": many}, many)
+    assert rows(counts.groupBy("values").count()) == [(width, keys * width)]
+
+
+def test_a_hot_key_is_joined_and_aggregated_in_all_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    df, names = spark.range(900).withColumn("key", key), frame(spark, key=[-1, 4, None], name=["hot", "four", "never"])
+    looked_up, counted = look_up(df, names, "key", "id"), with_group_aggregates(df, "key", "id", n=F.count("*"))
+    assert rows(looked_up) == rows(df.join(names, "key", "left"))
+    assert rows(counted.select("id", "n")) == [(n, 1 if n % 3 == 1 else 300) for n in range(900)]
+    for result in (looked_up, counted):
+        assert len({task for key, task in rows(result.select("key", F.spark_partition_id())) if key == -1}) >= 5

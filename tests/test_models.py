@@ -167,3 +167,19 @@ def test_the_forecast_does_not_see_its_horizon(spark, sample):
     blind = forecast.traffic_forecast(sessions.where(F.col(START) < midnight(horizon.first)), horizon)
     sighted = forecast.traffic_forecast(sessions, horizon)
     assert rows(blind.drop("actual_sessions")) == rows(sighted.drop("actual_sessions"))
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    years_ago = spark.range(240).select(F.timestamp_seconds(1_000_000_000 // 86_400 * 86_400 + 360 * F.col("id")).alias(START))
+    hours = rows(forecast.traffic_forecast(years_ago, PERIOD.following(14)))
+    assert [predicted for *_, predicted in hours] == pytest.approx([10] * 336)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_calendar_lets_the_forecast_foresee_holidays(spark, data_root, scale):
+    hours = rows(traffic.holiday_traffic_forecast(spark, str(data_root / scale)))
+    starts, holiday, actual, naive, predicted = map(np.array, zip(*hours))
+    assert (str(starts[0]), len(starts)) == ("2025-08-12 00:00:00", 336)
+    error, naive_error = np.abs(predicted - actual), np.abs(naive - actual)
+    assert error.mean() < naive_error.mean()
+    assert actual[holiday].sum() < 5_000 or error[holiday].mean() <= 0.6 * naive_error[holiday].mean()

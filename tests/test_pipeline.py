@@ -47,6 +47,15 @@ def test_the_command_line_publishes_and_refreshes_six_tables(spark, exports, tmp
     assert later["kpi3"] == [(1, 2, 50.0)]
     assert [window[2:] for window in later["sessions_5m"]] == [(1, 1), (2, 2)]
     assert later["sessions_alerts"][0][2:] == (2, 2, 1.5, 1.95, True)
+    assert {name: rows(pq.read_table(tmp_path / "out" / name)) for name in later} == later
+
+
+def test_a_calendar_that_would_double_fact_rows_is_refused(spark, tmp_path):
+    day = {"calendar_date": date(2025, 8, 1)}
+    data = write_tables(tmp_path / "raw", sessions=[session(1, 1, "2025-08-01")], dates=[day, day])
+    with pytest.raises(TableError, match="exactly one row of dim_date"):
+        pipeline.dashboard_star_schema(spark, data, Settings(output=str(tmp_path / "out")))
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize("time_type", [pa.timestamp("us"), pa.timestamp("ns")])

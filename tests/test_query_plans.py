@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators import activity, ordering, timestamps
-from earshot.plans import audience, ingestion, quality
+from earshot.operators import traffic as windows
+from earshot.plans import audience, ingestion, pipeline, quality, traffic
 from earshot.plans.index import JOBS
 from earshot.settings import DEFAULTS
 from tests.compare import physical_plan
@@ -79,6 +80,33 @@ def test_top_lists_are_cut_in_each_task(spark, sample, job):
     assert "TakeOrderedAndProject" in physical_plan(JOBS[job](spark, sample))
 
 
+def stored_plans(monkeypatch, *steps) -> list[str]:
+    """Note the plan of everything that the given ``(module, function name)`` steps store."""
+    plans = []
+    for module, name in steps:
+        store = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda df, store=store: plans.append(physical_plan(df)) or store(df))
+    return plans
+
+
+def test_numbering_shuffles_the_rows_only_by_range(spark):
+    tree = physical_plan(ordering.with_position(spark.range(100), ["id"])).partition("\n\n")[0]
+    assert "Exchange" not in tree.partition("BroadcastExchange")[0]
+
+
+def test_concurrency_drops_spans_outside_the_window_before_any_shuffle(spark, sample, monkeypatch):
+    plans = stored_plans(monkeypatch, (ordering, "materialize"))
+    traffic.concurrent_sessions(spark, sample)
+    before_first_shuffle = re.split(r"\(\d+\) Exchange", plans[0])[0]
+    assert re.search(r"Condition : .*< 1756684800.*> 1751328000", before_first_shuffle)
+
+
+def test_both_publications_share_one_parse_of_the_sessions(spark, sample, monkeypatch):
+    plans = stored_plans(monkeypatch, (pipeline, "staged"), (pipeline, "materialize"), (windows, "materialize"))
+    pipeline.publish_tables(spark, sample)
+    assert sum("start_timestamp:string" in plan for plan in plans) == 1
+
+
 def test_the_first_rows_of_a_key_are_cut_before_the_shuffle(spark):
     kept = ordering.top_per_key(spark.range(100).withColumn("key", F.col("id") % 2), "key", ["id"], 80)
     assert re.search(r"row_number\(\), 80, Partial", physical_plan(kept))

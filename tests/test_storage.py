@@ -1,25 +1,26 @@
 """Reading raw tables, and replacing curated ones without ever losing data."""
 
+import re
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from earshot import Settings
+from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.validation import ENTITY_TABLES
-from earshot.plans import ingestion, quality
+from earshot.plans import ingestion, kpis, pipeline, quality
 from earshot.sources import archive, scratch
-from earshot.sources.catalog import publish_table, publish_tables
-from earshot.sources.raw import RawTables, TableError, read_table, read_tree
+from earshot.sources.catalog import publish_table, publish_tables, replace_tables
+from earshot.sources.raw import SPARK_ERRORS, RawTables, TableError, read_table, read_timed_table, read_tree
 from earshot.sources.versions import VersionedFolder
-from tests.compare import assert_same, duck, rows
-from tests.made_up import write_file, write_tables
-
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
+from tests.compare import assert_same, duck, physical_plan, rows
+from tests.made_up import session, subscription, write_file, write_tables
 
 
 @pytest.fixture
@@ -34,12 +35,75 @@ def test_a_missing_table_is_named(spark, tmp_path):
         quality.validate_tables(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("file", ["0.parquet", "z.parquet"])
-def test_any_unreadable_file_is_an_error_that_names_its_table(spark, tmp_path, file):
-    data = write_tables(tmp_path)
-    (tmp_path / "tracks" / file).write_text("made up for the test: not Parquet")
-    with pytest.raises((TableError, *SPARK_ERRORS), match="tracks"):
-        quality.validate_tables(spark, data).collect()
+@pytest.mark.parametrize("damage", ["first file", "second file", "data pages"])
+def test_an_unreadable_table_is_named_and_nothing_is_published(spark, tmp_path, damage):
+    data, intact = write_tables(tmp_path / "raw"), tmp_path / "neutral" / "m.parquet"
+    write_file(intact, "tracks", [{"track_id": n, "title": str(n)} for n in range(50)])
+    content = intact.read_bytes()
+    # Corrupted on purpose: either no Parquet at all, or a sound footer behind zeroed pages.
+    if damage == "data pages":
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        intact.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+    else:
+        intact.with_name("a.parquet" if damage == "first file" else "z.parquet").write_text("not Parquet")
+    settings = Settings(output=str(tmp_path / "out"), table_paths={"tracks": str(intact.parent)})
+    for job in (quality.validate_tables, pipeline.full_run):
+        with pytest.raises(TableError, match="Table 'tracks' cannot be read"):
+            job(spark, data, settings)
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    "later",
+    [
+        pa.array(["2025-08-01", None]),
+        pa.array([1_754_006_400, None], pa.int32()),
+        pa.array([1_754_006_400_000, None]),
+        pa.array([1_754_006_400.0, None]),
+        pa.array([Decimal(1_754_006_400), None]),
+        pa.array([datetime(2025, 8, 1), None], pa.timestamp("us")),
+        pa.array([datetime(2025, 8, 1), None], pa.timestamp("ms", "UTC")),
+        pa.array([datetime(2025, 8, 1).date(), None]),
+    ],
+    ids=lambda values: str(values.type),
+)
+def test_each_file_gives_its_first_time_candidate_and_no_later_one_fills_in(spark, tmp_path, later):
+    pq.write_table(pa.table({"id": [1, 2], "Start_Time": [None, "2025-07-01"], "ts": later}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"id": pa.array([3, 4], pa.int32()), "TS": later}), tmp_path / "b.parquet")
+    assert rows(normalize_sessions(read_timed_table(spark, str(tmp_path))).select("id", "time_column", START)) == [
+        (1, "start_time", None),
+        (2, "start_time", datetime(2025, 7, 1)),
+        (3, "ts", datetime(2025, 8, 1)),
+        (4, "ts", None),
+    ]
+
+
+def test_a_file_without_a_time_and_a_clash_of_types_are_errors(spark, tmp_path):
+    data = write_tables(tmp_path, sessions=[session(1, 1, "2025-08-01")])
+    pq.write_table(pa.table({"customer_id": [2], "when": ["2025-08-01"]}), tmp_path / "sessions" / "odd [1].parquet")
+    with pytest.raises(TableError, match=r"odd \[1\].parquet, but found \['customer_id', 'when'\]"):
+        kpis.adoption_rate(spark, data)
+    pq.write_table(pa.table({"customer_id": ["two"]}), tmp_path / "sessions" / "odd [1].parquet")
+    with pytest.raises(TableError, match="'sessions' cannot be read: Column 'customer_id'"):
+        kpis.adoption_rate(spark, data)
+
+
+def test_the_time_reports_follow_each_files_own_column(spark, tmp_path):
+    data = write_tables(tmp_path, sessions=[session(1, 1, "2025-08-01")])
+    pq.write_table(pa.table({"ts": [86_400]}), tmp_path / "sessions" / "other.parquet")
+    assert rows(quality.timestamp_preview(spark, data)) == [(1, "2025-08-01", datetime(2025, 8, 1)), (2, "86400", datetime(1970, 1, 2))]
+    profile = quality.time_format_profile(spark, data).select("time_column", "time_format", "n_rows")
+    assert rows(profile) == [("start_timestamp", "text", 1), ("ts", "s", 1)]
+
+
+def test_jobs_keep_and_prune_by_columns_that_only_folder_names_hold(spark, tmp_path):
+    write_file(tmp_path / "sessions.parquet", "sessions", [session(1, 1, "2025-08-01")])
+    for customer, status in enumerate(["active", "cancelled"]):
+        paying = subscription(customer, "Premium", 9, None, "2025-01-01", None)
+        write_file(tmp_path / "subscriptions" / f"status={status}" / "a.parquet", "subscriptions", [paying], ("status",))
+    assert rows(kpis.paid_share(spark, str(tmp_path))) == [(1, 1, 100.0)]
+    active = RawTables(spark, str(tmp_path))["subscriptions"].where("status = 'active'")
+    assert re.search(r"PartitionFilters: .*status#\d+ = active", physical_plan(active))
 
 
 def test_partition_folders_are_columns_of_a_table_but_not_of_a_tree(spark, tmp_path):
@@ -108,6 +172,19 @@ def test_publishing_replaces_a_table_under_the_feet_of_no_reader(spark, tmp_path
     assert rows(first) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("publish", [publish_tables, replace_tables])
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_fixed_path_holds_exactly_the_current_rows(spark, configure, failing, tmp_path, publish, file_format):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    for ids in (spark.range(3), spark.range(7, 8)):
+        published = publish({"fixed": ids}, str(tmp_path), file_format=file_format)
+        assert rows(published["fixed"]) == rows(ids)
+    for df, attempted_format in [(failing, file_format), (spark.range(9), "no_such_format")]:
+        with pytest.raises(SPARK_ERRORS):
+            publish({"fixed": df}, str(tmp_path), file_format=attempted_format)
+    assert rows(spark.newSession().read.load(str(tmp_path / "fixed"), file_format, recursiveFileLookup=True)) == [(7,)]
+
+
 def test_no_table_is_switched_when_one_cannot_be_written(spark, failing, tmp_path):
     publish_tables({"first_of_two": spark.range(1), "second_of_two": spark.range(1)}, str(tmp_path))
     with pytest.raises(SPARK_ERRORS):
@@ -132,6 +209,14 @@ def test_cleaning_accounts_for_every_row_also_on_a_rerun(spark, awkward, tmp_pat
     assert any("/start_year=2025/start_month=7/" in file for file in cleaned.inputFiles())
 
 
+def test_playback_accounts_for_every_action_also_on_a_rerun(spark, awkward, tmp_path):
+    for _ in range(2):
+        playback = ingestion.session_playback(spark, awkward, Settings(output=str(tmp_path)))
+    set_aside = spark.read.parquet(str(tmp_path / "playback_quarantine")).count()
+    actions = duck(awkward, "SELECT DISTINCT * FROM {{merge_event_exports}}").num_rows
+    assert playback.agg(F.sum("n_actions")).first()[0] + set_aside == actions > set_aside
+
+
 def test_merging_reports_how_the_exports_differ(spark, empty, caplog):
     ingestion.merge_event_exports(spark, empty)
     assert "played_ms is int in the current export and string in the archive" in caplog.text

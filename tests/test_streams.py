@@ -1,8 +1,10 @@
 """Real streams over files that land between runs, with restarts, failures and repeated batches."""
 
 import os
+import re
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from earshot import Settings
-from earshot.plans import audience, live, replays
-from earshot.sources.raw import TableError
+from earshot.plans import audience, kpis, live, replays
+from earshot.plans.run import Run
+from earshot.sources import files
+from earshot.sources.partitions import KeyedTable
+from earshot.sources.raw import TableError, extend_schema
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming.health import HealthLog
-from earshot.streaming.ingest import extend_schema
 from earshot.streaming.runner import LARGE_STATE
 from tests.compare import assert_same, duck, ordered_rows, physical_plan, rows
 from tests.made_up import session, subscription, utc, write_file
@@ -31,15 +35,20 @@ class Service:
         self.health = HealthLog(spark, str(root / "curated" / "traffic_health"))
         self.files = 0
 
-    def land(self, *new_rows, table="sessions", without=()):
+    def land(self, *new_rows, table="sessions", without=(), time_column=None):
         self.files += 1
         path = self.raw / table / f"drop{self.files}" / "part.parquet"
         write_file(path, table, list(new_rows), without)
+        if time_column:
+            pq.write_table(pq.read_table(path).rename_columns({"start_timestamp": time_column}), path)
         return path
 
     def run(self, job):
         return job(self.spark, str(self.raw), self.settings)
 
+    def stored_formats(self):
+        return {file.suffix for file in Path(self.settings.output).rglob("part-*")}
+
 
 @pytest.fixture
 def service(spark, tmp_path):
@@ -92,6 +101,73 @@ def test_the_delay_and_the_file_format_can_be_chosen(service, job):
     service.land(table="subscriptions")
     service.land(at("10:00:00"), at("10:05:00"), at("10:12:00"))
     assert rows(service.run(job).select("window_end", "sessions")) == [(datetime(2025, 8, 1, 10, 5), 1)]
+    assert service.stored_formats() == {".orc"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.update_engaged_users,
+        live.update_exact_traffic,
+        live.update_kpi_history,
+        live.update_spike_log,
+        live.update_subscriptions,
+    ],
+)
+def test_tables_that_are_kept_current_are_stored_in_the_chosen_format(service, job):
+    service.settings = replace(service.settings, file_format="orc")
+    service.land({"customer_id": 1}, table="customers")
+    service.land({"subscription_id": 1}, {}, table="subscriptions")
+    service.land(at("08:00:00", 1, 1), at("09:00:00", 1, 2), at("09:00:00", 1, 3), at("12:00:00"))
+    assert rows(service.run(job))
+    assert service.stored_formats() == {".orc"}
+
+
+@pytest.mark.parametrize("names", [("start_timestamp", "started_at"), ("Started_At", "start_timestamp")])
+@pytest.mark.parametrize("run_between", [False, True])
+def test_files_with_different_time_columns_lose_no_row(service, names, run_between):
+    service.land(*[{"customer_id": n} for n in range(4)], table="customers")
+    service.land(*[at("10:00:00", n) for n in range(3)], time_column=names[0])
+    for job in (live.stream_traffic_windows, live.update_sessions) if run_between else ():
+        service.run(job)
+    service.land(at("10:01:00", 3), at("12:00:00", 3), time_column=names[1])
+    assert rows(service.run(kpis.adoption_rate)) == [(4, 4, 100.0)]
+    assert by_clock(service.run(live.stream_traffic_windows), "sessions") == [("10:00", 4)]
+    assert [start.hour for (start,) in rows(service.run(live.update_sessions).select("session_start_ts"))] == [10] * 4 + [12]
+
+
+@pytest.mark.parametrize("job", [live.stream_traffic_windows, live.update_sessions])
+def test_a_file_without_a_time_column_stops_a_stream(service, job):
+    service.land(at("10:00:00"))
+    service.land(at("10:01:00"), time_column="when")
+    with pytest.raises(StreamingQueryException, match="None of the time columns .* is in .*drop2"):
+        service.run(job)
+
+
+@pytest.mark.parametrize("job", [live.stream_traffic_windows, live.update_sessions])
+def test_files_that_were_read_are_never_opened_again(spark, tmp_path, job):
+    service = Service(spark, tmp_path / "a folder")
+    first = service.land(at("10:00:00"))
+    service.run(job)
+    first.write_text("made up for the test: no longer Parquet")
+    service.land(at("12:00:00"), time_column="ts")
+    assert service.run(job).count() == (1 if job is live.stream_traffic_windows else 2)
+
+
+def test_the_monitor_resumes_after_a_stop_and_reports_a_failure(service):
+    def monitor():
+        return live.traffic_monitor(Run(service.spark, str(service.raw), service.settings))
+
+    for clocks, newest in [(["08:00:00", "10:00:00"], "08:00"), (["12:00:00"], "10:00")]:
+        service.land(*map(at, clocks))
+        with monitor().running(poll_seconds=0.1) as query:
+            query.processAllAvailable()
+            assert by_clock(service.spark.read.parquet(f"{service.settings.output}/sessions_alerts")) == [(newest,)]
+        assert not query.isActive
+    assert by_clock(monitor().windows()) == [("08:00",), ("10:00",)]
+    with pytest.raises(StreamingQueryException), monitor().running(poll_seconds=0.1) as query:
+        (service.raw / "sessions" / "broken.parquet").write_text("made up for the test: not Parquet")
+        query.awaitTermination(120)
 
 
 def test_a_failure_is_logged_and_the_next_run_loses_nothing(service):
@@ -134,7 +210,9 @@ def test_ingestion_takes_on_a_new_column_and_remembers_it(service):
 def test_jobs_read_the_ingested_table_without_parsing_again(spark, awkward, tmp_path):
     live.update_sessions(spark, awkward, Settings(output=str(tmp_path)))
     ingested = Settings(table_paths={"sessions": str(tmp_path / "sessions_ingested")})
-    assert "RLIKE" not in physical_plan(audience.sessions_per_user(spark, awkward, ingested))
+    plan = physical_plan(audience.sessions_per_user(spark, awkward, ingested))
+    assert "RLIKE" not in plan
+    assert re.search(r"PartitionFilters: .*start_date#\d+ >= 2025-07-01.*start_date#\d+ <= 2025-08-31", plan)
     for job in (audience.sessions_per_user, live.stream_traffic_windows):
         assert_same(job(spark, awkward, ingested), job(spark, awkward))
 
@@ -181,6 +259,61 @@ def test_tiers_follow_the_subscriptions_of_each_run(service):
     assert tiers == [("10:00", "anonymous", 1), ("10:00", "free", 1), ("10:00", "paid", 2)]
 
 
+def test_a_skewed_backfill_of_old_files_is_counted_before_the_tier_join(service, monkeypatch):
+    service.land(subscription(1, "Premium", 9, "active", "2025-01-01", None), table="subscriptions")
+    service.land(at("10:00:00", 2))
+    service.run(live.stream_traffic_by_tier)
+    os.utime(service.land(*[at("10:01:00", 1)] * 3_000, at("12:00:00")), (1_000, 1_000))
+    plans, catch_up = [], live.stream_catch_up
+    monkeypatch.setattr(live, "stream_catch_up", lambda df, *rest: plans.append(physical_plan(df)) or catch_up(df, *rest))
+    tiers = by_clock(service.run(live.stream_traffic_by_tier), "tier", "sessions")
+    assert tiers == [("10:00", "free", 1), ("10:00", "paid", 3_000)]
+    assert re.search(r"Join LeftOuter.*StateStoreSave.*EventTimeWatermark", plans[0].partition("\n\n")[0], re.DOTALL)
+
+
+@pytest.mark.parametrize("job", [live.update_engaged_users, live.update_kpi_history, live.update_subscriptions])
+def test_a_load_of_one_row_regroups_one_key_and_rewrites_one_bucket(service, monkeypatch, job):
+    service.land(table="customers")
+    service.land(*[{"subscription_id": n} for n in range(100)], table="subscriptions")
+    service.land(*[at("10:00:00", n, 1) for n in range(100)])
+    service.run(job)
+    service.land({"subscription_id": 7, "status": "paused"}, table="subscriptions")
+    service.land(at("11:00:00", 7, 2))
+    regrouped, upsert = {}, KeyedTable.upsert
+
+    def watched_upsert(table, changes, load, merge=None):
+        def watched_merge(parts):
+            regrouped[table.root] = rows(parts.select(table.key))
+            return merge(parts)
+
+        upsert(table, changes, load, merge and watched_merge)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched_upsert)
+    service.run(job)
+    ((root, keys),) = regrouped.items()
+    assert set(keys) == {(7,)}
+    assert len(list(Path(root).glob("_replaced/*/key_bucket=*"))) == 1
+    assert service.spark.read.parquet(root).count() == 100
+
+
+def test_a_repair_may_touch_over_a_thousand_days_and_opens_no_others(service):
+    def on(offset, customer):
+        return session(1, customer, str(date(2020, 1, 1) + timedelta(offset)))
+
+    service.land(on(-1, 1), on(0, 1))
+    service.run(live.update_exact_traffic)
+    for file in Path(service.settings.output).glob("traffic_exact/_state/visits/day=2019-12-31/*.parquet"):
+        file.write_text("made up for the test: no longer Parquet")
+    service.land(*[on(offset, 2) for offset in range(1_001)])
+    assert rows(service.run(live.update_exact_traffic).groupBy("customers").count()) == [(1, 1_001), (2, 1)]
+
+
+def test_a_replayed_table_lies_in_the_curated_layer_and_is_registered(spark, awkward, tmp_path):
+    result = replays.subscriptions_upsert(spark, awkward, Settings(output=str(tmp_path), database="rehearsal"))
+    assert all(f"{tmp_path}/replays/subscriptions_current/" in file for file in result.inputFiles())
+    assert spark.table("rehearsal.subscriptions_current_replay").count() == result.count() > 0
+
+
 def test_the_spike_baseline_outlives_runs_that_close_little_or_nothing(service):
     for hour, count in [(1, 3), (3, 1), (3, 1), (5, 3), (7, 4), (9, 1)]:
         service.land(*[at(f"{hour:02d}:00:00")] * count)
@@ -221,7 +354,7 @@ def test_an_older_subscription_version_never_replaces_a_newer_one(service):
     service.land(*later, table="subscriptions")
     current = service.run(live.update_subscriptions)
     assert rows(current.select("subscription_id", "status")) == [(1, "cancelled"), (2, "paused")]
-    quarantine = VersionedFolder(service.spark, f"{service.settings.output}/subscriptions_current/quarantine")
+    quarantine = VersionedFolder(service.spark, f"{service.settings.output}/subscriptions_current_quarantine")
     assert rows(quarantine.read_many().select("status", "reason")) == [("paused", "no subscription id")]
 
 
@@ -245,17 +378,23 @@ def test_crashing_after_every_write_changes_no_result(spark, tmp_path, monkeypat
         service.land(at("08:01:00", 2, 3), at("10:01:00", 1, 2), at("10:02:00", 1, 4), at("12:00:00", 2, 5))
     expected = rows(steady.run(job))
 
-    write = VersionedFolder.write
+    write, move = VersionedFolder.write, files.move
 
-    def write_then_crash(folder, df, version):
+    def write_then_crash(folder, df, version, *partitioning):
         is_new = version not in folder
-        write(folder, df, version)
+        write(folder, df, version, *partitioning)
         if is_new:
             raise ConnectionError("a crash made up for the test")
 
+    def move_then_crash(session, source, target):
+        move(session, source, target)
+        if "/_replaced/" in target:
+            raise ConnectionError("a crash made up for the test, while a partition is out of its place")
+
     monkeypatch.setattr(VersionedFolder, "write", write_then_crash)
+    monkeypatch.setattr(files, "move", move_then_crash)
     crashes, result = 0, None
-    while result is None and crashes < 5:
+    while result is None and crashes < 6:
         try:
             result = rows(shaky.run(job))
         except StreamingQueryException:
