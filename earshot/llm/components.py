@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.lanes import with_group_aggregates
-from earshot.llm.tables import staged
 from earshot.operators.frames import one_row_each, record
+from earshot.operators.lanes import with_group_aggregates
+from earshot.sources.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

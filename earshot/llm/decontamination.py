@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import chunks_of
 from earshot.llm.latent import STRIDE, LatentSpace, Passages, Terms, fit_latent_space, terms_of
-from earshot.llm.tables import row_key, staged, text_of
+from earshot.llm.tables import row_key, text_of
 from earshot.operators.frames import stack
+from earshot.sources.scratch import staged
 
 BLOCK_BYTES = 4 << 20
 COSINES_AT_ONCE = 1 << 18

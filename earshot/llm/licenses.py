@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.license_templates import PHRASES, TEMPLATES, Template
-from earshot.llm.tables import ascii_lower, let, row_key, staged, text_of
+from earshot.llm.tables import ascii_lower, let, row_key, text_of
 from earshot.operators.frames import constants, one_row_each, record
+from earshot.sources.scratch import staged
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A blank line, or a line break after the end of a sentence. Lines that were merely wrapped stay together.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import ratio_or_zero
 from earshot.llm.decision_list import DecisionList, learn_decision_list
-from earshot.llm.tables import bounded_sample, let, staged, text_of
+from earshot.llm.tables import bounded_sample, let, text_of
 from earshot.operators.frames import one_row_each, record
+from earshot.sources.scratch import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"

@@ -19,9 +19,10 @@ from xxhash import xxh64_intdigest
 from earshot.llm.arrays import offsets_of, slices_of
 from earshot.llm.bit_planes import BITS, close_pairs
 from earshot.llm.components import connected_components
-from earshot.llm.lanes import look_up, with_group_aggregates
-from earshot.llm.tables import row_key, staged, text_of
+from earshot.llm.tables import row_key, text_of
 from earshot.operators.frames import record
+from earshot.operators.lanes import look_up, with_group_aggregates
+from earshot.sources.scratch import staged
 
 SHINGLE_WORDS = 3
 RADIUS = 3

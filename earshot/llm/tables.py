@@ -1,4 +1,4 @@
-"""Identifying, sampling and storing the rows of a corpus."""
+"""Reading, identifying and sampling the rows of a corpus."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
@@ -6,8 +6,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.scratch import scratch_folder
-
 _DRAWS = 1 << 53
 
 
@@ -34,17 +32,6 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("digest"))
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Like a checkpoint, the copy outlives any executor. It is also compressed, can be read by column,
-    and has a known size from which Spark chooses its joins.
-    """
-    location = scratch_folder(df.sparkSession)
-    df.write.parquet(location, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
-
 def bounded_sample(df: DataFrame, limit: int, *identity: str) -> DataFrame:
     """At most ``limit`` distinct rows to fit a model on, chosen by a hash of the ``identity`` columns.
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected_components
-from earshot.llm.lanes import look_up, with_group_aggregates
-from earshot.llm.tables import ascii_lower, let, staged, text_of
+from earshot.llm.tables import ascii_lower, let, text_of
 from earshot.operators.frames import constants, one_row_each, record, stack
+from earshot.operators.lanes import look_up, with_group_aggregates
+from earshot.sources.scratch import staged
 
 ALLOW, BLOCK = "allow", "block"
 

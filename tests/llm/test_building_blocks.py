@@ -1,4 +1,4 @@
-"""Lanes, components, samples and word hashing, against plain Python."""
+"""Components, samples and word hashing, against plain Python."""
 
 import re
 
@@ -6,28 +6,14 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from earshot.llm.arrays import find_words, hash_spans, slices_of
 from earshot.llm.components import connected_components
-from earshot.llm.lanes import look_up, with_group_aggregates
 from earshot.llm.tables import bounded_sample
 from tests.compare import rows
 from tests.llm.corpus import smallest_reachable
 
 
-def test_a_hot_key_is_joined_and_aggregated_in_all_tasks(spark, shuffled_joins):
-    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
-    df = spark.range(900).withColumn("key", key)
-    names = spark.sql("SELECT * FROM VALUES (-1L, 'hot'), (4L, 'four'), (NULL, 'never') AS names(key, name)")
-    looked_up, counted = look_up(df, names, "key", "id"), with_group_aggregates(df, "key", "id", n=F.count("*"))
-    assert rows(looked_up) == rows(df.join(names, "key", "left"))
-    assert rows(counted.select("id", "n")) == [(n, 1 if n % 3 == 1 else 300) for n in range(900)]
-    for result in (looked_up, counted):
-        tasks = {task for key, task in rows(result.select("key", F.spark_partition_id())) if key == -1}
-        assert len(tasks) >= 4
-
-
 def test_components_of_chains_stars_and_odd_edges(spark, rng):
     chain = rng.sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *[(999, n) for n in range(500, 700)], (1, 2), (2, 1), (1, 2), (3, 3)]

@@ -90,7 +90,7 @@ def test_a_labeller_can_be_trained_on_a_sites_own_pages(spark, rng):
 
 def test_odd_pages_are_read_whole_and_keep_their_columns(spark, labeller, rng):
     long = [prose(rng, 40) for _ in range(5_000)]
-    pages = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", "<nav><a href=/>Home</a></nav><")]
+    pages = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", "<nav><a href=/>Home</a></nav><p class=")]
     pages.append((3, "u", f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(long)}</article><footer>Imprint"))
     result = extraction.extract_main_text(frame(spark, pages, "pages", clashing=True), labeller)
     assert ordered_rows(result) == [(*page, *CLASHING, text) for page, text in zip(pages, ["", "", "", "", "\n".join(long)])]

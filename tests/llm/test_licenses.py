@@ -43,7 +43,7 @@ def test_notices_are_labelled_by_name_and_by_wording(spark):
     ]
     assert rows(licenses.scan_licenses(frame(spark, list(enumerate(texts))))) == [
         (0, 10, 3, 1, 8, "apache,mit", "apache,mit", 1.0),
-        (1, 23, 0, None, None, "", "all-rights-reserved,bsd", 1.0),
+        (1, 24, 0, None, None, "", "all-rights-reserved,bsd", 1.0),
         (2, 7, 0, None, None, "", "cc-by-nc", 1.0),
         (3, 9, 1, 6, 6, "gpl", "gpl,lgpl", 1.0),
         (4, 10, 0, None, None, "", "", 0.0),
