@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.curation import newest_subscriptions, rejected_subscriptions
-from earshot.sources.partitions import KeyedTable
-from earshot.sources.versions import VersionedFolder
+from earshot.sources.partitions import KeyedTable, PartitionedTable
 
 
 class SubscriptionTable:
@@ -16,9 +15,9 @@ class SubscriptionTable:
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
         self.table = KeyedTable(spark, root, "subscription_id", file_format)
-        self.quarantine = VersionedFolder(spark, f"{root.rstrip('/')}_quarantine", file_format)
+        self.quarantine = PartitionedTable(spark, f"{root.rstrip('/')}_quarantine", "reason", file_format)
 
     def apply(self, subscriptions: DataFrame, load: int) -> None:
         """Upsert one export of raw subscription rows."""
-        self.quarantine.write(rejected_subscriptions(subscriptions), load)
+        self.quarantine.append(rejected_subscriptions(subscriptions), load)
         self.table.upsert(newest_subscriptions(subscriptions), load, newest_subscriptions)

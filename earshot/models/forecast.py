@@ -63,13 +63,14 @@ def traffic_forecast(sessions: DataFrame, horizon: DateRange, dates: DataFrame |
 
 
 def _hourly_counts(sessions: DataFrame, horizon: DateRange, dates: DataFrame | None) -> DataFrame:
-    """``day, is_holiday, hour, sessions`` for all 24 hours of each day with rows, the horizon and the week before it."""
+    """``day, is_holiday, hour, sessions`` for each day with rows, the horizon and the week before it."""
     hour = quotient(F.pmod(F.unix_seconds(START), F.lit(SECONDS_PER_DAY)), 3_600)
     parts = [
         sessions.groupBy(utc_day(F.col(START)).alias("day"), hour.alias("hour")).count(),
         days_of(sessions.sparkSession, horizon.widened(before=7)).withColumn("is_holiday", F.lit(False)),
-        *([] if dates is None else [dates.where("is_holiday").select(F.col("calendar_date").alias("day"), "is_holiday")]),
     ]
+    if dates is not None:
+        parts.append(dates.where("is_holiday").select(F.col("calendar_date").alias("day"), "is_holiday"))
     by_hour = F.array(*[total(F.when(F.col("hour") == number, F.col("count"))) for number in range(24)])
     return (
         stack(parts)

@@ -149,5 +149,10 @@ def _reach(events: DataFrame, credited: DataFrame, engaged: DataFrame, period: D
     distinct = played.select("customer_id", F.struct("event_id", "track_id").alias("play")).distinct()
     marked = engaged.select("customer_id", F.col("customer_id").alias("engaged_id"))
     plays = staged(look_up(distinct, marked, "customer_id", "play").select("play.*", "customer_id", "engaged_id"))
-    counted = {"plays": "event_id", "tracks_played": "track_id", "listeners": "customer_id", "engaged_listeners": "engaged_id"}
+    counted = {
+        "plays": "event_id",
+        "tracks_played": "track_id",
+        "listeners": "customer_id",
+        "engaged_listeners": "engaged_id",
+    }
     return distinct_through({name: plays.select("track_id", column) for name, column in counted.items()}, credited)

@@ -30,9 +30,10 @@ def distinct_through(facts: Mapping[str, DataFrame], links: DataFrame) -> DataFr
     through one plan, which is the same whatever the data looks like.
     """
     group, key = links.columns[1], F.col("key")
-    links = staged(with_group_aggregates(links.toDF("key", group).dropna().distinct(), "key", group, width=F.count("*")))
+    links = links.toDF("key", group).dropna().distinct()
+    links = staged(with_group_aggregates(links, "key", group, width=F.count("*")))
     pairs = stack(
-        df.toDF("key", "value").dropna().select(key, record(fact=number, id=F.col("value").cast("string")).alias("value"))
+        df.toDF("key", "id").dropna().select(key, record(fact=number, id=F.col("id").cast("string")).alias("value"))
         for number, df in enumerate(facts.values())
     )
     linked = look_up(pairs.distinct(), links.select(key, "width").distinct(), "key", "value").dropna(subset="width")

@@ -60,7 +60,9 @@ def date_dimension(dates: DataFrame) -> DataFrame:
     return stack([dates.select(key.alias("date_key"), "*", day_kind()), constants(dates.sparkSession, *unknown)])
 
 
-def daily_activity(sessions: DataFrame, subscriptions: DataFrame, versions: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_activity(
+    sessions: DataFrame, subscriptions: DataFrame, versions: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Distinct ``sessions`` and ``paid`` for each day and customer, with the keys of both dimensions.
 
     Sessions are reduced to customer days first. Neither versions nor paid spells overlap, so the calendar

@@ -38,14 +38,13 @@ def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def partitioned_kpi_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the sessions by start date, and publish the KPIs of the window and one two weeks on from their days alone."""
+    """Store the sessions by start date, and publish the KPIs of the window, and of one two weeks on, from it."""
     run = Run(spark, data_dir, settings)
     dated = timestamps.with_start_date(run.sessions).hint("rebalance", timestamps.START_DATE)
     stored = run.publish("sessions_by_day", dated, partition_by=[timestamps.START_DATE])
+    accounts = (run.raw["customers"], run.subscriptions)
     figures = [
-        kpis.window_kpis(
-            timestamps.normalize_window(stored, period), run.raw["customers"], run.subscriptions, period, settings.min_sessions
-        )
+        kpis.window_kpis(timestamps.normalize_window(stored, period), *accounts, period, settings.min_sessions)
         for period in (settings.period, settings.period.shifted(LATER_WINDOW_DAYS))
     ]
     return run.publish("window_kpis", stack(figures))

@@ -5,7 +5,6 @@ scheduled or after its rules change. Each run writes to a new folder below ``<ou
 an upserted table is registered as ``<name>_replay``.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +88,9 @@ def live_traffic_monitor(spark: SparkSession, data_dir: str, settings: Settings
         for number in land_in_turn(deliveries, paths.source):
             query.processAllAvailable()
             totals = monitor.windows().agg(
-                F.lit(number).alias("delivery"), F.count("*").alias("n_windows"), total("sessions").alias("total_sessions")
+                F.lit(number).alias("delivery"),
+                F.count("*").alias("n_windows"),
+                total("sessions").alias("total_sessions"),
             )
             alert = catalog.read_curated(spark, files.join(paths.output, "alert"), paths.file_format)
             readings.append(materialize(side_by_side(totals, alert.drop("window_end", "customers"))))
@@ -123,7 +124,8 @@ def subscriptions_upsert(spark: SparkSession, data_dir: str, settings: Settings
     """Store the subscriptions as they stood before the window, then upsert all later versions."""
     run = Run(spark, data_dir, settings)
     current = SubscriptionTable(spark, run.replay_paths("subscriptions_current").output, settings.file_format)
-    for load, rows in enumerate(split_by_time(run.raw["subscriptions"], "updated_at", [settings.period.first]), start=1):
+    exports = split_by_time(run.raw["subscriptions"], "updated_at", [settings.period.first])
+    for load, rows in enumerate(exports, start=1):
         current.apply(rows, load)
     return run.register("subscriptions_current_replay", current.table)
 

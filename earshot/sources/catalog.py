@@ -50,8 +50,9 @@ def replace_tables(
 ) -> dict[str, DataFrame]:
     """Do :func:`replace_folders`, register each folder under its name, and return the tables as read back."""
     replace_folders(tables, root, file_format, partition_by)
+    spark = next(iter(tables.values())).sparkSession
     return {
-        name: register_table(df.sparkSession, name, files.join(root, name), df.schema, database, file_format, partition_by)
+        name: register_table(spark, name, files.join(root, name), df.schema, database, file_format, partition_by)
         for name, df in tables.items()
     }
 

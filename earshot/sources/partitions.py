@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from earshot.sources import files
 from earshot.sources.scratch import staged
@@ -75,8 +75,8 @@ class KeyedTable(PartitionedTable):
         as they are, and other buckets are not even read.
         """
         # A key must stay in its bucket when a later export widens its type.
-        is_whole = isinstance(changes.schema[self.key].dataType, IntegralType)
-        bucket = F.pmod(F.xxhash64(F.col(self.key).cast("long") if is_whole else self.key), F.lit(KEY_BUCKETS)).cast("int")
+        key, is_whole = F.col(self.key), isinstance(changes.schema[self.key].dataType, IntegralType)
+        bucket = F.pmod(F.xxhash64(key.cast("long") if is_whole else key), F.lit(KEY_BUCKETS)).cast("int")
         changes = staged(changes)
         names = self.partitions()
         if names:
@@ -85,8 +85,8 @@ class KeyedTable(PartitionedTable):
         else:
             stored = (merge(changes) if merge else changes).limit(0)
 
-        keys = changes.select(F.col(self.key).alias("_changed"))
-        affected, others = (stored.join(keys, F.col(self.key).eqNullSafe(F.col("_changed")), how) for how in ("semi", "anti"))
+        keys = changes.select(key.alias("_changed"))
+        affected, others = (stored.join(keys, key.eqNullSafe(F.col("_changed")), how) for how in ("semi", "anti"))
         current = merge(affected.unionByName(changes, allowMissingColumns=True)) if merge else changes
         self.replace(current.unionByName(others, allowMissingColumns=True).withColumn(self.partition_by, bucket), load)
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from earshot.operators.frames import stack
 from earshot.operators.spikes import BASELINE_WINDOWS, SPIKE_PERCENTILE, spike_history
-from earshot.operators.traffic import latest_windows
 from earshot.settings import WATERMARK_MINUTES
 from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import apply_batches
 from earshot.streaming.traffic import window_counts
+from earshot.streaming.window_log import WindowLog
 
 
 class SpikeLog:
@@ -28,7 +27,7 @@ class SpikeLog:
         n: int = BASELINE_WINDOWS,
         p: float = SPIKE_PERCENTILE,
     ) -> None:
-        self.verdicts = VersionedFolder(spark, root, file_format)
+        self.verdicts = WindowLog(spark, root, file_format)
         self.n = n
         self.p = p
 
@@ -41,17 +40,14 @@ class SpikeLog:
         """Assess newly closed windows, all of which are later than those assessed before."""
         # Also on a repeated batch, the stream needs its rows to be consumed to commit its state.
         closed = materialize(windows)
-        earlier = list(self.verdicts.locations(before=load))
-        if earlier and closed.isEmpty():
+        if load > 1 and closed.isEmpty():
             return
         series = [closed.withColumn("is_new", F.lit(True))]
-        if earlier:
-            # Only the first part can be empty, so the last n parts hold the whole baseline.
-            logged = self.verdicts.read_many(earlier[-self.n :], closed.schema)
-            series.append(latest_windows(logged, self.n - 1))
+        if load > 1:
+            series.append(self.verdicts.newest(self.n - 1).select(closed.columns))
         assessed = spike_history(stack(series), self.n, self.p)
-        self.verdicts.write(assessed.where("is_new").drop("is_new"), load)
+        self.verdicts.append(assessed.where("is_new").drop("is_new"), load)
 
     def alerts(self) -> DataFrame:
         """The windows that were spikes, with their baselines."""
-        return self.verdicts.read_many().where("spike_flag").drop("spike_flag")
+        return self.verdicts.read().where("spike_flag").drop("spike_flag")

@@ -7,8 +7,8 @@ from earshot.operators.timestamps import START
 from earshot.operators.traffic import WINDOW_MINUTES, traffic_windows
 from earshot.settings import WATERMARK_MINUTES
 from earshot.sources.scratch import materialize
-from earshot.sources.versions import VersionedFolder
 from earshot.streaming.runner import LARGE_STATE, apply_batches, stream_watermark
+from earshot.streaming.window_log import WindowLog
 
 
 def distinct_sessions(
@@ -36,7 +36,7 @@ class DistinctTraffic:
     def __init__(
         self, spark: SparkSession, root: str, file_format: str = "parquet", minutes: int = WINDOW_MINUTES
     ) -> None:
-        self.parts = VersionedFolder(spark, root, file_format)
+        self.log = WindowLog(spark, root, file_format)
         self.minutes = minutes
 
     def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:
@@ -47,8 +47,8 @@ class DistinctTraffic:
     def apply(self, released: DataFrame, load: int) -> None:
         """Count and append the windows of one batch of :func:`distinct_sessions`."""
         # Also on a repeated batch, the stream needs its rows to be consumed to commit its state.
-        self.parts.write(materialize(traffic_windows(released, self.minutes)), load)
+        self.log.append(materialize(traffic_windows(released, self.minutes)), load)
 
     def read(self) -> DataFrame:
         """``window_start, window_end, sessions, customers`` for all the windows closed so far."""
-        return self.parts.read_many()
+        return self.log.read()

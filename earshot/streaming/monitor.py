@@ -4,16 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.functions.times import month_start, utc_day
 from earshot.operators.spikes import BASELINE_WINDOWS, spike_alert
 from earshot.settings import WATERMARK_MINUTES
-from earshot.sources.partitions import PartitionedTable
 from earshot.sources.scratch import materialize
 from earshot.streaming.runner import SKETCH_STATE, StreamPaths, start_batches, stream_sessions
 from earshot.streaming.traffic import window_counts
+from earshot.streaming.window_log import WindowLog
 
 POLL_SECONDS = 30.0
 
@@ -25,17 +23,19 @@ class TrafficMonitor:
         self.spark = spark
         self.paths = paths
         self.publish_alert = publish_alert
-        self.table = PartitionedTable(spark, paths.output, "month", paths.file_format)
+        self.log = WindowLog(spark, paths.output, paths.file_format)
 
     @contextmanager
-    def running(self, delay_minutes: int = WATERMARK_MINUTES, poll_seconds: float = POLL_SECONDS) -> Iterator[StreamingQuery]:
+    def running(
+        self, delay_minutes: int = WATERMARK_MINUTES, poll_seconds: float = POLL_SECONDS
+    ) -> Iterator[StreamingQuery]:
         """Follow the source for as long as the ``with`` block lasts; a later start resumes from the checkpoint.
 
         Call ``awaitTermination`` on the query to run until someone stops it. If the stream fails, its error
         is raised there, or at the latest when the block ends.
         """
         windows = window_counts(stream_sessions(self.spark, self.paths), delay_minutes=delay_minutes)
-        query = start_batches(windows, self.paths.checkpoint, self.apply, tuning=SKETCH_STATE, poll_seconds=poll_seconds)
+        query = start_batches(windows, self.paths.checkpoint, self.apply, "append", SKETCH_STATE, poll_seconds)
         try:
             yield query
         finally:
@@ -50,10 +50,9 @@ class TrafficMonitor:
         closed = materialize(windows)
         if load > 1 and closed.isEmpty():
             return
-        self.table.append(closed.withColumn("month", month_start(utc_day(F.col("window_start")))), load)
-        # No partition is empty, so the newest few hold the whole baseline.
-        self.publish_alert(spike_alert(self.table.read(self.table.partitions()[-BASELINE_WINDOWS:]).drop("month")))
+        self.log.append(closed, load)
+        self.publish_alert(spike_alert(self.log.newest(BASELINE_WINDOWS)))
 
     def windows(self) -> DataFrame:
         """``window_start, window_end, sessions, customers`` for all the windows closed so far."""
-        return self.table.read().drop("month")
+        return self.log.read()

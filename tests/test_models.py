@@ -170,7 +170,7 @@ def test_the_forecast_does_not_see_its_horizon(spark, sample):
 
 
 def test_the_forecast_learns_from_history_of_any_age(spark):
-    years_ago = spark.range(240).select(F.timestamp_seconds(1_000_000_000 // 86_400 * 86_400 + 360 * F.col("id")).alias(START))
+    years_ago = spark.range(240).select(F.timestamp_seconds(11_000 * 86_400 + 360 * F.col("id")).alias(START))
     hours = rows(forecast.traffic_forecast(years_ago, PERIOD.following(14)))
     assert [predicted for *_, predicted in hours] == pytest.approx([10] * 336)
 

@@ -91,7 +91,8 @@ def test_a_file_without_a_time_and_a_clash_of_types_are_errors(spark, tmp_path):
 def test_the_time_reports_follow_each_files_own_column(spark, tmp_path):
     data = write_tables(tmp_path, sessions=[session(1, 1, "2025-08-01")])
     pq.write_table(pa.table({"ts": [86_400]}), tmp_path / "sessions" / "other.parquet")
-    assert rows(quality.timestamp_preview(spark, data)) == [(1, "2025-08-01", datetime(2025, 8, 1)), (2, "86400", datetime(1970, 1, 2))]
+    preview = rows(quality.timestamp_preview(spark, data))
+    assert preview == [(1, "2025-08-01", datetime(2025, 8, 1)), (2, "86400", datetime(1970, 1, 2))]
     profile = quality.time_format_profile(spark, data).select("time_column", "time_format", "n_rows")
     assert rows(profile) == [("start_timestamp", "text", 1), ("ts", "s", 1)]
 
@@ -100,7 +101,7 @@ def test_jobs_keep_and_prune_by_columns_that_only_folder_names_hold(spark, tmp_p
     write_file(tmp_path / "sessions.parquet", "sessions", [session(1, 1, "2025-08-01")])
     for customer, status in enumerate(["active", "cancelled"]):
         paying = subscription(customer, "Premium", 9, None, "2025-01-01", None)
-        write_file(tmp_path / "subscriptions" / f"status={status}" / "a.parquet", "subscriptions", [paying], ("status",))
+        write_file(tmp_path / f"subscriptions/status={status}/a.parquet", "subscriptions", [paying], ("status",))
     assert rows(kpis.paid_share(spark, str(tmp_path))) == [(1, 1, 100.0)]
     active = RawTables(spark, str(tmp_path))["subscriptions"].where("status = 'active'")
     assert re.search(r"PartitionFilters: .*status#\d+ = active", physical_plan(active))

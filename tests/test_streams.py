@@ -133,7 +133,8 @@ def test_files_with_different_time_columns_lose_no_row(service, names, run_betwe
     service.land(at("10:01:00", 3), at("12:00:00", 3), time_column=names[1])
     assert rows(service.run(kpis.adoption_rate)) == [(4, 4, 100.0)]
     assert by_clock(service.run(live.stream_traffic_windows), "sessions") == [("10:00", 4)]
-    assert [start.hour for (start,) in rows(service.run(live.update_sessions).select("session_start_ts"))] == [10] * 4 + [12]
+    ingested = rows(service.run(live.update_sessions).select("session_start_ts"))
+    assert [start.hour for (start,) in ingested] == [10, 10, 10, 10, 12]
 
 
 @pytest.mark.parametrize("job", [live.stream_traffic_windows, live.update_sessions])
@@ -265,7 +266,7 @@ def test_a_skewed_backfill_of_old_files_is_counted_before_the_tier_join(service,
     service.run(live.stream_traffic_by_tier)
     os.utime(service.land(*[at("10:01:00", 1)] * 3_000, at("12:00:00")), (1_000, 1_000))
     plans, catch_up = [], live.stream_catch_up
-    monkeypatch.setattr(live, "stream_catch_up", lambda df, *rest: plans.append(physical_plan(df)) or catch_up(df, *rest))
+    monkeypatch.setattr(live, "stream_catch_up", lambda *args: plans.append(physical_plan(args[0])) or catch_up(*args))
     tiers = by_clock(service.run(live.stream_traffic_by_tier), "tier", "sessions")
     assert tiers == [("10:00", "free", 1), ("10:00", "paid", 3_000)]
     assert re.search(r"Join LeftOuter.*StateStoreSave.*EventTimeWatermark", plans[0].partition("\n\n")[0], re.DOTALL)
@@ -354,8 +355,8 @@ def test_an_older_subscription_version_never_replaces_a_newer_one(service):
     service.land(*later, table="subscriptions")
     current = service.run(live.update_subscriptions)
     assert rows(current.select("subscription_id", "status")) == [(1, "cancelled"), (2, "paused")]
-    quarantine = VersionedFolder(service.spark, f"{service.settings.output}/subscriptions_current_quarantine")
-    assert rows(quarantine.read_many().select("status", "reason")) == [("paused", "no subscription id")]
+    quarantine = service.spark.read.parquet(f"{service.settings.output}/subscriptions_current_quarantine")
+    assert rows(quarantine.select("status", "reason")) == [("paused", "no subscription id")]
 
 
 @pytest.mark.parametrize(
