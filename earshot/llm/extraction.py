@@ -8,8 +8,9 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import chain, compress, pairwise
+from operator import and_
 from typing import Self
 
 import numpy as np
@@ -27,7 +28,7 @@ from earshot.llm.tables import bounded_sample
 MAX_MARKS = 256
 WORD_BITS = 8
 WIDTH = 32
-MADE_UP_PAGES = 3_000
+MADE_UP_PAGES = 4_000
 MAX_LABELLED_PAGES = 2_000
 EPOCHS = 4
 PAGES_PER_STEP = 24
@@ -109,15 +110,21 @@ def _training_batch(pages: Sequence[tuple[list[Block], set[str]]]) -> tuple[np.n
 def _features(pages: Sequence[list[Block]]) -> Iterator[np.ndarray]:
     """A row for each block of all pages, a bounded number of rows at a time."""
     all_blocks = list(chain.from_iterable(pages))
+    all_marks = list(chain.from_iterable(map(_marks, pages)))
     measures = np.array(list(chain.from_iterable(map(_measures, pages))), np.float32)
     for start in range(0, len(all_blocks), BLOCKS_AT_ONCE):
-        blocks = all_blocks[start : start + BLOCKS_AT_ONCE]
-        marks = (block.element.path << MAX_MARKS | block.element.marks for block in blocks)
-        packed = np.frombuffer(b"".join(bits.to_bytes(MAX_MARKS // 4) for bits in marks), np.uint8)
-        parts = [np.unpackbits(packed).reshape(len(blocks), -1), _word_shares(blocks), measures[start:][: len(blocks)]]
+        rows = slice(start, start + BLOCKS_AT_ONCE)
+        packed = np.frombuffer(b"".join(bits.to_bytes(MAX_MARKS // 4) for bits in all_marks[rows]), np.uint8)
+        parts = [np.unpackbits(packed).reshape(-1, 2 * MAX_MARKS), _word_shares(all_blocks[rows]), measures[rows]]
         yield np.concatenate(parts, axis=1, dtype=np.float32)
 
 
+def _marks(blocks: Sequence[Block]) -> Iterator[int]:
+    """The marks of each block's path and of its own element. Those that wrap all blocks tell none apart."""
+    everywhere = reduce(and_, (block.element.path for block in blocks)) if len(blocks) > 1 else 0
+    return ((block.element.path & ~everywhere) << MAX_MARKS | block.element.marks for block in blocks)
+
+
 def _word_shares(blocks: Sequence[Block]) -> np.ndarray:
     words = find_words(pa.array([block.text for block in blocks], pa.string()))
     counts = np.diff(words.offsets)

@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "comments-open" describe a state, and do not say what the element is.
+_STATE_CLASS = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]*|[\w-]*[-_](?:open|closed|enabled)\b)")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]+|&#0{8,}([0-9]+)")
@@ -161,7 +163,8 @@ class _Scan:
         marks = sum(1 << self.vocabulary[name] for name in names if name in self.vocabulary)
         self.elements += 1
         self.open_tags[tag] += 1
-        self.stack.append(Element(tag, self.elements, parent.number, parent.depth + 1, marks, parent.path | marks, unseen))
+        element = Element(tag, self.elements, parent.number, parent.depth + 1, marks, parent.path | marks, unseen)
+        self.stack.append(element)
 
     def close(self, tag: str) -> None:
         if self.open_tags[tag]:
@@ -191,7 +194,7 @@ def _describe(tag: str, attributes: str) -> tuple[set[str], bool]:
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             if name in ("class", "id", "role"):
-                marks.update(map(str.lower, _NAME_WORD.findall(value)))
+                marks.update(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
             elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value):
                 hidden = True
     return marks, hidden

@@ -69,7 +69,8 @@ class BiLSTM(NamedTuple):
             d_inputs = d_sums @ self.cell_weights.mT
             d_embedded[[[0], [1]], rows] = d_inputs[..., :width]
             later_state[:, :count], later_cell[:, :count] = d_inputs[..., width:], d_cell * keep
-        return type(self)(features.T @ d_embedded.sum(axis=0), d_weights, d_bias, error @ states, error.sum(keepdims=True))
+        d_embedding = features.T @ d_embedded.sum(axis=0)
+        return type(self)(d_embedding, d_weights, d_bias, error @ states, error.sum(keepdims=True))
 
     def _run(self, embedded: np.ndarray, offsets: np.ndarray, tape: list[_Step] | None) -> np.ndarray:
         """The state at every row, for each direction. ``tape`` receives what back-propagation needs."""

@@ -18,7 +18,10 @@ PARTS = {
     "body": ("section", "article-body entry-content post-content story-body text body prose"),
     "header": ("header", "header masthead site-header top topbar banner branding logo"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs crumbs main-menu links pagination pager toc"),
-    "sidebar": ("aside", "sidebar side aside widget rail secondary complementary related recommended popular teaser more"),
+    "sidebar": (
+        "aside",
+        "sidebar side aside widget rail secondary complementary related recommended popular teaser more",
+    ),
     "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo banner ad-slot"),
     "notice": ("dialog", "cookie cookies consent notice alert gdpr popup modal overlay cookie-banner disclaimer"),
     "form": ("form", "newsletter subscribe signup login search form contact"),
@@ -63,20 +66,30 @@ class _Composer:
         self.tag_chance, self.name_chance = random.choice([(1, 0.1), (1, 0.8), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)])
         self.paragraph = random.choice(["p"] * 7 + ["div"])
         self.box = random.choice(["div"] * 10 + ["section", "td"])
+        self.paragraph_boxes = random.choices(["div", "section"], k=random.choice([0] * 12 + [1, 2]))
         self.main_blocks: list[str] = []
 
     def page(self) -> LabelledPage:
-        top = self.some((0.5, self.header), (0.8, self.menu), (0.3, self.notice), (0.4, self.advert), (0.15, self.sidebar))
+        if self.chance(0.04):
+            text = self.text(1, 200)
+            fragment = self.one_of(self.menu, self.footer, self.notice, self.advert)()
+            return self.one_of(LabelledPage(text, text), LabelledPage(fragment, ""))
+        top = self.some(
+            (0.5, self.header), (0.8, self.menu), (0.3, self.notice), (0.4, self.advert), (0.15, self.sidebar)
+        )
         below = self.some((0.4, self.comments), (0.2, self.share), (0.2, self.advert), (0.15, self.form))
         middle = self.some((0.1, self.menu), (0.1, self.advert)) + (self.article() if self.chance(0.97) else "")
         middle = self.part("main", middle + below) if self.chance(0.4) else middle + below
         bottom = self.some((0.4, self.sidebar), (0.15, self.form)) + self.some((0.9, self.footer), (0.2, self.notice))
-        content = top + self.wrapped(middle) + bottom if self.chance(0.95) else middle
+        content = top + self.wrapped(middle) + bottom if self.chance(0.9) else middle
         if self.box == "td":
             content = f"<table><tr>{content}</tr></table>"
         return LabelledPage(f"<html><body>{self.wrapped(content)}</body></html>", "\n".join(self.main_blocks))
 
     def article(self) -> str:
+        if self.chance(0.04):
+            self.main_blocks.append(self.text(1, 200))
+            return self.part("article", self.main_blocks[-1])
         title = self.main_block(self.random.choice(["h1"] * 5 + ["h2"]), 1, 14) if self.chance(0.9) else ""
         if self.tag_chance == 1 and self.chance(0.2):
             title = f"<header>{title}</header>"
@@ -90,19 +103,19 @@ class _Composer:
     def article_piece(self) -> str:
         draw, items = self.random.random(), range(self.random.randint(2, 4))
         if draw < 0.1:
-            return self.main_block(self.random.choice(["h2", "h3", "h4"]), 1, 9) + self.main_block(self.paragraph, 5, 200)
+            return self.main_block(self.one_of("h2", "h3", "h4"), 1, 9) + self.main_block(self.paragraph, 5, 200)
         if draw < 0.16:
-            return self.element(self.random.choice(["ul", "ol"]), "".join(self.main_block("li", 1, 30) for _ in items))
+            return self.element(self.one_of("ul", "ol"), "".join(self.main_block("li", 1, 30) for _ in items))
         if draw < 0.19:
             cells = ("".join(self.main_block(cell, 1, 8) for _ in items) for cell in ("th", "td"))
             return self.element("table", "".join(self.element("tr", row) for row in cells))
         if draw < 0.22:
-            return self.main_block(self.random.choice(["blockquote", "pre", "figcaption", "dd"]), 3, 60)
+            return self.main_block(self.one_of("blockquote", "pre", "figcaption", "dd"), 3, 60)
         if draw < 0.25:
-            return self.element(self.random.choice(["blockquote", "section", "div"]), self.main_block("p", 3, 90))
+            return self.element(self.one_of("blockquote", "section", "div"), self.main_block("p", 3, 90))
         if draw < 0.33:
-            return self.random.choice([self.advert, self.advert, self.sidebar, self.form, self.notice])()
-        return self.main_block(self.paragraph, self.random.choice([1, 12]), 400)
+            return self.one_of(self.advert, self.advert, self.sidebar, self.form, self.notice)()
+        return self.main_block(self.paragraph, self.one_of(1, 12), 400)
 
     def main_block(self, tag: str, fewest: int, most: int) -> str:
         words = self.text(fewest, most).split()
@@ -112,19 +125,25 @@ class _Composer:
         if self.chance(0.25):
             linked = self.random.randrange(len(words))
             words[linked] = self.link(words[linked])
-        return self.element(tag, " ".join(words))
+        block = self.element(tag, " ".join(words))
+        for box in self.paragraph_boxes if tag == self.paragraph else ():
+            block = self.element(box, block)
+        return block
 
     def header(self) -> str:
         name = self.text(1, 5)
-        title = self.element(self.random.choice(["h1", "div", "p"]), self.link(name) if self.chance(0.6) else name)
-        return self.part("header", title + self.some((0.3, lambda: self.element("p", self.text(2, 14))), (0.5, self.menu)))
+        title = self.element(self.one_of("h1", "div", "p"), self.link(name) if self.chance(0.6) else name)
+        extras = self.some((0.3, lambda: self.element("p", self.text(2, 14))), (0.5, self.menu))
+        return self.part("header", title + extras)
 
     def menu(self) -> str:
         return self.part("menu", self.links("menu", 2))
 
     def sidebar(self) -> str:
-        heading = self.element(self.random.choice(["h2", "h3", "h4"]), self.wording("sidebar", 1, 4))
-        content = self.some((0.8, lambda: self.links("sidebar", 10)), (0.4, lambda: self.element("p", self.text(5, 70))))
+        heading = self.element(self.one_of("h2", "h3", "h4"), self.wording("sidebar", 1, 4))
+        content = self.some(
+            (0.8, lambda: self.links("sidebar", 10)), (0.4, lambda: self.element("p", self.text(5, 70)))
+        )
         return self.part("sidebar", (heading if self.chance(0.7) else "") + (content or self.text(4, 30)))
 
     def advert(self) -> str:
@@ -139,20 +158,22 @@ class _Composer:
 
     def form(self) -> str:
         fields = self.random.sample(["h3", "p", "label", "label", "button"], self.random.randint(1, 4))
-        return self.part("form", "".join(self.element(tag, self.wording("form", 1, 25 if tag == "p" else 4)) for tag in fields))
+        filled = (self.element(tag, self.wording("form", 1, 25 if tag == "p" else 4)) for tag in fields)
+        return self.part("form", "".join(filled))
 
     def share(self) -> str:
         return self.part("share", self.links("share", 2) if self.chance(0.6) else self.wording("share", 2, 8))
 
     def comments(self) -> str:
         def comment() -> str:
-            author = self.element(self.random.choice(["div", "h4", "b"]), self.wording("comments", 1, 4)) if signed else ""
+            author = self.element(self.one_of("div", "h4", "b"), self.wording("comments", 1, 4)) if signed else ""
             content = author + self.element("p", self.text(3, 120))
             return self.part("comment", content, has_own_tag=False) if boxed else content
 
         signed, boxed = self.chance(0.6), self.chance(0.8)
-        heading = self.element(self.random.choice(["h2", "h3"]), self.wording("comments", 1, 3)) if self.chance(0.6) else ""
-        return self.part("comments", heading + "".join(comment() for _ in range(self.random.randint(1, 5))), has_own_tag=False)
+        heading = self.element(self.one_of("h2", "h3"), self.wording("comments", 1, 3)) if self.chance(0.6) else ""
+        thread = "".join(comment() for _ in range(self.random.randint(1, 5)))
+        return self.part("comments", heading + thread, has_own_tag=False)
 
     def footer(self) -> str:
         text = self.wording("footer", 2, 40)
@@ -162,7 +183,7 @@ class _Composer:
     def links(self, kind: str, most_words: int) -> str:
         links = [self.link(self.wording(kind, 1, most_words)) for _ in range(self.random.randint(2, 6))]
         if self.chance(0.35):
-            return self.random.choice([" ", " | ", " > "]).join(links)
+            return self.one_of(" ", " | ", " > ").join(links)
         return self.element("ul", "".join(self.element("li", link) for link in links))
 
     def part(self, kind: str, content: str, has_own_tag: bool = True) -> str:
@@ -191,6 +212,9 @@ class _Composer:
         # The number keeps blocks distinct, since a block is labelled by its text.
         return " ".join(self.random.choices(self.words, k=count)) + str(self.random.randrange(1_000))
 
+    def one_of(self, *options):
+        return self.random.choice(options)
+
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 

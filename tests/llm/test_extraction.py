@@ -17,16 +17,17 @@ from tests.llm.corpus import CLASHING, frame, prose, stored
 # Layouts that are made up for the test. {0} to {3} are the article, {x} and {y} other text.
 LAYOUTS = [
     """<header><h1>{y}</h1></header><nav><a href=/>{y}</a></nav><div class="cookie-notice">{x}</div><main><article>
-    <h1>{0}</h1><p>{1}<div class="ad">{x}</div><p>{2}<p>{3}</article><section id="comments"><h3>{y}</h3><p>{x}</p></section>
-    </main><aside><h3>{y}</h3><p>{x}</p></aside><form><label>{y}</label><button>{y}</button></form><footer>{x}</footer>""",
+    <h1>{0}</h1><p>{1}<div class="ad">{x}</div><p>{2}<p>{3}</article>
+    <section id="comments"><h3>{y}</h3><p>{x}</p></section></main><aside><h3>{y}</h3><p>{x}</p></aside>
+    <form><label>{y}</label><button>{y}</button></form><footer>{x}</footer>""",
     """<div id="siteHeader"><a href=/>{y}</a></div><div class="wrap"><div class="left-sidebar"><p>{x}</p></div>
     <div class="post"><h2>{0}</h2><div>{1}</div><div>{2}</div><blockquote>{3}</blockquote></div>
     <div class="comment"><b>{y}</b><p>{x}</p></div></div><div id="footer"><p>{x}</p></div>""",
     """<div class="k1"><a href=/>{y}</a> | <a href=/>{y}</a></div><div class="k2"><h1>{0}</h1><p>{1}</p><p>{2}</p>
     <p>{3}</p></div><div class="k3"><ul><li><a href=/>{y}</a><li><a href=/>{y}</a></ul></div>
     <div class="k4">&copy; All rights reserved.</div>""",
-    """<table><tr><td class="menu"><a href=/>{y}</a><br><a href=/>{y}</a><td class="content"><h1>{0}</h1><p>{1}<p>{2}<p>{3}
-    <tr><td class="footer">{x}</table>""",
+    """<table><tr><td class="menu"><a href=/>{y}</a><br><a href=/>{y}</a>
+    <td class="content"><h1>{0}</h1><p>{1}<p>{2}<p>{3}<tr><td class="footer">{x}</table>""",
 ]
 
 
@@ -84,7 +85,8 @@ def test_hand_written_layouts_give_only_the_article(labeller, rng, layout):
 def test_a_labeller_can_be_trained_on_a_sites_own_pages(spark, rng):
     pairs = [(prose(rng, 20), prose(rng, 20)) for _ in range(300)]
     pages = [(f"<article>{other}</article><footer>{wanted}</footer>", wanted) for wanted, other in pairs]
-    trained = extraction.train_labeller(spark.createDataFrame([*pages[9:], (None, "")], "html string, main_text string"))
+    labelled = spark.createDataFrame([*pages[9:], (None, "")], "html string, main_text string")
+    trained = extraction.train_labeller(labelled)
     assert trained.main_texts(pa.array([page for page, _ in pages[:9]])).to_pylist() == [text for _, text in pages[:9]]
 
 
@@ -93,7 +95,8 @@ def test_odd_pages_are_read_whole_and_keep_their_columns(spark, labeller, rng):
     pages = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", "<nav><a href=/>Home</a></nav><p class=")]
     pages.append((3, "u", f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(long)}</article><footer>Imprint"))
     result = extraction.extract_main_text(frame(spark, pages, "pages", clashing=True), labeller)
-    assert ordered_rows(result) == [(*page, *CLASHING, text) for page, text in zip(pages, ["", "", "", "", "\n".join(long)])]
+    texts = ["", "", "", "", "\n".join(long)]
+    assert ordered_rows(result) == [(*page, *CLASHING, text) for page, text in zip(pages, texts)]
 
 
 def test_the_articles_of_the_sample_are_extracted_exactly(spark, data_root):
