@@ -26,14 +26,18 @@ SYMBOLS_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 18
 
 # The text preparation that is implemented here, in the notation of tokenizer files.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True}
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Latin letters and common punctuation never combine, and all versions of Unicode treat them alike.
 _BEYOND_LATIN = r"[^\x00-\x{24f}\x{2010}-\x{2027}]"
 _OTHER, _LETTER, _NUMBER, _SPACE, _BREAK = range(5)
-_CLASSES = np.array([_LETTER * char.isalpha() + _NUMBER * char.isnumeric() for char in map(chr, range(0x2028))], np.int8)
+_CLASSES = np.int8([_LETTER * char.isalpha() + _NUMBER * char.isnumeric() for char in map(chr, range(0x3000))])
 _CLASSES[[ord(" "), 0x85, 0xA0, ord("\n")]] = _SPACE, _SPACE, _SPACE, _BREAK
 
 
@@ -65,7 +69,7 @@ class Tokenizer:
             raise ValueError(f"{file} is not a lower-casing, byte-level BPE vocabulary with marked word ends")
 
         symbols = np.array([[vocabulary[char + suffix] for char in _byte_characters()] for suffix in ("", word_end)])
-        merges = [Merge(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
+        merges = [Merge(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         label_of = {number: label for label, number in (vocabulary | special).items()}
         labels = pa.array([label_of.get(number) for number in range(max(label_of) + 1)], pa.string())
@@ -92,8 +96,9 @@ class Tokenizer:
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         """All pieces become one list of words, in which a line break ends each piece and yields no id."""
         unusual = pc.match_substring_regex(pieces, "|".join([_BEYOND_LATIN, *map(re.escape, self.special)]))
-        latin, others = pieces.filter(pc.invert(unusual)), pieces.filter(unusual).to_pylist()
-        words = pa.concat_arrays([_latin_words(latin), pa.array(self._any_words(others), pa.string())]).dictionary_encode()
+        latin = _latin_words(pieces.filter(pc.invert(unusual)))
+        others = pa.array(self._any_words(pieces.filter(unusual).to_pylist()), pa.string())
+        words = pa.concat_arrays([latin, others]).dictionary_encode()
 
         fixed = {"\n": [], **{marker: [number] for marker, number in self.special.items()}}
         walked = map_chunks(self._encode_words, words.dictionary, SYMBOLS_AT_ONCE)
@@ -163,7 +168,8 @@ def round_trip_digests(
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(ids: pa.Array) -> pa.Array:
         lengths = ids.value_lengths().cast(pa.int64())
-        decoded = (text for part in slices_of(lengths.to_numpy(), TOKENS_AT_ONCE) for text in tokenizer.decode(ids[part]))
+        parts = slices_of(lengths.to_numpy(), TOKENS_AT_ONCE)
+        decoded = (text for part in parts for text in tokenizer.decode(ids[part]))
         of_ids = [sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]
         of_texts = [sha256(text.as_buffer()).hexdigest() for text in decoded]
         return pa.StructArray.from_arrays([lengths, of_ids, of_texts], ["n_tokens", "ids_sha256", "decoded_sha256"])
@@ -179,8 +185,9 @@ def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray
 
 def _latin_words(pieces: pa.StringArray) -> pa.StringArray:
     """Lower-case and pre-split Latin pieces by character classes, many times faster than by matching the pattern."""
-    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces) + 1], pa.concat_arrays([pieces, pa.array(["  "])])), "\n")
-    text = listed[0].as_py().lower()
+    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "\n")[0].as_py()
+    # The closing spaces leave room to look two characters past an apostrophe.
+    text = listed.lower() + ("\n  " if len(pieces) else "  ")
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     kind = _CLASSES[points]
     opens = (np.diff(kind, prepend=-1) != 0) | (kind == _NUMBER) | (kind == _BREAK)

@@ -19,7 +19,8 @@ from earshot.llm.automaton import Merge, TokenAutomaton
 from tests.compare import ordered_rows, rows
 from tests.llm.corpus import CLASHING, frame, odd_documents, stored
 
-TRICKY = [*"'sStTrevmld aA1²!\n\t\x1c\x85\xa0 Σİßé́Å日😀", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
+TRICKY = [*"'sStTrevmld aA1²!\n\t\x1c\x85\xa0\u2003Σİßé\u0301\u212b’日😀"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 @pytest.fixture(scope="module")
@@ -63,14 +64,18 @@ def test_merges_of_unknown_tokens_and_other_kinds_of_vocabulary_are_refused():
 def test_tricky_texts_are_encoded_and_decoded_as_by_the_library(tokenizer, library, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert tokenizer.decode(ids).to_pylist() == [library.decode(row, skip_special_tokens=False) for row in ids.to_pylist()]
+    decoded = [library.decode(row, skip_special_tokens=False) for row in ids.to_pylist()]
+    assert tokenizer.decode(ids).to_pylist() == decoded
 
 
-def test_every_assigned_character_is_treated_as_by_the_library(tokenizer, library):
+@pytest.mark.parametrize("follower", ["b", "\u0323"], ids=["letter", "combining mark"])
+def test_every_assigned_character_is_treated_as_by_the_library(tokenizer, library, follower):
     points = [*range(0xD800), *range(0xF900, 0x20000), *range(0x2E000, 0x34000, 7), *range(0xE0000, 0xE0200)]
-    texts = [" ".join(f"a{chr(point)}̣" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    pieces = [f"a{chr(point)}{follower}" for point in points]
+    texts = [" ".join(pieces[at : at + 64]) for at in range(0, len(pieces), 64)]
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
-    differing = [text for text, got, wanted in zip(texts, tokenizer.encode(pa.array(texts)).to_pylist(), expected) if got != wanted]
+    encoded = tokenizer.encode(pa.array(texts)).to_pylist()
+    differing = [text for text, got, wanted in zip(texts, encoded, expected) if got != wanted]
     assert [hex(ord(text[1])) for text in differing] == []
 
 
