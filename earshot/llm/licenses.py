@@ -55,7 +55,8 @@ def scan_licenses(
         .groupBy("key")
         .agg(F.collect_set("best.label").alias("quoted"), F.max("best.containment").alias("containment"))
     )
-    found = let(_words(text_of(text_column)), lambda words: record(n_words=F.size(words), places=_places(words, phrases)))
+    all_words = _words(text_of(text_column))
+    found = let(all_words, lambda words: record(n_words=F.size(words), places=_places(words, phrases)))
     named = docs.select(row_key(id_column, text_column).alias("key"), one_row_each(found)).select(
         "key",
         F.col("n_words").cast("long"),

@@ -129,9 +129,10 @@ def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values that share their ``key`` with another one. They must sort by that key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda value, index: key(value).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
-        )
+        def key_at(index: Column) -> Column:
+            return key(F.get(ordered, index))
+
+        return F.filter(ordered, lambda value, index: key(value).isin(key_at(index - 1), key_at(index + 1)))
 
     return let(F.sort_array(values), with_equal_neighbour)
 

@@ -56,7 +56,8 @@ class SecretTagger:
         tags = self.model.decode(self.model.scores(_features(words)), words.offsets)
         first = np.flatnonzero(tags == BEGIN)
         last = np.flatnonzero((tags != OUTSIDE) & (np.append(tags[1:], OUTSIDE) != INSIDE))
-        found = zip((np.searchsorted(words.offsets, first, "right") - 1).tolist(), words.starts[first], words.ends[last])
+        owners = np.searchsorted(words.offsets, first, "right") - 1
+        found = zip(owners.tolist(), words.starts[first], words.ends[last])
         for text, byte_spans in groupby(found, itemgetter(0)):
             byte, point = words.text_starts[text], 0
             for _, start, end in byte_spans:

@@ -97,7 +97,8 @@ def redact_secrets(
 
 def describe_spans(spans: Column) -> Column:
     """An array of spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def pattern_spans(text: str) -> Iterator[Span]:

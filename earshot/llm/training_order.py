@@ -80,7 +80,9 @@ def write_training_order(
     spark = docs.sparkSession
     if files.exists(spark, location):
         raise FileExistsError(location)
-    rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    rows = docs.select(
+        F.spark_partition_id().alias("part"), F.col(id_column).alias("id"), text_of(text_column).alias("text")
+    )
     id_list = f"array<{rows.schema['id'].dataType.simpleString()}>"
 
     counted = rows.drop("id").mapInArrow(partial(_count_tokens, tokenizer=tokenizer), "part int, tokens long")
@@ -172,7 +174,8 @@ def _pack(
         used = len(stream) - left_over
         yield _sequences(stream[:used], doc_ends, doc_ids, number, layout)
         finished = np.searchsorted(doc_ends, used, "right")
-        stream, doc_ends, doc_ids, number = stream[used:], doc_ends[finished:] - used, doc_ids[finished:], number + n_full
+        stream, doc_ends, doc_ids = stream[used:], doc_ends[finished:] - used, doc_ids[finished:]
+        number += n_full
     if due:
         raise RuntimeError("A partition changed between counting and packing; store the input as a table first")
     if len(stream):
@@ -200,7 +203,8 @@ def _sequences(
 def _write_shards(batches: Iterator[pa.RecordBatch], location: str, layout: Layout) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            for shard, first, count in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)):
+            shards = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+            for shard, first, count in zip(*shards):
                 yield int(shard), batch.slice(first, count)
 
     for shard, pieces in groupby(runs(), itemgetter(0)):

@@ -149,7 +149,7 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         host_of(F.col("url")),
         lambda host: F.transform(depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth)),
     )
-    probes = urls.select("url", path_of(F.col("url")).alias("path"), F.explode(F.array_distinct(domains)).alias("suffix"))
+    probes = urls.withColumn("path", path_of(F.col("url"))).withColumn("suffix", F.explode(F.array_distinct(domains)))
     fits = (F.col("suffix") == F.col("domain")) & F.col("path").startswith(F.col("prefix"))
     rule = F.concat("domain", "prefix")
     ranked = record(length=F.length(rule), allows=F.col("action") == ALLOW, rule=rule, action=F.col("action"))

@@ -34,7 +34,8 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words = find_words(pa.array(texts, pa.string()))
     spelled = [words.data[start:end].decode() for start, end in zip(words.starts, words.ends)]
-    assert [spelled[a:b] for a, b in zip(words.offsets, words.offsets[1:])] == [re.findall(r"\w+", t or "") for t in texts]
+    by_text = [spelled[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
+    assert by_text == [re.findall(r"\w+", t or "") for t in texts]
     hashes = hash_spans(words.data, words.starts, words.ends).tolist()
     assert len(set(hashes)) == len(set(spelled)) == len(set(zip(hashes, spelled)))
 

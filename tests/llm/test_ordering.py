@@ -32,11 +32,12 @@ def test_neighbours_are_scattered_and_seeds_are_unrelated(spark):
 
 
 def test_shards_are_even_and_gapless_whatever_the_partitions(spark, shuffled_joins):
-    docs = frame(spark, [*odd_documents(), *[(1, "copy")] * 40], clashing=True).withColumn("slot", F.lit("old"))
+    given = [*odd_documents(), *[(1, "copy")] * 40]
+    docs = frame(spark, given, clashing=True).withColumn("slot", F.lit("old"))
     few, many = (rows(sharding.assign_shards(docs.repartition(n), ["doc_id", "text", "a.b"], shards=4)) for n in (1, 6))
     assert few == many
     assert sorted((shard, slot) for *_, slot, shard in few) == sorted((n % 4, n // 4) for n in range(54))
-    assert Counter(row[:-2] for row in few) == Counter((*doc, *CLASHING) for doc in [*odd_documents(), *[(1, "copy")] * 40])
+    assert Counter(row[:-2] for row in few) == Counter((*doc, *CLASHING) for doc in given)
 
 
 def test_written_shards_are_in_slot_order(spark, shuffled_joins, tmp_path):
@@ -47,7 +48,8 @@ def test_written_shards_are_in_slot_order(spark, shuffled_joins, tmp_path):
 
 def test_the_shard_list_describes_every_document(spark, sample):
     listed = queries.document_shards(spark, sample)
-    expected = [(doc, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc, text in stored(sample, "documents")]
+    contents = [(doc, text.encode()) for doc, text in stored(sample, "documents")]
+    expected = [(doc, len(content) + 1, zlib.crc32(content), "rows") for doc, content in contents]
     assert [row[:4] for row in rows(listed)] == sorted(expected)
     assert not re.search("Python|Arrow", physical_plan(listed))
 
@@ -67,7 +69,8 @@ def test_the_token_shards_give_back_every_document(spark, tokenizer, write, tmp_
     location, index = write(frame(spark, docs, clashing=True), "token shards")
     layout, entries = training_order.read_layout(location), index.orderBy("sequence").collect()
     sequences = list(training_order.read_sequences(location))
-    assert sorted(entry.slot for entry in entries) == list(range(layout.n_sequences)) != [entry.slot for entry in entries]
+    slots = [entry.slot for entry in entries]
+    assert sorted(slots) == list(range(layout.n_sequences)) != slots
 
     stream = np.concatenate([sequences[entry.slot][: entry.n_tokens] for entry in entries])
     pieces = np.split(stream, np.flatnonzero(stream == layout.separator) + 1)[:-1]
@@ -91,7 +94,8 @@ def test_the_token_shards_give_back_every_document(spark, tokenizer, write, tmp_
 
 def test_the_seed_alone_decides_the_order_and_nothing_is_overwritten(spark, rng, write):
     docs = frame(spark, [(n, prose(rng, 30)) for n in range(40)])
-    first, again, other = (ordered_rows(write(docs, name, seed=seed)[1].orderBy("slot")) for name, seed in zip("abc", (1, 1, 2)))
+    indexes = [write(docs, name, seed=seed)[1] for name, seed in zip("abc", (1, 1, 2))]
+    first, again, other = (ordered_rows(index.orderBy("slot")) for index in indexes)
     assert first == again != other
     with pytest.raises(FileExistsError):
         write(docs, "a")

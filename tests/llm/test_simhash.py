@@ -36,7 +36,8 @@ def test_bit_planes_find_exactly_the_close_pairs_in_range(rng, radius):
     probes, kept = clustered(rng, 90), clustered(rng, 300)
     first, end = np.array([sorted(rng.sample(range(301), 2)) for _ in probes]).T
     found = [pair for batch in close_pairs(probes, kept, first, end, radius) for pair in zip(*batch)]
-    assert found == [(i, j) for i in range(90) for j in range(first[i], end[i]) if distance(probes[i], kept[j]) <= radius]
+    in_range = [(i, j) for i in range(90) for j in range(first[i], end[i])]
+    assert found == [(i, j) for i, j in in_range if distance(probes[i], kept[j]) <= radius]
 
 
 @pytest.mark.parametrize(("radius", "tile_size"), [(3, 4_096), (3, 7), (5, 50), (0, 7)])
@@ -51,7 +52,8 @@ def test_spanning_links_connect_what_all_pairs_would(spark, rng, radius, tile_si
 def test_the_groups_of_the_sample_equal_a_plain_search(spark, data_root):
     data = str(data_root / "sf0.01")
     prints = {doc: plain_fingerprint(text) for doc, text in stored(data, "documents")}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3])
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
+    roots = smallest_reachable(prints, close)
     found = queries.near_duplicate_groups(spark, data).select("doc_id", "fingerprint", "component_id")
     assert rows(found) == sorted((doc, f"{prints[doc]:016x}", roots[doc]) for doc in prints)
 
@@ -65,7 +67,8 @@ def test_odd_rows_are_fingerprinted_and_grouped(spark, shuffled_joins):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = [*[(n, "The same  old TEXT again") for n in range(300, 100, -1)], (None, "the same old text again")]
-    docs += [(1, "twice the row"), (1, "twice the row"), (1, "another text, same id"), (None, "nameless"), (2, None), (3, "")]
+    docs += [(1, "twice the row"), (1, "twice the row"), (1, "another text, same id")]
+    docs += [(None, "nameless"), (2, None), (3, "")]
     kept = simhash.drop_near_duplicates(frame(spark, docs, clashing=True))
     survivors = [(None, "nameless"), (1, "another text, same id"), (1, "twice the row"), (2, None), docs[199]]
     assert rows(kept) == [(*doc, *CLASHING) for doc in survivors]

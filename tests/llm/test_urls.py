@@ -41,11 +41,12 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, sample, tmp_path):
 
 
 def test_blocks_spread_along_chains_unless_an_alias_is_allowed(spark, shuffled_joins):
+    link = canonical("http://bad.test/")
     pages = [
         (1, "http://a.test/1", canonical("/2")),
         (2, "https://a.test/2#top", '<meta content="0; URL=//b.test/x?p=1&amp;q=2" http-equiv="Refresh">'),
         (3, "http://b.test/x?p=1&q=2", None),
-        (4, "http://c.test/", f"<!-- {canonical('http://bad.test/')} --><script>'{canonical('http://bad.test/')}'</script>"),
+        (4, "http://c.test/", f"<!-- {link} --><script>'{link}'</script>"),
         (5, "http://bad.test/both", canonical("http://good.test/")),
         (6, "http://d.test/", canonical("http://bad.test/both")),
         (7, "http://good.test/", ""),
@@ -54,8 +55,10 @@ def test_blocks_spread_along_chains_unless_an_alias_is_allowed(spark, shuffled_j
         (None, "http://a.test/1", ""),
         (None, "http://a.test/1", ""),
     ]
-    policy = [("block", "BAD.test", "/"), ("allow", "good.test", None), ("block", "tie.test", "/"), ("allow", "tie.test", "/")]
-    redirects = spark.createDataFrame([("http://b.test/x?p=1&q=2", "http://www.bad.test/unfetched"), (None, "x"), ("y", None)])
+    policy = [("block", "BAD.test", "/"), ("allow", "good.test", None)]
+    policy += [("block", "tie.test", "/"), ("allow", "tie.test", "/")]
+    hop = ("http://b.test/x?p=1&q=2", "http://www.bad.test/unfetched")
+    redirects = spark.createDataFrame([hop, (None, "x"), ("y", None)])
     judged = urls.judge_urls(frame(spark, pages, "pages", clashing=True), urls.rule_table(spark, policy * 2), redirects)
     assert rows(judged.select("page_id", "verdict", "reason")) == [
         *[(page, "block", "blocked alias") for page in (None, None, 1, 2, 3)],
@@ -75,7 +78,8 @@ def test_without_rules_everything_is_allowed(spark):
 
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://a.test/x/y/z.html?q=1", "http://a.test"]
-    links = ["https://b.test/p", "//b.test/p", "/p?r=/..", "p", "./p/", "../p#f", "../../../p", "..", "?s=2", "p/./q/../r"]
+    links = ["https://b.test/p", "//b.test/p", "/p?r=/..", "p", "./p/"]
+    links += ["../p#f", "../../../p", "..", "?s=2", "p/./q/../r"]
     pairs = spark.createDataFrame([(base, link) for base in bases for link in links], "base string, link string")
     resolved = rows(pairs.select("*", urls.resolve(F.col("base"), F.col("link"))))
     assert resolved == [(base, link, urljoin(base, link)) for base, link, _ in resolved]
