@@ -50,7 +50,7 @@ def distinct_through(facts: Mapping[str, DataFrame], links: DataFrame) -> DataFr
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(F.struct(key, "tile").alias("cell"), "anchor", "value")
     )
-    reached = look_up(probes, tiled_links, "cell", "value").select(group, "anchor", "value").distinct()
+    reached = look_up(probes, tiled_links, "cell", "value").select(group, "anchor", "value").dropna().distinct()
     return (
         stack([whole, reached.groupBy(group, "anchor").agg(*counts)])
         .groupBy(group, "anchor")
