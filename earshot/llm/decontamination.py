@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from earshot.llm.tables import row_key, text_of
 from earshot.operators.frames import stack
 from earshot.sources.scratch import staged
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 COSINES_AT_ONCE = 1 << 18
 
 
@@ -31,15 +30,17 @@ class Criteria:
     """When a stretch of text counts as an item.
 
     Attributes:
-        min_cosine: Passages at least this close are examined. It is eased for items that fill only part
-            of a passage, whose cosine is lower by the root of that part.
+        min_cosine: Passages at least this close are examined. It is eased by the ratio of their lengths where
+            the item's vector is the shorter, since even a copy within other words gets no closer than that.
+        chance_cosine: It is never eased below this, which unrelated passages reach now and then.
         min_share: The share of the item's words that must appear in order.
         min_share_with_answer: The share that is enough if the answer appears too.
         min_words: Fewer common words than this prove nothing, so shorter items never match.
         closing_words: Of an item that has no answer, this many last words stand in for it.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.45
+    chance_cosine: float = 0.27
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 8
@@ -57,7 +58,7 @@ def find_leaks(
 ) -> DataFrame:
     """Each document and item that match: the id, ``item_id, lcs_share, answer_found, cosine``, at their best place.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is searched in blocks of about 4 MB, each of which is sent to
+    ``benchmark`` has ``item_id`` and ``text``. It is searched in blocks of about 2 MB, each of which is sent to
     the tasks and costs one more read of the corpus. ``space`` is fitted on ``docs`` unless one is given.
 
     Case and punctuation are ignored. Null and empty texts match nothing, on either side. Rows with equal id
@@ -124,14 +125,12 @@ def common_subsequence_length(item: Sequence[int], text: Sequence[int]) -> int:
 
 @dataclass(frozen=True)
 class _Block:
-    """Some benchmark items, ready to be searched for. A query is scaled so that a product of 1 makes a candidate."""
+    """Some benchmark items, ready to be searched for."""
 
     item_ids: pa.Array
     items: Terms
     answers: Terms
-    queries: np.ndarray
-    query_items: np.ndarray
-    query_cosines: np.ndarray
+    queries: Passages
 
 
 def _leaks(
@@ -166,11 +165,8 @@ def _prepare(items: pa.Table, space: LatentSpace, criteria: Criteria) -> _Block:
     item_ids, texts, answers = (column.combine_chunks() for column in items.columns)
     terms = terms_of(texts)
     passages = space.embed(terms)
-    lengths = np.diff(terms.offsets)[passages.text]
-    usable = lengths >= criteria.min_words
-    cosines = (criteria.min_cosine * np.sqrt(np.minimum(lengths[usable] / (2 * STRIDE), 1))).astype(np.float32)
-    queries = passages.vectors[usable] / cosines[:, None]
-    return _Block(item_ids, terms, terms_of(answers), queries, passages.text[usable], cosines)
+    usable = np.diff(terms.offsets)[passages.text] >= criteria.min_words
+    return _Block(item_ids, terms, terms_of(answers), Passages(*(part[usable] for part in passages)))
 
 
 def _search(
@@ -179,7 +175,7 @@ def _search(
     for rows in (batch[part] for batch in batches for part in chunks_of(batch["text"])):
         terms = terms_of(rows["text"])
         passages, best = space.embed(terms), {}
-        for passage, item, cosine in _candidates(passages, block):
+        for passage, item, cosine in _candidates(passages, block.queries, criteria):
             row = passages.text[passage]
             place = passages.first_word[passage] - terms.offsets[row]
             if evidence := _align(_words(terms, row), place, block, item, criteria):
@@ -192,14 +188,16 @@ def _search(
             )
 
 
-def _candidates(passages: Passages, block: _Block) -> Iterator[tuple[int, int, float]]:
-    """Every passage, item and cosine that reach the item's threshold."""
-    step = max(COSINES_AT_ONCE // max(len(block.queries), 1), 64)
-    for start, stop in pairwise([*range(0, len(passages.text), step), len(passages.text)]):
-        products = passages.vectors[start:stop] @ block.queries.T
-        passage, query = np.divmod(np.flatnonzero(products >= 1), max(len(block.queries), 1))
-        cosines = products[passage, query] * block.query_cosines[query]
-        yield from zip((start + passage).tolist(), block.query_items[query].tolist(), cosines.tolist())
+def _candidates(passages: Passages, queries: Passages, criteria: Criteria) -> Iterator[tuple[int, int, float]]:
+    """Every passage, item and cosine that are close enough to be examined."""
+    n_queries = max(len(queries.text), 1)
+    step = max(COSINES_AT_ONCE // n_queries, 64)
+    for start in range(0, len(passages.text), step):
+        cosines = (passages.vectors[start : start + step] @ queries.vectors.T).ravel()
+        cells = np.flatnonzero(cosines >= criteria.chance_cosine)
+        passage, query, cosine = start + cells // n_queries, cells % n_queries, cosines[cells]
+        close = cosine >= criteria.min_cosine * np.minimum(queries.norms[query] / passages.norms[passage], 1)
+        yield from zip(passage[close].tolist(), queries.text[query[close]].tolist(), cosine[close].tolist())
 
 
 def _align(text: np.ndarray, place: int, block: _Block, item: int, criteria: Criteria) -> tuple[float, bool] | None:

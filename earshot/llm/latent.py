@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from earshot.llm.arrays import chunks_of, find_words, hash_spans, offsets_of, ranges, top_bits
 
 TERM_BITS = 18
-FEATURES = 2_048
-RANK = 128
+FEATURES = 1_024
+RANK = 256
 OVERSAMPLING = 8
 STRIDE = 16
 CHUNK_BYTES = 2 << 20
-ROWS_AT_ONCE = 64
+ROWS_AT_ONCE = 32
 SLICE_VALUES = 8_192
 TASKS_PER_SUM = 256
 
@@ -43,7 +43,10 @@ class Terms(NamedTuple):
 
 
 class Strips(NamedTuple):
-    """Sparse TF-IDF rows of ``STRIDE`` consecutive words each. ``first_word`` indexes ``Terms.hashes``."""
+    """Sparse TF-IDF rows of ``STRIDE`` consecutive words each. ``first_word`` indexes ``Terms.hashes``.
+
+    Term frequency is binary within a strip, so that a run of one word cannot drown its neighbours.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -52,9 +55,10 @@ class Strips(NamedTuple):
 
 
 class Passages(NamedTuple):
-    """Unit vectors of passages of up to two strips. Any ``STRIDE`` consecutive words lie whole in one of them."""
+    """Two strips each, as unit vectors and their former lengths. Any ``STRIDE`` words in a row lie within one."""
 
     vectors: np.ndarray
+    norms: np.ndarray
     text: np.ndarray
     first_word: np.ndarray
 
@@ -74,8 +78,9 @@ class LatentSpace:
         continued = np.diff(strips.text, append=-1) == 0
         opens = np.flatnonzero(continued | (np.diff(strips.text, prepend=-1) != 0))
         vectors = halves[opens] + halves[opens + continued[opens]]
-        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
-        return Passages(vectors, strips.text[opens], strips.first_word[opens])
+        norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
+        vectors /= norms[:, None]
+        return Passages(vectors, norms, strips.text[opens], strips.first_word[opens])
 
 
 def terms_of(texts: pa.Array) -> Terms:
@@ -91,7 +96,7 @@ def fit_latent_space(docs: DataFrame, rank: int = RANK, seed: int = 42, text_col
     texts, random = docs.select(F.col(text_column).alias("text")), np.random.default_rng(seed)
     counts = _sum_over(texts, _document_counts, ((1 << TERM_BITS) + 1,))
     signs = random.choice([-1, 1], 1 << TERM_BITS)
-    weights = (signs * (1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))).astype(np.float32)
+    weights = (signs * np.log1p(max(counts[-1], 1) / np.maximum(counts[:-1], 1))).astype(np.float32)
 
     probe = np.linalg.qr(random.standard_normal((FEATURES, rank + OVERSAMPLING)))[0]
     sketch = _sum_over(texts, partial(_gram_times, weights=weights, probe=probe.astype(np.float32)), probe.shape)
@@ -108,12 +113,13 @@ def _strips(terms: Terms, term_weights: np.ndarray) -> Strips:
     lengths = np.diff(terms.offsets)
     n_strips = -(-lengths // STRIDE)
     cells = ranges(offsets_of(n_strips)[:-1] * STRIDE, lengths)
-    term = top_bits(terms.hashes, TERM_BITS)
-    features, weights = np.zeros(n_strips.sum() * STRIDE, np.int64), np.zeros(n_strips.sum() * STRIDE, np.float32)
-    features[cells], weights[cells] = term & (FEATURES - 1), term_weights[term]
+    padded = np.full(n_strips.sum() * STRIDE, -1, np.int32)
+    padded[cells] = top_bits(terms.hashes, TERM_BITS)
+    term = np.sort(padded.reshape(-1, STRIDE))
+    weights = term_weights[term] * (np.diff(term, prepend=np.int32(-1)) != 0)
     text = np.repeat(np.arange(len(lengths)), n_strips)
     first_word = terms.offsets[text] + STRIDE * ranges(np.zeros_like(n_strips), n_strips)
-    return Strips(features.reshape(-1, STRIDE), weights.reshape(-1, STRIDE), text, first_word)
+    return Strips(term & (FEATURES - 1), weights, text, first_word)
 
 
 def _project(strips: Strips, matrix: np.ndarray) -> np.ndarray:
@@ -134,10 +140,7 @@ def _document_counts(terms: Terms) -> np.ndarray:
 
 
 def _gram_times(terms: Terms, weights: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ probe`` for the matrix ``A`` of these strips, each scaled to about unit length.
-
-    The length is read off the projection. Scaling stops a line of one repeated word from outweighing the rest.
-    """
+    """``A.T @ A @ probe`` for the matrix ``A`` of these strips, each scaled to about unit length."""
     strips = _strips(terms, weights)
     projected = _project(strips, probe)
     projected /= np.maximum(np.einsum("ij,ij->i", projected, projected) * len(probe) / probe.shape[1], 1e-12)[:, None]
@@ -156,7 +159,8 @@ def _sum_over(texts: DataFrame, measure: Callable[[Terms], np.ndarray], shape: t
         flat = sum((measure(terms_of(chunk)) for chunk in chunks), np.zeros(shape)).ravel()
         starts = range(0, len(flat), SLICE_VALUES)
         if flat.any():
-            yield pa.record_batch({"start": starts, "values": [flat[at : at + SLICE_VALUES].tobytes() for at in starts]})
+            pieces = [flat[start : start + SLICE_VALUES].tobytes() for start in starts]
+            yield pa.record_batch({"start": starts, "values": pieces})
 
     def sum_slices(group: pa.Table) -> pa.Table:
         values = sum(np.frombuffer(values) for values in group["values"].to_pylist())

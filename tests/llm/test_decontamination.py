@@ -24,6 +24,11 @@ def surrounded(rng, text):
     return f"{prose(rng, rng.randrange(150))} {text} {prose(rng, rng.randrange(150))}"
 
 
+def search(spark, texts, items):
+    benchmark = frame(spark, list(enumerate(items)), "benchmark")
+    return decontamination.find_leaks(frame(spark, list(enumerate(texts))), benchmark)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 5), max_size=80))
 def test_the_subsequence_length_equals_the_full_table(a, b):
@@ -48,16 +53,25 @@ def test_the_randomised_svd_finds_the_spectrum_of_a_corpus_with_topics(spark, rn
 def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, rng, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 8_000)
     items = [prose(rng, rng.randint(10, 90)) for _ in range(50)]
-    planted = [*items, *[item.upper().replace(" ", ", ") for item in items], *[reworded(rng, item, 0.2) for item in items * 2]]
+    planted = [*items, *[item.upper().replace(" ", ", ") for item in items]]
+    planted += [reworded(rng, item, 0.2) for item in items * 2]
     texts = [*[surrounded(rng, text) for text in planted], *[prose(rng, 400) for _ in range(300)]]
     texts += [surrounded(rng, " ".join(reversed(item.split()))) for item in items]
-    leaks = decontamination.find_leaks(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(items)), "benchmark"))
+    leaks = search(spark, texts, items)
     found = {(doc, item): share for doc, item, share, *_ in rows(leaks)}
     assert set(found) <= {(doc, doc % 50) for doc in range(200)}
     assert all(found.get((doc, doc % 50)) == 1 for doc in range(100))
     assert len(found) >= 195
 
 
+def test_neither_a_flood_of_copies_nor_a_run_of_one_word_hides_an_item(spark, rng):
+    items = [prose(rng, 15) for _ in range(20)]
+    drowned = [" ".join([*[WORDS[-n]] * (20 + n), item, *[WORDS[-n]] * 30]) for n, item in enumerate(items)]
+    texts = [*drowned, *[surrounded(rng, items[0])] * 200, *[prose(rng, 200) for _ in range(400)]]
+    leaks = search(spark, texts, items)
+    assert rows(leaks.select("doc_id", "item_id")) == [(doc, doc if doc < 20 else 0) for doc in range(220)]
+
+
 def test_half_a_question_counts_only_together_with_its_answer(spark, rng):
     question = rng.sample(WORDS, 30)
     opening = " ".join(question[:18])
@@ -68,7 +82,8 @@ def test_half_a_question_counts_only_together_with_its_answer(spark, rng):
 
 def test_odd_rows_are_judged_by_their_own_text(spark, rng, shuffled_joins):
     item, clean = prose(rng, 30), odd_documents()
-    docs = frame(spark, [*clean, (None, item), (7, f"{prose(rng, 50_000)} {item}"), (8, item), (8, item)], clashing=True)
+    leaky = [(None, item), (7, f"{prose(rng, 50_000)} {item}"), (8, item), (8, item)]
+    docs = frame(spark, [*clean, *leaky], clashing=True)
     benchmark = frame(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "One")], "benchmark", clashing=True)
     space = latent.fit_latent_space(docs)
     flags = rows(decontamination.flag_contamination(docs, benchmark, space=space))
