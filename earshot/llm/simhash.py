@@ -29,6 +29,7 @@ RADIUS = 3
 HASH_SEED = 42
 AGREEING_BANDS = 2
 TILE_SIZE = 4_096
+HASHES_AT_ONCE = 1 << 14
 FINGERPRINTS_AT_ONCE = 1 << 18
 
 
@@ -127,7 +128,10 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
