@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from earshot.operators.frames import stack
 from earshot.operators.timestamps import START
 from earshot.plans import classifier, live
 from earshot.plans.run import Run
+from earshot.session import concurrently
 from earshot.settings import DEFAULTS, Settings
 from earshot.sources import catalog, files
 from earshot.sources.deliveries import split_by_time
-from earshot.sources.scratch import materialize, staged
+from earshot.sources.scratch import materialize, scratch_folder, staged
 
 # The figures of each dashboard table that a read-back reports; the last is its headline.
 FIGURES = {
@@ -35,15 +38,22 @@ def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """Validate, compute the KPIs, catch up on traffic, alert, fit the classifier and publish.
 
     Returns each published table's row count and headline figure, as read back from the catalog.
-    The KPIs and the classifier share one pass over the sessions, and the stream reads only the
-    files that are new.
+    The KPIs and the classifier share one pass over the sessions. Beside them runs the stream, which
+    reads only the files that are new.
     """
-    run = Run(spark, data_dir, settings)
+    run = Run(spark, data_dir, replace(settings, output=settings.output or scratch_folder(spark)))
     _validate(run)
-    per_user = materialize(run.per_user)
-    tables = _dashboard_tables(run, per_user, live.catch_up_traffic(run))
-    classifier.train_and_report(run, per_user)
-    return _headlines(run.publish_all(tables))
+
+    def about_traffic() -> dict[str, DataFrame]:
+        return _traffic_tables(live.catch_up_traffic(run))
+
+    def about_users() -> dict[str, DataFrame]:
+        per_user = materialize(run.per_user)
+        steps = (partial(step, run, per_user) for step in (_kpi_tables, classifier.train_and_report))
+        return concurrently(spark, *steps)[0]
+
+    user_tables, traffic_tables = concurrently(spark, about_users, about_traffic)
+    return _headlines(run.publish_all(user_tables | traffic_tables))
 
 
 def publish_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,7 +102,7 @@ def _publications(run: Run) -> Iterator[dict[str, DataFrame]]:
     earlier, _ = split_by_time(parsed, "arrived_at", settings.period.month_starts()[-1:])
     for sessions in (earlier, parsed):
         windows = traffic.closed_windows(sessions, delay_minutes=settings.watermark_minutes)
-        yield _dashboard_tables(run, activity.sessions_per_user(sessions, settings.period), windows)
+        yield _kpi_tables(run, activity.sessions_per_user(sessions, settings.period)) | _traffic_tables(windows)
 
 
 def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,23 +117,23 @@ def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _validate(run: Run) -> None:
-    tables = {name: run.raw[name] for name in validation.ENTITY_TABLES}
+    tables = run.raw.several(validation.ENTITY_TABLES)
     for name, columns in validation.REQUIRED_COLUMNS.items():
         validation.require_columns(name, tables[name], columns)
     for sizes in validation.validate_tables(tables).collect():
         log.info("Table %s has %d rows and %d columns", *sizes)
 
 
-def _dashboard_tables(run: Run, per_user: DataFrame, windows: DataFrame) -> dict[str, DataFrame]:
+def _kpi_tables(run: Run, per_user: DataFrame) -> dict[str, DataFrame]:
     settings = run.settings
     counts = kpis.populations(
         per_user, run.raw["customers"], run.subscriptions, settings.period, settings.min_sessions
     )
-    return {
-        **kpis.kpi_tables(materialize(counts), settings.min_sessions),
-        "sessions_5m": windows,
-        "sessions_alerts": spikes.spike_alert(windows),
-    }
+    return kpis.kpi_tables(materialize(counts), settings.min_sessions)
+
+
+def _traffic_tables(windows: DataFrame) -> dict[str, DataFrame]:
+    return {"sessions_5m": windows, "sessions_alerts": spikes.spike_alert(windows)}
 
 
 def _figures(name: str, table: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ HEAVY_USER_SHARE = 0.002
 def validate_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows and columns of the six entity tables; fail if one is missing or unreadable."""
     raw = Run(spark, data_dir, settings).raw
-    return validation.validate_tables({name: raw[name] for name in validation.ENTITY_TABLES})
+    return validation.validate_tables(raw.several(validation.ENTITY_TABLES))
 
 
 def source_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +42,7 @@ def key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """Count the null, unknown and ambiguous ids between the raw tables, which distort the KPIs."""
     raw = Run(spark, data_dir, settings).raw
     linked = {name for link in validation.LINKS for name in (link.table_name, link.parent_table)}
-    return validation.key_audit({name: raw[name] for name in linked})
+    return validation.key_audit(raw.several(sorted(linked)))
 
 
 def time_format_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

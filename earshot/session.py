@@ -1,7 +1,9 @@
 """A Spark session for the command line. Library calls work with any session, in any time zone."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -30,6 +32,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps whose Spark jobs share the cluster. All end before any error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        others = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps[1:]]
+        first = steps[0]()
+    return [first, *(other.result() for other in others)]
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

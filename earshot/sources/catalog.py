@@ -1,14 +1,14 @@
 """The curated layer: tables that dashboards read by name, or without a catalog at ``<root>/<name>``."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from earshot.session import concurrently
 from earshot.sources import files
 from earshot.sources.partitions import KeyedTable
 from earshot.sources.versions import VersionedFolder
@@ -31,14 +31,14 @@ def replace_folders(
     The tables are written side by side, once, and renamed into place only when all are there, so a failed
     write or an unknown format changes nothing. Their predecessors are kept below ``<root>/_replaced``.
     """
-    staging = _new_staging(root)
+    spark, staging = _session_of(tables), _new_staging(root)
 
     def write(name: str) -> None:
         tables[name].write.format(file_format).partitionBy(*partition_by).save(files.join(staging, name))
 
-    _for_each(tables, write)
-    for name, df in tables.items():
-        _swap_in(df.sparkSession, staging, root, name)
+    concurrently(spark, *[partial(write, name) for name in tables])
+    for name in tables:
+        _swap_in(spark, staging, root, name)
 
 
 def replace_tables(
@@ -50,7 +50,7 @@ def replace_tables(
 ) -> dict[str, DataFrame]:
     """Do :func:`replace_folders`, register each folder under its name, and return the tables as read back."""
     replace_folders(tables, root, file_format, partition_by)
-    spark = next(iter(tables.values())).sparkSession
+    spark = _session_of(tables)
     return {
         name: register_table(spark, name, files.join(root, name), df.schema, database, file_format, partition_by)
         for name, df in tables.items()
@@ -75,19 +75,19 @@ def publish_tables(
     Unlike :func:`replace_tables`, this disturbs no running query: each table gets a new version below
     ``<root>/_versions``, and the catalog is switched over once all are there. ``<root>/<name>`` gets a copy.
     """
-    staging = _new_staging(root)
+    spark, staging = _session_of(tables), _new_staging(root)
 
     def write(name: str) -> str:
-        folder = VersionedFolder(tables[name].sparkSession, files.join(root, "_versions", name), file_format)
+        folder = VersionedFolder(spark, files.join(root, "_versions", name), file_format)
         version = folder.write(tables[name])
         location = folder.locations()[version]
-        files.copy(folder.spark, location, files.join(staging, name))
+        files.copy(spark, location, files.join(staging, name))
         return location
 
-    published = {}
-    for (name, df), location in zip(tables.items(), _for_each(tables, write)):
-        _swap_in(df.sparkSession, staging, root, name)
-        published[name] = register_table(df.sparkSession, name, location, df.schema, database, file_format)
+    locations, published = concurrently(spark, *[partial(write, name) for name in tables]), {}
+    for (name, df), location in zip(tables.items(), locations):
+        _swap_in(spark, staging, root, name)
+        published[name] = register_table(spark, name, location, df.schema, database, file_format)
     return published
 
 
@@ -136,14 +136,8 @@ def register_table(
     return spark.table(table)
 
 
-def _for_each(tables: Mapping[str, DataFrame], action: Callable[[str], object]) -> list:
-    """Run an action for all the names at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    if len(tables) == 1:
-        return list(map(action, tables))
-    with ThreadPoolExecutor(len(tables)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in tables]
-    return [result.result() for result in running]
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
 
 
 def _new_staging(root: str) -> str:

@@ -1,12 +1,14 @@
 """The raw Parquet exports, whose files need not all have the same columns."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from earshot.session import concurrently
 from earshot.sources import files, time_columns
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -130,6 +132,10 @@ class RawTables:
                 raise TableError(f"Table '{name}' cannot be read: {error}") from error
         return self._opened[name]
 
+    def several(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables by name, whose files are listed and inspected at the same time."""
+        return dict(zip(names, concurrently(self.spark, *[partial(self.__getitem__, name) for name in names])))
+
     def timed(self, name: str) -> DataFrame:
         """A table of sessions or events in which every file is known to have a time column.
 
