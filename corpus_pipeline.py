@@ -3,11 +3,16 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` also holds ``labels`` and ``benchmark``. All but
 the last return the columns of ``docs``. Each result is stored as Parquet in the shared folder, so a lost
 executor never repeats an earlier stage. An empty table stays empty throughout.
+
+Usage: ``spark-submit corpus_pipeline.py INPUT OUTPUT``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot import build_session
 from earshot.llm import bpe, decontamination, quality, secrets, simhash
 from earshot.sources.raw import RawTables
 from earshot.sources.scratch import staged
@@ -56,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    folders = parser.parse_args()
+    run(build_session(), folders.input).write.parquet(folders.output)
