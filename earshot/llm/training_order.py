@@ -68,9 +68,10 @@ def write_training_order(
     padding), ``crc32`` of the stored bytes, and the ``doc_ids`` that the sequence touches.
 
     Each input partition is packed in order of id, with a separator after every document, and only its last
-    sequence is padded. The same partitions and seed give the same bytes. Texts are tokenised twice, first
-    only to count, so that no token is stored before the single shuffle; the job fails if a partition differs
-    between the passes. A shard appears by rename, so repeated tasks are harmless.
+    sequence is padded. The same partitions and seed give the same bytes; to get them from any file layout, pass
+    ``docs.repartition(n, id_column)`` with a fixed ``n``. Texts are tokenised twice, first only to count, so that
+    no token is stored before the single shuffle; the job fails if a partition differs between the passes. A
+    shard appears by rename, so repeated tasks are harmless.
 
     A null or empty text is just a separator. Null and repeated ids are kept, and other columns are ignored.
     An empty table gives a manifest and no shards.
