@@ -2,10 +2,12 @@
 
 The search is exact. A fingerprint is cut into ``radius + 2`` bands; two fingerprints within the radius
 agree on at least two whole bands, so they meet in the bucket of that pair of bands. Equal fingerprints
-are merged beforehand, full buckets are cut into tiles, and a task passes on only a spanning forest of
-the links that it finds. No group of copies therefore ends up in one task or is expanded into pairs.
+are merged beforehand. A crowded bucket is divided again in the same way, on the bits in which its members
+can still differ, and a merely full one is cut into a few tiles. A task passes on only a spanning forest
+of the links that it finds. No group of copies therefore ends up in one task or is expanded into pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -20,7 +22,7 @@ from earshot.llm.arrays import offsets_of, slices_of
 from earshot.llm.bit_planes import BITS, close_pairs
 from earshot.llm.components import connected_components
 from earshot.llm.tables import row_key, text_of
-from earshot.operators.frames import record
+from earshot.operators.frames import record, stack
 from earshot.operators.lanes import look_up, with_group_aggregates
 from earshot.sources.scratch import staged
 
@@ -90,12 +92,9 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int
     if not 0 <= radius <= BITS - AGREEING_BANDS:
         raise ValueError(f"radius must be from 0 to {BITS - AGREEING_BANDS}")
     value = F.col("fingerprint")
-    buckets = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in _band_masks(radius)]
-    bucketed = fingerprints.select(value).distinct().withColumn("bucket", F.explode(F.array(*buckets)))
     tiles = F.ceil(F.col("members") / tile_size)
     tile_pairs = (
-        with_group_aggregates(bucketed, "bucket", "fingerprint", members=F.count("*"))
-        .where(F.col("members") > 1)
+        stack(_shared_buckets(fingerprints.select(value), radius, tile_size))
         .select(
             "bucket",
             value,
@@ -111,6 +110,32 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int
     return tile_pairs.select("queries", "stored").mapInArrow(partial(_link_tiles, radius=radius), "a long, b long")
 
 
+def _shared_buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> Iterator[DataFrame]:
+    """Level by level, the rows of buckets with several ``members``, who all agree on the bits in ``fixed``.
+
+    Tiling copies a member once per tile and dividing once per pair of bands, so the cheaper one is chosen.
+    Every division fixes more bits, so the radius, not the data, bounds the levels and the masks that are
+    collected and broadcast. With the defaults, there are at most four levels and 10,000 masks.
+    """
+    value, fixed, n_bands = F.col("fingerprint"), F.col("fixed"), radius + AGREEING_BANDS
+    is_divisible = F.bit_count(fixed) <= BITS - n_bands
+    is_crowded = is_divisible & (F.col("members") > tile_size * math.comb(n_bands, AGREEING_BANDS))
+    crowded, masks = fingerprints.withColumn("fixed", F.lit(0)), [0]
+    while masks:
+        divisions = [{"fixed": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, n_bands)]
+        bucketed = (
+            crowded.distinct()
+            .join(F.broadcast(fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(divisions))), "fixed")
+            .select(value, F.col("finer").alias("fixed"))
+            .withColumn("bucket", F.xxhash64(fixed, value.bitwiseAND(fixed)))
+        )
+        sized = with_group_aggregates(bucketed, "bucket", "fingerprint", members=F.count("*"))
+        shared = staged(sized.where(F.col("members") > 1))
+        yield shared.where(~is_crowded)
+        crowded = shared.where(is_crowded).select(value, fixed)
+        masks = [row.fixed for row in crowded.select(fixed).distinct().collect()]
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, id_column: str, text_column: str) -> DataFrame:
     prints = staged(
         docs.select(
@@ -135,11 +160,12 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
-def _band_masks(radius: int) -> list[int]:
-    """The bits of each choice of agreeing bands, as signed longs. Bands interleave, so scans give up early."""
-    n_bands = radius + AGREEING_BANDS
-    bands = [sum(1 << bit for bit in range(band, BITS, n_bands)) for band in range(n_bands)]
-    return np.array(list(map(sum, combinations(bands, AGREEING_BANDS))), np.uint64).view(np.int64).tolist()
+def _finer_masks(fixed: int, n_bands: int) -> list[int]:
+    """``fixed`` plus each choice of agreeing bands of the other bits. Bands interleave, so scans give up early."""
+    signed_bits = [*(1 << bit for bit in range(BITS - 1)), -1 << BITS - 1]
+    free = [bit for bit in signed_bits if not fixed & bit]
+    bands = [sum(free[band::n_bands]) for band in range(n_bands)]
+    return [fixed | sum(chosen) for chosen in combinations(bands, AGREEING_BANDS)]
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

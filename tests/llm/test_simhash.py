@@ -49,6 +49,17 @@ def test_spanning_links_connect_what_all_pairs_would(spark, rng, radius, tile_si
     assert len(links) <= 2 * len(values)
 
 
+def test_a_bucket_that_holds_most_fingerprints_is_divided_rather_than_squared(spark, rng):
+    bands = np.int64(simhash._finer_masks(0, 5)[0])
+    values = np.array([rng.getrandbits(63) for _ in range(20_000)]) & ~bands
+    values[1] = values[0] ^ 0b11100
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    levels = list(simhash._shared_buckets(fingerprints, radius=3, tile_size=16))
+    assert len(levels) == 2
+    assert max(members for level in levels for (members,) in rows(level.select("members"))) <= 160
+    assert (max(values[:2]), min(values[:2])) in rows(simhash.spanning_links(fingerprints, tile_size=16))
+
+
 def test_the_groups_of_the_sample_equal_a_plain_search(spark, data_root):
     data = str(data_root / "sf0.01")
     prints = {doc: plain_fingerprint(text) for doc, text in stored(data, "documents")}
