@@ -80,6 +80,5 @@ def _mark(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, DecimalType):
         return f"CAST(-0{'9' * (kind.precision - kind.scale)} AS {kind.simpleString()})"
-    if kind.simpleString() not in _ABSENT:
-        raise TypeError(f"Column '{field.name}' of type {kind.simpleString()} cannot hold a time")
-    return f"CAST({_ABSENT[kind.simpleString()]} AS {kind.simpleString()})"
+    # A column of any other type, such as one that only ever holds null, counts as absent where it is null.
+    return f"CAST({_ABSENT.get(kind.simpleString(), 'NULL')} AS {kind.simpleString()})"

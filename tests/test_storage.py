@@ -78,6 +78,13 @@ def test_each_file_gives_its_first_time_candidate_and_no_later_one_fills_in(spar
     ]
 
 
+def test_a_candidate_without_a_type_disturbs_nothing(spark, tmp_path):
+    pq.write_table(pa.table({"start_time": ["2025-07-01"], "ts": pa.nulls(1)}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"timestamp": ["2025-08-01"]}), tmp_path / "b.parquet")
+    starts = normalize_sessions(read_timed_table(spark, str(tmp_path))).select(START)
+    assert rows(starts) == [(datetime(2025, 7, 1),), (datetime(2025, 8, 1),)]
+
+
 def test_a_file_without_a_time_and_a_clash_of_types_are_errors(spark, tmp_path):
     data = write_tables(tmp_path, sessions=[session(1, 1, "2025-08-01")])
     pq.write_table(pa.table({"customer_id": [2], "when": ["2025-08-01"]}), tmp_path / "sessions" / "odd [1].parquet")
