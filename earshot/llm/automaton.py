@@ -11,9 +11,11 @@ lacks. Tokens are ordered so that whatever later merges build onto ``v`` stands
 then removes a single range of labels, and labels that no range separates share a column.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -39,7 +41,7 @@ class TokenAutomaton:
     Attributes:
         target: The state that the arcs of each token lead to.
         column: Each token's bit in a row of ``missing``.
-        missing: For each state, the arcs that it lacks, as packed bits.
+        deflated: The rows of ``missing``, compressed for the way to the executors.
         edges: A trie of the tokens' spellings. Node ``n_symbols + i`` is reached by ``edges[i]``, which is
             ``parent * n_symbols + symbol``; the first ``n_symbols`` nodes are the symbols themselves.
         spelled: The token that each trie node spells, or -1.
@@ -49,7 +51,7 @@ class TokenAutomaton:
     n_symbols: int
     target: np.ndarray
     column: np.ndarray
-    missing: np.ndarray
+    deflated: bytes
     edges: pd.Index
     spelled: np.ndarray
     length: np.ndarray
@@ -78,9 +80,14 @@ class TokenAutomaton:
         for token, arcs in lacking.items():
             target[token], length[token] = states.setdefault(arcs, len(states)), len(spelling[token])
         row_bytes = int(column.max()) // 8 + 1
-        missing = np.frombuffer(b"".join(arcs.to_bytes(row_bytes, "little") for arcs in states), np.uint8)
+        deflated = zlib.compress(b"".join(arcs.to_bytes(row_bytes, "little") for arcs in states), 1)
         edges, spelled = _trie(n_symbols, {token: spelling[token] for token in lacking})
-        return cls(n_symbols, target, column, missing.reshape(-1, row_bytes), edges, spelled, length)
+        return cls(n_symbols, target, column, deflated, edges, spelled, length)
+
+    @cached_property
+    def missing(self) -> np.ndarray:
+        """For each state, the arcs that it lacks, as packed bits."""
+        return np.frombuffer(zlib.decompress(self.deflated), np.uint8).reshape(-1, self.column.max() // 8 + 1)
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each token may follow in its state."""
