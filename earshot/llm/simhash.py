@@ -66,9 +66,11 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last. A hash of the text breaks ties.
     """
     grouped = _grouped(docs, shingle_words, radius, id_column, text_column)
-    leaders = grouped.where(F.col("key") == F.col("leader")).select("key")
+    leaders = grouped.where(F.col("key") == F.col("leader")).select("key", F.lit(True).alias("leads"))
     rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    # One aggregate both finds the leaders' rows and merges repeated ones, so the texts are shuffled once.
+    merged = stack([rows, leaders]).groupBy("key").agg(F.first("row", True).alias("row"), F.max("leads").alias("leads"))
+    return merged.where("leads").select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
