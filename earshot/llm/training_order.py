@@ -1,14 +1,17 @@
 """Writing a corpus as fixed-length token sequences, already in the order in which training reads them.
 
-A shard is a bare file of little-endian unsigned ids, ``sequence_length`` to a sequence. Sequence ``slot``
-therefore lies at a computable offset, and a reader resumes with a single seek. ``manifest.json`` is
-written last and marks the folder as complete; ``index`` is a Parquet table with a row per sequence.
+All documents form one token stream in order of id. It is cut into sequences, and a keyed permutation gives
+each a ``slot``. A shard is a bare file of little-endian unsigned ids, so a slot lies at a computable offset
+and a reader resumes with a single seek. Beside the shards lie two Parquet tables: ``documents`` says where
+each document lies in the stream, and ``index`` has a row per sequence. ``manifest.json`` is written last and
+marks the folder as complete.
 """
 
 import json
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -18,27 +21,35 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.functions.numbers import quotient
 from earshot.llm.arrays import chunks_of, offsets_of, ranges
 from earshot.llm.bpe import CHUNK_BYTES, Tokenizer
 from earshot.llm.feistel import Permutation
 from earshot.llm.tables import text_of
+from earshot.operators.ordering import with_running_totals
 from earshot.sources import files
+from earshot.sources.scratch import staged
 
 END_OF_TEXT = "<|endoftext|>"
 SEQUENCE_LENGTH = 2_048
 SHARD_SEQUENCES = 2_048
-MANIFEST = "manifest.json"
+MANIFEST, DOCUMENTS, INDEX = "manifest.json", "documents", "index"
+
+_INPUT_CHANGED = "A partition changed between counting and packing; store the input as a table first"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader needs to know about a folder of shards. ``separator`` ends documents and pads sequences."""
+    """What a reader needs to know about a folder of shards. ``separator`` ends documents and pads the stream."""
 
+    n_tokens: int
     n_sequences: int
     sequence_length: int
     shard_sequences: int
@@ -67,57 +78,40 @@ def write_training_order(
     The index has ``slot, shard, byte_offset, sequence`` (the number before shuffling), ``n_tokens`` (without
     padding), ``crc32`` of the stored bytes, and the ``doc_ids`` that the sequence touches.
 
-    Each input partition is packed in order of id, with a separator after every document, and only its last
-    sequence is padded. The same partitions and seed give the same bytes; to get them from any file layout, pass
-    ``docs.repartition(n, id_column)`` with a fixed ``n``. Texts are tokenised twice, first only to count, so that
-    no token is stored before the single shuffle; the job fails if a partition differs between the passes. A
-    shard appears by rename, so repeated tasks are harmless.
+    A separator follows every document, and only the last sequence of the stream is padded. The same rows and
+    seed give the same bytes, however the rows are stored and whatever the cluster's size. Texts are tokenised
+    twice, first only to count, so that no text is shuffled and each token just once; the job fails if a
+    partition holds other rows the second time. A shard appears by rename, so repeated tasks are harmless.
 
-    A null or empty text is just a separator. Null and repeated ids are kept, and other columns are ignored.
-    An empty table gives a manifest and no shards.
+    A null or empty text is just a separator. Null ids come first, rows with one id are ordered by a hash of
+    their text, and repeated rows are kept. Other columns are ignored. An empty table gives a manifest and no
+    shards.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("sequence_length and shard_sequences must be at least 1")
     spark = docs.sparkSession
     if files.exists(spark, location):
         raise FileExistsError(location)
-    rows = docs.select(
-        F.spark_partition_id().alias("part"), F.col(id_column).alias("id"), text_of(text_column).alias("text")
-    )
-    id_list = f"array<{rows.schema['id'].dataType.simpleString()}>"
-
-    counted = rows.drop("id").mapInArrow(partial(_count_tokens, tokenizer=tokenizer), "part int, tokens long")
-    parts, n_sequences = {}, 0
-    for part, tokens in sorted(counted.groupBy("part").sum("tokens").collect()):
-        parts[part] = (n_sequences, tokens)
-        n_sequences += -(-tokens // sequence_length)
-    dtype = "<u2" if len(tokenizer.labels) <= 1 << 16 else "<u4"
-    layout = Layout(n_sequences, sequence_length, shard_sequences, dtype, tokenizer.special[END_OF_TEXT], seed)
-
-    sequences = rows.sortWithinPartitions("id", "text").mapInArrow(
-        partial(_pack, tokenizer=tokenizer, layout=layout, parts=parts),
-        f"sequence long, n_tokens long, doc_ids {id_list}, content binary",
+    rows = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text")).withColumns(
+        {"digest": F.xxhash64("doc_id", "text"), "part": F.spark_partition_id()}
     )
-    slotted = sequences.withColumn("slot", Permutation(n_sequences, seed).apply(F.col("sequence")))
-    # Slots are dense, so the ranges are known without sampling: each task takes a run of whole shards.
-    n_shards = max(-(-n_sequences // shard_sequences), 1)
-    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    index = (
-        slotted.withColumn("shard", quotient(F.col("slot"), shard_sequences))
-        .repartitionById(n_tasks, quotient(F.col("shard") * n_tasks, n_shards).cast("int"))
-        .sortWithinPartitions("slot")
-        .mapInArrow(
-            partial(_write_shards, location=_as_uri(location), layout=layout),
-            f"slot long, shard long, byte_offset long, sequence long, n_tokens long, crc32 long, doc_ids {id_list}",
-        )
+
+    n_tokens = _write_document_places(rows, location, tokenizer)
+    n_sequences = -(-n_tokens // sequence_length)
+    dtype, separator = "<u2" if len(tokenizer.labels) <= 1 << 16 else "<u4", tokenizer.special[END_OF_TEXT]
+    layout = Layout(n_tokens, n_sequences, sequence_length, shard_sequences, dtype, separator, seed)
+
+    pieces = rows.mapInArrow(
+        partial(_cut, tokenizer=tokenizer, location=_as_uri(location), layout=layout),
+        f"sequence long, position long, doc_id {_id_type(rows)}, content binary",
     )
-    index.write.parquet(files.join(location, "index"))
-    stored = spark.read.parquet(files.join(location, "index"))
-    if stored.count() != n_sequences:
-        raise RuntimeError("The input changed while it was being packed")
+    _into_shards(pieces, location, layout).write.parquet(files.join(location, INDEX))
+    index = spark.read.parquet(files.literal(files.join(location, INDEX)))
+    if index.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0] != n_tokens:
+        raise RuntimeError(_INPUT_CHANGED)
     with _new_file(location, MANIFEST) as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
-    return stored
+    return index
 
 
 def read_layout(location: str) -> Layout:
@@ -152,78 +146,116 @@ def _encoded_chunks(
             yield batch[chunk], tokenizer.encode(batch["text"][chunk])
 
 
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
+
+
+def _write_document_places(rows: DataFrame, location: str, tokenizer: Tokenizer) -> int:
+    """Store each document's ``first_token`` and ``n_tokens``, and return the length of the stream.
+
+    The places are filed by input partition. A task can thus fetch those of its own rows, where a join would
+    have to move all the texts.
+    """
+    schema = f"doc_id {_id_type(rows)}, digest long, part int, n_tokens long"
+    counted = staged(rows.mapInArrow(partial(_count_tokens, tokenizer=tokenizer), schema))
+    # Ordering by partition as well lets a long run of repeated rows be cut into several ranges.
+    summed = with_running_totals(counted, ["doc_id", "digest", "part"], ["n_tokens"])
+    places = summed.select(*counted.columns, (F.col("running_n_tokens") - F.col("n_tokens")).alias("first_token"))
+    places.repartition("part").write.partitionBy("part").parquet(files.join(location, DOCUMENTS))
+    return counted.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
     for rows, ids in _encoded_chunks(batches, tokenizer):
-        yield pa.record_batch({"part": rows["part"][:1], "tokens": [len(ids.flatten()) + len(ids)]})
+        yield rows.drop_columns("text").append_column("n_tokens", pa.array(_with_separator(ids)))
+
 
+def _with_separator(ids: pa.ListArray) -> np.ndarray:
+    """How many places of the stream each document takes."""
+    return ids.value_lengths().to_numpy().astype(np.int64) + 1
 
-def _pack(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, layout: Layout, parts: Mapping[int, tuple[int, int]]
+
+def _read_document_places(location: str, part: int) -> dict[tuple[int, int], list[int]]:
+    """The first tokens of one partition's documents, by digest and length. Repeated rows have several."""
+    file_system, folder = fs.FileSystem.from_uri(location)
+    columns = ["digest", "n_tokens", "first_token"]
+    stored = pq.read_table(f"{folder}/{DOCUMENTS}/part={part}", columns=columns, filesystem=file_system)
+    places = defaultdict(list)
+    for digest, n_tokens, first_token in zip(*stored.to_pydict().values()):
+        places[digest, n_tokens].append(first_token)
+    return places
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, location: str, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """Cut one partition's token stream into sequences. What does not fill one is carried to the next chunk."""
-    stream, doc_ends, doc_ids, number, due = np.empty(0, layout.dtype), np.empty(0, np.int64), None, 0, 0
+    """Cut the documents of one partition into pieces, one for each sequence that they reach into."""
+    places, length = None, layout.sequence_length
     for rows, ids in _encoded_chunks(batches, tokenizer):
-        if doc_ids is None:
-            doc_ids, (number, due) = rows["id"][:0], parts.get(rows["part"][0].as_py(), (0, 0))
-        lengths = ids.value_lengths().to_numpy()
-        tokens = np.insert(ids.flatten().to_numpy().astype(layout.dtype), np.cumsum(lengths), layout.separator)
-        doc_ends = np.concatenate([doc_ends, len(stream) + np.cumsum(lengths + 1)])
-        doc_ids, stream = pa.concat_arrays([doc_ids, rows["id"]]), np.concatenate([stream, tokens])
-        due -= len(tokens)
-
-        n_full, left_over = divmod(len(stream), layout.sequence_length)
-        used = len(stream) - left_over
-        yield _sequences(stream[:used], doc_ends, doc_ids, number, layout)
-        finished = np.searchsorted(doc_ends, used, "right")
-        stream, doc_ends, doc_ids = stream[used:], doc_ends[finished:] - used, doc_ids[finished:]
-        number += n_full
-    if due:
-        raise RuntimeError("A partition changed between counting and packing; store the input as a table first")
-    if len(stream):
-        yield _sequences(stream, doc_ends, doc_ids, number, layout)
-
-
-def _sequences(
-    stream: np.ndarray, doc_ends: np.ndarray, doc_ids: pa.Array, first_number: int, layout: Layout
-) -> pa.RecordBatch:
-    starts = np.arange(0, len(stream), layout.sequence_length)
-    n_tokens = np.minimum(len(stream) - starts, layout.sequence_length)
-    padded = np.pad(stream, (0, -len(stream) % layout.sequence_length), constant_values=layout.separator)
-    first_doc = np.searchsorted(doc_ends, starts, "right")
-    n_docs = np.searchsorted(doc_ends, starts + n_tokens) - first_doc + 1
-    return pa.record_batch(
-        {
-            "sequence": first_number + np.arange(len(starts)),
-            "n_tokens": n_tokens,
-            "doc_ids": pa.ListArray.from_arrays(offsets_of(n_docs), doc_ids.take(ranges(first_doc, n_docs))),
-            "content": pa.array([row.tobytes() for row in padded.reshape(-1, layout.sequence_length)], pa.binary()),
-        }
-    )
+        sizes = _with_separator(ids)
+        try:
+            places = places or _read_document_places(location, rows["part"][0].as_py())
+            starts = np.array([places[row].pop() for row in zip(rows["digest"].to_pylist(), sizes.tolist())])
+        except (FileNotFoundError, IndexError) as error:
+            raise RuntimeError(_INPUT_CHANGED) from error
+
+        ends = starts + sizes
+        n_pieces = (ends - 1) // length - starts // length + 1
+        owner, sequence = np.repeat(np.arange(len(rows)), n_pieces), ranges(starts // length, n_pieces)
+        low, high = np.maximum(starts[owner], sequence * length), np.minimum(ends[owner], (sequence + 1) * length)
+        tokens = np.insert(ids.flatten().to_numpy().astype(layout.dtype), np.cumsum(sizes - 1), layout.separator)
+        bounds = (offsets_of(high - low) * tokens.itemsize).astype(np.int32)
+        content = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
+        yield pa.record_batch(
+            {"sequence": sequence, "position": low % length, "doc_id": rows["doc_id"].take(owner), "content": content}
+        )
+
 
+def _into_shards(pieces: DataFrame, location: str, layout: Layout) -> DataFrame:
+    """The index, which writes the shards as it is computed.
+
+    Slots are dense, so the ranges are known without sampling: each task takes a run of whole shards.
+    """
+    n_shards = max(-(-layout.n_sequences // layout.shard_sequences), 1)
+    n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = StructType.fromDDL(
+        "slot long, shard long, byte_offset long, sequence long, n_tokens long, crc32 long, "
+        f"doc_ids array<{_id_type(pieces)}>"
+    )
+    write = partial(_write_shards, location=_as_uri(location), layout=layout, schema=to_arrow_schema(schema))
+    return (
+        pieces.withColumn("slot", Permutation(layout.n_sequences, layout.seed).apply(F.col("sequence")))
+        .withColumn("shard", quotient(F.col("slot"), layout.shard_sequences))
+        .repartitionById(n_tasks, quotient(F.col("shard") * n_tasks, n_shards).cast("int"))
+        .sortWithinPartitions("slot", "position")
+        .mapInArrow(write, schema)
+    )
 
-def _write_shards(batches: Iterator[pa.RecordBatch], location: str, layout: Layout) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            shards = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
-            for shard, first, count in zip(*shards):
-                yield int(shard), batch.slice(first, count)
 
-    for shard, pieces in groupby(runs(), itemgetter(0)):
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], location: str, layout: Layout, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for shard, shard_pieces in groupby(pieces, itemgetter("shard")):
         with _new_file(location, shard_name(shard)) as file:
-            for _, rows in pieces:
-                contents = rows["content"].to_pylist()
-                file.writelines(contents)
-                yield pa.record_batch(
-                    {
-                        "slot": rows["slot"],
-                        "shard": rows["shard"],
-                        "byte_offset": rows["slot"].to_numpy() % layout.shard_sequences * layout.stride,
-                        "sequence": rows["sequence"],
-                        "n_tokens": rows["n_tokens"],
-                        "crc32": pa.array(map(zlib.crc32, contents), pa.int64()),
-                        "doc_ids": rows["doc_ids"],
-                    }
-                )
+            entries = [_write_sequence(file, run, layout) for _, run in groupby(shard_pieces, itemgetter("slot"))]
+        yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _write_sequence(file: pa.NativeFile, run: Iterable[dict], layout: Layout) -> dict:
+    """Append the sequence that some pieces make up, and return its row of the index."""
+    pieces, padding = list(run), np.array(layout.separator, layout.dtype).tobytes()
+    content = b"".join(piece["content"] for piece in pieces)
+    n_tokens = len(content) // len(padding)
+    content += padding * (layout.sequence_length - n_tokens)
+    file.write(content)
+    return {
+        **{name: pieces[0][name] for name in ("slot", "shard", "sequence")},
+        "byte_offset": pieces[0]["slot"] % layout.shard_sequences * layout.stride,
+        "n_tokens": n_tokens,
+        "crc32": zlib.crc32(content),
+        "doc_ids": [piece["doc_id"] for piece in pieces],
+    }
 
 
 @contextmanager

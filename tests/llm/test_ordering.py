@@ -101,6 +101,25 @@ def test_the_seed_alone_decides_the_order_and_nothing_is_overwritten(spark, rng,
         write(docs, "a")
 
 
+def test_any_partitioning_gives_the_bytes_of_one_stream_in_order_of_id(spark, rng, tokenizer, write, shuffled_joins):
+    given = [*[(n, prose(rng, rng.randrange(60))) for n in range(80)], *[(80, "the same row")] * 40]
+    docs = frame(spark, rng.sample(given, len(given)))
+    (few, index), (many, _) = (write(docs.repartition(n), f"in [{n}] parts") for n in (1, 7))
+    sequences = np.stack(list(training_order.read_sequences(few)))
+    assert np.array_equal(sequences, np.stack(list(training_order.read_sequences(many))))
+
+    layout = training_order.read_layout(few)
+    encoded = tokenizer.encode(pa.array([text for _, text in given])).to_pylist()
+    expected = [token for ids in encoded for token in (*ids, layout.separator)]
+    stream = sequences[[slot for _, slot in rows(index.select("sequence", "slot"))]].ravel().tolist()
+    assert layout.n_tokens == len(expected)
+    assert stream == expected + [layout.separator] * (-len(expected) % layout.sequence_length)
+    places = pq.read_table(f"{many}/{training_order.DOCUMENTS}").to_pylist()
+    assert len({place["first_token"] for place in places}) == len(given)
+    for place in places:
+        assert stream[place["first_token"] :][: place["n_tokens"] - 1] == encoded[place["doc_id"]]
+
+
 def test_an_input_that_changes_between_the_passes_is_refused(spark, write):
     fickle = F.regexp_replace(F.expr("reflect('java.util.UUID', 'randomUUID')"), "[a-f-]", "")
     docs = spark.range(0, 2_000, numPartitions=4).select(F.col("id").alias("doc_id"), fickle.alias("text"))
