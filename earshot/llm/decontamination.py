@@ -2,7 +2,8 @@
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent space.
 Around each close passage, the item is aligned with the text word by word. It has leaked if their longest
-common subsequence covers most of it, or half of it while its answer stands there too.
+common subsequence covers most of it, or half of it while its answer stands there too, or if a long
+excerpt of it is quoted word for word.
 """
 
 import math
@@ -35,7 +36,9 @@ class Criteria:
         chance_cosine: It is never eased below this, which unrelated passages reach now and then.
         min_share: The share of the item's words that must appear in order.
         min_share_with_answer: The share that is enough if the answer appears too.
-        min_words: Fewer common words than this prove nothing, so shorter items never match.
+        min_words: Fewer common words than this prove nothing by themselves. A shorter item matches only as
+            a whole and together with its answer, so never if it has none.
+        excerpt_words: This many consecutive words of an item are a leak, however small a share of it they are.
         closing_words: Of an item that has no answer, this many last words stand in for it.
     """
 
@@ -44,6 +47,7 @@ class Criteria:
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 8
+    excerpt_words: int = 25
     closing_words: int = 4
 
 
@@ -163,10 +167,10 @@ def _leaks(
 
 def _prepare(items: pa.Table, space: LatentSpace, criteria: Criteria) -> _Block:
     item_ids, texts, answers = (column.combine_chunks() for column in items.columns)
-    terms = terms_of(texts)
+    terms, answer_terms = terms_of(texts), terms_of(answers)
     passages = space.embed(terms)
-    usable = np.diff(terms.offsets)[passages.text] >= criteria.min_words
-    return _Block(item_ids, terms, terms_of(answers), Passages(*(part[usable] for part in passages)))
+    can_match = (np.diff(terms.offsets) >= criteria.min_words) | (np.diff(answer_terms.offsets) > 0)
+    return _Block(item_ids, terms, answer_terms, Passages(*(part[can_match[passages.text]] for part in passages)))
 
 
 def _search(
@@ -205,16 +209,22 @@ def _align(text: np.ndarray, place: int, block: _Block, item: int, criteria: Cri
     wanted = _words(block.items, item).tolist()
     answer = _words(block.answers, item).tolist() or wanted[-criteria.closing_words :]
     around = text[max(place - len(wanted), 0) : place + 2 * STRIDE + len(wanted) + len(answer)].tolist()
-    needed = max(criteria.min_words, min(criteria.min_share, criteria.min_share_with_answer) * len(wanted))
-    if common_subsequence_length(wanted, around) < needed:
+    least_share = min(criteria.min_share, criteria.min_share_with_answer)
+    needed = max(min(criteria.min_words, len(wanted)), least_share * len(wanted))
+    if common_subsequence_length(wanted, around) < min(needed, criteria.excerpt_words):
         return None
 
     # Common words that lie far apart are chance, so they must fit in a stretch of twice the item's length.
     starts = range(0, max(len(around) - len(wanted), 1), max(len(wanted) // 4, 1))
     common = max(common_subsequence_length(wanted, around[start : start + 2 * len(wanted)]) for start in starts)
-    answered = any(around[start : start + len(answer)] == answer for start in range(len(around)))
-    share = common / len(wanted)
-    return (share, answered) if common >= needed and (answered or share >= criteria.min_share) else None
+    share, answered = common / len(wanted), tuple(answer) in _runs(around, len(answer))
+    is_reworded = common >= criteria.min_words and share >= criteria.min_share
+    is_quoted = not _runs(wanted, criteria.excerpt_words).isdisjoint(_runs(around, criteria.excerpt_words))
+    return (share, answered) if is_reworded or is_quoted or (answered and common >= needed) else None
+
+
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
 
 
 def _words(terms: Terms, text: int) -> np.ndarray:

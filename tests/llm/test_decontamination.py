@@ -80,6 +80,22 @@ def test_half_a_question_counts_only_together_with_its_answer(spark, rng):
     assert rows(decontamination.find_leaks(docs, benchmark, answer_column="gold").drop("cosine")) == [(1, 9, 0.6, True)]
 
 
+def test_a_short_question_counts_only_whole_and_with_its_answer(spark, rng):
+    question = "Which zorblat rules northern Quexia?"
+    planted = [f"{question} Queen Vrell.", f"{question} Nobody knows.", "Which zorblat rules Quexia? Queen Vrell."]
+    texts = [*[surrounded(rng, text) for text in planted], *[prose(rng, 200) for _ in range(200)]]
+    benchmark = frame(spark, [(9, question)], "benchmark").withColumn("gold", F.lit("Queen Vrell"))
+    leaks = decontamination.find_leaks(frame(spark, list(enumerate(texts))), benchmark, answer_column="gold")
+    assert rows(leaks.drop("cosine")) == [(0, 9, 1.0, True)]
+
+
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark, rng):
+    words = prose(rng, 600).split()
+    excerpts = [words[start : start + length] for length in (25, 12) for start in range(0, 570, 30)]
+    texts = [*[surrounded(rng, " ".join(excerpt)) for excerpt in excerpts], *[prose(rng, 300) for _ in range(300)]]
+    assert rows(search(spark, texts, [" ".join(words)]).select("doc_id")) == [(doc,) for doc in range(19)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, rng, shuffled_joins):
     item, clean = prose(rng, 30), odd_documents()
     leaky = [(None, item), (7, f"{prose(rng, 50_000)} {item}"), (8, item), (8, item)]
