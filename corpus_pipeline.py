@@ -42,8 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its token ``ids`` and their number, ``n_tokens``. A null text has none."""
-    return bpe.encode(docs, bpe.Tokenizer.load()).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace ``text`` by ``ids``, ``n_tokens`` and digests of the ids and of their decoding. Null counts as empty."""
+    return bpe.with_round_trip(docs, bpe.Tokenizer.load()).drop("text")
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
     ("simhash_near_dedup", drop_near_copies),
     ("benchmark_decontamination", drop_benchmark_leaks),
     ("secret_scan", redact_secrets),
-    ("bpe_encoding", encode_tokens),
+    ("bpe_encoding_and_decoding", encode_tokens),
 ]
 
 

@@ -25,6 +25,8 @@ CHUNK_BYTES = 16 << 20
 SYMBOLS_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 18
 
+_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
 # The text preparation that is implemented here, in the notation of tokenizer files.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -162,20 +164,39 @@ def round_trip_digests(
     """Encode and decode every text, and give its id, ``n_tokens, ids_sha256, decoded_sha256``.
 
     The digests are over the ids as little-endian 32-bit integers and over the decoded text in UTF-8. They
-    let two tokenisations be compared without storing either.
+    let two tokenisations be compared without storing either. A null text counts as empty. Each row is handled
+    by itself, so ids may be null or repeat; other columns are ignored.
+    """
+
+    @F.arrow_udf(_DIGESTS)
+    def bpe_digests(texts: pa.Array) -> pa.Array:
+        return _round_trip(texts, tokenizer).drop_columns("ids").to_struct_array()
+
+    return docs.select(id_column, bpe_digests(text_column).alias("summary")).select(id_column, "summary.*")
+
+
+def with_round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """Add, or replace, ``ids`` and the columns of ``round_trip_digests``, encoding each text once.
+
+    Whoever reads the stored ids can verify them, and their own decoder, against the digests. A null text
+    counts as empty, and no row is dropped.
     """
 
-    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(ids: pa.Array) -> pa.Array:
-        lengths = ids.value_lengths().cast(pa.int64())
-        parts = slices_of(lengths.to_numpy(), TOKENS_AT_ONCE)
-        decoded = (text for part in parts for text in tokenizer.decode(ids[part]))
-        of_ids = [sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]
-        of_texts = [sha256(text.as_buffer()).hexdigest() for text in decoded]
-        return pa.StructArray.from_arrays([lengths, of_ids, of_texts], ["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    summary = digests(token_ids(F.col(text_column), tokenizer))
-    return docs.select(id_column, summary.alias("summary")).select(id_column, "summary.*")
+    @F.arrow_udf(f"ids array<int>, {_DIGESTS}")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        return _round_trip(texts, tokenizer).to_struct_array()
+
+    result = bpe_round_trip(text_column)
+    return docs.withColumns({name: result[name] for name in bpe_round_trip.returnType.names})
+
+
+def _round_trip(texts: pa.Array, tokenizer: Tokenizer) -> pa.RecordBatch:
+    ids = tokenizer.encode(texts)
+    lengths = ids.value_lengths().cast(pa.int64())
+    decoded = (text for part in slices_of(lengths.to_numpy(), TOKENS_AT_ONCE) for text in tokenizer.decode(ids[part]))
+    of_ids = pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+    of_texts = pa.array([sha256(text.as_buffer()).hexdigest() for text in decoded], pa.string())
+    return pa.record_batch({"ids": ids, "n_tokens": lengths, "ids_sha256": of_ids, "decoded_sha256": of_texts})
 
 
 def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:

@@ -1,6 +1,8 @@
 """Small corpora. Every text, page and credential in these tests is made up for them."""
 
 import random
+import struct
+from hashlib import sha256
 from importlib.resources import files
 from itertools import accumulate
 from pathlib import Path
@@ -85,6 +87,11 @@ def duck(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql((files("earshot.llm") / "sql" / f"{statement}.sql").read_text()))
 
 
+def token_digests(ids: list[int], decoded: str) -> tuple[int, str, str]:
+    """The number of ids, their digest, and that of the text that they decode to."""
+    return len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+
 def smallest_reachable(nodes, links) -> dict:
     """Connected components by plain union-find."""
     parent = {node: node for node in nodes}

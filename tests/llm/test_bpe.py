@@ -2,7 +2,6 @@
 
 import os
 import random
-from hashlib import sha256
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -12,12 +11,13 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from earshot.llm import bpe, queries
 from earshot.llm.arrays import offsets_of
 from earshot.llm.automaton import Merge, TokenAutomaton
-from tests.compare import ordered_rows, rows
-from tests.llm.corpus import CLASHING, frame, odd_documents, stored
+from tests.compare import ordered_rows, physical_plan, rows
+from tests.llm.corpus import CLASHING, frame, odd_documents, stored, token_digests
 
 TRICKY = [*"'sStTrevmld aA1²!\n\t\x1c\x85\xa0\u2003Σİßé\u0301\u212b’日😀"]
 TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
@@ -86,6 +86,16 @@ def test_odd_rows_keep_their_columns_and_gain_ids_and_text(spark, tokenizer, lib
     assert result == [(*doc, *CLASHING, row, library.decode(row)) for doc, row in zip(docs, ids)]
 
 
+def test_odd_rows_gain_ids_and_digests_from_one_encoding(spark, tokenizer, library):
+    docs = odd_documents()
+    result = bpe.with_round_trip(frame(spark, docs, clashing=True).withColumn("ids", F.lit("old")), tokenizer)
+    ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in docs]
+    assert ordered_rows(result) == [
+        (*doc, *CLASHING, row, *token_digests(row, library.decode(row))) for doc, row in zip(docs, ids)
+    ]
+    assert physical_plan(result).count("bpe_round_trip(") == 1
+
+
 def test_null_and_unknown_ids_decode_to_nothing(tokenizer):
     ids = pa.array([[0], None, [None, 320, -4, 10**6, 321], []], pa.list_(pa.int32()))
     assert tokenizer.decode(ids[1:]).to_pylist() == ["", "a</w> b</w>", ""]
@@ -96,5 +106,5 @@ def test_the_digests_of_the_sample_equal_the_librarys(spark, sample, library):
     for doc, text in stored(sample, "documents"):
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        expected.append((doc, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(decoded.encode()).hexdigest()))
+        expected.append((doc, *token_digests(ids, decoded)))
     assert rows(queries.token_round_trip(spark, sample)) == sorted(expected)

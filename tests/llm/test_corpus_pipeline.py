@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from earshot.llm import queries
 from tests.compare import rows
-from tests.llm.corpus import CLASHING, frame, prose, write_corpus
+from tests.llm.corpus import CLASHING, frame, prose, token_digests, write_corpus
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tokenizer, rng, tmp_path):
@@ -22,8 +22,11 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tokenizer, rng
         benchmark=[(1, item)],
     )
     expected = [*clean, (53, with_secret.format("[SECRET]"))]
-    encoded = tokenizer.encode(pa.array([text for _, text in expected])).to_pylist()
-    assert rows(corpus_pipeline.run(spark, data)) == [(doc, ids, len(ids)) for (doc, _), ids in zip(expected, encoded)]
+    encoded = tokenizer.encode(pa.array([text for _, text in expected]))
+    assert rows(corpus_pipeline.run(spark, data)) == [
+        (doc, ids, *token_digests(ids, decoded))
+        for (doc, _), ids, decoded in zip(expected, encoded.to_pylist(), tokenizer.decode(encoded).to_pylist())
+    ]
 
 
 def test_redaction_recounts_the_characters_and_keeps_the_columns(spark, empty_corpus):
