@@ -7,6 +7,7 @@ can still differ, and a merely full one is cut into a few tiles. A task passes o
 of the links that it finds. No group of copies therefore ends up in one task or is expanded into pairs.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -117,18 +118,18 @@ def _shared_buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> Ite
 
     Tiling copies a member once per tile and dividing once per pair of bands, so the cheaper one is chosen.
     Every division fixes more bits, so the radius, not the data, bounds the levels and the masks that are
-    collected and broadcast. With the defaults, there are at most four levels and 10,000 masks.
+    collected and put into the plan. With the defaults, there are at most four levels and 10,000 masks.
     """
     value, fixed, n_bands = F.col("fingerprint"), F.col("fixed"), radius + AGREEING_BANDS
     is_divisible = F.bit_count(fixed) <= BITS - n_bands
     is_crowded = is_divisible & (F.col("members") > tile_size * math.comb(n_bands, AGREEING_BANDS))
     crowded, masks = fingerprints.withColumn("fixed", F.lit(0)), [0]
     while masks:
-        divisions = [{"fixed": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, n_bands)]
+        divisions = json.dumps({mask: _finer_masks(mask, n_bands) for mask in masks})
+        finer = F.from_json(F.lit(divisions), "map<string, array<long>>")[fixed.cast("string")]
         bucketed = (
             crowded.distinct()
-            .join(F.broadcast(fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(divisions))), "fixed")
-            .select(value, F.col("finer").alias("fixed"))
+            .select(value, F.explode(finer).alias("fixed"))
             .withColumn("bucket", F.xxhash64(fixed, value.bitwiseAND(fixed)))
         )
         sized = with_group_aggregates(bucketed, "bucket", "fingerprint", members=F.count("*"))

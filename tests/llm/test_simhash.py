@@ -10,7 +10,7 @@ from xxhash import xxh64
 
 from earshot.llm import queries, simhash
 from earshot.llm.bit_planes import close_pairs
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.llm.corpus import CLASHING, frame, odd_documents, smallest_reachable, stored
 
 
@@ -83,3 +83,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(frame(spark, docs, clashing=True))
     survivors = [(None, "nameless"), (1, "another text, same id"), (1, "twice the row"), (2, None), docs[199]]
     assert rows(kept) == [(*doc, *CLASHING) for doc in survivors]
+
+
+def test_no_stored_step_needs_a_cross_join(spark, monkeypatch):
+    plans, store = [], simhash.staged
+
+    def note_and_store(df):
+        plans.append(physical_plan(df))
+        return store(df)
+
+    monkeypatch.setattr(simhash, "staged", note_and_store)
+    simhash.simhash_groups(frame(spark, [(1, "one two three"), (2, "four five six")]))
+    assert plans
+    assert [plan for plan in plans if "NestedLoop" in plan or "Cartesian" in plan] == []
