@@ -52,6 +52,15 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return _scramble(hashes)
 
 
+def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each ``hashes[start:start + length]`` that has the full length."""
+    runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for place in range(length):
+        runs *= _MIX
+        runs += hashes[place : place + len(runs)]
+    return runs
+
+
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Hashes cut down to indices into a table of ``2 ** bits`` entries."""
     return (hashes >> np.uint64(64 - bits)).view(np.int64)

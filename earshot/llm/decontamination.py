@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, also when they were reworded.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent space.
-Around each close passage, the item is aligned with the text word by word. It has leaked if their longest
-common subsequence covers most of it, or half of it while its answer stands there too, or if a long
-excerpt of it is quoted word for word.
+Its phrases are also looked up among those of the items, so that finding a copy never depends on a cosine.
+Around each passage that is close or shares a phrase, the item is aligned with the text word by word. It has
+leaked if their longest common subsequence covers most of it, or half of it while its answer stands there
+too, or if a long excerpt of it is quoted word for word.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import chunks_of
+from earshot.llm.arrays import chunks_of, hash_runs, ranges, top_bits
 from earshot.llm.latent import STRIDE, LatentSpace, Passages, Terms, fit_latent_space, terms_of
 from earshot.llm.tables import row_key, text_of
 from earshot.operators.frames import stack
@@ -24,6 +25,7 @@ from earshot.sources.scratch import staged
 
 BLOCK_BYTES = 2 << 20
 COSINES_AT_ONCE = 1 << 18
+SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -33,17 +35,16 @@ class Criteria:
     Attributes:
         min_cosine: Passages at least this close are examined. It is eased by the ratio of their lengths where
             the item's vector is the shorter, since even a copy within other words gets no closer than that.
-        chance_cosine: It is never eased below this, which unrelated passages reach now and then.
         min_share: The share of the item's words that must appear in order.
         min_share_with_answer: The share that is enough if the answer appears too.
         min_words: Fewer common words than this prove nothing by themselves. A shorter item matches only as
-            a whole and together with its answer, so never if it has none.
+            a whole and together with its answer, so never if it has none. A passage is examined whatever its
+            cosine if it has this many consecutive words of an item, or the whole of a shorter one.
         excerpt_words: This many consecutive words of an item are a leak, however small a share of it they are.
         closing_words: Of an item that has no answer, this many last words stand in for it.
     """
 
     min_cosine: float = 0.45
-    chance_cosine: float = 0.27
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 8
@@ -127,6 +128,19 @@ def common_subsequence_length(item: Sequence[int], text: Sequence[int]) -> int:
     return len(item) - row.bit_count()
 
 
+@dataclass(frozen=True)
+class _Phrases:
+    """The sorted ``hashes`` of the items' runs of words, the ``query`` that holds each, and the ``lengths`` in use.
+
+    ``sieve`` marks the top bits of the hashes, which spares most of a text's phrases the binary search.
+    """
+
+    hashes: np.ndarray
+    query: np.ndarray
+    lengths: list[int]
+    sieve: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some benchmark items, ready to be searched for."""
@@ -135,6 +149,7 @@ class _Block:
     items: Terms
     answers: Terms
     queries: Passages
+    phrases: _Phrases
 
 
 def _leaks(
@@ -170,7 +185,25 @@ def _prepare(items: pa.Table, space: LatentSpace, criteria: Criteria) -> _Block:
     terms, answer_terms = terms_of(texts), terms_of(answers)
     passages = space.embed(terms)
     can_match = (np.diff(terms.offsets) >= criteria.min_words) | (np.diff(answer_terms.offsets) > 0)
-    return _Block(item_ids, terms, answer_terms, Passages(*(part[can_match[passages.text]] for part in passages)))
+    queries = Passages(*(part[can_match[passages.text]] for part in passages))
+    phrases = _index_phrases(terms, queries, min(criteria.min_words, criteria.excerpt_words))
+    return _Block(item_ids, terms, answer_terms, queries, phrases)
+
+
+def _index_phrases(terms: Terms, queries: Passages, n_words: int) -> _Phrases:
+    """Every run of ``n_words`` words of the items that have queries. A shorter item is one phrase."""
+    items = np.unique(queries.text)
+    sizes = np.diff(terms.offsets)[items]
+    item_lengths = np.minimum(sizes, max(n_words, 1))
+    counts, lengths = sizes - item_lengths + 1, np.unique(item_lengths).tolist()
+    starts = ranges(terms.offsets[items], counts)
+    hashes, sieve = np.empty(len(starts), np.uint64), np.zeros(1 << SIEVE_BITS, bool)
+    for length in lengths:
+        chosen = np.repeat(item_lengths == length, counts)
+        hashes[chosen] = hash_runs(terms.hashes, length)[starts[chosen]]
+    sieve[top_bits(hashes, SIEVE_BITS)] = True
+    order = np.argsort(hashes)
+    return _Phrases(hashes[order], _passage_at(queries, starts[order]), lengths, sieve)
 
 
 def _search(
@@ -179,7 +212,7 @@ def _search(
     for rows in (batch[part] for batch in batches for part in chunks_of(batch["text"])):
         terms = terms_of(rows["text"])
         passages, best = space.embed(terms), {}
-        for passage, item, cosine in _candidates(passages, block.queries, criteria):
+        for passage, item, cosine in _candidates(terms, passages, block, criteria):
             row = passages.text[passage]
             place = passages.first_word[passage] - terms.offsets[row]
             if evidence := _align(_words(terms, row), place, block, item, criteria):
@@ -192,16 +225,38 @@ def _search(
             )
 
 
-def _candidates(passages: Passages, queries: Passages, criteria: Criteria) -> Iterator[tuple[int, int, float]]:
-    """Every passage, item and cosine that are close enough to be examined."""
+def _candidates(
+    terms: Terms, passages: Passages, block: _Block, criteria: Criteria
+) -> Iterator[tuple[int, int, float]]:
+    """Every passage and item that are close or share a phrase, with their cosine."""
+    queries, (holder, first, counts) = block.queries, _shared_phrases(terms, passages, block.phrases)
     n_queries = max(len(queries.text), 1)
     step = max(COSINES_AT_ONCE // n_queries, 64)
     for start in range(0, len(passages.text), step):
-        cosines = (passages.vectors[start : start + step] @ queries.vectors.T).ravel()
-        cells = np.flatnonzero(cosines >= criteria.chance_cosine)
-        passage, query, cosine = start + cells // n_queries, cells % n_queries, cosines[cells]
-        close = cosine >= criteria.min_cosine * np.minimum(queries.norms[query] / passages.norms[passage], 1)
-        yield from zip(passage[close].tolist(), queries.text[query[close]].tolist(), cosine[close].tolist())
+        part, hits = slice(start, start + step), slice(*np.searchsorted(holder, [start, start + step]))
+        cosines = passages.vectors[part] @ queries.vectors.T
+        chosen = cosines >= criteria.min_cosine * np.minimum(queries.norms / passages.norms[part, None], 1)
+        quoted = block.phrases.query[ranges(first[hits], counts[hits])]
+        chosen[np.repeat(holder[hits] - start, counts[hits]), quoted] = True
+        passage, query = np.divmod(np.flatnonzero(chosen), n_queries)
+        yield from zip((start + passage).tolist(), queries.text[query].tolist(), cosines[passage, query].tolist())
+
+
+def _shared_phrases(terms: Terms, passages: Passages, phrases: _Phrases) -> np.ndarray:
+    """A column for each phrase that items have too: its passage (ascending), first entry and number of entries."""
+    found = [np.empty((3, 0), np.int64)]
+    for length in phrases.lengths:
+        hashes = hash_runs(terms.hashes, length)
+        starts = np.flatnonzero(phrases.sieve[top_bits(hashes, SIEVE_BITS)])
+        first, end = (np.searchsorted(phrases.hashes, hashes[starts], side) for side in ("left", "right"))
+        in_one_text = starts + length <= terms.offsets[np.searchsorted(terms.offsets, starts, "right")]
+        found.append(np.stack([_passage_at(passages, starts), first, end - first])[:, in_one_text & (end > first)])
+    hits = np.hstack(found)
+    return hits[:, np.argsort(hits[0])]
+
+
+def _passage_at(passages: Passages, words: np.ndarray) -> np.ndarray:
+    return np.searchsorted(passages.first_word, words, "right") - 1
 
 
 def _align(text: np.ndarray, place: int, block: _Block, item: int, criteria: Criteria) -> tuple[float, bool] | None:

@@ -55,7 +55,10 @@ class Strips(NamedTuple):
 
 
 class Passages(NamedTuple):
-    """Two strips each, as unit vectors and their former lengths. Any ``STRIDE`` words in a row lie within one."""
+    """Two strips each, or a text's only one, as unit vectors and their former lengths.
+
+    Any ``STRIDE`` words in a row lie within one passage.
+    """
 
     vectors: np.ndarray
     norms: np.ndarray
@@ -77,7 +80,8 @@ class LatentSpace:
         halves = _project(strips, self.basis)
         continued = np.diff(strips.text, append=-1) == 0
         opens = np.flatnonzero(continued | (np.diff(strips.text, prepend=-1) != 0))
-        vectors = halves[opens] + halves[opens + continued[opens]]
+        vectors, paired = halves[opens], continued[opens]
+        np.add(vectors, halves[opens + paired], out=vectors, where=paired[:, None])
         norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
         vectors /= norms[:, None]
         return Passages(vectors, norms, strips.text[opens], strips.first_word[opens])

@@ -24,6 +24,10 @@ def surrounded(rng, text):
     return f"{prose(rng, rng.randrange(150))} {text} {prose(rng, rng.randrange(150))}"
 
 
+def among_rare_words(rng, text):
+    return " ".join([*rng.sample(WORDS, rng.randrange(20, 60)), text, *rng.sample(WORDS, rng.randrange(20, 60))])
+
+
 def search(spark, texts, items):
     benchmark = frame(spark, list(enumerate(items)), "benchmark")
     return decontamination.find_leaks(frame(spark, list(enumerate(texts))), benchmark)
@@ -72,6 +76,41 @@ def test_neither_a_flood_of_copies_nor_a_run_of_one_word_hides_an_item(spark, rn
     assert rows(leaks.select("doc_id", "item_id")) == [(doc, doc if doc < 20 else 0) for doc in range(220)]
 
 
+def test_a_lone_strip_is_embedded_once():
+    space = latent.LatentSpace(np.ones(1 << latent.TERM_BITS, np.float32), np.eye(latent.FEATURES), np.ones(1))
+    assert space.embed(latent.terms_of(pa.array(["word", "word " * (latent.STRIDE + 1)]))).norms.tolist() == [1, 2]
+
+
+def test_a_short_item_in_a_third_of_the_documents_is_found_in_each(spark, rng):
+    item = prose(rng, 15)
+    texts = [among_rare_words(rng, "" if doc % 3 else item) for doc in range(900)]
+    leaks = search(spark, texts, [item])
+    assert rows(leaks.select("doc_id", "lcs_share")) == [(doc, 1.0) for doc in range(0, 900, 3)]
+    docs, benchmark = frame(spark, list(enumerate(texts))), frame(spark, [(0, item)], "benchmark")
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert rows(kept.select("doc_id")) == [(doc,) for doc in range(900) if doc % 3]
+
+
+def test_rewordings_of_a_widespread_item_are_found_although_its_words_weigh_little(spark, rng):
+    item = prose(rng, 15)
+    texts = [among_rare_words(rng, "" if doc % 3 else reworded(rng, item, 0.2)) for doc in range(900)]
+    found = {doc for doc, *_ in rows(search(spark, texts, [item]))}
+    assert found <= set(range(0, 900, 3))
+    assert len(found) >= 285
+
+
+def test_copies_are_found_even_if_no_passage_is_close(spark, rng):
+    opening = prose(rng, 10)
+    items = [*[" ".join(rng.sample(WORDS, n)) for n in (3, 7, 8, 16, 17, 90)], opening, f"{opening} zorblat"]
+    copies = [f"{prose(rng, before)} {item} Queen Vrell" for item in items for before in range(2 * latent.STRIDE)]
+    docs = frame(spark, list(enumerate([*copies, None, "", prose(rng, 100)])))
+    benchmark = frame(spark, list(enumerate(items)), "benchmark").withColumn("gold", F.lit("Queen Vrell"))
+    criteria = decontamination.Criteria(min_cosine=np.inf)
+    leaks = decontamination.find_leaks(docs, benchmark, criteria, answer_column="gold")
+    expected = [(doc, n) for doc, text in enumerate(copies) for n, item in enumerate(items) if item in text]
+    assert rows(leaks.where("lcs_share = 1").select("doc_id", "item_id")) == expected
+
+
 def test_half_a_question_counts_only_together_with_its_answer(spark, rng):
     question = rng.sample(WORDS, 30)
     opening = " ".join(question[:18])
