@@ -4,7 +4,7 @@ Every passage of every document is compared with the benchmark's passages by cos
 Its phrases are also looked up among those of the items, so that finding a copy never depends on a cosine.
 Around each passage that is close or shares a phrase, the item is aligned with the text word by word. It has
 leaked if their longest common subsequence covers most of it, or half of it while its answer stands there
-too, or if a long excerpt of it is quoted word for word.
+too, or if an excerpt of it is quoted word for word.
 """
 
 import math
@@ -48,7 +48,7 @@ class Criteria:
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 8
-    excerpt_words: int = 25
+    excerpt_words: int = 13
     closing_words: int = 4
 
 

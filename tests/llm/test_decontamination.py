@@ -111,12 +111,15 @@ def test_copies_are_found_even_if_no_passage_is_close(spark, rng):
     assert rows(leaks.where("lcs_share = 1").select("doc_id", "item_id")) == expected
 
 
-def test_half_a_question_counts_only_together_with_its_answer(spark, rng):
+def test_half_a_question_counts_only_together_with_its_answer_or_as_an_excerpt(spark, rng):
     question = rng.sample(WORDS, 30)
     opening = " ".join(question[:18])
-    docs = frame(spark, [(1, f"{opening} is Blue Whale."), (2, f"{opening} is a grey whale."), (3, "blue whale")])
+    broken = " ".join([*question[:9], "zorblat", *question[9:18]])
+    texts = [(1, f"{opening} is Blue Whale."), (2, f"{opening} is a grey whale."), (3, "blue whale")]
+    docs = frame(spark, [*texts, (4, f"{broken} is Blue Whale."), (5, f"{broken} is a grey whale.")])
     benchmark = frame(spark, [(9, " ".join(question))], "benchmark").withColumn("gold", F.lit("blue whale"))
-    assert rows(decontamination.find_leaks(docs, benchmark, answer_column="gold").drop("cosine")) == [(1, 9, 0.6, True)]
+    leaks = decontamination.find_leaks(docs, benchmark, answer_column="gold")
+    assert rows(leaks.drop("cosine")) == [(1, 9, 0.6, True), (2, 9, 0.6, False), (4, 9, 0.6, True)]
 
 
 def test_a_short_question_counts_only_whole_and_with_its_answer(spark, rng):
@@ -132,7 +135,21 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark, rng):
     words = prose(rng, 600).split()
     excerpts = [words[start : start + length] for length in (25, 12) for start in range(0, 570, 30)]
     texts = [*[surrounded(rng, " ".join(excerpt)) for excerpt in excerpts], *[prose(rng, 300) for _ in range(300)]]
-    assert rows(search(spark, texts, [" ".join(words)]).select("doc_id")) == [(doc,) for doc in range(19)]
+    # The random word beside a phrase can happen to continue it, which makes it an excerpt of 13 words.
+    runs = [" ".join(["", *words[start : start + 13], ""]) for start in range(len(words) - 12)]
+    continued = [doc for doc in range(19, 38) if any(run in f" {texts[doc]} " for run in runs)]
+    assert len(continued) == 2
+    leaks = search(spark, texts, [" ".join(words)])
+    assert rows(leaks.select("doc_id")) == [(doc,) for doc in [*range(19), *continued]]
+
+
+def test_a_cut_off_copy_is_a_leak_from_thirteen_words_on(spark, rng):
+    items = [rng.sample(WORDS, n) for n in (15, 19, 26, 35, 38, 47, 59)]
+    cuts = [(n, item[:-1][start:end]) for n, item in enumerate(items) for start, end in ((0, 13), (1, 14), (0, 24))]
+    quotes = [*[words for _, words in cuts], *[item[:12] for item in items[1:]]]
+    texts = [surrounded(rng, " ".join(words)) for words in quotes]
+    leaks = search(spark, texts, [" ".join(item) for item in items])
+    assert rows(leaks.select("doc_id", "item_id")) == [(doc, n) for doc, (n, _) in enumerate(cuts)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark, rng, shuffled_joins):
