@@ -65,14 +65,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of each document, with counts and a digest of those that the fixed patterns find."""
+    """List the secrets of each document, with counts and a digest of the fixed patterns' whole matches."""
     docs = RawTables(spark, data_dir)["documents"]
     by_pattern = F.filter("secrets", lambda span: span["kind"] != secrets.TAGGED)
     counts = [
         (F.size("secrets") - F.size(F.array_remove("secrets.kind", kind))).cast("long").alias(f"n_{kind}")
         for kind, *_ in secrets.PATTERNS
     ]
-    return secrets.scan_secrets(docs, secrets.train_tagger(docs)).select(
+    return secrets.scan_secrets(docs, secrets.train_tagger(docs), whole_matches=True).select(
         "doc_id",
         *counts,
         F.sha2(secrets.describe_spans(by_pattern), 256).alias("base_sha256"),

@@ -67,18 +67,22 @@ def train_tagger(
 
 
 def scan_secrets(
-    docs: DataFrame, tagger: SecretTagger, text_column: str = "text", spans_column: str = "secrets"
+    docs: DataFrame,
+    tagger: SecretTagger,
+    text_column: str = "text",
+    spans_column: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add, or replace, ``spans_column``: each whole text's secrets as ``kind, start, end``, ordered by start.
 
     Every span of the fixed patterns is listed, and ties keep the patterns' order. The tagger adds, as ``tagged``,
     those of its spans that none of them contains. Null and empty texts have none. Rows are independent of
-    each other and none is dropped.
+    each other and none is dropped. An assignment's span is its value, or with ``whole_matches`` starts at its name.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return map_chunks(partial(_listed, tagger=tagger), texts)
+        return map_chunks(partial(_listed, tagger=tagger, whole_matches=whole_matches), texts)
 
     return docs.withColumn(spans_column, secret_spans(text_column))
 
@@ -101,19 +105,19 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(described, ",")
 
 
-def pattern_spans(text: str) -> Iterator[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> Iterator[Span]:
     """The leftmost matches of each fixed pattern that do not overlap, without those that are too short."""
     for kind, expression, min_length in PATTERNS:
         for match in re.finditer(expression, text, re.ASCII):
             if len(match[1]) >= min_length:
-                yield Span(kind, *match.span(1))
+                yield Span(kind, *match.span(0 if whole_matches else 1))
 
 
-def _spans_by_text(texts: pa.Array, tagger: SecretTagger) -> dict[int, list[Span]]:
+def _spans_by_text(texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False) -> dict[int, list[Span]]:
     found = defaultdict(list)
     suspect = pc.match_substring_regex(texts, "|".join(pattern.expression for pattern in PATTERNS))
     for number in pc.indices_nonzero(suspect).to_pylist():
-        found[number] += pattern_spans(texts[number].as_py())
+        found[number] += pattern_spans(texts[number].as_py(), whole_matches)
     for number, start, end in tagger.spans(texts):
         found[number].append(Span(TAGGED, start, end))
     return {number: list(_without_echoes(spans)) for number, spans in found.items()}
@@ -127,8 +131,8 @@ def _without_echoes(spans: list[Span]) -> Iterator[Span]:
         reached = max(reached, span.end)
 
 
-def _listed(texts: pa.Array, tagger: SecretTagger) -> pa.Array:
-    found = _spans_by_text(texts, tagger)
+def _listed(texts: pa.Array, tagger: SecretTagger, whole_matches: bool) -> pa.Array:
+    found = _spans_by_text(texts, tagger, whole_matches)
     return pa.array([found.get(number, []) for number in range(len(texts))], _SPANS)
 
 
