@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from earshot.functions.numbers import percentage, total
 from earshot.functions.times import plus_minutes
 from earshot.operators import traffic
-from earshot.operators.activity import timed_sessions
 from earshot.operators.frames import named
 from earshot.operators.ordering import with_position, with_trailing
+from earshot.operators.tallies import Sizing, session_counts
 from earshot.settings import DateRange
 
 BASELINE_WINDOWS = 12
@@ -64,23 +64,18 @@ def spike_episodes(history: DataFrame, minutes: int = traffic.WINDOW_MINUTES) ->
     )
 
 
-def window_composition(sessions: DataFrame) -> DataFrame:
+def window_composition(sessions: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """What each window is made of: customers, anonymous and repeated rows, its busiest account."""
     customer, rows = F.col("customer_id"), F.col("rows")
     named_rows = F.when(customer.isNotNull(), rows)
     return (
-        timed_sessions(sessions)
-        .groupBy(traffic.window_start(), customer)
-        .agg(
-            F.count("*").alias("rows"),
-            (F.count("session_id") - F.count_distinct("session_id")).alias("repeats"),
-        )
+        session_counts(sessions, traffic.window_start(), sizing)
         .groupBy("window_start")
         .agg(
             F.sum(rows).alias("sessions"),
             F.count(customer).alias("customers"),
             total(F.when(customer.isNull(), rows)).alias("anonymous_rows"),
-            F.sum("repeats").alias("repeated_rows"),
+            F.sum(F.col("rows_with_id") - F.col("sessions")).alias("repeated_rows"),
             F.min_by(customer, F.struct(-F.zeroifnull(named_rows), customer)).alias("top_customer_id"),
             F.zeroifnull(F.max(named_rows)).alias("top_customer_rows"),
         )
@@ -88,9 +83,9 @@ def window_composition(sessions: DataFrame) -> DataFrame:
     )
 
 
-def spike_causes(sessions: DataFrame) -> DataFrame:
+def spike_causes(sessions: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """The :func:`window_composition` of every window that was a spike."""
-    windows = window_composition(sessions)
+    windows = window_composition(sessions, sizing)
     return spike_history(windows).where("spike_flag").select(*windows.columns)
 
 

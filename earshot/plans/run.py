@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import activity, customers, events, subscriptions, timestamps
+from earshot.operators import activity, customers, events, subscriptions, tallies, timestamps
 from earshot.settings import Settings
 from earshot.sources import catalog, files
 from earshot.sources.partitions import KeyedTable
@@ -20,7 +20,7 @@ DASHBOARD_TABLES = {"kpi1", "kpi2", "kpi3", "kpi_summary", "sessions_5m", "sessi
 
 
 class Run:
-    """One run of a job. Tables are opened when first used, and nothing is computed here."""
+    """One run of a job. Tables are opened when first used, and nothing but the sizing is computed here."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         self.spark = spark
@@ -32,6 +32,11 @@ class Run:
         """The sessions with their start times."""
         return timestamps.normalize_sessions(self.raw.timed("sessions"))
 
+    @cached_property
+    def sizing(self) -> tallies.Sizing:
+        """How the whole history is shared among tasks. It is taken from the raw rows, so no time is parsed for it."""
+        return tallies.size_up(self.raw["sessions"])
+
     @cached_property
     def window_sessions(self) -> DataFrame:
         """The sessions that start in the analysis window, which are cheaper to get than all of them."""

@@ -50,7 +50,8 @@ def spike_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def spike_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each spike: many listeners, one heavy account, anonymous traffic or repeated rows."""
-    return spikes.spike_causes(Run(spark, data_dir, settings).sessions)
+    run = Run(spark, data_dir, settings)
+    return spikes.spike_causes(run.sessions, run.sizing)
 
 
 def seasonal_traffic_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
