@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import clean_label
 from earshot.functions.times import utc_day
-from earshot.operators.activity import identified, timed_sessions
+from earshot.operators.activity import identified
 from earshot.operators.frames import constants, named, record, stack
 from earshot.operators.subscriptions import paid_spells
+from earshot.operators.tallies import Sizing, session_counts
 from earshot.operators.timestamps import START
 from earshot.operators.traffic import day_kind
 from earshot.operators.validation import Link, key_audit
@@ -61,7 +62,11 @@ def date_dimension(dates: DataFrame) -> DataFrame:
 
 
 def daily_activity(
-    sessions: DataFrame, subscriptions: DataFrame, versions: DataFrame, calendar: DataFrame
+    sessions: DataFrame,
+    subscriptions: DataFrame,
+    versions: DataFrame,
+    calendar: DataFrame,
+    sizing: Sizing | None = None,
 ) -> DataFrame:
     """Distinct ``sessions`` and ``paid`` for each day and customer, with the keys of both dimensions.
 
@@ -74,9 +79,7 @@ def daily_activity(
     spells = paid_spells(subscriptions).select(F.col("customer_id").alias("payer"), "first_day", "last_day")
     covered = day.between(F.col("first_day"), F.coalesce("last_day", day))
     return (
-        timed_sessions(sessions)
-        .groupBy(utc_day(F.col(START)).alias("day"), "customer_id")
-        .agg(F.count_distinct("session_id").alias("sessions"))
+        session_counts(sessions, utc_day(F.col(START)).alias("day"), sizing, by_customer=True)
         .join(spans, (F.col("customer_id") == F.col("described")) & in_force, "left")
         .join(spells, (F.col("customer_id") == F.col("payer")) & covered, "left")
         .join(calendar.select(F.col("calendar_date").alias("day"), "date_key"), "day", "left")

@@ -89,7 +89,7 @@ def dashboard_star_schema(spark: SparkSession, data_dir: str, settings: Settings
     """Publish ``fact_daily_activity``, ``dim_customer`` and ``dim_date``, and return them joined."""
     run = Run(spark, data_dir, settings)
     versions, calendar = staged(star.customer_dimension(run.raw["customers"])), star.date_dimension(run.raw["dates"])
-    fact = staged(star.daily_activity(run.sessions, run.subscriptions, versions, calendar))
+    fact = staged(star.daily_activity(run.sessions, run.subscriptions, versions, calendar, run.sizing))
     tables = {star.FACT: fact, star.CUSTOMERS: versions, star.CALENDAR: calendar}
     star.require_exact_links(tables)
     return star.flattened(run.publish_all(tables))

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import Settings
 from earshot.functions.times import utc_day
 from earshot.operators import ordering, tallies
 from earshot.operators.timestamps import START
-from earshot.plans import traffic
+from earshot.plans import pipeline, traffic
 from tests.compare import rows
 from tests.made_up import write_tables
 from tests.test_query_plans import stored_plans
@@ -50,3 +51,10 @@ def test_spikes_are_explained_in_bounded_tasks(spark, history, monkeypatch):
     plans = stored_plans(monkeypatch, (ordering, "materialize"))
     traffic.spike_drivers(spark, history)
     assert_grouped_in_bounded_tasks(plans[0])
+
+
+def test_the_daily_fact_is_counted_in_bounded_tasks(spark, history, monkeypatch):
+    plans = stored_plans(monkeypatch, (pipeline, "staged"))
+    fact = pipeline.dashboard_star_schema(spark, history, Settings(database="bounded_star"))
+    assert_grouped_in_bounded_tasks(plans[-1])
+    assert rows(fact.select("customer_id", "sessions")) == [(customer, 8) for customer in range(TASKS)]
