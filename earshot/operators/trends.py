@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import times
 from earshot.functions.numbers import indicator, percentage, total
-from earshot.operators import activity, kpis
+from earshot.operators import activity, kpis, tallies
 from earshot.operators.activity import SESSION_COUNT
 from earshot.operators.frames import days_of, one_row_each, record, stack
 from earshot.operators.intervals import interval_changes, merge_intervals
@@ -88,12 +88,12 @@ def kpis_by_month(
     customers: DataFrame,
     subscriptions: DataFrame,
     min_sessions: int = ENGAGED_SESSIONS,
+    sizing: tallies.Sizing | None = None,
 ) -> DataFrame:
     """The KPIs of every calendar month in which a session starts."""
     listeners = (
-        activity.timed_sessions(sessions)
-        .groupBy(times.month_start(_start_day()).alias("month_start"), "customer_id")
-        .agg(F.count_distinct("session_id").alias(SESSION_COUNT))
+        tallies.session_counts(sessions, times.month_start(_start_day()).alias("month_start"), sizing)
+        .withColumnRenamed("sessions", SESSION_COUNT)
         .groupBy("month_start")
         .agg(*kpis.user_counts(min_sessions))
         .withColumn("unit", times.month_number(F.col("month_start")))
@@ -170,9 +170,9 @@ def rolling_engagement_rate(
     )
 
 
-def bucket_transitions(sessions: DataFrame) -> DataFrame:
+def bucket_transitions(sessions: DataFrame, sizing: tallies.Sizing | None = None) -> DataFrame:
     """How many customers moved between usage buckets, or to and from ``none``, in each week."""
-    week, bucket = F.col("week_start"), F.col("bucket")
+    week, bucket = F.col("week_start"), F.col("sessions")
 
     def side(name: str) -> Column:
         count = F.max(name)
@@ -180,9 +180,7 @@ def bucket_transitions(sessions: DataFrame) -> DataFrame:
 
     anyone_listened = F.bool_or(F.col("to_bucket") != "none").over(Window.partitionBy(week))
     return (
-        activity.timed_sessions(sessions)
-        .groupBy("customer_id", times.week_start(_start_day()).alias("week_start"))
-        .agg(F.count_distinct("session_id").alias("bucket"))
+        tallies.session_counts(sessions, times.week_start(_start_day()).alias("week_start"), sizing, by_customer=True)
         .select(
             "customer_id",
             one_row_each(

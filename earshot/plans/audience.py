@@ -44,7 +44,8 @@ def session_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def bucket_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how users move between session buckets from week to week, arriving and lapsing too."""
-    return trends.bucket_transitions(Run(spark, data_dir, settings).sessions)
+    run = Run(spark, data_dir, settings)
+    return trends.bucket_transitions(run.sessions, run.sizing)
 
 
 def customer_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

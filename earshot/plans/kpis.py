@@ -80,7 +80,7 @@ def kpis_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Backfill the KPIs for every calendar month of the session history."""
     run = Run(spark, data_dir, settings)
     return trends.kpis_by_month(
-        run.sessions, run.raw["customers"], run.subscriptions, settings.min_sessions
+        run.sessions, run.raw["customers"], run.subscriptions, settings.min_sessions, run.sizing
     )
 
 

@@ -9,8 +9,8 @@ from earshot import Settings
 from earshot.functions.times import utc_day
 from earshot.operators import ordering, tallies
 from earshot.operators.timestamps import START
-from earshot.plans import pipeline, traffic
-from tests.compare import rows
+from earshot.plans import audience, kpis, pipeline, traffic
+from tests.compare import physical_plan, rows
 from tests.made_up import write_tables
 from tests.test_query_plans import stored_plans
 
@@ -58,3 +58,8 @@ def test_the_daily_fact_is_counted_in_bounded_tasks(spark, history, monkeypatch)
     fact = pipeline.dashboard_star_schema(spark, history, Settings(database="bounded_star"))
     assert_grouped_in_bounded_tasks(plans[-1])
     assert rows(fact.select("customer_id", "sessions")) == [(customer, 8) for customer in range(TASKS)]
+
+
+@pytest.mark.parametrize("job", [audience.bucket_transitions, kpis.kpis_by_month])
+def test_weeks_and_months_are_counted_in_bounded_tasks(spark, history, job):
+    assert_grouped_in_bounded_tasks(physical_plan(job(spark, history)))
