@@ -144,7 +144,10 @@ def rolling_active_users(sessions: DataFrame, week_days: int = 7, month_days: in
 
 
 def rolling_engagement_rate(
-    sessions: DataFrame, window_days: int = 62, min_sessions: int = ENGAGED_SESSIONS
+    sessions: DataFrame,
+    window_days: int = 62,
+    min_sessions: int = ENGAGED_SESSIONS,
+    sizing: tallies.Sizing | None = None,
 ) -> DataFrame:
     """The engaged share over the ``window_days`` days that end on each day with a session."""
     in_order = Window.partitionBy("customer_id").orderBy("day")
@@ -155,7 +158,7 @@ def rolling_engagement_rate(
 
     counts = ("engaged_users", "active_users")
     return (
-        _window_changes(sessions, window_days)
+        _window_changes(sessions, window_days, sizing or tallies.size_up(sessions))
         .select(
             "day",
             "observed",
@@ -202,36 +205,40 @@ def _start_day() -> Column:
     return times.utc_day(F.col(START))
 
 
-def _window_changes(sessions: DataFrame, window_days: int) -> DataFrame:
+def _window_changes(sessions: DataFrame, window_days: int, sizing: tallies.Sizing) -> DataFrame:
     """Per customer and day, the net number of sessions that enter a window sliding onto that day.
 
     A session enters on a day with a row and leaves ``window_days`` later, unless another of its
     rows keeps it inside. ``present`` includes the null session id and ``counted`` does not.
     ``observed`` tells days with a row from days on which sessions only leave. However often a
-    session is repeated, its set of days holds no more than the calendar does.
+    session is repeated, it has no more days than the calendar does, and only sums meet by customer.
     """
-    day, index = F.col("day"), F.col("index")
+    day, has_id = F.col("day"), F.col("session_id").isNotNull()
+    same_session = Window.partitionBy("customer_id", "lane", "session_id").orderBy(day)
 
     def stands_apart(neighbour: Column) -> Column:
-        return 1 - indicator(F.abs(F.datediff(F.get("days", neighbour), day)) < window_days)
+        return 1 - indicator(F.abs(F.datediff(neighbour.over(same_session), day)) < window_days)
 
     return (
-        activity.timed_sessions(sessions)
-        .groupBy("session_id", "customer_id")
-        .agg(F.sort_array(F.collect_set(_start_day())).alias("days"))
-        .select("*", F.posexplode("days").alias("index", "day"))
+        tallies.sessions_in_lanes(sessions, _start_day().alias("day"), sizing)
+        .drop("rows")
+        .distinct()
+        .withColumns({"enters": stands_apart(F.lag(day)), "leaves": stands_apart(F.lead(day))})
+        .groupBy("customer_id", "lane", "day")
+        .agg(
+            F.sum("enters").alias("all_in"),
+            F.sum("leaves").alias("all_out"),
+            total(F.when(has_id, F.col("enters"))).alias("ids_in"),
+            total(F.when(has_id, F.col("leaves"))).alias("ids_out"),
+        )
+        .repartition(sizing.tasks, "customer_id")
         .select(
             "customer_id",
-            "session_id",
             one_row_each(
-                record(day=day, observed=True, change=stands_apart(index - 1)),
-                record(day=day + window_days, observed=False, change=-stands_apart(index + 1)),
+                record(day=day, observed=True, present=F.col("all_in"), counted=F.col("ids_in")),
+                record(day=day + window_days, observed=False, present=-F.col("all_out"), counted=-F.col("ids_out")),
             ),
         )
         .groupBy("customer_id", "day")
-        .agg(
-            F.bool_or("observed").alias("observed"),
-            F.sum("change").alias("present"),
-            total(F.when(F.col("session_id").isNotNull(), F.col("change"))).alias("counted"),
-        )
+        .agg(F.bool_or("observed").alias("observed"), *[F.sum(c).alias(c) for c in ("present", "counted")])
     )

@@ -91,8 +91,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str, settings: Settings
 
 def rolling_engagement_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the engaged share for a window as long as the analysis window that moves day by day."""
-    sessions = Run(spark, data_dir, settings).sessions
-    return trends.rolling_engagement_rate(sessions, settings.period.days, settings.min_sessions)
+    run = Run(spark, data_dir, settings)
+    return trends.rolling_engagement_rate(run.sessions, settings.period.days, settings.min_sessions, run.sizing)
 
 
 def approx_active_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

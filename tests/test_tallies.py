@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from earshot import Settings
 from earshot.functions.times import utc_day
-from earshot.operators import ordering, tallies
+from earshot.operators import ordering, tallies, trends
 from earshot.operators.timestamps import START
 from earshot.plans import audience, kpis, pipeline, traffic
-from tests.compare import physical_plan, rows
+from earshot.plans.crosscheck import statement
+from earshot.plans.run import Run
+from tests.compare import assert_same, duck, physical_plan, rows
 from tests.made_up import write_tables
 from tests.test_query_plans import stored_plans
 
@@ -63,3 +65,16 @@ def test_the_daily_fact_is_counted_in_bounded_tasks(spark, history, monkeypatch)
 @pytest.mark.parametrize("job", [audience.bucket_transitions, kpis.kpis_by_month])
 def test_weeks_and_months_are_counted_in_bounded_tasks(spark, history, job):
     assert_grouped_in_bounded_tasks(physical_plan(job(spark, history)))
+
+
+def test_the_moving_window_follows_sessions_in_bounded_tasks(spark, history):
+    rates = kpis.rolling_engagement_rate(spark, history, Settings(min_sessions=8))
+    assert_grouped_in_bounded_tasks(physical_plan(rates))
+    assert rows(rates.drop("day")) == [(TASKS, TASKS, 100.0)]
+
+
+def test_the_moving_window_is_the_same_when_sessions_count_as_heavy(spark, awkward):
+    sessions = Run(spark, awkward, Settings()).sessions
+    largest = sessions.groupBy(F.xxhash64("customer_id", "session_id")).count().orderBy(F.desc("count")).head(50)
+    rates = trends.rolling_engagement_rate(sessions, sizing=tallies.Sizing(3, [session for session, _ in largest]))
+    assert_same(rates, duck(awkward, statement("rolling_engagement_rate")))
