@@ -1,7 +1,8 @@
 """A Spark session for the command line. Library calls work with any session, in any time zone."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,6 +41,20 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [first, *(other.result() for other in others)]
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block, and put the earlier one back."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from earshot import Settings
@@ -132,6 +133,25 @@ def test_the_inventory_matches_the_files_of_a_dated_tree(spark, awkward, tmp_pat
         archive.write_dated_tree(sessions, str(tmp_path))
 
 
+@pytest.fixture
+def open_writers(spark, monkeypatch):
+    """How many files a task may keep open in each Parquet write. With 0, it sorts all its rows by folder."""
+    allowed, write = [], DataFrameWriter.parquet
+
+    def noted(*args, **options):
+        allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return allowed
+
+
+def test_the_inventoried_tree_is_written_without_sorting(spark, sample, open_writers):
+    months = ingestion.file_inventory(spark, sample).count()
+    assert min(open_writers) > months
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_the_inventory_counts_the_rows_of_each_month(spark, data):
     counted = ingestion.file_inventory(spark, data).select("folder", "n_rows")
     assert_same(counted, duck(data, "FROM {{rows_per_folder}}"))
