@@ -21,7 +21,7 @@ from earshot.sources.catalog import publish_table, publish_tables, replace_table
 from earshot.sources.raw import SPARK_ERRORS, RawTables, TableError, read_table, read_timed_table, read_tree
 from earshot.sources.versions import VersionedFolder
 from tests.compare import assert_same, duck, physical_plan, rows
-from tests.made_up import session, subscription, write_file, write_tables
+from tests.made_up import session, subscription, utc, write_file, write_tables
 
 
 @pytest.fixture
@@ -152,6 +152,14 @@ def test_the_inventoried_tree_is_written_without_sorting(spark, sample, open_wri
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_tree_with_more_months_than_open_files_loses_no_row(spark, tmp_path, open_writers):
+    months = [utc(f"{2010 + n // 12}-{n % 12 + 1:02d}-01") for n in range(archive.OPEN_MONTHS + 6)]
+    sessions = [{"session_id": n % 100, "arrived_at": month} for n, month in enumerate(months * 3)]
+    write_file(tmp_path / "sessions.parquet", "sessions", sessions * 2)
+    assert_same(ingestion.read_tree(spark, str(tmp_path)), RawTables(spark, str(tmp_path))["sessions"])
+    assert open_writers == [archive.OPEN_MONTHS]
+
+
 def test_the_inventory_counts_the_rows_of_each_month(spark, data):
     counted = ingestion.file_inventory(spark, data).select("folder", "n_rows")
     assert_same(counted, duck(data, "FROM {{rows_per_folder}}"))
