@@ -10,24 +10,30 @@ from earshot.session import configured
 from earshot.sources import files
 
 OPEN_MONTHS = 64
+# With more partitions than this, a shuffle buffers each input split instead of streaming it to disk.
+STREAMED_PARTITIONS = 200
 
 
 def write_dated_tree(df: DataFrame, root: str, time_column: str = "arrived_at") -> None:
     """File the rows of ``df`` under ``root/YYYY/MM`` by their UTC month; ``0000/00`` without one.
 
-    Spark can only split a write into ``key=value`` folders. The rows are written that way, in one
-    pass and with no shuffle, to a folder that readers skip, and each month is then renamed into
-    place. A month that is already in the tree is an error.
+    Spark can only split a write into ``key=value`` folders. The rows are written that way, once, to a
+    folder that readers skip, and each month is then renamed into place. A month that is already in the
+    tree is an error.
 
-    A task keeps one file open per month instead of sorting its whole input split by month. Only one that
-    meets ``OPEN_MONTHS`` different months sorts the rows that it has left.
+    A task keeps one file open per month, but sorts all the rows that it has left once it meets
+    ``OPEN_MONTHS`` of them. The months are therefore counted first, and only a history that long is
+    shuffled: each task then gets a few months, a part of a busy one, or a bounded batch of tiny ones.
     """
     spark = df.sparkSession
     staging = files.join(root, f"_staging-{uuid.uuid4().hex}")
     day = utc_day(F.col(time_column))
     month_key = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    keyed = df.withColumn("month_key", month_key)
+    if keyed.select("month_key").distinct().count() >= OPEN_MONTHS:
+        keyed = keyed.hint("rebalance", STREAMED_PARTITIONS, "month_key")
     with configured(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
-        df.withColumn("month_key", month_key).write.partitionBy("month_key").parquet(staging)
+        keyed.write.partitionBy("month_key").parquet(staging)
     for staged in files.glob(spark, files.join(staging, "month_key=*")):
         year, month = divmod(int(staged.rpartition("=")[2]), 100)
         files.move(spark, staged, files.join(root, f"{year:04d}", f"{month:02d}"))

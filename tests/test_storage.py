@@ -1,6 +1,7 @@
 """Reading raw tables, and replacing curated ones without ever losing data."""
 
 import re
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -160,6 +161,28 @@ def test_a_tree_with_more_months_than_open_files_loses_no_row(spark, tmp_path, o
     assert open_writers == [archive.OPEN_MONTHS]
 
 
+@pytest.mark.parametrize("months", [archive.OPEN_MONTHS, 2 * archive.OPEN_MONTHS])
+def test_no_task_sorts_a_long_history_or_writes_all_of_its_busiest_month(spark, tmp_path, configure, months):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    month = f"cast(if(id % 2 = 0, 0, id div 2 % {months}) as int)"
+    history = spark.range(0, 40_000, 1, 4).selectExpr(
+        "id", f"timestampadd(MONTH, {month}, timestamp'2010-01-15') AS arrived_at"
+    )
+    archive.write_dated_tree(history, str(tmp_path))
+    months_per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("*/*/*.parquet"))
+    assert max(months_per_task.values()) < archive.OPEN_MONTHS
+    assert len(list(tmp_path.glob("2010/01/*.parquet"))) > 1
+    folder = F.regexp_extract("_metadata.file_path", r"(\d{4}/\d\d)/[^/]+$", 1)
+    assert rows(read_tree(spark, str(tmp_path)).select("*", folder)) == rows(
+        history.select("*", F.date_format("arrived_at", "yyyy/MM"))
+    )
+
+
 def test_the_inventory_counts_the_rows_of_each_month(spark, data):
     counted = ingestion.file_inventory(spark, data).select("folder", "n_rows")
     assert_same(counted, duck(data, "FROM {{rows_per_folder}}"))
