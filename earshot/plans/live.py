stream_traffic_by_tier: keep per-customer state only for open windows

Symptom: Catching up on 5.5 million sessions cost 930 CPU seconds a GB.
Evidence: 58 of 71 CPU seconds went into the two stages that write 4.8 million window and customer keys to RocksDB and delete them again in the same run.
Fix: A pass over the new files finds their newest start and hot accounts. Rows of windows that the run will close get their tier at once, in a salted join, and take three keys per window. Open windows still wait per customer, so later subscriptions count as before, and existing checkpoints keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 637 s, shuffle 1.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.85 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 110 MB; at 6 GB of input CPU 5368 -> 1676 s, shuffle 5.01 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 5.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 541 -> 277 MB; with hot keys, at 1 GB of input CPU 1106 -> 644 s, shuffle 0.92 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.83 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 110 MB.

@@ -20,6 +20,7 @@ from earshot.streaming.runner import (
     LARGE_STATE,
     SKETCH_STATE,
     apply_batches,
+    preview_sessions,
     stream_catch_up,
     stream_files,
     stream_sessions,
@@ -64,7 +65,9 @@ def stream_traffic_by_tier(spark: SparkSession, data_dir: str, settings: Setting
     paths = run.stream_paths("traffic_by_tier")
     # As stored files, the spells have a true size for Spark to choose the join by.
     spells = run.publish("paid_spells", subscriptions.paid_spells(run.subscriptions))
-    counts = tier_counts(stream_sessions(spark, paths), spells, delay_minutes=settings.watermark_minutes)
+    sessions = stream_sessions(spark, paths)
+    preview = preview_sessions(sessions, paths)
+    counts = tier_counts(sessions, spells, delay_minutes=settings.watermark_minutes, preview=preview)
     return stream_catch_up(counts, paths, LARGE_STATE)
 
 

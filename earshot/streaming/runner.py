@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from earshot.operators.skew import hot_shares
 from earshot.operators.timestamps import START, normalize_sessions
 from earshot.operators.traffic import is_streamable
 from earshot.session import on_one_machine
@@ -43,6 +44,13 @@ class StreamPaths(NamedTuple):
     file_format: str = "parquet"
 
 
+class Preview(NamedTuple):
+    """What a stream is about to read: a start time that it will reach, in epoch seconds, and its busiest accounts."""
+
+    newest_start: int
+    hot_customers: Mapping[object, float]
+
+
 def require_matching(spark: SparkSession, paths: StreamPaths) -> None:
     """Refuse an output without its checkpoint, or the reverse. Either would silently lose rows."""
     output, checkpoint = paths.output, paths.checkpoint
@@ -137,6 +145,26 @@ def start_batches(
     return _start(rows.sparkSession, writer.outputMode(mode), checkpoint, tuning, poll_seconds)
 
 
+def preview_sessions(sessions: DataFrame, paths: StreamPaths) -> Preview | None:
+    """Look over the files that the next run of a stream of ``sessions`` will read, and no others.
+
+    A stream's state keeps the layout of its first run, so one that began without a preview never gets one.
+    """
+    spark, ahead = sessions.sparkSession, paths._replace(checkpoint=files.join(paths.checkpoint, "preview"))
+    if files.exists(spark, files.join(paths.checkpoint, "offsets")) and not files.exists(spark, ahead.checkpoint):
+        return None
+    in_step, hot = _unread_files(spark, ahead) == _unread_files(spark, paths), []
+    newest = F.zeroifnull(F.max(F.unix_seconds(START)))
+    customers = sessions.select(START, "customer_id").observe("newest", newest).select("customer_id")
+    query = start_batches(customers, ahead.checkpoint, lambda batch, _: hot.append(hot_shares(batch, "customer_id")))
+    query.awaitTermination()
+    if not in_step or len(hot) != 1:
+        # Nothing is new, or a failed run has left files whose hot accounts are unknown.
+        return Preview(0, {})
+    seen = [p.observedMetrics["newest"][0] for p in query.recentProgress if "newest" in p.observedMetrics]
+    return Preview(max(seen, default=0), hot[0])
+
+
 def _unread_files(spark: SparkSession, paths: StreamPaths) -> list[str]:
     """The source's files that the checkpoint lists in no committed batch. Only their names are read."""
     commits = files.glob(spark, files.join(paths.checkpoint, "commits", "[0-9]*"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.sketches import distinct_sketch, estimate_merged
 from earshot.functions.times import utc_day
+from earshot.operators.skew import salted_join
 from earshot.operators.timestamps import START
-from earshot.operators.traffic import WINDOW_MINUTES, session_rate, window_customers
+from earshot.operators.traffic import WINDOW_MINUTES, session_rate, window_customers, window_start
 from earshot.settings import WATERMARK_MINUTES
-from earshot.streaming.runner import stream_watermark
+from earshot.streaming.runner import Preview, stream_watermark
 
 
 def window_counts(
@@ -55,33 +56,60 @@ def tier_counts(
     paid_spells: DataFrame,
     minutes: int = WINDOW_MINUTES,
     delay_minutes: int = WATERMARK_MINUTES,
+    preview: Preview | None = None,
 ) -> DataFrame:
     """Rows per window and ``tier``: ``paid``, ``free`` or ``anonymous``.
 
-    Rows are first counted per window and customer, so even a shared account brings only one row per window
-    to the join. A customer's ``paid_spells`` never overlap, so joining them cannot double a row. The tier is
-    decided when the window closes.
+    The tier is decided by the run that closes the window. Until then, rows are counted per window and customer,
+    so even a shared account brings only one row per window to that join. A customer's ``paid_spells`` never
+    overlap, so joining them cannot double a row.
+
+    A ``preview`` tells which windows this very run will close. Their rows get their tier at once, and so take
+    three keys of state per window rather than one per customer. Give it in every run of a checkpoint or in none.
     """
-    day = utc_day(F.col("window.start"))
-    covered = day.between(F.col("first_day"), F.coalesce("last_day", day))
-    tier = (
-        F.when(F.col("customer_id").isNull(), "anonymous")
-        .when(F.col("first_day").isNull(), "free")
-        .otherwise("paid")
-    )
+    rows, tier = stream_watermark(sessions, delay_minutes).select(_window(minutes), "customer_id"), _tier()
+    if preview:
+        rows = _settle_closing(rows, paid_spells, preview, minutes, delay_minutes)
+        tier = F.coalesce("settled", tier)
     spells = paid_spells.withColumnRenamed("customer_id", "payer")
     start, end = _bounds()
     return (
-        stream_watermark(sessions, delay_minutes)
-        .groupBy(_window(minutes), "customer_id")
+        rows.groupBy(*rows.columns)
         .count()
-        .join(spells, (F.col("customer_id") == F.col("payer")) & covered, "left")
+        .join(spells, (F.col("customer_id") == F.col("payer")) & _covered(start), "left")
         .groupBy("window", tier.alias("tier"))
         .agg(F.sum("count").alias("sessions"))
         .select(start, "tier", end, "sessions")
     )
 
 
+def _settle_closing(
+    rows: DataFrame, spells: DataFrame, preview: Preview, minutes: int, delay_minutes: int
+) -> DataFrame:
+    """In the windows that are about to close, exchange each row's ``customer_id`` for its ``settled`` tier."""
+    # A window's last instant keeps the watermark, and is less to shuffle and sort than its two bounds.
+    narrow = rows.select(F.window_time("window").alias(START), "customer_id")
+    closing, customer = F.unix_seconds(START) < preview.newest_start - delay_minutes * 60, F.col("customer_id")
+    # Rows that have to wait pass the join without a key, which spreads them over all tasks.
+    keyed = narrow.withColumns({"customer_id": F.when(closing, customer), "waiting": F.when(~closing, customer)})
+    joined = salted_join(keyed, spells, "customer_id", preview.hot_customers, "left", _covered(window_start(minutes)))
+    settled = F.when(closing, _tier()).alias("settled")
+    return joined.select(_window(minutes), F.col("waiting").alias("customer_id"), settled)
+
+
+def _covered(instant: Column) -> Column:
+    day = utc_day(instant)
+    return day.between(F.col("first_day"), F.coalesce("last_day", day))
+
+
+def _tier() -> Column:
+    return (
+        F.when(F.col("customer_id").isNull(), "anonymous")
+        .when(F.col("first_day").isNull(), "free")
+        .otherwise("paid")
+    )
+
+
 def _window(minutes: int) -> Column:
     return F.window(START, f"{minutes} minutes")
 

@@ -19,6 +19,7 @@ from earshot.sources import files
 from earshot.sources.partitions import KeyedTable
 from earshot.sources.raw import TableError, extend_schema
 from earshot.sources.versions import VersionedFolder
+from earshot.streaming import runner
 from earshot.streaming.health import HealthLog
 from earshot.streaming.runner import LARGE_STATE
 from tests.compare import assert_same, duck, ordered_rows, physical_plan, rows
@@ -55,6 +56,14 @@ def service(spark, tmp_path):
     return Service(spark, tmp_path)
 
 
+@pytest.fixture
+def state_writes(monkeypatch):
+    """Tells how many keys the streams started in the test have written to Spark's state store."""
+    queries, start = [], runner._start
+    monkeypatch.setattr(runner, "_start", lambda *args: queries.append(start(*args)) or queries[-1])
+    return lambda: sum(op.numRowsUpdated for q in queries for batch in q.recentProgress for op in batch.stateOperators)
+
+
 def at(clock, customer=1, session_id=None):
     return session(session_id, customer, f"2025-08-01 {clock}", arrived="2025-08-01 11:30")
 
@@ -272,6 +281,51 @@ def test_a_skewed_backfill_of_old_files_is_counted_before_the_tier_join(service,
     assert re.search(r"Join LeftOuter.*StateStoreSave.*EventTimeWatermark", plans[0].partition("\n\n")[0], re.DOTALL)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_windows_that_a_run_closes_take_no_state_per_customer(service, state_writes, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    periods = [(1, "2025-01-01", "2025-02-01"), (1, "2025-08-01", None), (2, "2025-08-02", None)]
+    service.land(subscription(None, "Premium", 9, None, "2025-01-01", None), table="subscriptions")
+    service.land(*[subscription(who, "Premium", 9, None, *days) for who, *days in periods * 2], table="subscriptions")
+    odd = [at("10:00:00", None), at("never"), session(1, 1, None), session(1, 1, "1969-12-31")]
+    service.land(*[at("10:04:59.999999", n) for n in range(500)], *[at("10:00:00", 1)] * 300, *odd * 2)
+    service.land(at("10:05:00"), at("11:05:00"))
+    tiers = by_clock(service.run(live.stream_traffic_by_tier), "tier", "sessions")
+    assert tiers == [("10:00", "anonymous", 2), ("10:00", "free", 499), ("10:00", "paid", 301)]
+    assert state_writes() < 20
+
+
+@pytest.mark.parametrize("began_with_preview", [True, False])
+def test_a_subscription_that_lands_before_a_window_closes_still_counts(service, monkeypatch, began_with_preview):
+    service.land(table="subscriptions")
+    service.land(at("09:59:59", 1), at("10:00:00", 1), at("10:00:00", None), at("11:04:59.999999", 2))
+    with monkeypatch.context() as first_run:
+        if not began_with_preview:
+            first_run.setattr(live, "preview_sessions", lambda *_: None)
+        service.run(live.stream_traffic_by_tier)
+    service.land(subscription(1, "Premium", 9, "active", "2025-01-01", None), table="subscriptions")
+    assert by_clock(service.run(live.stream_traffic_by_tier), "tier") == [("09:55", "free")]
+    service.land(at("09:59:59", 1), at("10:01:00", 1), at("10:01:00", None), at("11:05:00", 2))
+    tiers = by_clock(service.run(live.stream_traffic_by_tier), "tier", "sessions")
+    assert tiers == [("09:55", "free", 1), ("10:00", "anonymous", 2), ("10:00", "paid", 2)]
+
+
+def test_a_preview_counts_only_if_it_saw_every_unread_file(service):
+    def preview():
+        paths = Run(service.spark, str(service.raw), service.settings).stream_paths("traffic_by_tier")
+        return runner.preview_sessions(runner.stream_sessions(service.spark, paths), paths)
+
+    service.land(table="subscriptions")
+    os.utime(service.land(*[at("10:00:00", 7)] * 3, at("12:00:00", None)), (1_000, 1_000))
+    assert preview() == (utc("2025-08-01 12:00").timestamp(), {7: 1.0})
+    read = service.land(at("12:30:00", 8))
+    assert preview() == (0, {})
+    assert by_clock(service.run(live.stream_traffic_by_tier), "sessions") == [("10:00", 3)]
+    read.write_text("made up for the test: no longer Parquet")
+    service.land(at("12:10:00", 9))
+    assert preview() == (utc("2025-08-01 12:10").timestamp(), {9: 1.0})
+
+
 @pytest.mark.parametrize("job", [live.update_engaged_users, live.update_kpi_history, live.update_subscriptions])
 def test_a_load_of_one_row_regroups_one_key_and_rewrites_one_bucket(service, monkeypatch, job):
     service.land(table="customers")
