stream_distinct_traffic: store only the sessions of open windows

Symptom: Catching up on 5.5 million sessions cost 929 CPU seconds a GB.
Evidence: 55 of 68 CPU seconds went into the two stages that write every session to RocksDB and delete it again in the same run. A narrower key and store settings left most of that.
Fix: Each load is deduplicated and counted as a batch, together with the rows of the windows that were still open. Only what stays open is kept, as a small table in the checkpoint. Windows close and late rows drop as before, and a checkpoint that already has RocksDB state carries on with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1293 -> 656 s, shuffle 1.72 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.14 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6540 -> 1961 s, shuffle 9.87 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 6.85 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1302 -> 518 s, shuffle 1.65 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.13 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from earshot.operators.timestamps import START
 from earshot.operators.traffic import WINDOW_MINUTES, traffic_windows
 from earshot.settings import WATERMARK_MINUTES
+from earshot.sources import files
 from earshot.sources.scratch import materialize
+from earshot.sources.versions import VersionedFolder
+from earshot.streaming.open_windows import OpenWindows
 from earshot.streaming.runner import LARGE_STATE, apply_batches, stream_watermark
 from earshot.streaming.window_log import WindowLog
 
+# Ids compress so well that partitions merged by their shuffled size would need far more memory per task.
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def distinct_sessions(
     sessions: DataFrame, minutes: int = WINDOW_MINUTES, delay_minutes: int = WATERMARK_MINUTES
 ) -> DataFrame:
-    """Each pair of customer and session once per window, released when the window closes.
+    """Each pair of customer and session once per window. A stream releases it when the window closes.
 
     This aggregates rather than dropping duplicates, because only an aggregate merges a flood of
     copies before the shuffle. The state is keyed by session, so a busy window is spread out too.
@@ -30,22 +36,39 @@ def distinct_sessions(
 class DistinctTraffic:
     """Closed windows with exact distinct sessions and customers, appended batch by batch.
 
-    All sessions of a window are released in the same batch, so counting them needs no more state.
+    Each batch is counted together with the rows of the windows that were still open. Only the rows of those
+    that stay open are kept, in the checkpoint, so a window that arrives and closes in one batch takes no state.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, file_format: str = "parquet", minutes: int = WINDOW_MINUTES
     ) -> None:
         self.log = WindowLog(spark, root, file_format)
+        self.file_format = file_format
         self.minutes = minutes
 
     def catch_up(self, sessions: DataFrame, checkpoint: str, delay_minutes: int = WATERMARK_MINUTES) -> None:
         """Take in what is new in a stream of normalised sessions."""
-        released = distinct_sessions(sessions, self.minutes, delay_minutes)
-        apply_batches(released, checkpoint, self.apply, tuning=LARGE_STATE)
+        spark = sessions.sparkSession
+        if files.exists(spark, files.join(checkpoint, "state")):
+            # A checkpoint that has its open windows in Spark's state store must carry on with it.
+            released = distinct_sessions(sessions, self.minutes, delay_minutes)
+            apply_batches(released, checkpoint, self.apply, tuning=LARGE_STATE)
+            return
+        starts = sessions.select(START, "customer_id", "session_id")
+        held = VersionedFolder(spark, files.join(checkpoint, "open_windows"), self.file_format)
+        still_open = OpenWindows(held, starts.schema, self.minutes, delay_minutes)
+
+        def count(batch: DataFrame, load: int) -> None:
+            rows = still_open.resume(batch, load)
+            windows = materialize(traffic_windows(distinct_sessions(rows, self.minutes, delay_minutes), self.minutes))
+            still_open.hold(rows, windows, load)
+            self.log.append(windows.where(F.unix_seconds("window_end") <= still_open.watermark(load)), load)
+
+        apply_batches(starts, checkpoint, count, tuning=UNMERGED_PARTITIONS)
 
     def apply(self, released: DataFrame, load: int) -> None:
-        """Count and append the windows of one batch of :func:`distinct_sessions`."""
+        """Count and append the windows of one batch of a stream of :func:`distinct_sessions`."""
         # Also on a repeated batch, the stream needs its rows to be consumed to commit its state.
         self.log.append(materialize(traffic_windows(released, self.minutes)), load)
 

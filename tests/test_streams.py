@@ -20,6 +20,7 @@ from earshot.sources.partitions import KeyedTable
 from earshot.sources.raw import TableError, extend_schema
 from earshot.sources.versions import VersionedFolder
 from earshot.streaming import runner
+from earshot.streaming.distinct import DistinctTraffic, distinct_sessions
 from earshot.streaming.health import HealthLog
 from earshot.streaming.runner import LARGE_STATE
 from tests.compare import assert_same, duck, ordered_rows, physical_plan, rows
@@ -251,6 +252,46 @@ def test_a_session_that_is_sent_again_in_a_later_run_counts_once(service):
     assert all(service.spark.conf.get(key, None) is None for key in LARGE_STATE)
 
 
+def test_distinct_traffic_keeps_only_the_sessions_of_open_windows(service, state_writes):
+    def held():
+        folder = f"{service.settings.output}/checkpoints/traffic_distinct/open_windows"
+        return rows(VersionedFolder(service.spark, folder).read().select("customer_id", "session_id"))
+
+    odd = [at("10:01:00", None), at("10:01:00", None, 1), at("10:01:00", 1), at("never"), session(1, 1, None)]
+    service.land(*[at("10:00:00", n % 10, n) for n in range(500)], *odd * 2, *[at("11:05:00", 1, 1)] * 50)
+    assert by_clock(service.run(live.stream_distinct_traffic), "sessions", "customers") == [("10:00", 503, 10)]
+    assert state_writes() == 0
+    assert held() == [(1, 1)]
+    service.land(at("13:00:00", None, None))
+    assert by_clock(service.run(live.stream_distinct_traffic), "sessions") == [("10:00", 503), ("11:05", 1)]
+    assert state_writes() == 0
+    assert held() == [(None, None)]
+
+
+def test_distinct_traffic_closes_and_drops_the_same_as_a_checkpoint_with_a_state_store(spark, tmp_path):
+    carried, stored = Service(spark, tmp_path / "carried"), Service(spark, tmp_path / "stored")
+    for service in (carried, stored):
+        service.settings = replace(service.settings, file_format="json")
+        service.land(at("never"), session(1, 1, "1969-12-31 23:59:59.5"))
+    assert carried.run(live.stream_distinct_traffic).isEmpty()
+    paths = Run(spark, str(stored.raw), stored.settings).stream_paths("traffic_distinct")
+    released = distinct_sessions(runner.stream_sessions(spark, paths))
+    runner.apply_batches(released, paths.checkpoint, DistinctTraffic(spark, paths.output).apply, tuning=LARGE_STATE)
+
+    for delay, landed in [
+        (7, [session(1, 1, "0"), at("10:00:00", 1, 1), at("10:05:00", None), at("10:16:59.999999", 2, 2)]),
+        (60, [at("10:04:59", 3, 3), at("10:06:00", None), at("10:07:00", 1, 1)]),
+        (7, [at("10:04:59", 4, 4), at("10:17:00", 2, 2)]),
+        (0, [at("10:09:59", 5, 5), at("10:20:00", 2, 2)]),
+    ]:
+        for service in (carried, stored):
+            service.settings = replace(service.settings, watermark_minutes=delay)
+            service.land(*landed)
+        windows = carried.run(live.stream_distinct_traffic)
+        assert_same(windows, stored.run(live.stream_distinct_traffic))
+    assert by_clock(windows, "sessions") == [("00:00", 1), ("10:00", 1), ("10:05", 2), ("10:15", 1)]
+
+
 def test_trailing_hours_are_completed_across_runs(service):
     service.land(at("10:00:00", 1), at("11:10:00", 2))
     service.run(live.stream_sliding_traffic)
