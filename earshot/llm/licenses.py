license_scan: match words with a positive character class

Symptom: Scanning 0.51 GB of documents cost 889 CPU seconds a GB.
Evidence: 434 of 453 CPU seconds went into the two stages that split texts into words. Timed alone, the negated character class of the word pattern was nearly all of that work.
Fix: The pattern lists the characters that belong to a word instead of those that do not. It is the same set, so the words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 679 -> 251 s, shuffle 0.10 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.63 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5170 -> 1333 s, shuffle 1.02 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.36 -> 6.28 GB, longest task 62 -> 32 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 303 -> 186 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,7 +22,8 @@ from earshot.llm.tables import ascii_lower, let, row_key, text_of
 from earshot.operators.frames import constants, one_row_each, record
 from earshot.sources.scratch import staged
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and all beyond ASCII. Java matches this many times faster than a negated class of the rest.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 # A blank line, or a line break after the end of a sentence. Lines that were merely wrapped stay together.
 BLOCK_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 CONTAINMENT = 0.9

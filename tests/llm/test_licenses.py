@@ -58,6 +58,14 @@ def test_odd_rows_each_get_their_own_result(spark, shuffled_joins):
     assert (0, 0, 0, None, None, "", "", 0.0) in found
 
 
+def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
+    signs = [*map(chr, range(0x180)), " ", "퟿", "", "￿", "\U00010000", "\U0010ffff"]
+    found = licenses.scan_licenses(frame(spark, [(ord(sign), f"a{sign}b") for sign in signs]))
+    expected = [(ord(sign), 2 if sign.isascii() and not sign.isalnum() else 1) for sign in signs]
+    assert rows(found.select("doc_id", "n_words")) == expected
+    assert "[^" not in licenses.WORD
+
+
 def test_named_licences_equal_their_sql(spark, sample):
     result, expected = queries.license_scan(spark, sample), duck(sample, "named_licenses")
     assert_same(result.select(expected.column_names), expected)
