license_scan: split each text into words once

Symptom: Scanning 0.51 GB of documents still cost 318 CPU seconds a GB.
Evidence: Every text was read and split twice, for the templates (95 CPU seconds) and for the licence names (53), and 1.7 million blocks were shuffled only to gather words that came from one row.
Fix: One pass splits a text and stores its word count, the places of names and each block's template words. The containment join and the result both read that table.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 679 -> 251 s, shuffle 0.10 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.63 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5170 -> 1333 s, shuffle 1.02 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.36 -> 6.28 GB, longest task 62 -> 32 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 303 -> 186 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,17 +48,17 @@ def scan_licenses(
     A null or empty text has no words, null places, empty labels and the score 0. There is one result row
     per input row, even if ids are null or repeat; other columns are ignored.
     """
+    vocabulary = _checked_vocabulary(templates, threshold)
+    texts = _read_texts(docs, vocabulary, phrases, id_column, text_column)
     closeness = F.struct("containment", "overlap", "label")
     quoted = (
-        _matches(docs, templates, threshold, id_column, text_column)
+        _matches(texts, vocabulary, templates, threshold)
         .groupBy("key", "block", "family")
         .agg(F.max(closeness).alias("best"))
         .groupBy("key")
         .agg(F.collect_set("best.label").alias("quoted"), F.max("best.containment").alias("containment"))
     )
-    all_words = _words(text_of(text_column))
-    found = let(all_words, lambda words: record(n_words=F.size(words), places=_places(words, phrases)))
-    named = docs.select(row_key(id_column, text_column).alias("key"), one_row_each(found)).select(
+    named = texts.select(
         "key",
         F.col("n_words").cast("long"),
         F.size("places").cast("long").alias("n_base"),
@@ -90,22 +90,44 @@ def match_templates(
     Blocks and templates are numbered from 0. Null texts and templates without words match nothing, and
     rows with equal id and text are reported once.
     """
-    return _matches(docs, templates, threshold, id_column, text_column).select(
-        F.col("key.id").alias(id_column), "block", "template", "label", "overlap", "containment"
+    vocabulary = _checked_vocabulary(templates, threshold)
+    texts = _read_texts(docs, vocabulary, {}, id_column, text_column)
+    return (
+        _matches(texts, vocabulary, templates, threshold)
+        .distinct()
+        .select(F.col("key.id").alias(id_column), "block", "template", "label", "overlap", "containment")
     )
 
 
-def _matches(
-    docs: DataFrame, templates: Sequence[Template], threshold: float, id_column: str, text_column: str
-) -> DataFrame:
+def _checked_vocabulary(templates: Sequence[Template], threshold: float) -> list[str]:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    word_sets = [set(_split(template.text)) for template in templates]
-    vocabulary = sorted(set().union(*word_sets))
+    vocabulary = sorted({word for template in templates for word in _split(template.text)})
     if not vocabulary:
         raise ValueError("At least one template must have a word")
+    return vocabulary
+
+
+def _read_texts(
+    docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str, str], id_column: str, text_column: str
+) -> DataFrame:
+    """Split each text into words once, and store its ``key, n_words, places`` and the tokens of its ``blocks``."""
+
+    def summary(blocks: Column) -> Column:
+        # No block break lies within a word, so the words of the blocks are those of the text.
+        tokens = F.transform(blocks, lambda words: _block_tokens(words, vocabulary))
+        return let(
+            F.flatten(blocks),
+            lambda words: record(n_words=F.size(words), places=_places(words, phrases), blocks=tokens),
+        )
+
+    words_by_block = F.transform(F.split(text_of(text_column), BLOCK_BREAK), _words)
+    return staged(docs.select(row_key(id_column, text_column).alias("key"), one_row_each(let(words_by_block, summary))))
+
 
-    blocks = staged(_block_tokens(docs, vocabulary, id_column, text_column))
+def _matches(texts: DataFrame, vocabulary: Sequence[str], templates: Sequence[Template], threshold: float) -> DataFrame:
+    word_sets = [set(_split(template.text)) for template in templates]
+    blocks = texts.select("key", F.posexplode("blocks").alias("block", "tokens"))
     ranks = _ranks_by_frequency(blocks, len(vocabulary))
     rank_of = dict(zip(vocabulary, ranks))
     needed = [math.ceil(Fraction(str(threshold)) * len(words)) for words in word_sets]
@@ -120,7 +142,7 @@ def _matches(
         for number, template in enumerate(templates)
         if needed[number]
     ]
-    index = constants(docs.sparkSession, one_row_each(*entries)).withColumn(
+    index = constants(texts.sparkSession, one_row_each(*entries)).withColumn(
         "token", F.explode(_prefix("wanted", F.col("needed")))
     )
 
@@ -148,17 +170,11 @@ def _matches(
     )
 
 
-def _block_tokens(docs: DataFrame, vocabulary: Sequence[str], id_column: str, text_column: str) -> DataFrame:
-    """Each block's words as numbers in ``vocabulary``. No other word can add to an overlap, so none is kept."""
-    known = constants(docs.sparkSession, F.posexplode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("token", "word"))
-    return (
-        docs.select(row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text"))
-        .select("key", F.posexplode(F.split("text", BLOCK_BREAK)).alias("block", "text"))
-        .select("key", "block", F.explode(_words(F.col("text"))).alias("word"))
-        .join(F.broadcast(known), "word")
-        .groupBy("key", "block")
-        .agg(F.collect_set("token").alias("tokens"))
-    )
+def _block_tokens(words: Column, vocabulary: Sequence[str]) -> Column:
+    """A block's words as numbers in ``vocabulary``. No other word can add to an overlap, so none is kept."""
+    known = F.array_distinct(F.filter(words, lambda word: word.isin(*vocabulary)))
+    listed = F.split(F.lit(" ".join(vocabulary)), " ")
+    return F.transform(known, lambda word: F.array_position(listed, word).cast("int") - 1)
 
 
 def _ranks_by_frequency(blocks: DataFrame, tokens: int) -> list[int]:

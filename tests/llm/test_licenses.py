@@ -66,6 +66,23 @@ def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
     assert "[^" not in licenses.WORD
 
 
+def test_texts_are_split_once_and_their_blocks_are_not_shuffled(spark, monkeypatch):
+    plans, staged = [], licenses.staged
+    monkeypatch.setattr(licenses, "staged", lambda df: plans.append(physical_plan(df)) or staged(df))
+    result = licenses.scan_licenses(frame(spark, [(1, "\n\nThe MIT.\nLicense.\r\n \n\nAll rights reserved")]))
+    assert rows(result) == [(1, 6, 1, 1, 1, "mit", "all-rights-reserved,mit", 1.0)]
+    (reading,) = plans
+    assert "Exchange" not in reading
+    assert "regexp_extract_all" not in physical_plan(result)
+
+
+def test_repeated_rows_match_once_and_wordless_blocks_keep_their_numbers(spark):
+    notice = "\n\n...\nNothing.\nAll rights, all reserved"
+    docs = frame(spark, [(None, notice), (1, notice), (1, notice + "!"), (2, None), (3, "")] * 2)
+    found = licenses.match_templates(docs).select("doc_id", "block", "overlap")
+    assert rows(found) == [(None, 3, 3), (1, 3, 3), (1, 3, 3)]
+
+
 def test_named_licences_equal_their_sql(spark, sample):
     result, expected = queries.license_scan(spark, sample), duck(sample, "named_licenses")
     assert_same(result.select(expected.column_names), expected)
